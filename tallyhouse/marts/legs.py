@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -93,10 +94,12 @@ class Valuation:
         """`placed_legs` with the `rate`, 1 if there is none, and `amount_rub`."""
         return self._value(self.placed_legs(postings))
 
-    def valued_postings(self, postings: DataFrame) -> DataFrame:
-        """The postings with `debet_ledger`, `debet_amount_rub` and the same for the credit."""
+    def valued_postings(
+        self, postings: DataFrame, sides: Sequence[str] = ("debet", "credit")
+    ) -> DataFrame:
+        """The postings with `<side>_ledger` and `<side>_amount_rub` for each of the sides."""
         valued = postings
-        for side in ("debet", "credit"):
+        for side in sides:
             leg = {"account_rk": F.col(f"{side}_account_rk"), "amount": F.col(f"{side}_amount")}
             placed = self._place(valued.withColumns(leg), sized_by=postings.withColumns(leg))
             valued = self._value(placed).select(

@@ -51,6 +51,9 @@ class Lookup:
         """The same table with fewer or renamed columns."""
         return Lookup(self.rows.select(*columns), self.is_small)
 
+    def where(self, condition: Column) -> Lookup:
+        return Lookup(self.rows.where(condition), self.is_small)
+
     def attach(
         self,
         facts: DataFrame,

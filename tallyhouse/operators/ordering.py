@@ -55,24 +55,22 @@ def running(
     sliced = materialize(_sliced(rows, [*keys, *order]))
     across = Window.partitionBy(*keys).orderBy("_slice")
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    slice_totals = sliced.groupBy(*keys, "_slice").agg(
+        *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
+    )
 
-    slice_totals, carried, local, final = [], [], {}, {}
+    carried, local, final = [], {}, {}
     for name, measure in measures.items():
         whole = measure.frame == WHOLE_GROUP
-        other_slices = across.rowsBetween(*(WHOLE_GROUP if whole else BEFORE))
-        combine = F.coalesce if whole else _COMBINE[measure.aggregate]
-        slice_totals.append(measure.aggregate(measure.value).alias(name))
-        carried.append(measure.aggregate(name).over(other_slices).alias(f"_carried_{name}"))
+        carry = measure.aggregate(name).over(across.rowsBetween(*(WHOLE_GROUP if whole else BEFORE)))
+        # A sum of decimal sums is so wide that adding to it would cost a decimal place.
+        carried.append(carry.cast(slice_totals.schema[name].dataType).alias(f"_carried_{name}"))
         local[name] = measure.aggregate(measure.value).over(within.rowsBetween(*measure.frame))
+        combine = F.coalesce if whole else _COMBINE[measure.aggregate]
         final[name] = combine(F.col(f"_carried_{name}"), F.col(name))
 
-    slice_count = F.count("*").over(across.rowsBetween(*WHOLE_GROUP))
-    carries = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*slice_totals)
-        .select(*keys, "_slice", *carried, slice_count.alias("_slices"))
-        .where(F.col("_slices") > 1)
-    )
+    is_split = F.count("*").over(across.rowsBetween(*WHOLE_GROUP)) > 1
+    carries = slice_totals.select(*keys, "_slice", *carried, is_split.alias("_split")).where("_split")
     # Only a slice's first and last group can reach into another slice, so the broadcast holds at
     # most two rows per shuffle partition.
     corrected = join_null_safe(

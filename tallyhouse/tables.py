@@ -147,6 +147,19 @@ BALANCES = (
     .partitioned("on_date")
 )
 
+BALANCE_INTERVALS = Table(
+    "dm",
+    "dm_account_balance_interval_f",
+    layout(
+        account_rk=BIGINT,
+        from_date=DATE,
+        to_date=DATE,
+        currency_rk=BIGINT,
+        balance_out=MONEY,
+        balance_out_rub=MONEY,
+    ),
+)
+
 # Form 101 gives four figures, each for rouble accounts, foreign-currency accounts and all accounts.
 FORM_101_FIGURES = ("balance_in", "turn_deb", "turn_cre", "balance_out")
 FORM_101_MEASURES = tuple(

@@ -100,7 +100,7 @@ def run_sql(sql, snapshot):
         connection.execute("SET TimeZone = 'UTC'")
         for file in Path(snapshot).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def sql_rows(sql, snapshot):
