@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounts import currency_class, ledger_account, split_by_currency
 from tallyhouse.functions.dates import date_lit, is_one_of
-from tallyhouse.functions.money import times
+from tallyhouse.functions.money import MONEY, times
 from tallyhouse.functions.validity import VALID_FROM, overlaps
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.spans import resolve_overlaps, span_holds, version_spans
@@ -70,7 +70,7 @@ def form_101(
     """
     if point_in_time:
         balances = balances.where(is_one_of("on_date", snapshot_days(periods))).distinct()
-    rows = mart_figures(balances, turnover, periods)
+    rows = balance_figures(balances, periods).unionByName(turnover_figures(turnover, periods))
     place = under_own_version if point_in_time else under_each_version
     lines = ledger_totals(place(rows, accounts, periods))
     if not point_in_time:
@@ -78,36 +78,38 @@ def form_101(
     return FORM_101.pad(lines.join(agreed_chart(chart), "ledger_account"))
 
 
-def mart_figures(
-    balances: DataFrame, turnover: DataFrame, periods: Sequence[DateRange]
-) -> DataFrame:
-    """The mart rows that each period uses, with their amounts under the form's four figures."""
-    opens = F.col("on_date") < F.col("from_date")
-    snapshots = per_period(
-        balances, periods, lambda period: is_one_of("on_date", snapshot_days([period]))
-    ).select(
+def _figures(rows: DataFrame, has_opening: Column, **amounts: Column) -> DataFrame:
+    absent = F.lit(None).cast(MONEY)
+    return rows.select(
         *PERIOD,
         "account_rk",
         "on_date",
-        opens.alias("has_opening"),
-        F.when(opens, F.col("balance_out_rub")).alias("balance_in"),
-        F.when(~opens, F.col("balance_out_rub")).alias("balance_out"),
+        has_opening.alias("has_opening"),
+        *(amounts.get(figure, absent).alias(figure) for figure in FORM_101_FIGURES),
     )
-    movements = per_period(turnover, periods, lambda period: period.holds("on_date")).select(
-        *PERIOD,
-        "account_rk",
-        "on_date",
-        F.lit(False).alias("has_opening"),
-        F.col("debet_amount_rub").alias("turn_deb"),
-        F.col("credit_amount_rub").alias("turn_cre"),
+
+
+def balance_figures(balances: DataFrame, periods: Sequence[DateRange]) -> DataFrame:
+    """The balances that open or close each period, under the form's names for these figures."""
+    used = per_period(balances, periods, lambda period: is_one_of("on_date", snapshot_days([period])))
+    opens, balance = F.col("on_date") < F.col("from_date"), F.col("balance_out_rub")
+    return _figures(
+        used, opens, balance_in=F.when(opens, balance), balance_out=F.when(~opens, balance)
+    )
+
+
+def turnover_figures(turnover: DataFrame, periods: Sequence[DateRange]) -> DataFrame:
+    """The turnover within each period, under the form's names for these figures."""
+    used = per_period(turnover, periods, lambda period: period.holds("on_date"))
+    return _figures(
+        used, F.lit(False), turn_deb=F.col("debet_amount_rub"), turn_cre=F.col("credit_amount_rub")
     )
-    return snapshots.unionByName(movements, allowMissingColumns=True)
 
 
 def under_each_version(
     rows: DataFrame, accounts: DataFrame, periods: Sequence[DateRange]
 ) -> DataFrame:
-    """Count each account's `mart_figures` once per version that overlaps the period.
+    """Count each account's figures once per version that overlaps the period.
 
     Both sides are aggregated first and the sums multiplied by the number of versions, so mart rows
     are never paired with versions.
@@ -129,7 +131,7 @@ def under_each_version(
 def under_own_version(
     rows: DataFrame, accounts: DataFrame, periods: Sequence[DateRange]
 ) -> DataFrame:
-    """Count each of the `mart_figures` once, under the version that wins on its day."""
+    """Count each row of figures once, under the version that wins on its day."""
     pieces = resolve_overlaps(
         version_spans(accounts, DateRange.spanning(snapshot_days(periods))),
         "account_rk",

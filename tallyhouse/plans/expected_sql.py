@@ -15,9 +15,11 @@ from tallyhouse.marts.expected_sql import (
     QUARTER_BALANCES_SQL,
     QUARTER_FORM_101_SQL,
     RECEIVED_DATE,
+    SEED_SQL,
     TURNOVER_SQL,
     balances_sql,
     calendar,
+    effective_rate,
     figures_sql,
     form_101_sql,
     measure_sql,
@@ -29,7 +31,7 @@ from tallyhouse.marts.expected_sql import (
 )
 from tallyhouse.periods import DateRange
 from tallyhouse.plans.loads import STANDARD_LOADS
-from tallyhouse.sources.expected_sql import loaded_sql, parsed_sql
+from tallyhouse.sources.expected_sql import loaded_sql, parsed_sql, split_lines_sql
 
 LOADED_POSTINGS_SQL = loaded_sql(tables.DELIVERED_POSTINGS)
 LOADED_OPENING_BALANCES_SQL = loaded_sql(tables.OPENING_BALANCES)
@@ -266,3 +268,65 @@ OPENING_TOTALS_SQL = f"""
 SELECT currency_rk, on_date, count(*) AS balances, {money("sum(balance_out)")} AS balance_out
 FROM ft_balance_f GROUP BY currency_rk, on_date
 """
+
+ALL_POSTINGS_SQL = "FROM ft_posting_f"
+COPIED_BALANCES_SQL = "FROM ft_balance_f"
+WIDENED_BALANCES_SQL = f"SELECT *, {money('NULL')} AS balance_out_rub FROM ft_balance_f"
+BALANCES_AT_PAR_SQL = "SELECT *, balance_out AS balance_out_rub FROM ft_balance_f"
+
+REVALUED_SEED_SQL = f"""
+SELECT * EXCLUDE (rate)
+  REPLACE (if(rate IS NULL, balance_out_rub, {money("balance_out * rate")}) AS balance_out_rub)
+FROM (SELECT *, {effective_rate("s.currency_rk", "DATE '2018-01-31'")} AS rate FROM ({SEED_SQL}) s)
+"""
+
+TURNOVER_WITHOUT_MONTH_END_SQL = f"FROM ({TURNOVER_SQL}) WHERE on_date <> DATE '2018-01-31'"
+
+TURNOVER_WITH_MONTH_END_REFILLED_SQL = f"""
+FROM ({turnover_sql(POSTINGS_AT_CLOSE)}) WHERE on_date <> DATE '2018-01-31'
+UNION ALL {MONTH_END_TURNOVER_SQL}
+"""
+
+
+def _new_log_rows(fills: str) -> str:
+    return f"""
+    SELECT (SELECT coalesce(max(id), 0) FROM load_log) + row_number() OVER (ORDER BY turn, on_date)
+             AS id,
+           'dm' AS schema_name, table_name, stage_name, 'date of report - ' || on_date AS description
+    FROM ({fills}) fills(turn, table_name, stage_name, on_date)
+    """
+
+
+_BACKFILLED_DAYS = """
+SELECT DISTINCT 1, 'dm_account_turnover_f', 'load data for', oper_date
+FROM ft_posting_f WHERE oper_date IS NOT NULL
+"""
+
+# The log after a backfill, without the instants, which differ from run to run.
+CONTINUED_LOG_SQL = f"""
+SELECT * EXCLUDE (start_stage, end_stage) FROM load_log UNION ALL {_new_log_rows(_BACKFILLED_DAYS)}
+"""
+
+_JANUARY = calendar("2018-01-01", "2018-01-31")
+
+MONTH_FILL_LOG_ROWS_SQL = _new_log_rows(f"""
+SELECT 1, 'dm_account_turnover_f', 'load data for', on_date FROM {_JANUARY}
+UNION ALL SELECT 2, 'dm_account_balance_f', 'load data', on_date FROM {_JANUARY}
+""")
+
+UNDECLARED_ACCOUNT_COLUMNS_SQL = rf"""
+WITH split AS MATERIALIZED (FROM ({split_lines_sql(tables.ACCOUNTS)}) WHERE fields IS NOT NULL),
+  header AS (SELECT DISTINCT fields AS names FROM split WHERE line_no = 1),
+  cells AS (
+    SELECT unnest((FROM header)) AS column_name, trim(unnest(fields), ' ') AS v
+    FROM split WHERE line_no > 1 AND len(fields) <= len((FROM header))),
+  ranks AS (
+    SELECT column_name,
+           CASE WHEN v IS NULL OR v IN ('', 'NA', 'NULL', 'NaN') THEN NULL
+                WHEN regexp_full_match(v, '-?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL THEN 1
+                WHEN regexp_full_match(v, '-?[0-9]+\.[0-9]+') THEN 2 ELSE 3 END AS width
+    FROM cells)
+SELECT column_name, ['bigint', 'double', 'string'][coalesce(max(width), 3)] AS stored_type,
+       count(*) AS row_count
+FROM ranks GROUP BY column_name
+"""

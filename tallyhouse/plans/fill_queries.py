@@ -15,12 +15,14 @@ from tallyhouse.functions.money import total
 from tallyhouse.marts import preview
 from tallyhouse.marts.balances import rejected_accounts, rows_of_day
 from tallyhouse.marts.legs import lag_days
+from tallyhouse.marts.routines import define_mart_routines
 from tallyhouse.periods import ONE_DAY, DateRange
 from tallyhouse.plans import accounts, close, fills, refills
 from tallyhouse.plans.trial import trial
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.archive import unpack_inbox
 from tallyhouse.tables import AUDIT_LOG, BALANCES, FORM_101, POSTINGS, TURNOVER
+from tallyhouse.warehouse import audit
 
 
 def account_turnover_day(spark: SparkSession, data_dir: str, day: date = MONTH.last) -> DataFrame:
@@ -53,6 +55,15 @@ def audit_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(AUDIT_LOG)
 
 
+def audit_rows_of_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a month's turnover and balance fills add to the log, with continuing ids."""
+    warehouse, ledger = trial(spark, data_dir, AUDIT_LOG)
+    last_old_id = audit.last_id(warehouse)
+    fills.fill_daily_marts(warehouse, ledger, MONTH)
+    added = warehouse.read(AUDIT_LOG).where(F.col("id") > last_old_id)
+    return added.drop("start_stage", "end_stage")
+
+
 def balance_seed(spark: SparkSession, data_dir: str, seed_date: date = SEED_DATE) -> DataFrame:
     """The balance mart as first created from the opening balances."""
     warehouse, ledger = trial(spark, data_dir)
@@ -104,6 +115,14 @@ def form_101_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def form_101_from_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form 101 as a SQL user gets it, by calling its routine on the stored marts."""
+    warehouse, ledger = trial(spark, data_dir)
+    fills.fill_daily_marts(warehouse, ledger, MONTH)
+    define_mart_routines(ledger, warehouse.read(BALANCES), warehouse.read(TURNOVER))
+    return spark.sql("SELECT * FROM form_101(:report_date)", {"report_date": REPORT_DATE})
+
+
 def month_close(spark: SparkSession, data_dir: str, month: date = MONTH.first) -> DataFrame:
     """The control totals of a month closed in one call."""
     warehouse, ledger = trial(spark, data_dir)
@@ -186,8 +205,7 @@ def balance_day_refill(
         tables.ACCOUNTS, materialize(ledger.accounts.join(left_out, "account_rk", "left_anti"))
     )
     fills.fill_balances(warehouse, comparable, MONTH)
-    fills.fill_turnover(warehouse, ledger, [day])
-    fills.fill_balances(warehouse, comparable, DateRange.single(day))
+    refills.refill_day(warehouse, ledger, day, comparable.accounts)
     return warehouse.read(BALANCES).where(MONTH.holds("on_date"))
 
 

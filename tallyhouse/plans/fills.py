@@ -63,10 +63,15 @@ def fill_turnover(warehouse: Warehouse, ledger: Ledger, days: Iterable[date] | N
         replace_days(warehouse, TURNOVER, rows, days)
 
 
-def create_balance_mart(warehouse: Warehouse, ledger: Ledger, seed_date: date) -> None:
-    """Start the balance mart afresh, as a copy of the opening balances with a rouble value."""
+def copy_opening_balances(warehouse: Warehouse, ledger: Ledger) -> None:
+    """Replace the balance mart with the opening balances, which have no rouble column yet."""
     copy = tables.OPENING_BALANCES.named(BALANCES.schema_name, BALANCES.name)
     warehouse.replace(copy.partitioned(*BALANCES.partition_by), ledger.opening_balances)
+
+
+def create_balance_mart(warehouse: Warehouse, ledger: Ledger, seed_date: date) -> None:
+    """Start the balance mart afresh, as a copy of the opening balances with a rouble value."""
+    copy_opening_balances(warehouse, ledger)
     warehouse.add_column(BALANCES, "balance_out_rub", MONEY)
     warehouse.update_from(
         BALANCES,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import tables
 from tallyhouse.defaults import MONTH
@@ -63,6 +64,26 @@ def load_ledger_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(spark, data_dir, loads.CHART_LOAD, over=tables.CHART)
 
 
+def reload_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored postings after a delivery has replaced all their days and one of their columns."""
+    return _loaded(spark, data_dir, loads.POSTING_LOAD, over=tables.POSTINGS)
+
+
+def load_undeclared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account extract loaded with no declared schema: the columns and rows it got."""
+    undeclared = replace(tables.ACCOUNTS, schema=tables.layout())
+    stored = _loaded(spark, data_dir, loads.Load(undeclared))
+    summaries = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("stored_type"),
+            F.count("*").alias("row_count"),
+        )
+        for name, kind in stored.dtypes
+    )
+    return stored.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
+
+
 def load_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six loads, with the number of loaded and rejected lines of each file."""
     return loads.load_inbox(Warehouse.temporary(spark), _full_inbox(spark, data_dir))

@@ -17,7 +17,7 @@ from tallyhouse.periods import ONE_DAY, DateRange
 from tallyhouse.plans import fills, loads
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.ledger import Ledger
-from tallyhouse.tables import BALANCES, POSTINGS, RATES, TURNOVER
+from tallyhouse.tables import ACCOUNTS, BALANCES, POSTINGS, RATES, TURNOVER
 from tallyhouse.warehouse import audit
 from tallyhouse.warehouse.store import Warehouse
 
@@ -28,10 +28,16 @@ def withdraw_postings(warehouse: Warehouse, ledger: Ledger, day: date, refill: D
     fills.fill_turnover(warehouse, ledger.with_stored(warehouse, POSTINGS), {day, *refill})
 
 
-def refill_day(warehouse: Warehouse, ledger: Ledger, day: date) -> None:
-    """Refill one day in both marts. Later balances keep their values."""
+def refill_day(
+    warehouse: Warehouse, ledger: Ledger, day: date, accounts: DataFrame | None = None
+) -> None:
+    """Refill one day in both marts. Later balances keep their values.
+
+    `accounts` narrows the balances to these versions; the turnover always covers all postings.
+    """
     fills.fill_turnover(warehouse, ledger, [day])
-    fills.fill_balances(warehouse, ledger, DateRange.single(day))
+    covered = ledger if accounts is None else ledger.with_table(ACCOUNTS, accounts)
+    fills.fill_balances(warehouse, covered, DateRange.single(day))
 
 
 def absorb_late_postings(

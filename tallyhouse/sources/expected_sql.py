@@ -17,7 +17,7 @@ array_to_string([CASE WHEN b BETWEEN 128 AND 159 THEN substr('{_CP1252_BLOCK}',
 """
 
 
-def _split_lines(table: Table) -> str:
+def split_lines_sql(table: Table) -> str:
     """The table's non-empty lines with their `text` and `fields`, each null if unreadable."""
     separator = "," if table == tables.OPENING_BALANCES else ";"
     if table.name in OWN_ARCHIVES:
@@ -38,7 +38,7 @@ def _split_lines(table: Table) -> str:
     """
 
 
-def _value(text: str, kind: str) -> str:
+def value_sql(text: str, kind: str) -> str:
     if kind == "string":
         return text
     if kind != "date":
@@ -59,7 +59,7 @@ def parsed_sql(table: Table) -> str:
     for position, column in enumerate(table.schema, start=1):
         kind = column.dataType.simpleString()
         text = f"fields[{position}]" if kind == "string" else f"trim(fields[{position}], ' ')"
-        value = _value(text, kind)
+        value = value_sql(text, kind)
         values.append(f"CASE WHEN {text} NOT IN {_MISSING} THEN {value} END AS {column.name}")
         faults.append(f"WHEN {text} NOT IN {_MISSING} AND {value} IS NULL THEN '{column.name}'")
     return f"""
@@ -68,7 +68,7 @@ def parsed_sql(table: Table) -> str:
            CASE WHEN text IS NULL THEN 'bad_encoding' WHEN fields IS NULL THEN 'bad_quote'
                 WHEN len(fields) > {len(values)} THEN 'surplus_fields'
                 WHEN column_name IS NOT NULL THEN 'bad_value' END AS reason
-    FROM ({_split_lines(table)})
+    FROM ({split_lines_sql(table)})
     """
 
 
@@ -80,7 +80,7 @@ def loaded_sql(table: Table, *leading: str) -> str:
 def _profile(table: Table) -> str:
     whole = "regexp_full_match(v, '-?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL"
     return rf"""
-    WITH split AS (FROM ({_split_lines(table)}) WHERE fields IS NOT NULL),
+    WITH split AS (FROM ({split_lines_sql(table)}) WHERE fields IS NOT NULL),
       header AS (
         SELECT file_name, len(fields) AS width, unnest(fields) AS column_name,
                generate_subscripts(fields, 1) AS position

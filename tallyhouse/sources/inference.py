@@ -31,13 +31,9 @@ def _type_rank(value: Column) -> Column:
     )
 
 
-def _column_tallies(lines: DataFrame, separator: str) -> DataFrame:
-    """Per file and header field: the widest `type_rank`, `null_count` and `value_count`.
-
-    Lines are tallied by their number of fields first. Which of them are longer than the header is
-    settled on those tallies, so the lines themselves are never joined or shuffled.
-    """
-    rows = (
+def _cells(lines: DataFrame, separator: str) -> DataFrame:
+    """Each `field` of each readable line, with its `index` and the line's `width` in fields."""
+    return (
         lines.where(F.length("line") > 0)
         .select("file_name", "line_no", split_fields(F.col("line"), separator).alias("fields"))
         .select(
@@ -48,59 +44,68 @@ def _column_tallies(lines: DataFrame, separator: str) -> DataFrame:
         )
         .where(F.col("index").isNotNull())
     )
-    value = F.col("value")
-    tallies = (
-        rows.where(F.col("line_no") != 1)
-        .withColumn("value", unless_missing(F.trim("field")))
-        .groupBy("file_name", "width", "index")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count(value).alias("values"),
-            F.max(_type_rank(value)).alias("type_rank"),
-        )
-    )
-    header = rows.where(F.col("line_no") == 1)
+
+
+def _header_cells(lines: DataFrame, separator: str) -> DataFrame:
+    return _cells(lines.where(F.col("line_no") == 1), separator)
+
+
+def _data_cells(lines: DataFrame, separator: str) -> DataFrame:
+    cells = _cells(lines.where(F.col("line_no") != 1), separator)
+    values = cells.withColumn("value", unless_missing(F.trim("field")))
+    return values.withColumn("type_rank", _type_rank(F.col("value")))
+
+
+def profile_columns(lines: DataFrame, separator: str) -> DataFrame:
+    """The `inferred_type`, `null_count` and `value_count` of each column of each file.
+
+    Lines are tallied by their number of fields first. Which of them are longer than the header is
+    settled on those tallies, so the lines themselves are never joined or shuffled.
+    """
+    header = _header_cells(lines, separator)
     widths = header.where(F.col("index") == 0).select("file_name", F.col("width").alias("allowed"))
-    fitting = tallies.join(widths, "file_name").where(F.col("width") <= F.col("allowed"))
-    by_column = fitting.groupBy("file_name", "index").agg(
-        F.sum("lines").alias("lines"),
-        F.sum("values").alias("values"),
-        F.max("type_rank").alias("type_rank"),
+    widest_type = F.max("type_rank").alias("type_rank")
+    by_column = (
+        _data_cells(lines, separator)
+        .groupBy("file_name", "width", "index")
+        .agg(F.count("*").alias("lines"), F.count("value").alias("values"), widest_type)
+        .join(widths, "file_name")
+        .where(F.col("width") <= F.col("allowed"))
+        .groupBy("file_name", "index")
+        .agg(F.sum("lines").alias("lines"), F.sum("values").alias("values"), widest_type)
     )
     # Every line has a first field, so the largest count of lines is that of the whole file.
-    file_lines = F.coalesce(F.max("lines").over(Window.partitionBy("file_name")), F.lit(0))
-    value_count = F.coalesce("values", F.lit(0))
-    return header.join(by_column, ["file_name", "index"], "left").select(
-        "file_name",
-        (F.col("index") + 1).alias("position"),
-        F.col("field").alias("column_name"),
-        "type_rank",
-        (file_lines - value_count).alias("null_count"),
-        value_count.alias("value_count"),
+    file_lines = F.max("lines").over(Window.partitionBy("file_name"))
+    type_names = F.array(*(F.lit(kind.simpleString()) for kind in _TYPES))
+    return (
+        header.join(by_column, ["file_name", "index"], "left")
+        .fillna({"lines": 0, "values": 0, "type_rank": _TEXT})
+        .select(
+            "file_name",
+            (F.col("index") + 1).alias("position"),
+            F.col("field").alias("column_name"),
+            F.get(type_names, "type_rank").alias("inferred_type"),
+            (file_lines - F.col("values")).alias("null_count"),
+            F.col("values").alias("value_count"),
+        )
     )
 
 
-def profile_columns(lines: DataFrame, separator: str) -> DataFrame:
-    """The `inferred_type`, `null_count` and `value_count` of each column of each file."""
-    names = F.array(*(F.lit(kind.simpleString()) for kind in _TYPES))
-    inferred = F.get(names, F.coalesce("type_rank", F.lit(_TEXT)))
-    tallies = _column_tallies(lines, separator).withColumn("type_rank", inferred)
-    return tallies.withColumnRenamed("type_rank", "inferred_type")
-
-
 def infer_schema(lines: DataFrame, separator: str) -> T.StructType:
-    """One schema that fits all the files. Their headers must agree."""
-    columns = (
-        _column_tallies(lines, separator)
-        .groupBy("position")
-        .agg(F.min("column_name"), F.max("column_name"), F.max("type_rank"))
+    """One schema that fits the lines of all the files. Their readable headers must agree."""
+    names = (
+        _header_cells(lines, separator)
+        .groupBy("index")
+        .agg(F.min("field").alias("name"), F.max("field").alias("other_name"))
         .collect()
     )
-    if not columns:
+    if not names:
         raise ValueError("no file has a readable header")
+    fitting = _data_cells(lines, separator).where(F.col("width") <= len(names))
+    ranks = dict(fitting.groupBy("index").agg(F.max("type_rank")).dropna().collect())
     schema = T.StructType()
-    for position, name, other_name, rank in sorted(columns):
+    for index, name, other_name in sorted(names):
         if name != other_name:
-            raise ValueError(f"column {position} is {name!r} in one file, {other_name!r} in another")
-        schema.add(name, _TYPES[_TEXT if rank is None else rank])
+            raise ValueError(f"one file's header has {name!r} where another's has {other_name!r}")
+        schema.add(name, _TYPES[ranks.get(index, _TEXT)])
     return schema

@@ -2,9 +2,17 @@
 
 import pytest
 
+from tallyhouse import Ledger
 from tallyhouse.marts import expected_sql as mart_sql
 from tallyhouse.marts import queries as marts
-from tallyhouse.plans import exchange_queries, expected_sql, fill_queries, load_queries
+from tallyhouse.plans import (
+    exchange_queries,
+    expected_sql,
+    fill_queries,
+    load_queries,
+    upkeep_queries,
+)
+from tallyhouse.reports.expected_sql import LOG_LISTING_SQL
 from tallyhouse.sources import expected_sql as source_sql
 from tallyhouse.sources import queries as sources
 from tests.support import assert_matches_sql
@@ -16,18 +24,22 @@ EXPECTED = {
     load_queries.load_currencies: expected_sql.LOADED_CURRENCIES_SQL,
     load_queries.load_exchange_rates: expected_sql.LOADED_RATES_SQL,
     load_queries.load_ledger_chart: expected_sql.LOADED_CHART_SQL,
+    load_queries.reload_postings: expected_sql.LOADED_POSTINGS_SQL,
+    load_queries.load_undeclared_accounts: expected_sql.UNDECLARED_ACCOUNT_COLUMNS_SQL,
     load_queries.load_any_table: expected_sql.FILE_COUNTS_SQL,
     load_queries.load_rejected_lines: expected_sql.REJECTED_LINES_SQL,
     load_queries.extracts_to_form_101: expected_sql.FORM_101_FROM_EXTRACTS_SQL,
     fill_queries.account_turnover_day: expected_sql.MONTH_END_TURNOVER_SQL,
     fill_queries.account_turnover_range: expected_sql.MONTH_TURNOVER_SQL,
     fill_queries.account_turnover_backfill: mart_sql.TURNOVER_SQL,
+    fill_queries.audit_rows_of_fills: expected_sql.MONTH_FILL_LOG_ROWS_SQL,
     fill_queries.balance_seed: mart_sql.SEED_SQL,
     fill_queries.account_balance_day: expected_sql.FIRST_DAY_BALANCES_SQL,
     fill_queries.account_balance_range: mart_sql.MONTH_BALANCES_SQL,
     fill_queries.form_101_report: mart_sql.FORM_101_SQL,
     fill_queries.form_101_periods: expected_sql.FORM_101_PERIODS_SQL,
     fill_queries.form_101_point_in_time: expected_sql.POINT_IN_TIME_FORM_101_SQL,
+    fill_queries.form_101_from_sql: mart_sql.FORM_101_SQL,
     fill_queries.month_close: expected_sql.CLOSE_CONTROL_TOTALS_SQL,
     fill_queries.following_month_close: expected_sql.FOLLOWING_CLOSE_CONTROL_TOTALS_SQL,
     fill_queries.turnover_truncate_refill: expected_sql.TRUNCATE_STEPS_SQL,
@@ -45,6 +57,16 @@ EXPECTED = {
     exchange_queries.database_query_scan: expected_sql.SEED_DATE_BALANCES_SQL,
     exchange_queries.database_balance_totals: expected_sql.OPENING_TOTALS_SQL,
     exchange_queries.database_report_sink: mart_sql.FORM_101_SQL,
+    exchange_queries.audit_log_export: LOG_LISTING_SQL,
+    upkeep_queries.stored_postings: expected_sql.ALL_POSTINGS_SQL,
+    upkeep_queries.appended_postings: expected_sql.ALL_POSTINGS_SQL,
+    upkeep_queries.copied_opening_balances: expected_sql.COPIED_BALANCES_SQL,
+    upkeep_queries.widened_opening_balances: expected_sql.WIDENED_BALANCES_SQL,
+    upkeep_queries.opening_balances_at_par: expected_sql.BALANCES_AT_PAR_SQL,
+    upkeep_queries.revalued_opening_balances: expected_sql.REVALUED_SEED_SQL,
+    upkeep_queries.turnover_without_day: expected_sql.TURNOVER_WITHOUT_MONTH_END_SQL,
+    upkeep_queries.turnover_with_day_refilled: expected_sql.TURNOVER_WITH_MONTH_END_REFILLED_SQL,
+    upkeep_queries.report_after_truncation: mart_sql.FORM_101_SQL,
     marts.posting_legs_valued: mart_sql.VALUED_LEGS_SQL,
     marts.sql_routine_call: mart_sql.THREE_DAYS_TURNOVER_SQL,
     sources.csv_infer_schema: source_sql.INFERRED_TYPES_SQL,
@@ -54,3 +76,12 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_matches_its_sql(spark, snapshot, query):
     assert_matches_sql(query(spark, snapshot), EXPECTED[query], snapshot)
+
+
+def test_backfill_continues_the_stored_log(spark, snapshot):
+    log = fill_queries.audit_log_append(spark, snapshot)
+    untimed = log.drop("start_stage", "end_stage")
+    assert_matches_sql(untimed, expected_sql.CONTINUED_LOG_SQL, snapshot)
+    old = Ledger.in_folder(spark, snapshot).audit_log
+    assert old.exceptAll(log).isEmpty()
+    assert log.exceptAll(old).where("(start_stage <= end_stage) IS NOT TRUE").isEmpty()
