@@ -192,7 +192,7 @@ def measure_sql(measure: str) -> str:
 
 AGREED_CHART_SQL = """
 FROM (SELECT DISTINCT ledger_account, chapter, characteristic FROM md_ledger_account_s)
-QUALIFY count(*) OVER (PARTITION BY ledger_account) = 1
+WHERE ledger_account IS NOT NULL QUALIFY count(*) OVER (PARTITION BY ledger_account) = 1
 """
 
 

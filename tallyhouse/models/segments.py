@@ -35,8 +35,8 @@ def usage_profiles(postings: DataFrame) -> DataFrame:
     )
 
 
-def _standard_point(profiles: DataFrame) -> Column:
-    """The four usage measures, each scaled to mean 0 and deviation 1, or 0 if it is constant."""
+def _coordinates(profiles: DataFrame) -> list[Column]:
+    """The usage measures scaled to mean 0 and deviation 1. A constant one tells nothing apart."""
     measures = [
         F.log("legs"),
         F.log1p("counterparties"),
@@ -46,18 +46,19 @@ def _standard_point(profiles: DataFrame) -> Column:
     spreads = profiles.agg(
         *(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in measures)
     ).first()
-    scaled = (
-        (measure - mean) / deviation if varies else F.lit(0.0)
+    return [
+        (measure - mean) / deviation
         for measure, (mean, deviation, varies) in zip(measures, spreads, strict=True)
-    )
-    return array_to_vector(F.array(*scaled))
+        if varies
+    ]
 
 
 def segment_accounts(postings: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
     """The `usage_profiles` with the `segment` that k-means puts each account in."""
     profiles = materialize(usage_profiles(postings).sortWithinPartitions("account_rk"))
-    if profiles.isEmpty():
+    coordinates = _coordinates(profiles)
+    if not coordinates:
         return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("features", _standard_point(profiles))
+    points = profiles.withColumn("features", array_to_vector(F.array(*coordinates)))
     clustering = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment")
     return clustering.fit(points).transform(points).drop("features")

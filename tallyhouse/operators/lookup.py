@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.compare import join_null_safe
-from tallyhouse.scratch import materialize_measured
+from tallyhouse.scratch import materialize, materialize_measured
 
 MAX_BROADCAST_BYTES = "spark.tallyhouse.maxBroadcastBytes"
 ROWS_PER_TASK = "spark.tallyhouse.rowsPerTask"
 
 # A key that just fills a task is seen about this often when key sizes are estimated.
 _SIGHTINGS_PER_TASK = 200
+# Bounds the broadcast list of busy keys. Any further key is a tiny share and is joined unsplit.
+_MAX_BUSY_KEYS = 100_000
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -91,14 +93,16 @@ def _busy_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more facts than one task should take, and how many tasks each needs."""
     capacity = rows_per_task(facts.sparkSession)
     fraction = min(1.0, _SIGHTINGS_PER_TASK / capacity)
-    busy = Lookup.of(
+    busiest = (
         facts.select(*keys)
         .sample(fraction, seed=0)
         .groupBy(*keys)
         .agg(F.ceil(F.count("*") / (fraction * capacity)).cast("int").alias("_slices"))
         .where(F.col("_slices") > 1)
+        .orderBy(F.desc("_slices"))
+        .limit(_MAX_BUSY_KEYS)
     )
-    return F.broadcast(busy.rows) if busy.is_small else busy.rows
+    return F.broadcast(materialize(busiest))
 
 
 def _join(

@@ -16,8 +16,8 @@ from tallyhouse.scratch import materialize
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _BLOCK = ["file_path", "block_start"]
 
-# A file too large to be written by one task is delivered in parts, in folders of this form.
-_PART_FOLDER = r"/file_name=([^/]*)/first_line=([0-9]+)/[^/]*\z"
+# A file too large to be written by one task comes in parts, in folders as Spark names them.
+_PART_FOLDER = r"/file_name=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/first_line=([0-9]+)/[^/]*\z"
 
 
 def _located(text: DataFrame) -> DataFrame:

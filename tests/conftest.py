@@ -5,6 +5,7 @@ import pytest
 from tallyhouse import Warehouse
 from tallyhouse.operators.lookup import MAX_BROADCAST_BYTES, ROWS_PER_TASK
 from tallyhouse.session import local_session
+from tests.hostile import write_snapshot
 from tests.support import settings
 
 
@@ -12,7 +13,8 @@ def pytest_addoption(parser):
     parser.addoption(
         "--snapshot",
         default="sf0.01",
-        help="the folder in TEST_DATA_DIR on which queries are compared with their SQL",
+        help="the folder in TEST_DATA_DIR on which queries are compared with their SQL,"
+        " or hostile:<seed> for a made-up one",
     )
 
 
@@ -24,11 +26,18 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def snapshot(request):
+def snapshot(request, tmp_path_factory):
     name = request.config.getoption("--snapshot", "sf0.01")
+    if name.startswith("hostile:"):
+        return write_snapshot(tmp_path_factory.mktemp("snapshot"), int(name.partition(":")[2]))
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+@pytest.fixture(scope="session")
+def hostile_snapshot(tmp_path_factory):
+    return write_snapshot(tmp_path_factory.mktemp("hostile"))
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.temporary(spark)

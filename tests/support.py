@@ -11,6 +11,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -56,6 +57,12 @@ def ledger_of(spark, **rows_by_table):
     return Ledger(lambda table: frame(spark, table, rows_by_table.get(table.name, [])))
 
 
+def failing(rows, column):
+    """The same rows, except that a task fails as soon as it evaluates `column`."""
+    fault = F.when(F.spark_partition_id() >= 0, F.raise_error("planned failure"))
+    return rows.repartition(2).withColumn(column, fault.otherwise(F.col(column)))
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.replace(tzinfo=UTC) if value.tzinfo is None else value.astimezone(UTC)
