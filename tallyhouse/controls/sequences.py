@@ -81,7 +81,7 @@ def reversals(postings: DataFrame) -> DataFrame:
 
 
 def debit_runs(postings: DataFrame) -> DataFrame:
-    """Each account's debits summed per clock interval of `BURST_GAP`, within which none can pause."""
+    """Each account's debits summed per clock interval of `BURST_GAP`, too short for a pause."""
     return (
         postings.where(F.col("debet_account_rk").isNotNull())
         .groupBy(

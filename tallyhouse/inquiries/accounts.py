@@ -73,6 +73,9 @@ def versions_per_report_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         versions_per_period(ledger.accounts, report_periods(MONTHLY_REPORT_DATES))
         .groupBy(ledger_account().alias("ledger_account"), *PERIOD)
-        .agg(F.count("account_rk").alias("versions"), F.count_distinct("account_rk").alias("accounts"))
+        .agg(
+            F.count("account_rk").alias("versions"),
+            F.count_distinct("account_rk").alias("accounts"),
+        )
         .join(agreed_chart(ledger.chart), "ledger_account")
     )

@@ -31,7 +31,7 @@ def file_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decoded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each non-empty line of every delivery as text, or null where its encoding does not allow it."""
+    """Each non-empty line of every delivery as text, or null if it cannot be decoded."""
     inbox = unpack_inbox(configure(spark), data_dir, [load.table for load in loads.STANDARD_LOADS])
     texts = (
         scan_lines(spark, f"{inbox}/{load.table.name}")

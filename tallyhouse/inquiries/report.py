@@ -68,7 +68,7 @@ def whole_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def opened_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The form as it stands on the month's first morning: all its columns, only the opening filled."""
+    """The form on the month's first morning: all its columns, with only the opening filled in."""
     opening = opening_section(spark, data_dir)
     return FORM_101.pad(form101.per_period(opening, [MONTH], lambda period: F.lit(True)))
 

@@ -91,7 +91,7 @@ def _figures(rows: DataFrame, has_opening: Column, **amounts: Column) -> DataFra
 
 def balance_figures(balances: DataFrame, periods: Sequence[DateRange]) -> DataFrame:
     """The balances that open or close each period, under the form's names for these figures."""
-    used = per_period(balances, periods, lambda period: is_one_of("on_date", snapshot_days([period])))
+    used = per_period(balances, periods, lambda one: is_one_of("on_date", snapshot_days([one])))
     opens, balance = F.col("on_date") < F.col("from_date"), F.col("balance_out_rub")
     return _figures(
         used, opens, balance_in=F.when(opens, balance), balance_out=F.when(~opens, balance)

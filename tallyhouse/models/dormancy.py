@@ -50,13 +50,13 @@ def _with_outcome(activity: DataFrame, month: DateRange) -> DataFrame:
     following = activity.where(F.col("month") == date_lit(month.day_after))
     return (
         activity.where(F.col("month") == date_lit(month.first))
-        .join(following.select("account_rk", F.col("legs").alias("next_legs")), "account_rk", "left")
-        .withColumn("went_silent", F.isnull("next_legs"))
+        .join(following.select("account_rk", F.col("legs").alias("later")), "account_rk", "left")
+        .withColumn("went_silent", F.isnull("later"))
     )
 
 
 def _fit(examples: DataFrame) -> Column:
-    """A logistic model of `went_silent` as an expression; the base rate if one outcome is absent."""
+    """A logistic model of `went_silent` as an expression, or the base rate if all end alike."""
     training, seen = materialize_measured(
         examples.select(
             array_to_vector(F.array(*_features())).alias("features"),

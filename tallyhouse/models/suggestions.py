@@ -28,7 +28,8 @@ def likely_credit_accounts(postings: DataFrame, before: date, count: int = 3) ->
     by_credits = pairs.groupBy(credit).agg(F.sum("postings").alias("postings"))
     popular = by_credits.orderBy(F.desc("postings"), credit).select(credit).take(count + 1)
     fallbacks = F.array(*(F.lit(account) for (account,) in popular)).cast("array<bigint>")
-    defaults = pairs.select(debit).distinct().select(debit, F.posexplode(fallbacks).alias("rank", credit))
+    debited = pairs.select(debit).distinct()
+    defaults = debited.select(debit, F.posexplode(fallbacks).alias("rank", credit))
 
     likeliest_first = Window.partitionBy(debit).orderBy(
         F.desc_nulls_last("postings"), F.asc_nulls_last("rank"), F.desc("last_date"), credit

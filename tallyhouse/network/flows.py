@@ -78,7 +78,7 @@ def _receipts(postings: DataFrame) -> DataFrame:
 
 
 def largest_receipts(postings: DataFrame, valuation: Valuation, count: int = 10) -> DataFrame:
-    """The `count` accounts with the largest single credits in roubles, and when these first came."""
+    """The `count` accounts with the largest single credits in roubles, and their dates."""
     best = F.min(F.struct((-F.col("credit_amount_rub")).alias("smallness"), "oper_date"))
     return (
         valuation.valued_postings(_receipts(postings), sides=["credit"])

@@ -25,7 +25,8 @@ def _at_both_ends(
     """Attach a value of the nodes to each edge as `source_<value>` and `target_<value>`."""
     joined = edges
     for end in _ENDS:
-        at_end = nodes.select(*within, F.col("node").alias(end), F.col(value).alias(f"{end}_{value}"))
+        named = F.col(value).alias(f"{end}_{value}")
+        at_end = nodes.select(*within, F.col("node").alias(end), named)
         joined = at_end.attach(joined, [*within, end], "inner", sized_by=edges)
     return joined
 
@@ -44,11 +45,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if passes and measured["edges"] == 0:
             break
         passes.append(Lookup.of(_leaders(edges, seed=len(passes))))
-        first, second = F.col("source_leader"), F.col("target_leader")
+        low, high = (pick("source_leader", "target_leader") for pick in (F.least, F.greatest))
         edges = (
             _at_both_ends(edges, passes[-1], "leader")
-            .where(first != second)
-            .select(F.least(first, second).alias("source"), F.greatest(first, second).alias("target"))
+            .where(low != high)
+            .select(low.alias("source"), high.alias("target"))
             .distinct()
         )
 

@@ -38,11 +38,19 @@ class Running:
     frame: tuple[int, int] = SO_FAR
 
 
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    # Ordering by the partition of origin last lets a long run of identical rows be cut as well.
+    """Number the slices in `_slice`.
+
+    Ordering by the partition of origin last lets a long run of identical rows be cut as well. Such
+    rows compress to almost nothing, so the task count is fixed or Spark would merge them again.
+    """
     return (
         rows.withColumn("_slice", F.spark_partition_id())
-        .repartitionByRange(*order, "_slice")
+        .repartitionByRange(_shuffle_tasks(rows), *order, "_slice")
         .withColumn("_slice", F.spark_partition_id())
     )
 
@@ -53,29 +61,30 @@ def running(
     """Add running measures per group of `keys`. Rows that tie in `order` come in any order."""
     # Range bounds are estimated anew on each evaluation, so the slices have to be stored.
     sliced = materialize(_sliced(rows, [*keys, *order]))
+    group = [*keys, "_slice"]
     across = Window.partitionBy(*keys).orderBy("_slice")
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    slice_totals = sliced.groupBy(*keys, "_slice").agg(
+    within = Window.partitionBy(*group).orderBy(*order)
+    slice_totals = sliced.groupBy(*group).agg(
         *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
     )
 
     carried, local, final = [], {}, {}
     for name, measure in measures.items():
         whole = measure.frame == WHOLE_GROUP
-        carry = measure.aggregate(name).over(across.rowsBetween(*(WHOLE_GROUP if whole else BEFORE)))
+        other_slices = across.rowsBetween(*(WHOLE_GROUP if whole else BEFORE))
+        carry = measure.aggregate(name).over(other_slices)
         # A sum of decimal sums is so wide that adding to it would cost a decimal place.
         carried.append(carry.cast(slice_totals.schema[name].dataType).alias(f"_carried_{name}"))
         local[name] = measure.aggregate(measure.value).over(within.rowsBetween(*measure.frame))
         combine = F.coalesce if whole else _COMBINE[measure.aggregate]
         final[name] = combine(F.col(f"_carried_{name}"), F.col(name))
 
-    is_split = F.count("*").over(across.rowsBetween(*WHOLE_GROUP)) > 1
-    carries = slice_totals.select(*keys, "_slice", *carried, is_split.alias("_split")).where("_split")
+    is_split = (F.count("*").over(across.rowsBetween(*WHOLE_GROUP)) > 1).alias("_split")
     # Only a slice's first and last group can reach into another slice, so the broadcast holds at
     # most two rows per shuffle partition.
-    corrected = join_null_safe(
-        sliced.withColumns(local), F.broadcast(carries), [*keys, "_slice"], "left"
-    )
+    carries = F.broadcast(slice_totals.select(*group, *carried, is_split).where("_split"))
+    worked = sliced.repartitionById(_shuffle_tasks(rows), "_slice").withColumns(local)
+    corrected = join_null_safe(worked, carries, group, "left")
     return corrected.withColumns(final).select(*rows.columns, *measures)
 
 
@@ -126,13 +135,12 @@ def exact_percentiles(
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Emit each row as often as its `copies` column says, sharing large counts among tasks."""
     chunk = min(rows_per_task(rows.sparkSession), 10_000)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     still_due = F.explode(F.sequence(F.col(copies), F.lit(1), F.lit(-chunk)))
     return (
         rows.where(F.col(copies) > 0)
         .withColumn("_due", still_due)
         # A fixed task count, because the chunks are tiny until they are expanded.
-        .repartition(tasks, *rows.columns, "_due")
+        .repartition(_shuffle_tasks(rows), *rows.columns, "_due")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_due", F.lit(chunk)))))
         .drop(copies, "_due", "_copy")
     )

@@ -291,8 +291,8 @@ UNION ALL {MONTH_END_TURNOVER_SQL}
 def _new_log_rows(fills: str) -> str:
     return f"""
     SELECT (SELECT coalesce(max(id), 0) FROM load_log) + row_number() OVER (ORDER BY turn, on_date)
-             AS id,
-           'dm' AS schema_name, table_name, stage_name, 'date of report - ' || on_date AS description
+             AS id, 'dm' AS schema_name, table_name, stage_name,
+           'date of report - ' || on_date AS description
     FROM ({fills}) fills(turn, table_name, stage_name, on_date)
     """
 

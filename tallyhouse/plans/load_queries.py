@@ -20,7 +20,7 @@ from tallyhouse.warehouse.store import Warehouse
 def _loaded(
     spark: SparkSession, data_dir: str, load: loads.Load, over: Table | None = None
 ) -> DataFrame:
-    """The table after one load, which replaces the snapshot's edition of `over` if that is given."""
+    """The table after one load, which replaces the snapshot's edition of `over` if given."""
     warehouse = Warehouse.temporary(spark)
     if over:
         warehouse.replace(over, Ledger.in_folder(spark, data_dir).read(over))

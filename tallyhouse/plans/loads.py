@@ -98,7 +98,8 @@ def load_inbox(
 
     def run(load: Load) -> DataFrame:
         folder = f"{inbox}/{load.table.name}"
-        return load_table(warehouse, folder if files.exists(spark, folder) else f"{folder}.csv", load)
+        path = folder if files.exists(spark, folder) else f"{folder}.csv"
+        return load_table(warehouse, path, load)
 
     with ThreadPoolExecutor(len(loads)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(run), load) for load in loads]

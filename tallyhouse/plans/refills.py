@@ -21,6 +21,8 @@ from tallyhouse.tables import ACCOUNTS, BALANCES, POSTINGS, RATES, TURNOVER
 from tallyhouse.warehouse import audit
 from tallyhouse.warehouse.store import Warehouse
 
+SUPERSEDED_RATES = RATES.named("ds", "md_exchange_rate_superseded_d")
+
 
 def withdraw_postings(warehouse: Warehouse, ledger: Ledger, day: date, refill: DateRange) -> None:
     """Delete a business day from the stored postings, then refill it and the `refill` days."""
@@ -78,7 +80,7 @@ def refill_late_days(
 
 
 def _match_accounts(warehouse: Warehouse, accounts: DataFrame, days: DateRange) -> None:
-    """Make the stored `days` cover exactly the given accounts. Stored balances are kept as they are.
+    """Make the stored `days` cover exactly the given accounts, recomputing no stored balance.
 
     Late postings rarely change who is rejected, and then nothing is written.
     """
@@ -97,16 +99,19 @@ def _match_accounts(warehouse: Warehouse, accounts: DataFrame, days: DateRange)
 def reload_rates(warehouse: Warehouse, ledger: Ledger, path: str) -> DataFrame:
     """Load new rates in place of the ledger's and refill the turnover days that they affect.
 
-    Returns the mart rows that were 'removed' and 'added'.
+    Returns the mart rows that were 'removed' and 'added'. The old rates are kept until the refill
+    has succeeded, so that a second attempt still finds the affected days.
     """
-    old_rates = materialize(ledger.rates)
+    if not warehouse.exists(SUPERSEDED_RATES):
+        warehouse.replace(SUPERSEDED_RATES, ledger.rates)
     loads.load_table(warehouse, path, loads.RATE_LOAD)
     mart = warehouse.read(TURNOVER)
     filled = {day for (day,) in mart.select("on_date").distinct().collect()}
-    changed = days_with_changed_rates(old_rates, warehouse.read(RATES), DateRange.spanning(filled))
-    days = filled.intersection(changed)
+    editions = (warehouse.read(SUPERSEDED_RATES), warehouse.read(RATES))
+    days = filled.intersection(days_with_changed_rates(*editions, DateRange.spanning(filled)))
 
     before = materialize(mart.where(is_one_of("on_date", days)))
     fills.fill_turnover(warehouse, ledger.with_stored(warehouse, RATES), days)
+    warehouse.drop(SUPERSEDED_RATES)
     after = warehouse.read(TURNOVER).where(is_one_of("on_date", days))
     return differences(before, after).drop("copies")

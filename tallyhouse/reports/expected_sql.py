@@ -35,7 +35,9 @@ FROM (SELECT *, CASE characteristic WHEN 'А' THEN 1 WHEN 'П' THEN -1 END AS si
       FROM ({FORM_101_SQL}))
 """
 
-_SUBTOTALS = ", ".join(f"{money(f'sum({name}_total)')} AS {name}_total" for name in FORM_101_FIGURES)
+_SUBTOTALS = ", ".join(
+    money(f"sum({figure}_total)") + f" AS {figure}_total" for figure in FORM_101_FIGURES
+)
 
 SUBTOTALS_SQL = f"""
 WITH lines AS MATERIALIZED (

@@ -55,7 +55,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared Parquet files, which cuts the lineage and gives true sizes."""
+    """Compute `rows` once into shared Parquet files. That cuts the lineage and gives true sizes."""
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)

@@ -133,11 +133,10 @@ def watch_bursts(warehouse: Warehouse, postings: DataFrame) -> DataStreamWriter:
             .join(fresh, "account_rk", "left_semi")
         )
         joined = sequences.join_runs(nearby.unionByName(fresh))
+        earlier = nearby.select(*_RUN_KEY, F.col("postings").alias("had"))
         # A run that stays or grows in place is stored again; one whose bounds moved is withdrawn.
-        changes = materialize(
-            joined.join(nearby.select(*_RUN_KEY, F.col("postings").alias("had")), [*_RUN_KEY], "full")
-            .withColumn("withdrawn", F.isnull("postings"))
-        )
+        compared = joined.join(earlier, list(_RUN_KEY), "full")
+        changes = materialize(compared.withColumn("withdrawn", F.isnull("postings")))
         _DEBIT_RUNS.record(warehouse, batch_id, changes)
         long_enough = F.greatest("postings", "had") >= sequences.BURST_MIN_POSTINGS
         DEBIT_BURSTS.record(warehouse, batch_id, changes.where(long_enough))

@@ -45,9 +45,8 @@ class Journal:
 
     def _newest(self, entries: DataFrame) -> DataFrame:
         values = [name for name in (*self.table.columns, "withdrawn") if name not in self.keys]
-        return entries.groupBy(*self.keys).agg(
-            F.count("*").alias("entries"), *(F.max_by(name, "batch_id").alias(name) for name in values)
-        )
+        newest = (F.max_by(name, "batch_id").alias(name) for name in values)
+        return entries.groupBy(*self.keys).agg(F.count("*").alias("entries"), *newest)
 
     def _fold(self, warehouse: Warehouse, through: int) -> None:
         """Collapse finished batches into the last of them, to keep reading cheap."""

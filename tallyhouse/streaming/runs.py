@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.scratch import scratch_scope
+from tallyhouse.session import is_local
 from tallyhouse.tables import Table
 from tallyhouse.warehouse.store import Warehouse
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The rows of the Parquet files that land in a folder, as a stream."""
@@ -31,11 +35,15 @@ def for_each_batch(
 ) -> DataStreamWriter:
     """A writer that passes each batch to `store`.
 
-    Its checkpoint lies in the warehouse, since the batch ids in the tables belong to it.
+    Its checkpoint lies in the warehouse, since the batch ids in the tables belong to it. On a
+    cluster, one row of state per account outgrows the heap, so RocksDB is the default store there.
     """
+    spark = warehouse.spark
+    if not is_local(spark):
+        spark.conf.set(_STATE_STORE, spark.conf.get(_STATE_STORE, _ON_DISK))
 
     def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(warehouse.spark):
+        with scratch_scope(spark):
             store(batch, batch_id)
 
     return (

@@ -59,7 +59,9 @@ REFILL_QUEUE = Journal(
 )
 
 
-def maintain_turnover(warehouse: Warehouse, ledger: Ledger, postings: DataFrame) -> DataStreamWriter:
+def maintain_turnover(
+    warehouse: Warehouse, ledger: Ledger, postings: DataFrame
+) -> DataStreamWriter:
     """Keep the turnover mart equal to a fill from all postings of the stream, however late.
 
     A batch refreshes the days that it has postings for. Roubles always come from a day's whole
@@ -88,11 +90,11 @@ def maintain_hourly_turnover(
     The account versions are resolved once, as they are when the job is set up.
     """
     timeline = account_timeline(ledger.accounts)
-    group = ["received_on", "hour_start", "ledger_account"]
+    arrival = {"received_on": utc_date("received_at"), "hour_start": utc_hour_start("received_at")}
+    group = [*arrival, "ledger_account"]
 
     def store(batch: DataFrame, batch_id: int) -> None:
         valuation = Valuation(timeline, effective_rates(ledger.rates, posting_range(batch)))
-        arrival = {"received_on": utc_date("received_at"), "hour_start": utc_hour_start("received_at")}
         share = (
             valuation.valued_legs(batch.withColumns(arrival))
             .where(F.col("ledger_account").isNotNull())

@@ -88,12 +88,12 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace rows and schema. The old table goes only once the new one is complete."""
-        if not self.exists(table):
-            self._create_as(table, rows)
-            return
+        self._create_database(table)
+        # The catalog learns of the successor only after all its files have been written.
         successor = replace(table, name=f"{table.name}__next_{time.time_ns()}")
-        self._create_as(successor, rows)
-        self.spark.sql(f"DROP TABLE {self.sql_name(table)}")
+        writer = _in_even_files(table, table.conform(rows)).write.option(_OVERWRITE_MODE, "dynamic")
+        writer.partitionBy(*table.partition_by).saveAsTable(self.sql_name(successor), "parquet")
+        self.drop(table)
         self._rename(successor, table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -151,6 +151,9 @@ class Warehouse:
         """Remove all rows and keep the definition."""
         self.spark.sql(f"TRUNCATE TABLE {self.sql_name(table)}")
 
+    def drop(self, table: Table) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
+
     def add_column(self, table: Table, name: str, kind: T.DataType) -> None:
         """Add a column without rewriting anything. The stored rows read it as null."""
         self.spark.sql(
@@ -190,11 +193,6 @@ class Warehouse:
         location = _sql_text(f"{self.root}/{table.schema_name}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database(table)} LOCATION {location}")
 
-    def _create_as(self, table: Table, rows: DataFrame) -> None:
-        self._create_database(table)
-        writer = _in_even_files(table, table.conform(rows)).write.option(_OVERWRITE_MODE, "dynamic")
-        writer.saveAsTable(self.sql_name(table), "parquet", partitionBy=list(table.partition_by))
-
     def _rename(self, source: Table, target: Table) -> None:
         self.spark.sql(f"ALTER TABLE {self.sql_name(source)} RENAME TO {self.sql_name(target)}")
         if target.partition_by:

@@ -47,9 +47,10 @@ class _Inventor(random.Random):
         return self.spoil((account, number, char_type, currency, code, first, last), 0.02)
 
     def accounts(self):
-        rows = [(BUSY_ACCOUNT, "30102810000000000001", "А", 1, 810, date(1, 1, 2), date(9999, 12, 30))]
+        rows = [(BUSY_ACCOUNT, "30102810", "А", 1, 810, date(1, 1, 2), date(9999, 12, 30))]
+        usual_starts = [date(2010, 5, 5), date(2017, 12, 31), date(2018, 1, 1)]
         for account in _ACCOUNTS[2:-4]:
-            first = self.choice([date(2010, 5, 5), date(2017, 12, 31), date(2018, 1, 1), self.day()])
+            first = self.choice([*usual_starts, self.day()])
             for _ in range(self.randrange(4)):
                 last = max(first, self.day())
                 rows.append(self.version(account, first, last))
@@ -75,7 +76,8 @@ class _Inventor(random.Random):
             day, amount = self.day(), self.amount()
             debit = BUSY_ACCOUNT if self.random() < 0.33 else self.choice(_ACCOUNTS)
             credit = self.choice(_ACCOUNTS[: self.choice([8, 61])])
-            delay = timedelta(minutes=5 * self.randrange(12), days=self.choice([0] * 9 + [-1, 1, 25]))
+            delay = timedelta(minutes=5 * self.randrange(12))
+            delay += timedelta(days=self.choice([0] * 9 + [-1, 1, 25]))
             received = datetime(day.year, day.month, day.day, tzinfo=UTC) + delay
             content = self.spoil((day, credit, debit, amount, self.choice([amount, self.amount()])))
             rows.append((*content, received))
@@ -153,19 +155,20 @@ def write_snapshot(folder: Path, seed: int = 0) -> str:
         for ledger, chapter in zip(_LEDGERS, invent.sample(chapters, 9), strict=True)
     ]
     chart += [chart[0], (*chart[1][:3], "𝒜"), (chart[2][0], "Г", "П", None), (None, "А", "А", "")]
-    currencies = [(1, "810", "₽"), (2, "643", None), (3, "840", "$"), (3, None, "€"), (4, "978", "€")]
-    currencies += [(5, "156", "¥"), (6, "0810", "é"), (None, "036", "Ž")]
+    currencies = [(1, "810", "₽"), (2, "643", None), (3, "840", "$"), (3, None, "€")]
+    currencies += [(4, "978", "€"), (5, "156", "¥"), (6, "0810", "é"), (None, "036", "Ž")]
     changes = [
-        (*invent.version(row[0] or 900, row[5], invent.day()), 5 * index, invent.choice(postings)[5])
-        for index, row in enumerate(invent.choices(accounts[:60], k=80))
+        (*invent.version(row[0] or 900, row[5], invent.day()), 5 * n, invent.choice(postings)[5])
+        for n, row in enumerate(invent.choices(accounts[:60], k=80))
     ]
 
     notes = ["", " ;x ", '"', "\\", "ж" * 9000, '""' * 4000]
     noted = [(*row[:5], invent.choice(notes[: invent.choice([4] * 30 + [6])])) for row in postings]
     names = ["a.csv", "no header.csv", "_b+%2F=#/ж.csv"]
     header_only = [("empty.csv", 1, ";".join(tables.DELIVERED_POSTINGS.columns))]
+    named_currencies = [(*currency, "œ") for currency in currencies]
     lookups = [
-        *invent.lookup_lines(tables.DELIVERED_CURRENCIES, [(*c, "œ") for c in currencies], "cp1252"),
+        *invent.lookup_lines(tables.DELIVERED_CURRENCIES, named_currencies, "cp1252"),
         *invent.lookup_lines(tables.RATES, invent.rates()[:40] + rates[40:], "utf-8"),
         *invent.lookup_lines(tables.CHART, chart, "utf-8"),
         ("unknown.csv", 2, b"1;2"),

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tallyhouse import DateRange, cli, tables
+from tallyhouse import DateRange, Ledger, cli, tables
 from tallyhouse.marts import preview
 from tallyhouse.marts.balances import daily_balances, rows_of_day
 from tallyhouse.marts.dimension import repaired_history
@@ -125,12 +125,17 @@ def test_late_postings_can_reject_an_account_and_bring_it_back(spark, warehouse)
         assert_rows(fills_after(warehouse, last_id), [(TURNOVER.name, "2018-01-30"), *refilled])
 
 
-def test_new_rates_refill_only_the_days_they_change(spark, warehouse, tmp_path):
+def test_new_rates_refill_the_days_they_change_even_on_a_retry(spark, warehouse, tmp_path):
     ledger = small_bank.ledger(spark)
     fills.fill_turnover(warehouse, ledger, JANUARY)
     file = tmp_path / "rates.csv"
     file.write_text("header\n3;50;30.12.2017;09.01.2018\n3;56.5;10.01.2018;31.01.2018\n")
-    changes = refills.reload_rates(warehouse, ledger, str(file))
+    broken = ledger.with_table(POSTINGS, failing(ledger.postings, "debet_amount"))
+    with pytest.raises(Exception, match="planned failure"):
+        refills.reload_rates(warehouse, broken, str(file))
+
+    with_new_rates = ledger.with_stored(warehouse, tables.RATES)
+    changes = refills.reload_rates(warehouse, with_new_rates, str(file))
     assert_rows(changes.select("change", "debet_amount_rub"), [("removed", 115.2), ("added", 100)])
     assert_rows(fills_after(warehouse, 31), [(TURNOVER.name, NINTH)])
 
@@ -148,7 +153,7 @@ def test_merging_changes_twice_or_late_changes_nothing(spark, warehouse):
 
 
 def test_repairing_a_repaired_history_changes_nothing(spark, hostile_snapshot, warehouse):
-    accounts.repair_accounts(warehouse, spark.read.parquet(f"{hostile_snapshot}/md_account_d.parquet"))
+    accounts.repair_accounts(warehouse, Ledger.in_folder(spark, hostile_snapshot).accounts)
     repaired = warehouse.read(accounts.REPAIRED_ACCOUNTS)
     assert_same(rows_of(repaired_history(repaired)), rows_of(repaired))
     assert not warehouse.read(accounts.UNUSABLE_VERSIONS).isEmpty()

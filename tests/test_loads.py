@@ -113,7 +113,8 @@ def test_types_are_inferred_from_all_lines_of_all_files(warehouse, tmp_path):
     stored = warehouse.read(table)
     assert stored.columns == header.strip().split(";")
     assert [kind for _, kind in stored.dtypes] == ["bigint", "double", *["string"] * 3, "bigint"]
-    assert_rows(stored, [(1, 2.0, "30102810900000002185", "09.01.2018", None, 36), (None, 2.5, "1")])
+    full_row = (1, 2.0, "30102810900000002185", "09.01.2018", None, 36)
+    assert_rows(stored, [full_row, (None, 2.5, "1")])
 
 
 def test_failed_load_keeps_its_table_and_lets_the_others_finish(spark, warehouse, tmp_path):

@@ -44,7 +44,8 @@ def test_null_accounts_leave_one_row_without_amounts(spark):
     [([], [3]), ([None], [3]), ([2, 2], [6]), ([2, 5], [6, 15]), ([None, 1], [3])],
 )
 def test_turnover_has_one_row_per_distinct_result(spark, rates, roubles):
-    quoted = [(3, rate, "2018-01-09", "2018-01-09") for rate in rates] + [(3, 9, "2018-01-01", None)]
+    quoted = [(3, rate, "2018-01-09", "2018-01-09") for rate in rates]
+    quoted.append((3, 9, "2018-01-01", None))
     ledger = small_bank.ledger(spark, [("2018-01-09", 2, 2, 3, None)], rates=quoted)
     assert_rows(preview.turnover(ledger), [("2018-01-09", 2, 3, value) for value in roubles])
 
@@ -146,7 +147,8 @@ def test_opening_row_without_a_value_still_earns_a_line(spark):
 
 
 def test_older_version_values_a_leg_again_after_a_newer_one_has_ended(spark):
-    accounts = [version(1, "2017-01-01", OPEN), version(1, "2018-01-10", "2018-01-11", "А", 3, "40702")]
+    interlude = version(1, "2018-01-10", "2018-01-11", currency=3, number="40702")
+    accounts = [version(1, "2017-01-01", OPEN), interlude]
     postings = [(f"2018-01-{day:02d}", None, 1, None, 2) for day in (9, 10, 12)]
     ledger = small_bank.ledger(spark, postings, accounts)
     debits = Valuation.of(ledger).valued_legs(ledger.postings).where("side = 'db'")

@@ -36,8 +36,8 @@ def test_forecast_beats_the_daily_mean_without_seeing_march(spark, snapshot, led
     facts = f"""
         WITH legs AS ({VALUED_LEGS_SQL})
         SELECT ledger_account, on_date,
-               (SELECT count(*) FROM legs l
-                WHERE l.ledger_account = known.ledger_account AND oper_date = on_date) AS actual_legs,
+               (SELECT count(*) FROM legs l WHERE oper_date = on_date
+                AND l.ledger_account = known.ledger_account) AS actual_legs,
                baseline_legs
         FROM (SELECT ledger_account, count(*) / 59 AS baseline_legs,
                      DATE '2018-03-01' + unnest(range(31))::INT AS on_date
@@ -127,7 +127,7 @@ def test_few_known_accounts_give_few_suggestions(spark):
 
 
 def test_planted_oddities_score_highest_for_the_right_reason(spark):
-    ordinary = [("2018-01-09", 3, 1, 90 + n % 30, 90 + n % 30, "2018-01-09 10:00") for n in range(300)]
+    ordinary = [("2018-01-09", 3, 1, n, n, "2018-01-09 10:00") for n in range(90, 120)] * 10
     # Made-up oddities, each unusual in one way only.
     planted = {
         "amount": ("2018-01-09", 3, 1, 10**9, 10**9, "2018-01-09 10:00"),

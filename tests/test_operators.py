@@ -115,7 +115,8 @@ def test_overlapping_spans_resolve_to_each_days_winner(spark, invent):
     rows = []
     for _ in range(300):
         start, length = invent.randrange(200), invent.choice([0, 1, 7, 31, invent.randrange(130)])
-        key, tag = invent.choice([0, invent.randrange(60)]), invent.choice("abc") * invent.randrange(3)
+        key = invent.choice([0, invent.randrange(60)])
+        tag = invent.choice("abc") * invent.randrange(3)
         rows.append((key, day(start), day(start + length), tag or None))
     candidates = defaultdict(list)
     for key, first, last, tag in rows:
@@ -165,7 +166,8 @@ def test_page_rank_with_a_hub_and_dead_ends(spark, weights):
         sent[source] += weight
     scores = dict.fromkeys(nodes, 1 / len(nodes))
     for _ in range(3):
-        received = dict.fromkeys(nodes, sum(scores[node] for node in nodes - set(sent)) / len(nodes))
+        stranded = sum(scores[node] for node in nodes - set(sent))
+        received = dict.fromkeys(nodes, stranded / len(nodes))
         for (source, target), weight in weights.items():
             received[target] += scores[source] * weight / sent[source]
         scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}

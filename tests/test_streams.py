@@ -80,7 +80,8 @@ def test_keyless_changes_are_quarantined_once(spark, warehouse):
     changes = [(None, "a", "А", 1, 810, "2018-01-01", None, n, f"2018-01-0{n}") for n in (1, 9)]
     warehouse.replace(tables.ACCOUNTS, small_bank.ledger(spark).accounts)
     feed = frame(spark, tables.ACCOUNT_CHANGES, changes)
-    replay.replay_rows(feed, tables.ACCOUNT_CHANGES, partial(ingest.merge_account_changes, warehouse))
+    job = partial(ingest.merge_account_changes, warehouse)
+    replay.replay_rows(feed, tables.ACCOUNT_CHANGES, job)
     assert_rows(warehouse.read(KEYLESS_CHANGES), changes)
     stored = Ledger.in_warehouse(warehouse).accounts
     assert_rows(tables.ACCOUNTS.conform(stored), small_bank.ACCOUNTS)

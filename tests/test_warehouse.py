@@ -34,6 +34,14 @@ def test_failed_write_keeps_the_table(spark, stored, write):
     assert_rows(stored.read(DAYS), ROWS)
 
 
+def test_failed_first_write_leaves_no_table_in_the_way(spark, warehouse):
+    with pytest.raises(Exception, match="planned failure"):
+        warehouse.replace(DAYS, failing(frame(spark, DAYS, ROWS), "note"))
+    assert not warehouse.exists(DAYS)
+    warehouse.replace(DAYS, frame(spark, DAYS, ROWS))
+    assert_rows(warehouse.read(DAYS), ROWS)
+
+
 def test_replace_that_stopped_after_the_drop_is_completed(spark, stored, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(TypeError):
         patch.setattr(stored, "_rename", None)
