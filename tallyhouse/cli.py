@@ -8,15 +8,27 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.periods import DateRange
 from tallyhouse.plans import accounts, close, exchange, fills, loads, refills
 from tallyhouse.sources.ledger import Ledger
-from tallyhouse.tables import ACCOUNT_CHANGES, Table, layout
+from tallyhouse.streaming import alerts, ingest, totals
+from tallyhouse.streaming.runs import catch_up, stream_table
+from tallyhouse.tables import ACCOUNT_CHANGES, POSTINGS, Table, layout
 from tallyhouse.warehouse.store import Warehouse
 
 _LOAD_SETTINGS = ("separator", "encoding", "stage", "description")
 
+_VALUED_STREAMS = {"turnover": totals.maintain_turnover, "hourly": totals.maintain_hourly_turnover}
+_POSTING_STREAMS = {
+    "refill-queue": totals.maintain_refill_queue,
+    "resends": alerts.watch_resends,
+    "reversals": alerts.watch_reversals,
+    "bursts": alerts.watch_bursts,
+}
+_STREAMS = ("posting-files", "accounts", *_VALUED_STREAMS, *_POSTING_STREAMS)
+
 
 def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
@@ -48,6 +60,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("days", type=day, nargs="*")
     job = jobs.add_parser("fill-balances", help="fill the balances of one day or a range")
     job.add_argument("days", type=day, nargs="+")
+    job = jobs.add_parser("fill-balance-day", help="fill one day's balances, rejecting no account")
+    job.add_argument("day", type=day)
     job = jobs.add_parser("fill-report", help="fill Form 101 for the month before each date")
     job.add_argument("days", type=day, nargs="+")
     job.add_argument("--point-in-time", action="store_true", help="count each account once")
@@ -68,6 +82,12 @@ def _parser() -> argparse.ArgumentParser:
 
     jobs.add_parser("reload-rates", help="load rates and refill turnover").add_argument("path")
     jobs.add_parser("merge-accounts", help="merge a Parquet feed of changes").add_argument("path")
+
+    job = jobs.add_parser("stream", help="work off the files that have landed since the last run")
+    job.add_argument("stream", choices=_STREAMS)
+    job.add_argument("landing")
+
+    jobs.add_parser("truncate", help="remove a table's rows").add_argument("table", type=_table)
     jobs.add_parser("show", help="print a table's first rows").add_argument("table", type=_table)
     return parser
 
@@ -80,6 +100,18 @@ def _load_settings(options: argparse.Namespace) -> loads.Load:
     return replace(load, **{name: value for name, value in given.items() if value is not None})
 
 
+def _stream(name: str, landing: str, warehouse: Warehouse, ledger: Ledger) -> DataStreamWriter:
+    if name == "posting-files":
+        return ingest.load_posting_files(warehouse, landing)
+    if name == "accounts":
+        changes = stream_table(warehouse.spark, landing, ACCOUNT_CHANGES)
+        return ingest.merge_account_changes(warehouse, changes)
+    postings = stream_table(warehouse.spark, landing, POSTINGS)
+    if name in _VALUED_STREAMS:
+        return _VALUED_STREAMS[name](warehouse, ledger, postings)
+    return _POSTING_STREAMS[name](warehouse, postings)
+
+
 def _run(options: argparse.Namespace, warehouse: Warehouse, ledger: Ledger) -> DataFrame | None:
     match options.job:
         case "load":
@@ -93,6 +125,8 @@ def _run(options: argparse.Namespace, warehouse: Warehouse, ledger: Ledger) -> D
             fills.fill_turnover(warehouse, ledger, days)
         case "fill-balances":
             fills.fill_balances(warehouse, ledger, DateRange.spanning(options.days))
+        case "fill-balance-day":
+            fills.fill_balance_day(warehouse, ledger, options.day)
         case "fill-report":
             corrected = options.point_in_time
             fills.fill_form_101(warehouse, ledger, options.days, point_in_time=corrected)
@@ -110,6 +144,10 @@ def _run(options: argparse.Namespace, warehouse: Warehouse, ledger: Ledger) -> D
         case "merge-accounts":
             changes = warehouse.spark.read.schema(ACCOUNT_CHANGES.schema).parquet(options.path)
             accounts.merge_accounts(warehouse, changes)
+        case "stream":
+            catch_up(_stream(options.stream, options.landing, warehouse, ledger))
+        case "truncate":
+            warehouse.truncate(options.table)
         case "show":
             return warehouse.read(options.table)
     return None

@@ -1,14 +1,20 @@
 """The controls in DuckDB SQL, which the tests compare the Spark results with."""
 
 from tallyhouse.marts.expected_sql import (
+    DEBIT_SIGN,
     LEDGER_ACCOUNT,
     LEGS_SQL,
+    MONTH_BALANCES_SQL,
+    POSTINGS_AT_CLOSE,
     RECEIVED_DATE,
     VALUED_LEGS_SQL,
     VALUED_POSTINGS_SQL,
     calendar,
+    day_totals_sql,
     money,
+    placed_figures_sql,
     valid,
+    version_days_sql,
 )
 
 DOUBLE_ENTRY_SQL = f"""
@@ -139,3 +145,42 @@ FROM faults f LEFT JOIN ({VALUED_LEGS_SQL}) l
   ON l.currency_rk = f.currency_rk AND l.oper_date = f.on_date
 GROUP BY f.currency_rk, status, run
 """
+
+TURNOVER_DRIFT_SQL = f"""
+SELECT n.on_date, count(n.account_rk) AS accounts,
+       {money("sum(coalesce(n.debet_amount, 0) - coalesce(o.debet_amount, 0))")} AS debet_gap,
+       {money("sum(coalesce(n.credit_amount, 0) - coalesce(o.credit_amount, 0))")} AS credit_gap
+FROM ({day_totals_sql()}) n LEFT JOIN ({day_totals_sql(POSTINGS_AT_CLOSE)}) o
+  ON o.on_date = n.on_date AND o.account_rk IS NOT DISTINCT FROM n.account_rk
+WHERE n.on_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31' AND n IS DISTINCT FROM o
+GROUP BY n.on_date
+"""
+
+BREAK_CAUSES_SQL = f"""
+WITH placed AS MATERIALIZED (
+  SELECT *, CASE characteristic WHEN 'А' THEN 1 WHEN 'П' THEN -1 END AS sign
+  FROM ({placed_figures_sql(["2018-02-01"], MONTH_BALANCES_SQL)})
+  QUALIFY bool_or(figure = 'balance_in') OVER (PARTITION BY ledger_account)
+), gaps AS (
+  SELECT ledger_account, account_rk, sign,
+         sum(amount * CASE figure WHEN 'balance_out' THEN 1 WHEN 'balance_in' THEN -1
+                                  WHEN 'turn_deb' THEN -sign ELSE sign END) AS gap
+  FROM placed WHERE sign IS NOT NULL GROUP BY ALL HAVING gap <> 0
+), histories AS (
+  SELECT account_rk, count(*) AS days, max(on_date) AS last_day, sum({DEBIT_SIGN}) AS signs
+  FROM ({MONTH_BALANCES_SQL})
+  JOIN ({version_days_sql("2018-01-01", "2018-01-31")}) USING (account_rk, on_date)
+  GROUP BY account_rk
+), openings AS (
+  SELECT account_rk, count(*) AS copies FROM ft_balance_f
+  WHERE on_date = DATE '2017-12-31' GROUP BY account_rk
+)
+SELECT ledger_account,
+       CASE WHEN days IS NULL THEN 'no_balances' WHEN last_day < DATE '2018-01-31' THEN 'closed'
+            WHEN signs IS DISTINCT FROM sign * days THEN 'type_differs'
+            WHEN days < 31 THEN 'not_open_throughout'
+            WHEN copies > 1 THEN 'repeated_opening' END AS cause,
+       count(*) AS accounts, {money("sum(gap)")} AS difference
+FROM gaps LEFT JOIN histories USING (account_rk) LEFT JOIN openings USING (account_rk)
+GROUP BY ALL
+"""

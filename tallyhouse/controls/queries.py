@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.controls import accounts, postings, rates, sampling
-from tallyhouse.defaults import QUARTER, SEED_DATE
+from tallyhouse.controls import accounts, marts, postings, rates, sampling
+from tallyhouse.defaults import MONTH, QUARTER, REPORT_DATE, SEED_DATE
+from tallyhouse.marts import preview
 from tallyhouse.marts.legs import Valuation
 from tallyhouse.periods import DateRange
 from tallyhouse.sources.ledger import Ledger
@@ -67,3 +68,17 @@ def rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger, days = Ledger.in_folder(spark, data_dir), DateRange(SEED_DATE, QUARTER.last)
     legs = Valuation.of(ledger, days).placed_legs(ledger.postings.where(days.holds("oper_date")))
     return rates.coverage_faults(ledger.currencies, ledger.rates, legs, days)
+
+
+def turnover_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of a closed month whose turnover the postings received since have overtaken."""
+    ledger = Ledger.in_folder(spark, data_dir)
+    at_close = preview.turnover(ledger.as_known_before(REPORT_DATE), MONTH)
+    return marts.turnover_drift(at_close, ledger.postings.where(MONTH.holds("oper_date")))
+
+
+def form_101_break_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reconciliation break of Form 101, split by what happened to the accounts behind it."""
+    ledger = Ledger.in_folder(spark, data_dir)
+    inputs = preview.report_inputs(ledger, [MONTH])
+    return marts.break_causes(*inputs, ledger.accounts, ledger.chart, MONTH)

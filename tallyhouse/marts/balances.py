@@ -19,7 +19,8 @@ from tallyhouse.functions.dates import date_lit
 from tallyhouse.functions.money import as_money, convert, or_zero
 from tallyhouse.functions.validity import VALID_FROM, VALID_TO, valid_on
 from tallyhouse.marts.rates import seed_rates
-from tallyhouse.operators.ordering import BEFORE, SO_FAR, WHOLE_GROUP
+from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.ordering import BEFORE, SO_FAR, WHOLE_GROUP, repeat_rows
 from tallyhouse.operators.spans import by_day, version_spans
 from tallyhouse.periods import ONE_DAY, DateRange
 from tallyhouse.tables import ACCOUNT_ATTRIBUTES, BALANCES
@@ -56,18 +57,27 @@ def next_day_balances(
     Repeated versions, balances and turnover rows each give a row of their own, and the copies
     multiply from day to day. `balance_spans` sets such accounts aside instead.
     """
+    # Versions that act alike are counted instead of joined, which leaves few rows per account.
+    kinds = Lookup.of(
+        accounts.where(valid_on(day))
+        .groupBy("account_rk", "currency_rk", debit_sign().alias("sign"))
+        .agg(F.count("*").alias("versions"))
+        .join(rows_of_day(turnover, day), "account_rk", "left")
+    )
     yesterday = rows_of_day(balances, day - ONE_DAY).drop("currency_rk", "on_date")
+    carried = kinds.attach(yesterday, ["account_rk"], "inner")
+    opened = kinds.rows.join(yesterday.select("account_rk").distinct(), "account_rk", "left_anti")
     moved = {
         f"balance_out{unit}": or_zero(f"balance_out{unit}")
-        + signed_movement(debit_sign(), f"debet_amount{unit}", f"credit_amount{unit}")
+        + signed_movement(F.col("sign"), f"debet_amount{unit}", f"credit_amount{unit}")
         for unit in _UNITS
     }
-    return BALANCES.conform(
-        accounts.where(valid_on(day))
-        .join(yesterday, "account_rk", "left")
-        .join(rows_of_day(turnover, day), "account_rk", "left")
+    today = (
+        carried.unionByName(opened, allowMissingColumns=True)
         .withColumns({**moved, "on_date": date_lit(day)})
+        .select(*BALANCES.columns, "versions")
     )
+    return BALANCES.conform(repeat_rows(today, "versions"))
 
 
 def balance_spans(

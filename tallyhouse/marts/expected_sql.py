@@ -143,13 +143,15 @@ def rejected_sql(
     last: str, turnover: str = TURNOVER_SQL, first: str = "2018-01-01", opening: str = OPENING_SQL
 ) -> str:
     return f"""
-    SELECT DISTINCT account_rk FROM (
-      SELECT account_rk, on_date, 'version' FROM ({version_days_sql(first, last)})
-      UNION ALL SELECT account_rk, on_date, 'seed' FROM (SELECT DISTINCT * FROM ({opening}))
-      UNION ALL SELECT account_rk, on_date, 'turnover' FROM ({turnover})
+    SELECT DISTINCT account_rk, reason FROM (
+      SELECT account_rk, on_date, 'overlapping_versions' FROM ({version_days_sql(first, last)})
+      UNION ALL
+      SELECT account_rk, on_date, 'conflicting_seeds' FROM (SELECT DISTINCT * FROM ({opening}))
+      UNION ALL
+      SELECT account_rk, on_date, 'ambiguous_turnover' FROM ({turnover})
       WHERE on_date BETWEEN DATE '{first}' AND DATE '{last}'
-    ) inputs(account_rk, on_date, kind)
-    WHERE account_rk IS NOT NULL GROUP BY account_rk, on_date, kind HAVING count(*) > 1
+    ) inputs(account_rk, on_date, reason)
+    WHERE account_rk IS NOT NULL GROUP BY account_rk, on_date, reason HAVING count(*) > 1
     """
 
 
@@ -162,7 +164,7 @@ def balances_sql(
       movements AS MATERIALIZED ({turnover}),
       open_days AS MATERIALIZED (
         FROM ({version_days_sql(first, last)})
-        WHERE account_rk NOT IN ({rejected_sql(last, "FROM movements", first, opening)})),
+        ANTI JOIN ({rejected_sql(last, "FROM movements", first, opening)}) USING (account_rk)),
       carried AS (
         SELECT DISTINCT account_rk, NULL::BIGINT AS currency_rk, balance_out,
                DATE '{first}' - 1 AS on_date, balance_out_rub, false AS is_open
@@ -181,6 +183,7 @@ def balances_sql(
 
 MONTH_BALANCES_SQL = balances_sql("2018-01-31")
 QUARTER_BALANCES_SQL = balances_sql("2018-03-31")
+REJECTED_ACCOUNTS_SQL = rejected_sql("2018-01-31")
 
 
 def measure_sql(measure: str) -> str:

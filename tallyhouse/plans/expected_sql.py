@@ -15,6 +15,7 @@ from tallyhouse.marts.expected_sql import (
     QUARTER_BALANCES_SQL,
     QUARTER_FORM_101_SQL,
     RECEIVED_DATE,
+    REJECTED_ACCOUNTS_SQL,
     SEED_SQL,
     TURNOVER_SQL,
     balances_sql,
@@ -25,7 +26,6 @@ from tallyhouse.marts.expected_sql import (
     measure_sql,
     money,
     moved,
-    rejected_sql,
     turnover_sql,
     valid,
 )
@@ -193,7 +193,7 @@ _ON_TIME_TURNOVER = turnover_sql(f"(FROM ft_posting_f WHERE {RECEIVED_DATE} <= o
 BALANCES_AFTER_DAY_REFILL_SQL = f"""
 WITH stored AS MATERIALIZED (
   FROM ({balances_sql("2018-01-31", _ON_TIME_TURNOVER)})
-  WHERE account_rk NOT IN ({rejected_sql("2018-01-31")}))
+  ANTI JOIN ({REJECTED_ACCOUNTS_SQL}) USING (account_rk))
 FROM stored WHERE on_date <> DATE '2018-01-11'
 UNION ALL
 SELECT DISTINCT s.account_rk, s.currency_rk, {moved("y")}, s.on_date, {moved("y", "_rub")}

@@ -87,6 +87,13 @@ def account_balance_range(spark: SparkSession, data_dir: str, days: DateRange =
     return warehouse.read(BALANCES).where(days.holds("on_date"))
 
 
+def balance_rejected_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that a month's balance fill put in quarantine, with the reasons."""
+    warehouse, ledger = trial(spark, data_dir)
+    fills.fill_daily_marts(warehouse, ledger, MONTH)
+    return warehouse.read(fills.REJECTED_ACCOUNTS).select("account_rk", "reason")
+
+
 def form_101_report(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:

@@ -6,6 +6,8 @@ decimals and no exponent, null is an empty field, and text is quoted only where
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +41,11 @@ def _as_text(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS STRING)" for name in map(quoted, rows.columns)))
 
 
-def write_csv_file(rows: DataFrame, path: str) -> None:
+def write_csv_file(rows: DataFrame, path: str, order: Sequence[str]) -> None:
     """Write a report as one file, which appears whole or not at all. Not for detail tables."""
     with files.published_file(rows.sparkSession, path) as staging:
-        _as_text(rows).repartition(1).write.csv(staging, **_WRITE_OPTIONS)
+        in_order = rows.repartition(1).sortWithinPartitions(*order)
+        _as_text(in_order).write.csv(staging, **_WRITE_OPTIONS)
 
 
 def write_csv_folder(rows: DataFrame, folder: str) -> None:
@@ -70,7 +73,7 @@ def write_csv_by_day(rows: DataFrame, folder: str, days: DateRange) -> list[str]
 def read_export(spark: SparkSession, paths: str | list[str], table: Table) -> DataFrame:
     """Read exported files with the table's types. A wrong header or value is an error."""
     if not paths:
-        return spark.createDataFrame([], table.schema)
+        return table.pad(spark.range(0).select())
     text_schema = layout(**dict.fromkeys(table.columns, TEXT))
     text = spark.read.csv(paths, text_schema, **_READ_OPTIONS)
     values = {name: unless_missing(F.col(quoted(name))) for name in table.columns}

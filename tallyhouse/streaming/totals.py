@@ -64,8 +64,8 @@ def maintain_turnover(
 ) -> DataStreamWriter:
     """Keep the turnover mart equal to a fill from all postings of the stream, however late.
 
-    A batch refreshes the days that it has postings for. Roubles always come from a day's whole
-    sums, so they are rounded once.
+    A batch replaces the days that it has postings for, so the stream must be their only source.
+    Roubles always come from a day's whole sums and are rounded once.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:

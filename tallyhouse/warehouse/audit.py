@@ -16,13 +16,13 @@ from tallyhouse.functions.dates import parse_iso_date
 from tallyhouse.tables import AUDIT_LOG, Table
 from tallyhouse.warehouse.store import Warehouse
 
-# Stage names, as the bank's monitoring expects them.
+# Stage names and fixed descriptions, as the bank's monitoring expects them.
 FIRST_LOAD = "first load data"
 LOAD = "load data"
 LOAD_FOR_DAY = "load data for"
 EXPORT = "export data"
 REIMPORT = "f101_v2"
-
+EXPORT_NOTE = "export data to local csv"
 # A fill's description is this text followed by the filled date.
 FILL_PREFIX = "date of report - "
 

@@ -7,6 +7,7 @@ import time
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ class Warehouse:
         self.spark = configure(spark)
         self.root = files.absolute(spark, root)
         self.prefix = prefix
+        self._own_schemas: set[str] = set()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -55,8 +57,6 @@ class Warehouse:
         """Whether the table is stored. Completes a `replace` that stopped before its last step."""
         if self.spark.catalog.tableExists(self.sql_name(table)):
             return True
-        if not self.spark.catalog.databaseExists(self._database(table)):
-            return False
         pattern = _sql_text(f"{table.name}__next_*")
         waiting = self.spark.sql(f"SHOW TABLES IN {self._database(table)} LIKE {pattern}").collect()
         if waiting:
@@ -67,7 +67,6 @@ class Warehouse:
         """Create the table without rows, unless it is there already."""
         if self.exists(table):
             return
-        self._create_database(table)
         columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in table.schema)
         partitioning = ", ".join(map(quoted, table.partition_by))
         self.spark.sql(
@@ -88,7 +87,6 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace rows and schema. The old table goes only once the new one is complete."""
-        self._create_database(table)
         # The catalog learns of the successor only after all its files have been written.
         successor = replace(table, name=f"{table.name}__next_{time.time_ns()}")
         writer = _in_even_files(table, table.conform(rows)).write.option(_OVERWRITE_MODE, "dynamic")
@@ -187,11 +185,16 @@ class Warehouse:
         self.replace(replace(table, schema=stored.schema), joined.withColumns(assignments))
 
     def _database(self, table: Table) -> str:
-        return quoted(self.prefix + table.schema_name)
-
-    def _create_database(self, table: Table) -> None:
-        location = _sql_text(f"{self.root}/{table.schema_name}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database(table)} LOCATION {location}")
+        """The table's database, created on first use. One that lies elsewhere is not ours."""
+        name = quoted(self.prefix + table.schema_name)
+        if table.schema_name not in self._own_schemas:
+            folder = f"{self.root}/{table.schema_name}"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_sql_text(folder)}")
+            found = unquote(self.spark.catalog.getDatabase(name).locationUri)
+            if files.absolute(self.spark, found) != folder:
+                raise ValueError(f"{name} belongs to the warehouse at {found}; choose a prefix")
+            self._own_schemas.add(table.schema_name)
+        return name
 
     def _rename(self, source: Table, target: Table) -> None:
         self.spark.sql(f"ALTER TABLE {self.sql_name(source)} RENAME TO {self.sql_name(target)}")

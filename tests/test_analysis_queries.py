@@ -8,7 +8,7 @@ from tallyhouse.network import expected_sql as network_sql
 from tallyhouse.network import queries as network
 from tallyhouse.reports import expected_sql as report_sql
 from tallyhouse.reports import queries as reports
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same, rows_of
 
 EXPECTED = {
     reports.form_101_reconciliation: report_sql.RECONCILIATION_SQL,
@@ -39,6 +39,8 @@ EXPECTED = {
     controls.account_version_conflicts: control_sql.VERSION_CONFLICTS_SQL,
     controls.account_chart_mismatches: control_sql.CHART_MISMATCHES_SQL,
     controls.rate_coverage: control_sql.RATE_FAULTS_SQL,
+    controls.turnover_drift: control_sql.TURNOVER_DRIFT_SQL,
+    controls.form_101_break_causes: control_sql.BREAK_CAUSES_SQL,
     network.related_account_groups: network_sql.RELATED_GROUPS_SQL,
     network.account_flow_rank: network_sql.FLOW_RANK_SQL,
     network.circular_postings: network_sql.CIRCLES_SQL,
@@ -49,3 +51,13 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_matches_its_sql(spark, snapshot, query):
     assert_matches_sql(query(spark, snapshot), EXPECTED[query], snapshot)
+
+
+def test_causes_add_up_to_each_break(spark, hostile_snapshot):
+    causes = controls.form_101_break_causes(spark, hostile_snapshot)
+    explained = causes.groupBy("ledger_account").sum("difference").toDF("ledger_account", "sum")
+    breaks = reports.form_101_reconciliation(spark, hostile_snapshot).where("status = 'break'")
+    assert not breaks.isEmpty()
+    assert_same(
+        rows_of(explained.where("sum <> 0")), rows_of(breaks.select("ledger_account", "difference"))
+    )

@@ -36,6 +36,7 @@ EXPECTED = {
     fill_queries.balance_seed: mart_sql.SEED_SQL,
     fill_queries.account_balance_day: expected_sql.FIRST_DAY_BALANCES_SQL,
     fill_queries.account_balance_range: mart_sql.MONTH_BALANCES_SQL,
+    fill_queries.balance_rejected_accounts: mart_sql.REJECTED_ACCOUNTS_SQL,
     fill_queries.form_101_report: mart_sql.FORM_101_SQL,
     fill_queries.form_101_periods: expected_sql.FORM_101_PERIODS_SQL,
     fill_queries.form_101_point_in_time: expected_sql.POINT_IN_TIME_FORM_101_SQL,

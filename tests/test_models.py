@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse import DateRange, Ledger
 from tallyhouse.defaults import LAST_MONTH, QUARTER
-from tallyhouse.marts.expected_sql import LEGS_SQL, VALUED_LEGS_SQL
 from tallyhouse.marts.legs import Valuation
 from tallyhouse.models import anomalies, dormancy, queries, segments, suggestions, volume
+from tallyhouse.models.expected_sql import (
+    DAILY_LEG_COUNTS_SQL,
+    SILENCE_OUTCOMES_SQL,
+    USAGE_PROFILES_SQL,
+)
 from tallyhouse.tables import POSTINGS
 from tests import small_bank
 from tests.support import assert_matches_sql, assert_rows, assert_same, frame, rows_of, sql_rows
@@ -33,18 +37,7 @@ def area_under_curve(scores, outcomes):
 
 def test_forecast_beats_the_daily_mean_without_seeing_march(spark, snapshot, ledger):
     forecast = queries.ledger_volume_forecast(spark, snapshot)
-    facts = f"""
-        WITH legs AS ({VALUED_LEGS_SQL})
-        SELECT ledger_account, on_date,
-               (SELECT count(*) FROM legs l WHERE oper_date = on_date
-                AND l.ledger_account = known.ledger_account) AS actual_legs,
-               baseline_legs
-        FROM (SELECT ledger_account, count(*) / 59 AS baseline_legs,
-                     DATE '2018-03-01' + unnest(range(31))::INT AS on_date
-              FROM legs WHERE {BEFORE_MARCH} AND year(oper_date) = 2018 AND ledger_account NOTNULL
-              GROUP BY ledger_account) known
-    """
-    assert_matches_sql(forecast.drop("forecast_legs"), facts, snapshot)
+    assert_matches_sql(forecast.drop("forecast_legs"), DAILY_LEG_COUNTS_SQL, snapshot)
     actual, baseline, predicted = np.array([row[2:] for row in rows_of(forecast)]).T
     assert predicted.min() >= 0
     assert np.abs(predicted - actual).sum() <= 0.9 * np.abs(baseline - actual).sum()
@@ -56,13 +49,7 @@ def test_forecast_beats_the_daily_mean_without_seeing_march(spark, snapshot, led
 
 def test_dormancy_is_predicted_without_seeing_march(spark, snapshot, ledger):
     risks = queries.account_dormancy_model(spark, snapshot)
-    facts = f"""
-        SELECT account_rk, count(*) FILTER (month = '2018-02') AS february_legs,
-               NOT bool_or(month = '2018-03') AS went_silent
-        FROM (SELECT *, strftime(oper_date, '%Y-%m') AS month FROM ({LEGS_SQL}))
-        WHERE account_rk NOTNULL GROUP BY account_rk HAVING february_legs > 0
-    """
-    assert_matches_sql(risks.drop("probability"), facts, snapshot)
+    assert_matches_sql(risks.drop("probability"), SILENCE_OUTCOMES_SQL, snapshot)
     *_, outcomes, probabilities = zip(*rows_of(risks), strict=True)
     assert 0 <= min(probabilities) and max(probabilities) <= 1
     assert area_under_curve(probabilities, outcomes) >= 0.75
@@ -78,13 +65,7 @@ def test_dormancy_falls_back_to_the_base_rate(spark):
 
 def test_segments_are_tight_and_stable(spark, snapshot):
     result = queries.account_segments(spark, snapshot)
-    facts = f"""
-        SELECT account_rk, count(*) AS legs, count(DISTINCT counter_account_rk) AS counterparties,
-               avg((side = 'db')::INT) AS debit_share,
-               avg((isodow(oper_date) > 5)::INT) AS weekend_share
-        FROM ({LEGS_SQL}) WHERE account_rk NOTNULL AND oper_date NOTNULL GROUP BY account_rk
-    """
-    assert_matches_sql(result.drop("segment"), facts, snapshot)
+    assert_matches_sql(result.drop("segment"), USAGE_PROFILES_SQL, snapshot)
     legs, partners, debits, weekends, labels = np.array([row[1:] for row in rows_of(result)]).T
     points = np.column_stack([np.log(legs), np.log1p(partners), debits, weekends])
     points = (points - points.mean(axis=0)) / points.std(axis=0)

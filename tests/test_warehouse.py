@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse import scratch
+from tallyhouse import Warehouse, scratch
 from tallyhouse.tables import AUDIT_LOG, BIGINT, DATE, TEXT, Table, layout
 from tallyhouse.warehouse import audit
 from tests.support import assert_rows, failing, frame
@@ -87,6 +87,18 @@ def test_update_from_keeps_unmatched_rows_and_writes_matched_nulls(spark, stored
     assert_rows(stored.read(DAYS), [("2018-01-01", 1, "x"), ("2018-01-02", 2, None), *ROWS[2:]])
 
 
+def test_warehouse_at_another_root_cannot_take_over_the_tables(spark, stored, tmp_path):
+    with pytest.raises(ValueError, match="belongs to the warehouse"):
+        Warehouse(spark, str(tmp_path), stored.prefix).truncate(DAYS)
+    assert_rows(Warehouse(spark, stored.root, stored.prefix).read(DAYS), ROWS)
+
+
+def test_root_may_have_spaces_and_quotes(spark, warehouse, tmp_path):
+    odd = Warehouse(spark, str(tmp_path / "the bank's тест"), warehouse.prefix)
+    odd.replace(DAYS, frame(spark, DAYS, ROWS))
+    assert_rows(odd.read(DAYS), ROWS)
+
+
 def test_missing_table_is_named(warehouse):
     with pytest.raises(LookupError, match="dm.days"):
         warehouse.read(DAYS)
