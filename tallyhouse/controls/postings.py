@@ -33,10 +33,16 @@ def double_entry(valued_postings: DataFrame, tolerance_rub: int = 1) -> DataFram
 
 
 def repeats(postings: DataFrame) -> DataFrame:
-    """Postings that occur more than once, and the debit turnover that the extra copies add."""
+    """Postings that occur more than once, and the debit turnover that the extra copies add.
+
+    Only hashes are shuffled to rule out the single postings. The rest are then compared exactly.
+    """
+    hashed = postings.withColumn("likeness", F.xxhash64(*POSTING_CONTENT))
+    shared = Lookup.of(hashed.groupBy("likeness").count().where(F.col("count") > 1).drop("count"))
     extra = times(F.col("debet_amount"), F.col("copies") - 1)
     return (
-        postings.groupBy(*POSTING_CONTENT)
+        shared.attach(hashed, ["likeness"], "left_semi")
+        .groupBy(*POSTING_CONTENT)
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("received_at").alias("arrivals"),

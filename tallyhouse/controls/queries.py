@@ -66,7 +66,7 @@ def account_chart_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the quarter on which a foreign currency has no rate or conflicting rates."""
     ledger, days = Ledger.in_folder(spark, data_dir), DateRange(SEED_DATE, QUARTER.last)
-    legs = Valuation.of(ledger, days).placed_legs(ledger.postings.where(days.holds("oper_date")))
+    legs = Valuation.of(ledger, days).leg_counts(ledger.postings.where(days.holds("oper_date")))
     return rates.coverage_faults(ledger.currencies, ledger.rates, legs, days)
 
 

@@ -13,13 +13,13 @@ from tallyhouse.periods import DateRange
 
 
 def coverage_faults(
-    currencies: DataFrame, rates: DataFrame, placed_legs: DataFrame, days: DateRange
+    currencies: DataFrame, rates: DataFrame, leg_counts: DataFrame, days: DateRange
 ) -> DataFrame:
     """The stretches in which a foreign currency has no rate or several, and the legs in them.
 
     The turnover mart converts the former at 1 and gives the latter more than one row.
     """
-    key = ["currency_rk", "on_date"]
+    key, all_legs = ["currency_rk", "on_date"], F.sum("legs").alias("legs")
     is_rouble = F.col("currency_code").isin(*map(str, ROUBLE_CODES))
     foreign_days = (
         currencies.where(F.col("currency_rk").isNotNull())
@@ -29,14 +29,14 @@ def coverage_faults(
         .withColumn("on_date", each_day(date_lit(days.first), date_lit(days.last)))
     )
     quotes = quoted_rates(rates, days).groupBy(*key).agg(F.count("rate").alias("quotes"))
-    legs = placed_legs.groupBy("currency_rk", F.col("oper_date").alias("on_date")).count()
+    legs = leg_counts.groupBy(*key).agg(all_legs)
     status = F.when(F.col("quotes") == 0, "missing").when(F.col("quotes") > 1, "conflicting")
     faulty_days = (
         foreign_days.join(quotes, key, "left")
         .join(legs, key, "left")
-        .fillna(0, ["quotes", "count"])
+        .fillna(0, ["quotes", "legs"])
         .withColumns({"status": status, "from_date": F.col("on_date"), "to_date": F.col("on_date")})
         .where(F.col("status").isNotNull())
     )
-    runs = merge_adjacent(faulty_days, "currency_rk", ["status"], [F.sum("count").alias("legs")])
+    runs = merge_adjacent(faulty_days, "currency_rk", ["status"], [all_legs])
     return runs.select("currency_rk", "from_date", "to_date", "status", "legs")

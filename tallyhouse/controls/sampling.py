@@ -2,42 +2,75 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import random
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.lookup import Lookup
+from tallyhouse.scratch import materialize
 from tallyhouse.tables import POSTINGS
 
+_BUCKETS_PER_DAY = 1 << 14
+
+_DRAWS = pa.schema(
+    {
+        "oper_date": pa.date32(),
+        "draw_no": pa.int32(),
+        "place": pa.int64(),
+        "day_postings": pa.int64(),
+    }
+)
+
 
 def daily_sample(postings: DataFrame, size: int = 25, seed: int = 0) -> DataFrame:
     """Draw `size` postings per business day without replacement, or all if it has fewer.
 
-    Every row gets a random waiting time from a hash of its values, and the earliest are drawn, so
-    the order and partitioning of the input play no part. Identical rows are separate candidates.
-    Only the earliest `size` of their times are generated, however many copies there are.
+    A day's rows are thought of as lined up by hash bucket and then by value, and random places in
+    that line are drawn. So each row has the same chance, copies included, whatever the order of
+    the input. Counting the buckets tells which hold a drawn place, and only those are shuffled.
     """
-    columns = POSTINGS.columns
-    dated = postings.where(F.col("oper_date").isNotNull())
-    copies = F.col("count")
-
-    def further_wait(waited: Column, copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("fingerprint", copy), 11) + 1) / 2.0**53
-        return waited - F.log(uniform) / (copies - copy + 1)
-
-    # The hash skips nulls, so their places are hashed as well.
-    fingerprint = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
-    wait = F.aggregate(F.sequence(F.lit(1), "copy"), F.lit(0.0), further_wait)
-    earliest_first = Window.partitionBy("oper_date").orderBy("wait", *columns)
-    drawn = (
-        dated.groupBy(*columns)
-        .count()
-        .withColumn("fingerprint", fingerprint)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
-        .withColumn("wait", wait)
-        .withColumn("draw_no", F.row_number().over(earliest_first))
-        .where(F.col("draw_no") <= size)
+    bucket, columns = ["oper_date", "bucket"], POSTINGS.columns
+    bucketed = postings.where(F.col("oper_date").isNotNull()).withColumn(
+        "bucket", F.pmod(F.xxhash64(*columns), F.lit(_BUCKETS_PER_DAY))
     )
-    day_sizes = dated.groupBy("oper_date").agg(F.count("*").alias("day_postings"))
+    buckets = materialize(bucketed.groupBy(*bucket).count())
+
+    in_day = Window.partitionBy("oper_date").orderBy("bucket")
+    drawn_buckets = Lookup.of(
+        _lined_up(buckets, in_day)
+        .join(_draw_places(buckets, size, seed), "oper_date")
+        .where(_holds_place())
+        .withColumn("place", F.col("place") - F.col("ahead"))
+        .drop("ahead", "count")
+    )
+
+    candidates = drawn_buckets.attach(bucketed, bucket, "left_semi").groupBy("bucket", *columns)
+    in_bucket = Window.partitionBy(*bucket).orderBy(*columns)
+    rows = _lined_up(candidates.count(), in_bucket)
     weight = F.col("day_postings") / F.least("day_postings", F.lit(size))
-    return drawn.join(day_sizes, "oper_date").select(
+    return drawn_buckets.attach(rows, bucket, "inner", where=_holds_place()).select(
         "oper_date", "draw_no", *columns[1:], "day_postings", weight.alias("weight")
     )
+
+
+def _lined_up(counted: DataFrame, line: WindowSpec) -> DataFrame:
+    """Add how many postings stand `ahead` of each group of `count` postings."""
+    return counted.withColumn("ahead", F.sum("count").over(line) - F.col("count"))
+
+
+def _holds_place() -> Column:
+    return (F.col("place") - F.col("ahead")).between(0, F.col("count") - 1)
+
+
+def _draw_places(buckets: DataFrame, size: int, seed: int) -> DataFrame:
+    """The drawn places, counted from 0. They depend only on the seed, the day and its size."""
+    draws = []
+    for day, postings in buckets.groupBy("oper_date").sum("count").collect():
+        places = random.Random(f"{seed} {day}").sample(range(postings), min(size, postings))
+        draws += [
+            {"oper_date": day, "draw_no": number, "place": place, "day_postings": postings}
+            for number, place in enumerate(places, start=1)
+        ]
+    return buckets.sparkSession.createDataFrame(pa.Table.from_pylist(draws, _DRAWS))

@@ -17,6 +17,7 @@ from tallyhouse.marts.rates import effective_rates
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.spans import resolve_overlaps, span_holds, version_spans
 from tallyhouse.periods import DateRange
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.ledger import Ledger
 
 _SIDE_COLUMNS = ("debet_account_rk", "debet_amount", "credit_account_rk", "credit_amount")
@@ -86,13 +87,22 @@ class Valuation:
         days = days or posting_range(ledger.postings)
         return cls(account_timeline(ledger.accounts, days), effective_rates(ledger.rates, days))
 
-    def placed_legs(self, postings: DataFrame) -> DataFrame:
-        """`posting_legs` with `ledger_account` and `currency_rk`, null without a valid version."""
-        return self._place(posting_legs(postings))
+    def leg_counts(self, postings: DataFrame) -> DataFrame:
+        """The number of `legs` per `on_date`, `ledger_account` and `currency_rk`."""
+        legs = posting_legs(postings).select("account_rk", "oper_date", F.lit(1).alias("legs"))
+        counted = F.sum("legs").alias("legs")
+        if not self.timeline.is_small:
+            # The lookup has to shuffle, so give it one row per account and day.
+            legs = materialize(legs.groupBy("account_rk", "oper_date").agg(counted))
+        on_date = F.col("oper_date").alias("on_date")
+        return self._place(legs).groupBy(on_date, "ledger_account", "currency_rk").agg(counted)
 
     def valued_legs(self, postings: DataFrame) -> DataFrame:
-        """`placed_legs` with the `rate`, 1 if there is none, and `amount_rub`."""
-        return self._value(self.placed_legs(postings))
+        """`posting_legs` with `ledger_account`, `currency_rk`, `rate` and `amount_rub`.
+
+        Without a valid version the first two are null. Without a rate, it is 1.
+        """
+        return self._value(self._place(posting_legs(postings)))
 
     def valued_postings(
         self, postings: DataFrame, sides: Sequence[str] = ("debet", "credit")

@@ -14,7 +14,7 @@ from tallyhouse.sources.ledger import Ledger
 def ledger_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ledger account's daily legs in March, forecast from January and February."""
     ledger = Ledger.in_folder(spark, data_dir)
-    legs = Valuation.of(ledger, QUARTER).placed_legs(ledger.postings)
+    legs = Valuation.of(ledger, QUARTER).leg_counts(ledger.postings)
     return volume.forecast_legs(legs, DateRange(QUARTER.first, LAST_MONTH.day_before), LAST_MONTH)
 
 

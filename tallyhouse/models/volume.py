@@ -49,7 +49,7 @@ def _poisson_median(mean: Column) -> Column:
     return F.when(mean > 0.5, F.floor(mean + 1 / 3 - 0.02 / mean)).otherwise(0).cast("double")
 
 
-def forecast_legs(placed_legs: DataFrame, history: DateRange, horizon: DateRange) -> DataFrame:
+def forecast_legs(leg_counts: DataFrame, history: DateRange, horizon: DateRange) -> DataFrame:
     """For each ledger account and day of `horizon`: actual legs, the past mean and the forecast.
 
     The forecast is the ledger account's share of all legs in `history` times the volume that the
@@ -57,10 +57,10 @@ def forecast_legs(placed_legs: DataFrame, history: DateRange, horizon: DateRange
     """
     key = ["ledger_account", "on_date"]
     daily = materialize(
-        placed_legs.where(F.col("ledger_account").isNotNull())
-        .where(history.holds("oper_date") | horizon.holds("oper_date"))
-        .groupBy("ledger_account", F.col("oper_date").alias("on_date"))
-        .agg(F.count("*").alias("legs"))
+        leg_counts.where(F.col("ledger_account").isNotNull())
+        .where(history.holds("on_date") | horizon.holds("on_date"))
+        .groupBy(*key)
+        .agg(F.sum("legs").alias("legs"))
     )
     past = daily.where(history.holds("on_date"))
     volumes = dict(past.groupBy("on_date").agg(F.sum("legs")).collect())

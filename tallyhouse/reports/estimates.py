@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.accounts import CREDIT, DEBIT
 from tallyhouse.functions.dates import each_day
 from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.ordering import exact_percentiles
+from tallyhouse.scratch import materialize
 
-QUANTILES = {"p50_rub": 0.5, "p90_rub": 0.9, "p99_rub": 0.99}
+PERCENTILES = {"p50_rub": 50, "p90_rub": 90, "p99_rub": 99}
 
 # 2**15 registers give a standard error of about 0.6%.
 _DISTINCT_SKETCH_BITS = 15
@@ -57,28 +59,37 @@ def active_accounts(postings: DataFrame) -> DataFrame:
 def amount_quantiles(valued_legs: DataFrame) -> DataFrame:
     """Typical and extreme rouble amounts per ledger account and side.
 
-    The sketch works in floating point. A second pass moves each estimate to the exact amount that
-    it stands for.
+    The sketch works in floating point, and a second pass finds the exact amount that each estimate
+    stands for. A group whose amounts are too close for floating point is ranked exactly instead.
     """
     group, amount = ["ledger_account", "side"], F.col("amount_rub")
-    legs = valued_legs.where(F.isnotnull("ledger_account") & F.isnotnull("amount"))
-    rough = amount.cast("double")
-    sketched = F.percentile_approx(rough, list(QUANTILES.values()), _QUANTILE_ACCURACY)
+    known = valued_legs.where(F.isnotnull("ledger_account") & F.isnotnull("amount"))
+    legs = materialize(known.select(*group, amount, amount.cast("double").alias("rough")))
+    shares = [percent / 100 for percent in PERCENTILES.values()]
+    sketched = F.percentile_approx("rough", shares, _QUANTILE_ACCURACY)
     estimates = Lookup.of(legs.groupBy(*group).agg(sketched.alias("estimates")))
-    exact = (
-        F.min(F.when(F.col("rough") >= F.col("estimates")[index], amount)).alias(name)
-        for index, name in enumerate(QUANTILES)
-    )
-    return (
-        estimates.attach(legs.withColumn("rough", rough), group, "inner")
+
+    meant = {
+        name: F.when(F.col("rough") == F.col("estimates")[index], amount)
+        for index, name in enumerate(PERCENTILES)
+    }
+    summary = materialize(
+        estimates.attach(legs, group, "inner")
         .groupBy(*group)
         .agg(
             F.count("*").alias("legs"),
             F.min(amount).alias("min_rub"),
-            *exact,
+            *(F.min(amounts).alias(name) for name, amounts in meant.items()),
             F.max(amount).alias("max_rub"),
+            F.greatest(*(F.min(each) < F.max(each) for each in meant.values())).alias("blurred"),
         )
     )
+    sharp, blurred = summary.where(~F.col("blurred")), summary.where("blurred").drop(*PERCENTILES)
+    if blurred.isEmpty():
+        return sharp.drop("blurred")
+    to_rank = Lookup.of(blurred).attach(legs, group, "left_semi")
+    ranked = exact_percentiles(to_rank, group, "amount_rub", **PERCENTILES).drop("value_count")
+    return sharp.unionByName(blurred.join(ranked, group)).drop("blurred")
 
 
 def busiest_accounts(postings: DataFrame, share: float = 0.005) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.controls import sequences
-from tallyhouse.functions.dates import is_one_of, micros, utc_date
+from tallyhouse.functions.dates import date_lit, is_one_of, utc_date
 from tallyhouse.functions.money import MONEY
 from tallyhouse.operators.lookup import Lookup
-from tallyhouse.periods import ONE_DAY
+from tallyhouse.periods import ONE_DAY, DateRange
 from tallyhouse.scratch import materialize, materialize_measured
 from tallyhouse.streaming.journal import Journal
 from tallyhouse.streaming.runs import for_each_batch
@@ -51,7 +51,11 @@ _RUN = layout(
 )
 _RUN_KEY = ("account_rk", "first_received_at", "last_received_at")
 DEBIT_BURSTS = Journal(Table("dm", "dm_debit_burst_f", _RUN), _RUN_KEY)
-_DEBIT_RUNS = Journal(Table("streams", "debit_runs", _RUN), _RUN_KEY)
+# With the days on which a posting could join a run, by which Parquet skips the old ones.
+_DEBIT_RUNS = Journal(
+    Table("streams", "debit_runs", _RUN).with_columns(reaches_from=DATE, reaches_to=DATE),
+    (*_RUN_KEY, "reaches_from", "reaches_to"),
+)
 
 
 def _with_received_on(postings: DataFrame) -> DataFrame:
@@ -117,27 +121,28 @@ def watch_bursts(warehouse: Warehouse, postings: DataFrame) -> DataStreamWriter:
     A burst is reported as soon as it is long enough, and revised until it ends. Shorter runs are
     kept too, since a late posting may bridge them.
     """
-    gap = micros(sequences.BURST_GAP)
+    gap = F.lit(sequences.BURST_GAP)
     first, last = F.col("first_received_at"), F.col("last_received_at")
+    reach = {"reaches_from": utc_date(first - gap), "reaches_to": utc_date(last + gap)}
 
     def store(batch: DataFrame, batch_id: int) -> None:
         fresh, bounds = materialize_measured(
-            sequences.debit_runs(batch),
-            since=F.min(F.unix_micros(first)) - gap,
-            until=F.max(F.unix_micros(last)) + gap,
+            sequences.debit_runs(batch), first=F.min(utc_date(first)), last=F.max(utc_date(last))
         )
-        since, until = (F.timestamp_micros(F.lit(bounds[name] or 0)) for name in ("since", "until"))
+        days = DateRange.spanning(bounds.values())
         nearby = materialize(
             _DEBIT_RUNS.read(warehouse, before=batch_id)
-            .where((last >= since) & (first <= until))
+            .where(F.col("reaches_from") <= date_lit(days.last))
+            .where(F.col("reaches_to") >= date_lit(days.first))
             .join(fresh, "account_rk", "left_semi")
+            .drop(*reach)
         )
         joined = sequences.join_runs(nearby.unionByName(fresh))
         earlier = nearby.select(*_RUN_KEY, F.col("postings").alias("had"))
         # A run that stays or grows in place is stored again; one whose bounds moved is withdrawn.
         compared = joined.join(earlier, list(_RUN_KEY), "full")
         changes = materialize(compared.withColumn("withdrawn", F.isnull("postings")))
-        _DEBIT_RUNS.record(warehouse, batch_id, changes)
+        _DEBIT_RUNS.record(warehouse, batch_id, changes.withColumns(reach))
         long_enough = F.greatest("postings", "had") >= sequences.BURST_MIN_POSTINGS
         DEBIT_BURSTS.record(warehouse, batch_id, changes.where(long_enough))
 

@@ -8,7 +8,7 @@ from tallyhouse.network import expected_sql as network_sql
 from tallyhouse.network import queries as network
 from tallyhouse.reports import expected_sql as report_sql
 from tallyhouse.reports import queries as reports
-from tests.support import assert_matches_sql, assert_same, rows_of
+from tests.support import assert_matches_sql, assert_same, rows_of, settings
 
 EXPECTED = {
     reports.form_101_reconciliation: report_sql.RECONCILIATION_SQL,
@@ -53,6 +53,13 @@ def test_query_matches_its_sql(spark, snapshot, query):
     assert_matches_sql(query(spark, snapshot), EXPECTED[query], snapshot)
 
 
+@pytest.mark.parametrize("zone", ["Asia/Kathmandu", "Europe/Berlin"])
+@pytest.mark.parametrize("query", [reports.audit_log_listing, controls.posting_lateness])
+def test_session_time_zone_does_not_matter(spark, hostile_snapshot, query, zone):
+    with settings(spark, {"spark.sql.session.timeZone": zone}):
+        assert_matches_sql(query(spark, hostile_snapshot), EXPECTED[query], hostile_snapshot)
+
+
 def test_causes_add_up_to_each_break(spark, hostile_snapshot):
     causes = controls.form_101_break_causes(spark, hostile_snapshot)
     explained = causes.groupBy("ledger_account").sum("difference").toDF("ledger_account", "sum")

@@ -11,6 +11,7 @@ from tallyhouse.marts import preview
 from tallyhouse.marts import queries as marts
 from tallyhouse.marts.balances import balance_spans
 from tallyhouse.marts.form101 import form_101
+from tallyhouse.models.queries import counter_account_suggestions
 from tallyhouse.network import queries as network
 from tallyhouse.plans import exchange_queries, fill_queries, fills, load_queries
 from tallyhouse.reports import queries as reports
@@ -37,6 +38,8 @@ EXPECTED = test_job_queries.EXPECTED | test_analysis_queries.EXPECTED
         reports.balance_intervals,
         reports.dropped_balances,
         controls.posting_amount_outliers,
+        controls.repeated_postings,
+        controls.rate_coverage,
         controls.account_version_conflicts,
         network.circular_postings,
         network.funds_trace,
@@ -82,6 +85,11 @@ def test_fills_read_only_the_partitions_they_need(spark, warehouse):
     assert balance_days(report) == {"2017-12-31", "2018-01-31"}
 
 
-@pytest.mark.parametrize("query", [reports.ledger_top_accounts, controls.posting_audit_sample])
+@pytest.mark.parametrize("query", [reports.ledger_top_accounts, counter_account_suggestions])
 def test_top_rows_are_cut_before_the_shuffle(spark, hostile_snapshot, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, hostile_snapshot)))
+
+
+def test_sample_narrows_the_postings_before_it_shuffles_them(spark, hostile_snapshot):
+    plan = plan_of(controls.posting_audit_sample(spark, hostile_snapshot))
+    assert "LeftSemi" in plan.rpartition("Exchange hashpartitioning")[2]

@@ -42,7 +42,7 @@ def test_forecast_beats_the_daily_mean_without_seeing_march(spark, snapshot, led
     assert predicted.min() >= 0
     assert np.abs(predicted - actual).sum() <= 0.9 * np.abs(baseline - actual).sum()
 
-    legs = Valuation.of(ledger).placed_legs(ledger.postings.where(BEFORE_MARCH))
+    legs = Valuation.of(ledger).leg_counts(ledger.postings.where(BEFORE_MARCH))
     blind = volume.forecast_legs(legs, DateRange(QUARTER.first, FEBRUARY.last), LAST_MONTH)
     assert set(rows_of(blind.drop("actual_legs"))) == set(rows_of(forecast.drop("actual_legs")))
 
