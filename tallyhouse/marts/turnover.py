@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounts import CREDIT, DEBIT, on_side
+from tallyhouse.functions.dates import date_lit
 from tallyhouse.functions.money import in_roubles, total
 from tallyhouse.marts.legs import posting_legs
 from tallyhouse.marts.rates import quoted_rates
@@ -19,10 +20,14 @@ def day_totals(postings: DataFrame) -> DataFrame:
     A side without amounts is null, not 0. Legs without an account leave one row per day, with no
     amounts. Each task sums its own postings first, so a busy account adds little to the shuffle.
     """
+    return _totals_by(F.col("oper_date"), postings.where(F.col("oper_date").isNotNull()))
+
+
+def _totals_by(day: Column, postings: DataFrame) -> DataFrame:
     amount = F.when(F.col("account_rk").isNotNull(), F.col("amount"))
     return (
-        posting_legs(postings.where(F.col("oper_date").isNotNull()))
-        .groupBy(F.col("oper_date").alias("on_date"), "account_rk")
+        posting_legs(postings)
+        .groupBy(day.alias("on_date"), "account_rk")
         .agg(
             total(on_side(CREDIT, amount)).alias("credit_amount"),
             total(on_side(DEBIT, amount)).alias("debet_amount"),
@@ -74,4 +79,7 @@ def daily_turnover(
     postings: DataFrame, accounts: DataFrame, rates: DataFrame, days: DateRange
 ) -> DataFrame:
     """The turnover mart's rows for `days`, from one scan of the postings."""
-    return value_totals(day_totals(postings.where(days.holds("oper_date"))), accounts, rates, days)
+    # Under a constant day the sums are shuffled by account alone, which the join then reuses.
+    day = date_lit(days.first) if len(days) == 1 else F.col("oper_date")
+    totals = _totals_by(day, postings.where(days.holds("oper_date")))
+    return value_totals(totals, accounts, rates, days)

@@ -39,7 +39,8 @@ CONFLICTING_CHART_ROWS = _quarantine_by_period("report_chart_rows", tables.CHART
 
 
 def replace_days(warehouse: Warehouse, mart: Table, rows: DataFrame, days: Iterable[date]) -> None:
-    warehouse.replace_partitions(mart, rows, [(day,) for day in days])
+    partitions = [(day,) for day in days]
+    warehouse.replace_partitions(mart, rows, partitions, regroup=len(partitions) != 1)
 
 
 def replace_periods(

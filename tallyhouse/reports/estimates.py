@@ -7,8 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.accounts import CREDIT, DEBIT
 from tallyhouse.functions.dates import each_day
+from tallyhouse.marts.legs import posting_legs
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.ordering import exact_percentiles
 from tallyhouse.scratch import materialize
@@ -21,6 +21,8 @@ _DISTINCT_SKETCH_BITS = 15
 _QUANTILE_ACCURACY = 1000
 # With this many counters per possible result, a count is off by under a tenth of the least one.
 _COUNTERS_PER_RESULT = 45
+# The sketches of all scan tasks are merged in this many groups first, not by a single task.
+_RELAYS = 512
 
 
 def active_accounts(postings: DataFrame) -> DataFrame:
@@ -98,19 +100,18 @@ def busiest_accounts(postings: DataFrame, share: float = 0.005) -> DataFrame:
     The cut is made a tenth lower, so that the sketch's error cannot lose such an account.
     """
     cut = 0.9 * share
-    at_most = math.ceil(1 / cut)
-
-    def summary(side: str, account: str) -> Column:
-        sketch = f"approx_top_k({account}, {at_most}, {at_most * _COUNTERS_PER_RESULT})"
-        top = F.expr(f"{sketch} FILTER (WHERE {account} IS NOT NULL)")
-        return F.struct(
-            F.lit(side).alias("side"), top.alias("top"), F.count(account).alias("side_postings")
-        )
-
-    sides = F.array(summary(DEBIT, "debet_account_rk"), summary(CREDIT, "credit_account_rk"))
+    results = math.ceil(1 / cut)
+    counters = results * _COUNTERS_PER_RESULT
+    accumulated = F.expr(f"approx_top_k_accumulate(account_rk, {counters})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {results})")
     return (
-        postings.agg(sides.alias("sides"))
-        .select(F.inline("sides"))
+        posting_legs(postings)
+        .where(F.col("account_rk").isNotNull())
+        .withColumn("relay", F.pmod(F.spark_partition_id(), F.lit(_RELAYS)))
+        .groupBy("side", "relay")
+        .agg(accumulated.alias("sketch"), F.count("*").alias("postings"))
+        .groupBy("side")
+        .agg(top.alias("top"), F.sum("postings").alias("side_postings"))
         .select("side", F.inline("top").alias("account_rk", "estimated_postings"), "side_postings")
         .where(F.col("estimated_postings") >= cut * F.col("side_postings"))
     )

@@ -95,23 +95,31 @@ class Warehouse:
         self._rename(successor, table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows by column name. Stored columns that `rows` lacks become null."""
+        """Add rows, taking the stored columns from them by name. Those they lack become null."""
         self.create(table)
-        self._arranged(table, rows).write.insertInto(self.sql_name(table))
+        rows = self._in_stored_order(table, rows)
+        _in_even_files(table, rows).write.insertInto(self.sql_name(table))
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, partitions: Iterable[Partition] = ()
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Iterable[Partition] = (),
+        *,
+        regroup: bool = True,
     ) -> set[Partition]:
         """Replace the partitions that `rows` fall into, and return them.
 
         Any of the listed `partitions` that gets no rows ends up empty. All others stay untouched.
-        `rows` may be computed from the table itself.
+        `rows` may be computed from the table itself. Turning `regroup` off saves a shuffle when
+        they belong to one partition and their tasks are of a good size already.
         """
         self.create(table)
         self._require_dynamic_overwrite(table)
         observation = Observation()
         seen = F.collect_set(F.struct(*table.partition_by)).alias("partitions")
-        observed = self._arranged(table, rows).observe(observation, seen)
+        rows = self._in_stored_order(table, rows)
+        observed = (_in_even_files(table, rows) if regroup else rows).observe(observation, seen)
         observed.write.insertInto(self.sql_name(table), overwrite=True)
         written = {tuple(partition) for partition in observation.get["partitions"]}
         self.drop_partitions(table, set(partitions) - written)
@@ -202,10 +210,9 @@ class Warehouse:
             # Spark's built-in catalog leaves the partitions pointing at the old folder.
             self.spark.sql(f"REPAIR TABLE {self.sql_name(target)} SYNC PARTITIONS")
 
-    def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
+    def _in_stored_order(self, table: Table, rows: DataFrame) -> DataFrame:
         """`rows` in the stored column order, because `insertInto` goes by position."""
-        stored = replace(table, schema=self.spark.table(self.sql_name(table)).schema)
-        return _in_even_files(table, stored.pad(rows))
+        return replace(table, schema=self.spark.table(self.sql_name(table)).schema).pad(rows)
 
     def _require_dynamic_overwrite(self, table: Table) -> None:
         """Refuse to replace partitions of a table where Spark would wipe the other ones."""

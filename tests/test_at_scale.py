@@ -62,6 +62,13 @@ def test_turnover_scans_the_postings_once_and_only_for_its_days(spark, snapshot)
     assert "GreaterThanOrEqual(oper_date,2018-01-31)" in scan and "received_at" not in scan
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_one_days_postings_are_shuffled_once(spark, snapshot):
+    turnover = preview.turnover(Ledger.in_folder(spark, snapshot), DateRange.single(MONTH.last))
+    from_join_to_scan = re.search(r"Join \[account_rk.*?FileScan", plan_of(turnover), re.DOTALL)[0]
+    assert from_join_to_scan.count("Exchange") == 1
+
+
 def test_routine_call_pushes_its_date_into_the_scan(spark, snapshot):
     called = marts.sql_routine_call(spark, snapshot)
     assert any("EqualTo(oper_date,2018-01-09)" in scan for scan in scans(called))

@@ -53,9 +53,10 @@ def test_running_totals(spark, rows):
 
 
 def test_row_numbers_of_equal_rows(spark, rows):
+    half_equal = rows.select(F.least("id", F.lit(ROWS // 2)).alias("key"))
     with shuffle_output_lost_once(spark):
-        numbered = number_rows(rows.select("key"), ["key"], "position")
-    assert_rows(numbered, [(n + 1, min(n, 100)) for n in range(ROWS)])
+        numbered = number_rows(half_equal, ["key"], "position")
+    assert_rows(numbered, [(n + 1, min(n, ROWS // 2)) for n in range(ROWS)])
 
 
 def test_salted_lookup(spark, rows):
