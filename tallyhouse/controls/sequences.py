@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import micros, micros_between, whole_steps
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import MONEY, total
 from tallyhouse.operators.ordering import BEFORE, Running, repeat_rows, running
 from tallyhouse.tables import POSTING_CONTENT, POSTINGS
 
@@ -18,17 +18,13 @@ BURST_GAP = timedelta(minutes=10)
 BURST_MIN_POSTINGS = 5
 
 
-def arrivals(postings: DataFrame) -> DataFrame:
-    """The distinct postings with their number of `copies`."""
-    return postings.groupBy(*POSTINGS.columns).agg(F.count("*").alias("copies"))
-
-
-def resends(counted: DataFrame) -> DataFrame:
-    """One row for each of the `arrivals` that repeats a posting within `RESEND_WINDOW`.
+def resends(postings: DataFrame) -> DataFrame:
+    """One row for each posting that repeats another within `RESEND_WINDOW`.
 
     `previous_received_at` is when the copy just before it came. Of identical rows, all but one
     are resends.
     """
+    counted = postings.groupBy(*POSTINGS.columns).agg(F.count("*").alias("copies"))
     ordered = running(
         counted, POSTING_CONTENT, ["received_at"], before=Running(F.max, "received_at", BEFORE)
     )
@@ -49,11 +45,10 @@ def is_reversible() -> Column:
 
 def undirected_legs() -> Column:
     """A posting's two legs in an order that its reversal shares."""
-    debit, credit = (
-        F.struct(F.col(f"{side}_account_rk").alias("account"), F.col(f"{side}_amount").alias("sum"))
-        for side in ("debet", "credit")
-    )
-    return F.struct(F.least(debit, credit).alias("low"), F.greatest(debit, credit).alias("high"))
+    leg = f"struct<account_rk: bigint, amount: {MONEY.simpleString()}>"
+    debit = F.struct("debet_account_rk", "debet_amount").cast(leg)
+    credit = F.struct("credit_account_rk", "credit_amount").cast(leg)
+    return F.struct(F.least(debit, credit), F.greatest(debit, credit))
 
 
 def reversals(postings: DataFrame) -> DataFrame:
@@ -63,9 +58,10 @@ def reversals(postings: DataFrame) -> DataFrame:
     each direction. No posting is paired with its candidates.
     """
     upward = F.col("debet_account_rk") < F.col("credit_account_rk")
+    distinct = postings.where(is_reversible()).select(*POSTINGS.columns).distinct()
     # Each posting takes part twice: it asks in its own direction and answers in the other.
-    roles = postings.where(is_reversible()).select(
-        *POSTINGS.columns,
+    roles = distinct.select(
+        "*",
         undirected_legs().alias("legs"),
         F.explode(F.array(F.lit(False), F.lit(True))).alias("answers"),
     )
@@ -77,7 +73,7 @@ def reversals(postings: DataFrame) -> DataFrame:
     )
     in_time = micros_between("received_at", "reversed_at") <= micros(REVERSAL_WINDOW)
     undone = ordered.where(in_time & ~F.col("answers"))
-    return undone.select(*POSTINGS.columns, "reversed_at").distinct()
+    return undone.select(*POSTINGS.columns, "reversed_at")
 
 
 def debit_runs(postings: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ _ENDS = ("source", "target")
 
 
 def degrees(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The number of edges at each `node`, as `degree`."""
-    ends = edges.select(*within, F.explode(F.array(*_ENDS)).alias("node"))
-    return ends.groupBy(*within, "node").agg(F.count("*").alias("degree"))
+    """The number of edges at each `node` as `degree`, and how many of them are `outgoing`."""
+    ends = edges.select(*within, F.posexplode(F.array(*_ENDS)).alias("end", "node"))
+    return ends.groupBy(*within, "node").agg(
+        F.count("*").alias("degree"), F.count_if(F.col("end") == 0).alias("outgoing")
+    )
 
 
 def _at_both_ends(
@@ -136,8 +138,15 @@ def directed_triangles(edges: DataFrame, within: Sequence[str] = ()) -> DataFram
     the edge between its two lower nodes, where their lists meet. Open paths are never produced.
     """
     edges = materialize(edges)
-    rises = F.struct("source_degree", "source") < F.struct("target_degree", "target")
-    ranked = _at_both_ends(edges, Lookup.of(degrees(edges, within)), "degree", within)
+    # A node that only sends or only receives is on no cycle, and its edges drop out here.
+    passing_on = degrees(edges, within).where(F.col("outgoing").between(1, F.col("degree") - 1))
+    outranked = F.struct("source_degree", "source") < F.struct("target_degree", "target")
+    ranked = materialize(
+        _at_both_ends(edges, Lookup.of(passing_on.drop("outgoing")), "degree", within).select(
+            *edges.columns, outranked.alias("rises")
+        )
+    )
+    rises = F.col("rises")
 
     def higher(neighbour: str, condition: Column) -> Column:
         return F.map_from_entries(F.collect_list(F.when(condition, F.struct(neighbour, "weight"))))
@@ -148,11 +157,11 @@ def directed_triangles(edges: DataFrame, within: Sequence[str] = ()) -> DataFram
             higher("target", rises).alias("onward"), higher("source", ~rises).alias("back")
         )
     )
-    joined = edges
+    joined = ranked
     for end, name in (("target", "onward"), ("source", "back")):
         at_end = lists.select(*within, F.col("node").alias(end), name)
         joined = at_end.attach(
-            joined, [*within, end], "inner", where=F.size(name) > 0, sized_by=edges
+            joined, [*within, end], "inner", where=F.size(name) > 0, sized_by=ranked
         )
     third = F.col("third")
     meeting = F.array_intersect(F.map_keys("onward"), F.map_keys("back"))

@@ -7,10 +7,10 @@ works out again the alerts near its own postings, and replaces them in the table
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -32,15 +32,8 @@ def _alert_table(name: str, instant: str) -> Table:
     return table.partitioned("received_on")
 
 
-def _history(name: str) -> DailyShares:
-    columns = {field.name: field.dataType for field in POSTINGS.schema}
-    return DailyShares.of(name, "received_on", **columns, copies=BIGINT, likeness=BIGINT)
-
-
 RESEND_ALERTS = _alert_table("dm_posting_resend_f", "previous_received_at")
 REVERSED_POSTINGS = _alert_table("dm_posting_reversal_f", "reversed_at")
-_RESEND_HISTORY = _history("resend_history")
-_REVERSAL_HISTORY = _history("reversal_history")
 
 _RUN = layout(
     account_rk=BIGINT,
@@ -74,45 +67,49 @@ def _with_company(history: DataFrame, batch_id: int) -> DataFrame:
     Nearly all postings are alone of their kind, and are dropped here by a shuffle of hashes only.
     Two kinds with the same hash merely stay in; the exact comparison comes afterwards.
     """
-    shared = (
-        history.groupBy("likeness")
-        .agg(((F.sum("copies") > 1) & F.bool_or(F.col("batch_id") == batch_id)).alias("matters"))
-        .where("matters")
-    )
-    return Lookup.of(shared).attach(history, ["likeness"], "left_semi")
+    matters = (F.count("*") > 1) & F.bool_or(F.col("batch_id") == batch_id)
+    shared = history.groupBy("likeness").agg(matters.alias("matters")).where("matters")
+    return Lookup.of(shared.select("likeness")).attach(history, ["likeness"], "left_semi")
+
+
+def _watch(
+    warehouse: Warehouse,
+    postings: DataFrame,
+    alerts: Table,
+    find: Callable[[DataFrame], DataFrame],
+    kind: Column,
+    reach: timedelta,
+) -> DataStreamWriter:
+    """Keep in `alerts` what `find` gives for all postings so far.
+
+    A posting may only affect the alerts of its own `kind` that lie within `reach` of it, which is
+    negative if they lie before it. A batch therefore reads just a few days of history.
+    """
+    columns = {field.name: field.dataType for field in POSTINGS.schema}
+    history = DailyShares.of(f"{alerts.name}_history", "received_on", **columns, likeness=BIGINT)
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        arrived = _with_received_on(batch).withColumn("likeness", F.xxhash64(kind))
+        affected = _within(history.record(warehouse, batch_id, arrived, regroup=False), reach)
+        nearby = history.read(warehouse, _within(affected, -reach))
+        found = _with_received_on(find(_with_company(nearby, batch_id)))
+        warehouse.upsert(alerts, found.where(is_one_of("received_on", affected)), POSTINGS.columns)
 
-def watch_resends(warehouse: Warehouse, postings: DataFrame) -> DataStreamWriter:
-    """Keep `RESEND_ALERTS`: a row for each posting that repeats one of the last 24 hours."""
+    warehouse.create(alerts)
+    return for_each_batch(warehouse, alerts.name, postings, store)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = sequences.arrivals(batch).withColumn("likeness", F.xxhash64(*POSTING_CONTENT))
-        days = _RESEND_HISTORY.record(warehouse, batch_id, _with_received_on(arrived))
-        affected = _within(days, sequences.RESEND_WINDOW)
-        history = _RESEND_HISTORY.read(warehouse, _within(affected, -sequences.RESEND_WINDOW))
-        alerts = _with_received_on(sequences.resends(_with_company(history, batch_id)))
-        settled = alerts.where(is_one_of("received_on", affected))
-        warehouse.upsert(RESEND_ALERTS, settled, POSTINGS.columns)
 
-    warehouse.create(RESEND_ALERTS)
-    return for_each_batch(warehouse, "resends", postings, store)
+def watch_resends(warehouse: Warehouse, postings: DataFrame) -> DataStreamWriter:
+    """Keep `RESEND_ALERTS`: a row for each posting that repeats one of the last 24 hours."""
+    content, reach = F.struct(*POSTING_CONTENT), sequences.RESEND_WINDOW
+    return _watch(warehouse, postings, RESEND_ALERTS, sequences.resends, content, reach)
 
 
 def watch_reversals(warehouse: Warehouse, postings: DataFrame) -> DataStreamWriter:
     """Keep `REVERSED_POSTINGS`: the postings that a reversing entry undid within three days."""
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = sequences.arrivals(batch.where(sequences.is_reversible()))
-        arrived = arrived.withColumn("likeness", F.xxhash64(sequences.undirected_legs()))
-        days = _REVERSAL_HISTORY.record(warehouse, batch_id, _with_received_on(arrived))
-        affected = _within(days, -sequences.REVERSAL_WINDOW)
-        history = _REVERSAL_HISTORY.read(warehouse, _within(affected, sequences.REVERSAL_WINDOW))
-        matches = _with_received_on(sequences.reversals(_with_company(history, batch_id)))
-        settled = matches.where(is_one_of("received_on", affected))
-        warehouse.upsert(REVERSED_POSTINGS, settled, POSTINGS.columns)
-
-    warehouse.create(REVERSED_POSTINGS)
-    return for_each_batch(warehouse, "reversals", postings, store)
+    reversible = postings.where(sequences.is_reversible())
+    legs, reach = sequences.undirected_legs(), -sequences.REVERSAL_WINDOW
+    return _watch(warehouse, reversible, REVERSED_POSTINGS, sequences.reversals, legs, reach)
 
 
 def watch_bursts(warehouse: Warehouse, postings: DataFrame) -> DataStreamWriter:

@@ -28,10 +28,13 @@ class DailyShares:
         schema = layout(**columns, **{day: DATE}, batch_id=BIGINT)
         return cls(Table("streams", name, schema, partition_by=(day, "batch_id")))
 
-    def record(self, warehouse: Warehouse, batch_id: int, rows: DataFrame) -> set[date]:
+    def record(
+        self, warehouse: Warehouse, batch_id: int, rows: DataFrame, *, regroup: bool = True
+    ) -> set[date]:
         """Store a batch's rows in place of any from an earlier attempt, and return their days."""
         labelled = rows.withColumn("batch_id", F.lit(batch_id))
-        return {day for day, _ in warehouse.replace_partitions(self.table, labelled)}
+        written = warehouse.replace_partitions(self.table, labelled, regroup=regroup)
+        return {day for day, _ in written}
 
     def read(self, warehouse: Warehouse, days: Iterable[date]) -> DataFrame:
         """The rows of all batches for these days."""
