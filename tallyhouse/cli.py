@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallyhouse", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="the folder that holds the tables")
     parser.add_argument("--prefix", default="", help="goes before the catalog's database names")
+    parser.add_argument("--buckets", type=int, help="bucket new daily marts by account")
     parser.add_argument("--snapshot", help="read the source tables from this Parquet folder")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
     day = date.fromisoformat
@@ -158,7 +159,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     # The tables must outlive the process, which takes a metastore rather than the built-in catalog.
     builder = SparkSession.builder.appName(f"tallyhouse {options.job}").enableHiveSupport()
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
-    warehouse = Warehouse(spark, options.warehouse, options.prefix)
+    warehouse = Warehouse(spark, options.warehouse, options.prefix, options.buckets)
     if options.snapshot:
         ledger = Ledger.in_folder(spark, options.snapshot)
     else:

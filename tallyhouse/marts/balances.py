@@ -81,7 +81,11 @@ def next_day_balances(
 
 
 def balance_spans(
-    accounts: DataFrame, balances: DataFrame, turnover: DataFrame, days: DateRange
+    accounts: DataFrame,
+    balances: DataFrame,
+    turnover: DataFrame,
+    days: DateRange,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Balances over `days` as spans, starting from `balances` of the day before.
 
@@ -90,6 +94,7 @@ def balance_spans(
     Accounts listed by `rejected_accounts` are left out.
 
     Only the days on which something happens are shuffled, and no day waits for the one before.
+    If both marts are stored in the given number of `buckets`, only the versions are.
     """
     version, previous = F.col("version"), F.col("previous_version")
     adjacent = F.datediff("on_date", previous["to_date"]) == 1
@@ -107,7 +112,7 @@ def balance_spans(
         return as_money(F.sum(movement).over(run)).alias(f"balance_out{unit}")
 
     return (
-        _events(accounts, balances, turnover, days)
+        _events(accounts, balances, turnover, days, buckets)
         .withColumns(marks)
         .where((F.col("faults") == 0) & (F.col("on_date") <= version["to_date"]))
         .select(
@@ -131,10 +136,14 @@ def daily_balances(spans: DataFrame) -> DataFrame:
 
 
 def rejected_accounts(
-    accounts: DataFrame, balances: DataFrame, turnover: DataFrame, days: DateRange
+    accounts: DataFrame,
+    balances: DataFrame,
+    turnover: DataFrame,
+    days: DateRange,
+    buckets: int | None = None,
 ) -> DataFrame:
     """The accounts that have no single balance over `days`, once per `reason`."""
-    events = _events(accounts, balances, turnover, days)
+    events = _events(accounts, balances, turnover, days, buckets)
     return events.where(F.col("reason").isNotNull()).select("account_rk", "reason").distinct()
 
 
@@ -143,14 +152,21 @@ def _history() -> Window:
 
 
 def _events(
-    accounts: DataFrame, balances: DataFrame, turnover: DataFrame, days: DateRange
+    accounts: DataFrame,
+    balances: DataFrame,
+    turnover: DataFrame,
+    days: DateRange,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Openings, version starts and turnover, each with the version in force and any fault.
 
     All three are aggregated by account and day, so even the busiest account has few events.
     """
     movements = turnover.where(days.holds("on_date")).withColumn("event", F.lit(_TURNOVER))
-    kinds = [_openings(balances, days), _version_starts(accounts, days), movements]
+    starts = _version_starts(accounts, days)
+    if buckets:
+        starts = starts.repartition(buckets, "account_rk")
+    kinds = [starts, _openings(balances, days), movements]
     events = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), kinds)
 
     history = _history()

@@ -137,6 +137,13 @@ def month_close(spark: SparkSession, data_dir: str, month: date = MONTH.first) -
     return close.control_totals(warehouse, month)
 
 
+def bucketed_month_close(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
+    """The same close in marts bucketed by account, so that the balance fill shuffles neither."""
+    warehouse, ledger = trial(spark, data_dir, buckets=buckets)
+    close.close_month(warehouse, ledger, MONTH.first)
+    return close.control_totals(warehouse, MONTH.first)
+
+
 def following_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals of a second month, which opens with the balances the first one left."""
     warehouse, ledger = trial(spark, data_dir)

@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse import tables
 from tallyhouse.functions.dates import is_one_of
@@ -26,7 +27,7 @@ from tallyhouse.warehouse import audit
 from tallyhouse.warehouse.store import Warehouse
 
 
-def _quarantine_by_period(name: str, schema) -> Table:
+def _quarantine_by_period(name: str, schema: StructType) -> Table:
     table = Table("quarantine", name, schema, partition_by=form101.PERIOD)
     return table.with_columns(from_date=DATE, to_date=DATE)
 
@@ -66,8 +67,7 @@ def fill_turnover(warehouse: Warehouse, ledger: Ledger, days: Iterable[date] | N
 
 def copy_opening_balances(warehouse: Warehouse, ledger: Ledger) -> None:
     """Replace the balance mart with the opening balances, which have no rouble column yet."""
-    copy = tables.OPENING_BALANCES.named(BALANCES.schema_name, BALANCES.name)
-    warehouse.replace(copy.partitioned(*BALANCES.partition_by), ledger.opening_balances)
+    warehouse.replace(tables.UNVALUED_BALANCES, ledger.opening_balances)
 
 
 def create_balance_mart(warehouse: Warehouse, ledger: Ledger, seed_date: date) -> None:
@@ -102,7 +102,8 @@ def fill_balance_day(warehouse: Warehouse, ledger: Ledger, day: date) -> None:
 
 def fill_balances(warehouse: Warehouse, ledger: Ledger, days: DateRange) -> None:
     """Fill a range of days. Accounts with contradictory input go to `REJECTED_ACCOUNTS`."""
-    inputs = (ledger.accounts, warehouse.read(BALANCES), warehouse.read(TURNOVER), days)
+    marts = (warehouse.read(BALANCES), warehouse.read(TURNOVER))
+    inputs = (ledger.accounts, *marts, days, warehouse.buckets_of(TURNOVER))
     with audit.logged(warehouse, BALANCES, audit.LOAD, audit.fill_notes(days)):
         replace_periods(warehouse, REJECTED_ACCOUNTS, balances.rejected_accounts(*inputs), [days])
         rows = balances.daily_balances(balances.balance_spans(*inputs))

@@ -9,9 +9,11 @@ from tallyhouse.tables import Table
 from tallyhouse.warehouse.store import Warehouse
 
 
-def trial(spark: SparkSession, data_dir: str, *stored: Table) -> tuple[Warehouse, Ledger]:
+def trial(
+    spark: SparkSession, data_dir: str, *stored: Table, buckets: int | None = None
+) -> tuple[Warehouse, Ledger]:
     """A temporary warehouse and the snapshot in `data_dir`, whose `stored` tables are copied in."""
-    warehouse, ledger = Warehouse.temporary(spark), Ledger.in_folder(spark, data_dir)
+    warehouse, ledger = Warehouse.temporary(spark, buckets), Ledger.in_folder(spark, data_dir)
     for table in stored:
         warehouse.replace(table, ledger.read(table))
     return warehouse, ledger

@@ -143,4 +143,6 @@ def watch_bursts(warehouse: Warehouse, postings: DataFrame) -> DataStreamWriter:
         long_enough = F.greatest("postings", "had") >= sequences.BURST_MIN_POSTINGS
         DEBIT_BURSTS.record(warehouse, batch_id, changes.where(long_enough))
 
+    _DEBIT_RUNS.create(warehouse)
+    DEBIT_BURSTS.create(warehouse)
     return for_each_batch(warehouse, "bursts", postings, store)

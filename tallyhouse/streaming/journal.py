@@ -1,7 +1,8 @@
 """A keyed table that a stream updates at the cost of the batch, not of the table.
 
 Any batch touches accounts all over a large table, so rewriting files in place would rewrite them
-all. Instead each batch stores its changed rows as a partition, and a key's newest row counts.
+all. Instead each batch stores its changed rows as a partition, and a view under the table's name
+shows each key's newest row.
 """
 
 from __future__ import annotations
@@ -23,7 +24,14 @@ class Journal:
 
     @property
     def entries(self) -> Table:
-        return self.table.with_columns(withdrawn=BOOLEAN, batch_id=BIGINT).partitioned("batch_id")
+        named = self.table.named(self.table.schema_name, f"{self.table.name}_journal")
+        return named.with_columns(withdrawn=BOOLEAN, batch_id=BIGINT).partitioned("batch_id")
+
+    def create(self, warehouse: Warehouse) -> None:
+        """Create the entries and the view, unless they are there already."""
+        warehouse.create(self.entries)
+        view = warehouse.sql_name(self.table)
+        warehouse.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {self._current(warehouse)}")
 
     def record(self, warehouse: Warehouse, batch_id: int, rows: DataFrame) -> None:
         """Store a batch's rows, one per key. A row with `withdrawn` set removes its key."""
@@ -34,23 +42,26 @@ class Journal:
 
     def read(self, warehouse: Warehouse, before: int | None = None) -> DataFrame:
         """The current rows, or those that a batch found. A repeated batch finds the same again."""
-        warehouse.create(self.entries)
-        entries = warehouse.read(self.entries)
-        if before is not None:
-            entries = entries.where(F.col("batch_id") < before)
-        return self.table.conform(self._newest(entries).where("withdrawn IS NOT TRUE"))
+        batches = "TRUE" if before is None else f"batch_id < {before}"
+        return warehouse.spark.sql(self._current(warehouse, batches))
 
-    def is_empty(self, warehouse: Warehouse) -> bool:
-        return not warehouse.exists(self.entries) or warehouse.read(self.entries).isEmpty()
+    def _current(self, warehouse: Warehouse, batches: str = "TRUE") -> str:
+        columns, newest = ", ".join(self.table.columns), self._newest(warehouse, batches)
+        return f"SELECT {columns} FROM ({newest}) WHERE withdrawn IS NOT TRUE"
 
-    def _newest(self, entries: DataFrame) -> DataFrame:
-        values = [name for name in (*self.table.columns, "withdrawn") if name not in self.keys]
-        newest = (F.max_by(name, "batch_id").alias(name) for name in values)
-        return entries.groupBy(*self.keys).agg(F.count("*").alias("entries"), *newest)
+    def _newest(self, warehouse: Warehouse, batches: str) -> str:
+        entries, keys = warehouse.sql_name(self.entries), ", ".join(self.keys)
+        warehouse.spark.catalog.refreshTable(entries)
+        values = (name for name in (*self.table.columns, "withdrawn") if name not in self.keys)
+        newest = ", ".join(f"max_by({name}, batch_id) AS {name}" for name in values)
+        return (
+            f"SELECT {keys}, {newest}, count(*) AS entries FROM {entries}"
+            f" WHERE {batches} GROUP BY {keys}"
+        )
 
     def _fold(self, warehouse: Warehouse, through: int) -> None:
         """Collapse finished batches into the last of them, to keep reading cheap."""
-        newest = self._newest(warehouse.read(self.entries).where(F.col("batch_id") <= through))
+        newest = warehouse.spark.sql(self._newest(warehouse, f"batch_id <= {through}"))
         # A withdrawal stays until the rows that it hides have gone, in case the job stops here.
         needed = newest.where("withdrawn IS NOT TRUE OR entries > 1")
         folded = needed.withColumn("batch_id", F.lit(through))

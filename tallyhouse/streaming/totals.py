@@ -124,7 +124,8 @@ def maintain_balances(
     openings = materialize(
         statements.account_openings(ledger.accounts, ledger.opening_balances, seed_date)
     )
-    if CURRENT_BALANCES.is_empty(warehouse):
+    CURRENT_BALANCES.create(warehouse)
+    if warehouse.read(CURRENT_BALANCES.entries).isEmpty():
         untouched = openings.withColumns({"balance": F.col("opening"), "legs": F.lit(0)})
         CURRENT_BALANCES.record(warehouse, -1, untouched)
 
@@ -162,4 +163,5 @@ def maintain_refill_queue(warehouse: Warehouse, postings: DataFrame) -> DataStre
     def store(changed: DataFrame, batch_id: int) -> None:
         REFILL_QUEUE.record(warehouse, batch_id, changed)
 
+    REFILL_QUEUE.create(warehouse)
     return for_each_batch(warehouse, "refill_queue", running_queue, store, "update")

@@ -37,6 +37,8 @@ class Table:
     name: str
     schema: T.StructType
     partition_by: tuple[str, ...] = ()
+    # Takes effect only in a warehouse that was given a number of buckets.
+    bucket_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -139,13 +141,17 @@ TURNOVER = Table(
         debet_amount_rub=MONEY,
     ),
     partition_by=("on_date",),
+    bucket_by="account_rk",
 )
 
-BALANCES = (
-    OPENING_BALANCES.named("dm", "dm_account_balance_f")
-    .with_columns(balance_out_rub=MONEY)
-    .partitioned("on_date")
+UNVALUED_BALANCES = Table(
+    "dm",
+    "dm_account_balance_f",
+    OPENING_BALANCES.schema,
+    partition_by=("on_date",),
+    bucket_by="account_rk",
 )
+BALANCES = UNVALUED_BALANCES.with_columns(balance_out_rub=MONEY)
 
 BALANCE_INTERVALS = Table(
     "dm",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import json
 import time
 import uuid
@@ -37,18 +38,28 @@ class Warehouse:
 
     `prefix` goes before the database names, so that several warehouses can share a catalog. A
     write that fails leaves the table as it was. Each table takes one writer at a time.
+
+    With `buckets`, new tables that name a bucket column are stored in that many buckets. Work by
+    that column then needs no shuffle, at the price of one file per bucket and partition.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = "", buckets: int | None = None
+    ) -> None:
         self.spark = configure(spark)
         self.root = files.absolute(spark, root)
         self.prefix = prefix
+        self._buckets = buckets
         self._own_schemas: set[str] = set()
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the shared scratch folder, for a trial run."""
-        return cls(spark, scratch_path(spark, "warehouse"), f"trial_{uuid.uuid4().hex[:12]}_")
+    def temporary(cls, spark: SparkSession, buckets: int | None = None) -> Warehouse:
+        """An empty warehouse in the shared scratch folder, which goes when the application ends."""
+        prefix = f"trial_{uuid.uuid4().hex[:12]}_"
+        warehouse = cls(spark, scratch_path(spark, "warehouse"), prefix, buckets)
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(warehouse._leave_metastore)
+        return warehouse
 
     def sql_name(self, table: Table) -> str:
         return f"{self._database(table)}.{quoted(table.name)}"
@@ -63,16 +74,23 @@ class Warehouse:
             self._rename(replace(table, name=max(row.tableName for row in waiting)), table)
         return bool(waiting)
 
+    def buckets_of(self, table: Table) -> int | None:
+        """How many buckets the stored table has, or would get if it were created now."""
+        if not table.bucket_by:
+            return None
+        return self._details(table).get("num_buckets") if self.exists(table) else self._buckets
+
     def create(self, table: Table) -> None:
         """Create the table without rows, unless it is there already."""
         if self.exists(table):
             return
         columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in table.schema)
-        partitioning = ", ".join(map(quoted, table.partition_by))
+        partitioning, buckets = ", ".join(map(quoted, table.partition_by)), self.buckets_of(table)
         self.spark.sql(
             f"CREATE TABLE {self.sql_name(table)} ({columns})"
             f" USING parquet OPTIONS ({_OVERWRITE_MODE} 'dynamic')"
             + (f" PARTITIONED BY ({partitioning})" if partitioning else "")
+            + (f" CLUSTERED BY ({table.bucket_by}) INTO {buckets} BUCKETS" if buckets else "")
         )
 
     def read(self, table: Table) -> DataFrame:
@@ -89,8 +107,11 @@ class Warehouse:
         """Replace rows and schema. The old table goes only once the new one is complete."""
         # The catalog learns of the successor only after all its files have been written.
         successor = replace(table, name=f"{table.name}__next_{time.time_ns()}")
-        writer = _in_even_files(table, table.conform(rows)).write.option(_OVERWRITE_MODE, "dynamic")
-        writer.partitionBy(*table.partition_by).saveAsTable(self.sql_name(successor), "parquet")
+        rows = self._in_even_files(table, table.conform(rows))
+        writer = rows.write.partitionBy(*table.partition_by)
+        if buckets := self.buckets_of(table):
+            writer = writer.bucketBy(buckets, table.bucket_by)
+        writer.option(_OVERWRITE_MODE, "dynamic").saveAsTable(self.sql_name(successor), "parquet")
         self.drop(table)
         self._rename(successor, table)
 
@@ -98,7 +119,7 @@ class Warehouse:
         """Add rows, taking the stored columns from them by name. Those they lack become null."""
         self.create(table)
         rows = self._in_stored_order(table, rows)
-        _in_even_files(table, rows).write.insertInto(self.sql_name(table))
+        self._in_even_files(table, rows).write.insertInto(self.sql_name(table))
 
     def replace_partitions(
         self,
@@ -119,7 +140,7 @@ class Warehouse:
         observation = Observation()
         seen = F.collect_set(F.struct(*table.partition_by)).alias("partitions")
         rows = self._in_stored_order(table, rows)
-        observed = (_in_even_files(table, rows) if regroup else rows).observe(observation, seen)
+        observed = self._in_even_files(table, rows, regroup).observe(observation, seen)
         observed.write.insertInto(self.sql_name(table), overwrite=True)
         written = {tuple(partition) for partition in observation.get["partitions"]}
         self.drop_partitions(table, set(partitions) - written)
@@ -204,6 +225,12 @@ class Warehouse:
             self._own_schemas.add(table.schema_name)
         return name
 
+    def _leave_metastore(self) -> None:
+        """Drop the databases of a `temporary` warehouse, unless the session was stopped first."""
+        if SparkSession.getActiveSession():
+            for schema_name in self._own_schemas:
+                self.spark.sql(f"DROP DATABASE {quoted(self.prefix + schema_name)} CASCADE")
+
     def _rename(self, source: Table, target: Table) -> None:
         self.spark.sql(f"ALTER TABLE {self.sql_name(source)} RENAME TO {self.sql_name(target)}")
         if target.partition_by:
@@ -216,17 +243,23 @@ class Warehouse:
 
     def _require_dynamic_overwrite(self, table: Table) -> None:
         """Refuse to replace partitions of a table where Spark would wipe the other ones."""
-        name = self.sql_name(table)
-        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+        details = self._details(table)
         mode = details.get("storage_properties", {}).get(_OVERWRITE_MODE)
         partitioning = tuple(details.get("partition_columns", ()))
         if mode != "dynamic" or not partitioning or partitioning != table.partition_by:
             raise ValueError(
-                f"{name} must be partitioned by {table.partition_by}"
+                f"{self.sql_name(table)} must be partitioned by {table.partition_by}"
                 f" and have the option {_OVERWRITE_MODE} 'dynamic'"
             )
 
-
-def _in_even_files(table: Table, rows: DataFrame) -> DataFrame:
-    """Bring each partition's rows together, splitting large partitions over many tasks."""
-    return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
+    def _details(self, table: Table) -> dict:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name(table)} AS JSON")
+        return json.loads(described.first()[0])
+
+    def _in_even_files(self, table: Table, rows: DataFrame, regroup: bool = True) -> DataFrame:
+        """Bring each bucket's or partition's rows together. A large partition gets many tasks."""
+        if buckets := self.buckets_of(table):
+            return rows.repartition(buckets, table.bucket_by)
+        if regroup and table.partition_by:
+            return rows.hint("rebalance", *table.partition_by)
+        return rows

@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from tallyhouse import DateRange, Ledger
+from tallyhouse import DateRange, Ledger, Warehouse
 from tallyhouse.controls import queries as controls
 from tallyhouse.defaults import MONTH
 from tallyhouse.marts import preview
 from tallyhouse.marts import queries as marts
-from tallyhouse.marts.balances import balance_spans
+from tallyhouse.marts.balances import balance_spans, rows_of_day
 from tallyhouse.marts.form101 import form_101
 from tallyhouse.models.queries import counter_account_suggestions
 from tallyhouse.network import queries as network
@@ -17,7 +17,7 @@ from tallyhouse.plans import exchange_queries, fill_queries, fills, load_queries
 from tallyhouse.reports import queries as reports
 from tallyhouse.tables import BALANCES, TURNOVER
 from tests import small_bank, test_analysis_queries, test_job_queries
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, assert_rows, plan_of
 
 EXPECTED = test_job_queries.EXPECTED | test_analysis_queries.EXPECTED
 
@@ -92,6 +92,19 @@ def test_fills_read_only_the_partitions_they_need(spark, warehouse):
     assert balance_days(report) == {"2017-12-31", "2018-01-31"}
 
 
+def test_bucketed_marts_are_not_shuffled_by_the_balance_fill(spark):
+    warehouse, ledger = Warehouse.temporary(spark, buckets=3), small_bank.ledger(spark)
+    fills.fill_daily_marts(warehouse, ledger, MONTH)
+    assert_rows(rows_of_day(warehouse.read(BALANCES), MONTH.last), small_bank.CLOSING)
+
+    reopened = Warehouse(spark, warehouse.root, warehouse.prefix)
+    stored = (reopened.read(BALANCES), reopened.read(TURNOVER))
+    spans = balance_spans(ledger.accounts, *stored, MONTH, reopened.buckets_of(TURNOVER))
+    above_union, _, inputs = plan_of(spans).partition("Union")
+    mart_inputs = inputs.partition("LocalTableScan")[2]
+    assert mart_inputs.count("FileScan") == 2 and "Exchange" not in above_union + mart_inputs
+
+
 @pytest.mark.parametrize("query", [reports.ledger_top_accounts, counter_account_suggestions])
 def test_top_rows_are_cut_before_the_shuffle(spark, hostile_snapshot, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, hostile_snapshot)))

@@ -42,6 +42,7 @@ EXPECTED = {
     fill_queries.form_101_point_in_time: expected_sql.POINT_IN_TIME_FORM_101_SQL,
     fill_queries.form_101_from_sql: mart_sql.FORM_101_SQL,
     fill_queries.month_close: expected_sql.CLOSE_CONTROL_TOTALS_SQL,
+    fill_queries.bucketed_month_close: expected_sql.CLOSE_CONTROL_TOTALS_SQL,
     fill_queries.following_month_close: expected_sql.FOLLOWING_CLOSE_CONTROL_TOTALS_SQL,
     fill_queries.turnover_truncate_refill: expected_sql.TRUNCATE_STEPS_SQL,
     fill_queries.withdraw_posting_day: expected_sql.DAYS_AFTER_WITHDRAWAL_SQL,

@@ -96,6 +96,7 @@ def test_balances_start_from_the_opening_balances(spark, warehouse, tmp_path):
 
 def test_folding_a_journal_keeps_its_rows_and_drops_old_batches(spark, warehouse):
     journal = Journal(Table("dm", "notes", layout(key=BIGINT, note=TEXT)), ("key",), fold_every=2)
+    journal.create(warehouse)
     batches = [
         [(1, "a"), (2, "b"), (3, "c")],
         [(1, None)],
@@ -109,5 +110,5 @@ def test_folding_a_journal_keeps_its_rows_and_drops_old_batches(spark, warehouse
             entries = frame(spark, "key bigint, note string, withdrawn boolean", rows)
             journal.record(warehouse, batch_id, entries)
     assert_rows(journal.read(warehouse, before=4), [(1, None), (3, "newer"), (4, "d")])
-    assert_rows(journal.read(warehouse), [(1, None), (2, "back"), (3, "newer"), (4, "d")])
+    assert_rows(warehouse.read(journal.table), [(1, None), (2, "back"), (3, "newer"), (4, "d")])
     assert_rows(warehouse.read(journal.entries).select("batch_id"), [(3,), (3,), (3,), (4,)])
