@@ -16,6 +16,7 @@ from tallyhouse.sources.ledger import Ledger
 from tallyhouse.streaming import alerts, ingest, totals
 from tallyhouse.streaming.runs import catch_up, stream_table
 from tallyhouse.tables import ACCOUNT_CHANGES, POSTINGS, Table, layout
+from tallyhouse.warehouse import audit
 from tallyhouse.warehouse.store import Warehouse
 
 _LOAD_SETTINGS = ("separator", "encoding", "stage", "description")
@@ -88,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("stream", choices=_STREAMS)
     job.add_argument("landing")
 
+    jobs.add_parser("compact-log", help="merge the audit log's small files")
     jobs.add_parser("truncate", help="remove a table's rows").add_argument("table", type=_table)
     jobs.add_parser("show", help="print a table's first rows").add_argument("table", type=_table)
     return parser
@@ -147,6 +149,8 @@ def _run(options: argparse.Namespace, warehouse: Warehouse, ledger: Ledger) -> D
             accounts.merge_accounts(warehouse, changes)
         case "stream":
             catch_up(_stream(options.stream, options.landing, warehouse, ledger))
+        case "compact-log":
+            audit.compact(warehouse)
         case "truncate":
             warehouse.truncate(options.table)
         case "show":

@@ -72,4 +72,5 @@ def turnover_with_previous_balance(spark: SparkSession, data_dir: str) -> DataFr
         F.col("balance_out").alias("balance_in"),
     )
     totals = day_totals(ledger.postings).where(MONTH.holds("on_date"))
+    # Spark's size estimate misses the expansion to days, and might choose a broadcast.
     return totals.join(carried.hint("merge"), ["on_date", "account_rk"], "left")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounts import debit_sign, ledger_account, signed_movement
@@ -147,7 +147,7 @@ def rejected_accounts(
     return events.where(F.col("reason").isNotNull()).select("account_rk", "reason").distinct()
 
 
-def _history() -> Window:
+def _history() -> WindowSpec:
     return Window.partitionBy("account_rk").orderBy("on_date", "event")
 
 

@@ -26,7 +26,7 @@ SUPERSEDED_RATES = RATES.named("ds", "md_exchange_rate_superseded_d")
 
 def withdraw_postings(warehouse: Warehouse, ledger: Ledger, day: date, refill: DateRange) -> None:
     """Delete a business day from the stored postings, then refill it and the `refill` days."""
-    warehouse.drop_partitions(POSTINGS, [(day,)])
+    warehouse.delete_where(POSTINGS, is_one_of("oper_date", [day]))
     fills.fill_turnover(warehouse, ledger.with_stored(warehouse, POSTINGS), {day, *refill})
 
 

@@ -70,7 +70,7 @@ def turnover_without_day(spark: SparkSession, data_dir: str, day: date = MONTH.l
     """The turnover mart after one day was deleted from it."""
     warehouse, ledger = trial(spark, data_dir)
     fills.fill_turnover(warehouse, ledger)
-    warehouse.drop_partitions(TURNOVER, [(day,)])
+    warehouse.delete_where(TURNOVER, DateRange.single(day).holds("on_date"))
     return warehouse.read(TURNOVER)
 
 

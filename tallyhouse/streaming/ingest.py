@@ -34,6 +34,7 @@ def load_posting_files(warehouse: Warehouse, landing: str) -> DataStreamWriter:
     """Append the posting files that land in a folder, each line exactly once.
 
     A batch writes only partitions of its own, so repeating it replaces what it wrote before.
+    Postings from an earlier full load are rewritten once, as batch -1.
     """
     load = POSTING_LOAD
 
@@ -49,6 +50,10 @@ def load_posting_files(warehouse: Warehouse, landing: str) -> DataStreamWriter:
             warehouse.replace_partitions(STREAMED_POSTINGS, accepted.withColumns(labels))
 
     warehouse.create(STREAMED_POSTINGS)
+    stored = warehouse.read(STREAMED_POSTINGS)
+    if "batch_id" not in stored.columns:
+        widened = STREAMED_POSTINGS.with_columns_of(stored)
+        warehouse.replace(widened, widened.pad(stored.withColumn("batch_id", F.lit(-1))))
     return for_each_batch(warehouse, "posting_files", stream_lines(warehouse.spark, landing), store)
 
 

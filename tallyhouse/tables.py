@@ -47,6 +47,11 @@ class Table:
     def with_columns(self, **columns: T.DataType) -> Table:
         return replace(self, schema=T.StructType([*self.schema, *layout(**columns)]))
 
+    def with_columns_of(self, rows: DataFrame) -> Table:
+        """This table with any further columns that `rows` has."""
+        further = (field for field in rows.schema if field.name not in self.columns)
+        return self.with_columns(**{field.name: field.dataType for field in further})
+
     def partitioned(self, *columns: str) -> Table:
         return replace(self, partition_by=columns)
 

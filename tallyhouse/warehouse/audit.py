@@ -62,6 +62,12 @@ def last_id(warehouse: Warehouse) -> int:
     return newest.id if newest else 0
 
 
+def compact(warehouse: Warehouse) -> None:
+    """Merge the log's files, of which every logged stage adds one. No row changes."""
+    with _next_ids:
+        warehouse.replace(AUDIT_LOG, warehouse.read(AUDIT_LOG).hint("rebalance", "id"))
+
+
 @contextmanager
 def logged(
     warehouse: Warehouse, table: Table, stage: str, descriptions: Iterable[str] = ("",)

@@ -143,18 +143,15 @@ class Warehouse:
         observed = self._in_even_files(table, rows, regroup).observe(observation, seen)
         observed.write.insertInto(self.sql_name(table), overwrite=True)
         written = {tuple(partition) for partition in observation.get["partitions"]}
-        self.drop_partitions(table, set(partitions) - written)
+        self._drop_partitions(table, set(partitions) - written)
         return written
 
-    def drop_partitions(self, table: Table, partitions: Iterable[Partition]) -> None:
-        def clause(partition: Partition) -> str:
-            pairs = zip(table.partition_by, partition, strict=True)
-            values = ", ".join(f"{quoted(name)} = {_sql_text(value)}" for name, value in pairs)
-            return f"PARTITION ({values})"
-
-        clauses = ", ".join(map(clause, partitions))
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} DROP IF EXISTS {clauses}")
+    def delete_where(self, table: Table, condition: Column) -> None:
+        """Delete whole partitions, rewriting nothing. `condition` may use only their columns."""
+        stored = table.partitioned(*self._details(table).get("partition_columns", ()))
+        # The alias hides the other columns, so a condition on them is an error.
+        partitions = self.read(table).select(*stored.partition_by).alias("partitions")
+        self._drop_partitions(stored, partitions.where(condition).distinct().collect())
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that share partition and `keys` with one of `rows`.
@@ -225,6 +222,16 @@ class Warehouse:
             self._own_schemas.add(table.schema_name)
         return name
 
+    def _drop_partitions(self, table: Table, partitions: Iterable[Partition]) -> None:
+        def clause(partition: Partition) -> str:
+            pairs = zip(table.partition_by, partition, strict=True)
+            values = ", ".join(f"{quoted(name)} = {_sql_text(value)}" for name, value in pairs)
+            return f"PARTITION ({values})"
+
+        clauses = ", ".join(map(clause, partitions))
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} DROP IF EXISTS {clauses}")
+
     def _leave_metastore(self) -> None:
         """Drop the databases of a `temporary` warehouse, unless the session was stopped first."""
         if SparkSession.getActiveSession():

@@ -1,13 +1,15 @@
 """The streams under the worst delivery: rows out of order, and every batch run twice."""
 
+from datetime import date
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tallyhouse import Ledger, tables
+from tallyhouse import DateRange, Ledger, tables
 from tallyhouse.defaults import SEED_DATE
+from tallyhouse.plans import refills
 from tallyhouse.plans.accounts import KEYLESS_CHANGES
 from tallyhouse.streaming import ingest, queries, replay, runs, totals
 from tallyhouse.streaming.journal import Journal
@@ -75,6 +77,16 @@ def test_each_line_and_batch_is_recorded_once(warehouse, tmp_path, crash_before_
     assert_rows(notes, [("stream batch 0",), ("stream batch 1",)])
 
 
+def test_streamed_postings_join_the_stored_ones_and_can_be_withdrawn(spark, warehouse, tmp_path):
+    ledger, ninth = small_bank.ledger(spark), date(2018, 1, 9)
+    warehouse.replace(tables.POSTINGS, ledger.postings)
+    (tmp_path / "more.csv").write_text("header\n9.1.2018;1;2;3;3\n11.1.2018;1;2;4;4\n")
+    runs.catch_up(ingest.load_posting_files(warehouse, str(tmp_path)))
+    refills.withdraw_postings(warehouse, ledger, ninth, DateRange.single(ninth))
+    left = tables.POSTINGS.conform(warehouse.read(tables.POSTINGS))
+    assert_rows(left, [*small_bank.POSTINGS[3:], ("2018-01-11", 1, 2, 4, 4)])
+
+
 @pytest.mark.usefixtures("crash_before_each_commit")
 def test_keyless_changes_are_quarantined_once(spark, warehouse):
     changes = [(None, "a", "А", 1, 810, "2018-01-01", None, n, f"2018-01-0{n}") for n in (1, 9)]

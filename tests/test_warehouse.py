@@ -4,12 +4,13 @@ import os
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyhouse import Warehouse, scratch
 from tallyhouse.tables import AUDIT_LOG, BIGINT, DATE, TEXT, Table, layout
 from tallyhouse.warehouse import audit
-from tests.support import assert_rows, failing, frame
+from tests.support import assert_rows, failing, frame, rows_of
 
 DAYS = Table("dm", "days", layout(on_date=DATE, account_rk=BIGINT, note=TEXT), ("on_date",))
 ROWS = [("2018-01-01", 1, "a"), ("2018-01-02", 2, "b"), ("2018-01-03", 3, "c"), (None, None, "d")]
@@ -55,9 +56,11 @@ def test_listed_partition_without_rows_ends_up_empty(stored):
     assert_rows(stored.read(DAYS), [("2018-01-01", 1, "new"), *ROWS[2:]])
 
 
-def test_null_partition_can_be_dropped(stored):
-    stored.drop_partitions(DAYS, [(None,)])
-    assert_rows(stored.read(DAYS), ROWS[:3])
+def test_delete_takes_whole_partitions_and_nothing_finer(stored):
+    stored.delete_where(DAYS, F.expr("on_date IS NULL OR on_date > DATE '2018-01-02'"))
+    with pytest.raises(AnalysisException):
+        stored.delete_where(DAYS, F.col("account_rk") == 1)
+    assert_rows(stored.read(DAYS), ROWS[:2])
 
 
 def test_table_made_elsewhere_is_not_wiped(spark, stored):
@@ -116,6 +119,16 @@ def test_log_ids_continue_and_text_is_stored_unchanged(spark, warehouse):
     )
 
 
+def test_compacting_the_log_keeps_its_rows(warehouse):
+    for stage in "abc":
+        with audit.logged(warehouse, DAYS, stage):
+            pass
+    before = rows_of(warehouse.read(AUDIT_LOG))
+    audit.compact(warehouse)
+    assert_rows(warehouse.read(AUDIT_LOG), before)
+    assert len(warehouse.read(AUDIT_LOG).inputFiles()) == 1
+
+
 def test_failed_stage_logs_nothing(warehouse):
     with pytest.raises(RuntimeError), audit.logged(warehouse, DAYS, "stage"):
         raise RuntimeError
