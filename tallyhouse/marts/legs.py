@@ -56,7 +56,7 @@ def posting_range(postings: DataFrame) -> DateRange:
     return DateRange.spanning(postings.agg(F.min("oper_date"), F.max("oper_date")).first())
 
 
-def account_timeline(accounts: DataFrame, days: DateRange | None = None) -> Lookup:
+def account_timeline(accounts: DataFrame, days: DateRange) -> Lookup:
     """Each account's ledger account and currency, as spans that do not overlap.
 
     Of versions valid on one day the newest wins, then the smallest number and currency.

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tallyhouse import files, tables
 from tallyhouse.scratch import scratch_path
@@ -30,7 +31,7 @@ SHARED_ARCHIVE = "lookup_csv"
 def archived_lines(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The lines delivered for a table. `line` holds their bytes as they are, undecoded."""
 
-    def read(archive: str, line_type) -> DataFrame:
+    def read(archive: str, line_type: DataType) -> DataFrame:
         schema = tables.layout(file_name=tables.TEXT, line_no=tables.BIGINT, line=line_type)
         return spark.read.schema(schema).parquet(f"{folder}/{archive}.parquet")
 

@@ -12,8 +12,7 @@ from tallyhouse.functions.accounts import CREDIT, DEBIT, on_side
 from tallyhouse.functions.dates import utc_date, utc_hour_start
 from tallyhouse.functions.money import MONEY, or_zero, total
 from tallyhouse.marts import statements
-from tallyhouse.marts.legs import Valuation, account_timeline, lag_days, posting_legs, posting_range
-from tallyhouse.marts.rates import effective_rates
+from tallyhouse.marts.legs import Valuation, lag_days, posting_legs, posting_range
 from tallyhouse.marts.turnover import day_totals, value_totals
 from tallyhouse.periods import DateRange
 from tallyhouse.scratch import materialize
@@ -85,16 +84,12 @@ def maintain_turnover(
 def maintain_hourly_turnover(
     warehouse: Warehouse, ledger: Ledger, postings: DataFrame
 ) -> DataStreamWriter:
-    """Keep `HOURLY_TURNOVER`: legs and roubles per ledger account and UTC hour of arrival.
-
-    The account versions are resolved once, as they are when the job is set up.
-    """
-    timeline = account_timeline(ledger.accounts)
+    """Keep `HOURLY_TURNOVER`: legs and roubles per ledger account and UTC hour of arrival."""
     arrival = {"received_on": utc_date("received_at"), "hour_start": utc_hour_start("received_at")}
     group = [*arrival, "ledger_account"]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        valuation = Valuation(timeline, effective_rates(ledger.rates, posting_range(batch)))
+        valuation = Valuation.of(ledger, posting_range(batch))
         share = (
             valuation.valued_legs(batch.withColumns(arrival))
             .where(F.col("ledger_account").isNotNull())

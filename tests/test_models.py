@@ -47,6 +47,19 @@ def test_forecast_beats_the_daily_mean_without_seeing_march(spark, snapshot, led
     assert set(rows_of(blind.drop("actual_legs"))) == set(rows_of(forecast.drop("actual_legs")))
 
 
+def test_forecast_learns_the_week_and_the_month_end_but_not_the_holidays(spark):
+    def usual(day):
+        legs = 30 if day.weekday() >= 5 else 300
+        return 2 * legs if day == DateRange.month_of(day).last else legs
+
+    history = DateRange(QUARTER.first, FEBRUARY.last)
+    counts = [(day, 30102, usual(day)) for day in list(history)[8:]]
+    counts += [(None, 30102, 9000), ("2018-02-01", None, 9000), ("2018-03-05", 40702, 9000)]
+    legs = frame(spark, "on_date date, ledger_account int, legs bigint", counts)
+    forecast = volume.forecast_legs(legs, history, LAST_MONTH).drop("baseline_legs")
+    assert_rows(forecast, [(30102, day, 0, float(usual(day))) for day in LAST_MONTH])
+
+
 def test_dormancy_is_predicted_without_seeing_march(spark, snapshot, ledger):
     risks = queries.account_dormancy_model(spark, snapshot)
     assert_matches_sql(risks.drop("probability"), SILENCE_OUTCOMES_SQL, snapshot)
@@ -58,6 +71,15 @@ def test_dormancy_is_predicted_without_seeing_march(spark, snapshot, ledger):
     assert set(rows_of(blind.drop("went_silent"))) == set(rows_of(risks.drop("went_silent")))
 
 
+def test_account_that_stops_early_in_the_month_is_at_risk(spark):
+    steady = [(day, account, None) for account in range(10) for day in list(QUARTER)[:59:3]]
+    stopped = [("2018-01-03", None, account) for account in range(10, 20)]
+    postings = frame(spark, POSTINGS, [*steady, *stopped, ("2018-02-02", 99, 99), (None, 98, 98)])
+    risks = dict(rows_of(dormancy.silence_risk(postings, FEBRUARY)["account_rk", "probability"]))
+    assert risks.pop(99) > 0.9
+    assert set(risks) == set(range(10)) and max(risks.values()) < 0.1
+
+
 def test_dormancy_falls_back_to_the_base_rate(spark):
     postings = frame(spark, POSTINGS, [("2018-01-09", 1, 2), ("2018-02-09", 1, 2), (None, 3, None)])
     assert_rows(dormancy.silence_risk(postings, FEBRUARY), [(1, 1, True, 0.25), (2, 1, True, 0.25)])
@@ -122,6 +144,22 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark):
     assert_rows(top, [(reason, *posting) for reason, posting in planted.items()])
 
 
+def test_corrupted_postings_outscore_real_ones(ledger):
+    # Entry errors made up for the test: one posting in a hundred is too large or very late.
+    dice = F.pmod(F.xxhash64(*POSTINGS.columns), F.lit(200))
+    slip, delay = F.when(dice == 0, 10_000).otherwise(1), F.when(dice == 1, 45).otherwise(0)
+    postings = ledger.postings.withColumns(
+        {
+            "corrupted": dice < 2,
+            "debet_amount": F.col("debet_amount") * slip,
+            "credit_amount": F.col("credit_amount") * slip,
+            "received_at": F.timestamp_add("DAY", delay, "received_at"),
+        }
+    )
+    scored = anomalies.score_postings(Valuation.of(ledger).valued_postings(postings))
+    assert area_under_curve(*zip(*rows_of(scored["anomaly_score", "corrupted"]))) > 0.9
+
+
 def test_every_posting_gets_a_finite_score(spark, hostile_snapshot):
     scored = queries.posting_anomaly_scores(spark, hostile_snapshot)
     finite = scored.where("anomaly_score BETWEEN 0 AND 1000").select(*POSTINGS.columns)
