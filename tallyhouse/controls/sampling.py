@@ -67,7 +67,8 @@ def _holds_place() -> Column:
 def _draw_places(buckets: DataFrame, size: int, seed: int) -> DataFrame:
     """The drawn places, counted from 0. They depend only on the seed, the day and its size."""
     draws = []
-    for day, postings in buckets.groupBy("oper_date").sum("count").collect():
+    days, sizes = buckets.groupBy("oper_date").sum("count").toArrow().to_pydict().values()
+    for day, postings in zip(days, sizes, strict=True):
         places = random.Random(f"{seed} {day}").sample(range(postings), min(size, postings))
         draws += [
             {"oper_date": day, "draw_no": number, "place": place, "day_postings": postings}

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from tallyhouse.functions.validity import VALID_FROM
 from tallyhouse.marts.rates import effective_rates
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.spans import resolve_overlaps, span_holds, version_spans
-from tallyhouse.periods import DateRange
+from tallyhouse.periods import DateRange, days_in
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.ledger import Ledger
 
@@ -46,14 +45,8 @@ def lag_days() -> Column:
     return F.datediff(utc_date("received_at"), "oper_date")
 
 
-def posting_days(postings: DataFrame) -> list[date]:
-    """The business days that have postings, in order."""
-    days = postings.select("oper_date").dropna().distinct()
-    return sorted(day for (day,) in days.collect())
-
-
 def posting_range(postings: DataFrame) -> DateRange:
-    return DateRange.spanning(postings.agg(F.min("oper_date"), F.max("oper_date")).first())
+    return DateRange.spanning(days_in(postings, "oper_date"))
 
 
 def account_timeline(accounts: DataFrame, days: DateRange) -> Lookup:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.validity import VALID_FROM, valid_on
 from tallyhouse.operators.spans import by_day, version_spans
-from tallyhouse.periods import DateRange
+from tallyhouse.periods import DateRange, days_in
 
 
 def _newest_then_highest() -> Column:
@@ -42,4 +42,4 @@ def days_with_changed_rates(old: DataFrame, new: DataFrame, days: DateRange) ->
     """The days on which two editions of the rate table quote any currency differently."""
     editions = quoted_rates(old, days).unionByName(quoted_rates(new, days))
     in_one_only = editions.groupBy(*editions.columns).count().where(F.col("count") == 1)
-    return sorted(day for (day,) in in_one_only.select("on_date").distinct().collect())
+    return days_in(in_one_only, "on_date")

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import is_one_of
+from tallyhouse.functions.dates import each_day, is_one_of
 from tallyhouse.marts.legs import Valuation
 from tallyhouse.operators import graph
 from tallyhouse.operators.lookup import Lookup
-from tallyhouse.periods import DateRange
+from tallyhouse.periods import days_in
 from tallyhouse.scratch import materialize
 
 
@@ -99,16 +98,16 @@ def trace(postings: DataFrame, starts: DataFrame, max_hops: int = 4, days: int =
     origin = ["source_account_rk", "start_date"]
     at_start = {"source": F.col("source_account_rk"), "reached_on": F.col("start_date")}
     frontier = Lookup.of(starts.withColumns(at_start))
-    start_dates = [day for (day,) in frontier.rows.select("start_date").distinct().collect()]
-    windows = (DateRange(day, day + timedelta(days=days)) for day in start_dates)
+    deadline = F.date_add("start_date", days)
+    windows = frontier.rows.select(each_day("start_date", deadline).alias("day"))
     steps = materialize(
         _receipts(postings)
-        .where(is_one_of("oper_date", (day for window in windows for day in window)))
+        .where(is_one_of("oper_date", days_in(windows, "day")))
         .select("source", "target", "oper_date")
         .distinct()
     )
 
-    in_time = F.col("oper_date").between(F.col("reached_on"), F.date_add("start_date", days))
+    in_time = F.col("oper_date").between(F.col("reached_on"), deadline)
     arrivals = []
     for hops in range(1, max_hops + 1):
         frontier = Lookup.of(

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_lit
@@ -15,6 +15,12 @@ from tallyhouse.functions.dates import date_lit
 ONE_DAY = timedelta(days=1)
 
 
+def days_in(rows: DataFrame, column: str) -> list[date]:
+    """The distinct non-null dates of a column, in order. The calendar bounds their number."""
+    # Through Arrow, because `collect` alters the dates that the Julian calendar change skipped.
+    return sorted(rows.select(column).dropna().distinct().toArrow()[column].to_pylist())
+
+
 @dataclass(frozen=True, order=True)
 class DateRange:
     """The days from `first` to `last`, both included."""

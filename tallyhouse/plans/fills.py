@@ -17,10 +17,9 @@ from tallyhouse import tables
 from tallyhouse.functions.dates import is_one_of
 from tallyhouse.functions.money import MONEY, convert
 from tallyhouse.marts import balances, form101
-from tallyhouse.marts.legs import posting_days
 from tallyhouse.marts.rates import seed_rates
 from tallyhouse.marts.turnover import daily_turnover
-from tallyhouse.periods import DateRange
+from tallyhouse.periods import DateRange, days_in
 from tallyhouse.sources.ledger import Ledger
 from tallyhouse.tables import BALANCES, DATE, FORM_101, TURNOVER, Table
 from tallyhouse.warehouse import audit
@@ -56,7 +55,7 @@ def replace_periods(
 def fill_turnover(warehouse: Warehouse, ledger: Ledger, days: Iterable[date] | None = None) -> None:
     """Fill the turnover of `days`, such as a `DateRange`; by default of all days with postings."""
     postings = ledger.postings
-    days = posting_days(postings) if days is None else sorted(set(days))
+    days = days_in(postings, "oper_date") if days is None else sorted(set(days))
     span = DateRange.spanning(days)
     if len(days) < len(span):
         postings = postings.where(is_one_of("oper_date", days))

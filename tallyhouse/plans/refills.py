@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import is_one_of
 from tallyhouse.marts.balances import balance_spans, daily_balances, rejected_accounts
-from tallyhouse.marts.legs import posting_days
 from tallyhouse.marts.rates import days_with_changed_rates
 from tallyhouse.operators.compare import differences
 from tallyhouse.operators.spans import version_spans
-from tallyhouse.periods import ONE_DAY, DateRange
+from tallyhouse.periods import ONE_DAY, DateRange, days_in
 from tallyhouse.plans import fills, loads
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.ledger import Ledger
@@ -49,7 +48,7 @@ def absorb_late_postings(
 
     If this fails after the append, finish with `refill_late_days`, which can be repeated.
     """
-    days = posting_days(late.where(closed.holds("oper_date")))
+    days = days_in(late.where(closed.holds("oper_date")), "oper_date")
     warehouse.append(POSTINGS, late)
     refill_late_days(warehouse, ledger.with_stored(warehouse, POSTINGS), days, closed)
 
@@ -106,7 +105,7 @@ def reload_rates(warehouse: Warehouse, ledger: Ledger, path: str) -> DataFrame:
         warehouse.replace(SUPERSEDED_RATES, ledger.rates)
     loads.load_table(warehouse, path, loads.RATE_LOAD)
     mart = warehouse.read(TURNOVER)
-    filled = {day for (day,) in mart.select("on_date").distinct().collect()}
+    filled = set(days_in(mart, "on_date"))
     editions = (warehouse.read(SUPERSEDED_RATES), warehouse.read(RATES))
     days = filled.intersection(days_with_changed_rates(*editions, DateRange.spanning(filled)))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import files
 from tallyhouse.functions.delimited import unless_missing
-from tallyhouse.periods import DateRange
+from tallyhouse.periods import DateRange, days_in
 from tallyhouse.tables import TEXT, Table, layout, quoted
 
 _WRITE_OPTIONS = {
@@ -60,14 +60,14 @@ def write_csv_by_day(rows: DataFrame, folder: str, days: DateRange) -> list[str]
     """
     spark = rows.sparkSession
     in_range = rows.where(days.holds("on_date"))
-    filled = {day for (day,) in in_range.select("on_date").distinct().collect()}
+    filled = days_in(in_range, "on_date")
     text = _as_text(in_range.hint("rebalance", "on_date"))
     writer = text.withColumn("day", F.col("on_date")).write.partitionBy("day")
     writer.option("partitionOverwriteMode", "dynamic").csv(folder, "overwrite", **_WRITE_OPTIONS)
-    for day in set(days) - filled:
+    for day in set(days).difference(filled):
         if files.exists(spark, f"{folder}/day={day}"):
             text.where(F.lit(False)).write.csv(f"{folder}/day={day}", "overwrite", **_WRITE_OPTIONS)
-    return [f"{folder}/day={day}" for day in sorted(filled)]
+    return [f"{folder}/day={day}" for day in filled]
 
 
 def read_export(spark: SparkSession, paths: str | list[str], table: Table) -> DataFrame:

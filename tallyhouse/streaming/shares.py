@@ -34,7 +34,7 @@ class DailyShares:
         """Store a batch's rows in place of any from an earlier attempt, and return their days."""
         labelled = rows.withColumn("batch_id", F.lit(batch_id))
         written = warehouse.replace_partitions(self.table, labelled, regroup=regroup)
-        return {day for day, _ in written}
+        return {date.fromisoformat(day) for day, _ in written}
 
     def read(self, warehouse: Warehouse, days: Iterable[date]) -> DataFrame:
         """The rows of all batches for these days."""

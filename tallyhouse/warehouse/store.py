@@ -20,7 +20,7 @@ from tallyhouse.scratch import materialize, scratch_path
 from tallyhouse.session import configure
 from tallyhouse.tables import Table, quoted
 
-# The values of a table's partition columns, in their order.
+# The values of a table's partition columns in their order, as dates, numbers or text.
 Partition = tuple
 
 # Set on the table and not the session, so that no caller can overwrite more than it writes.
@@ -33,6 +33,10 @@ def _sql_text(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition_text(table: Table) -> list[Column]:
+    return [F.col(name).cast("string").alias(name) for name in table.partition_by]
+
+
 class Warehouse:
     """Managed tables under `root`, one catalog database per schema.
 
@@ -129,7 +133,7 @@ class Warehouse:
         *,
         regroup: bool = True,
     ) -> set[Partition]:
-        """Replace the partitions that `rows` fall into, and return them.
+        """Replace the partitions that `rows` fall into, and return their values as text.
 
         Any of the listed `partitions` that gets no rows ends up empty. All others stay untouched.
         `rows` may be computed from the table itself. Turning `regroup` off saves a shuffle when
@@ -138,12 +142,13 @@ class Warehouse:
         self.create(table)
         self._require_dynamic_overwrite(table)
         observation = Observation()
-        seen = F.collect_set(F.struct(*table.partition_by)).alias("partitions")
+        seen = F.collect_set(F.struct(*_partition_text(table))).alias("partitions")
         rows = self._in_stored_order(table, rows)
         observed = self._in_even_files(table, rows, regroup).observe(observation, seen)
         observed.write.insertInto(self.sql_name(table), overwrite=True)
         written = {tuple(partition) for partition in observation.get["partitions"]}
-        self._drop_partitions(table, set(partitions) - written)
+        listed = {tuple(None if v is None else str(v) for v in values) for values in partitions}
+        self._drop_partitions(table, listed - written)
         return written
 
     def delete_where(self, table: Table, condition: Column) -> None:
@@ -151,7 +156,8 @@ class Warehouse:
         stored = table.partitioned(*self._details(table).get("partition_columns", ()))
         # The alias hides the other columns, so a condition on them is an error.
         partitions = self.read(table).select(*stored.partition_by).alias("partitions")
-        self._drop_partitions(stored, partitions.where(condition).distinct().collect())
+        matching = partitions.where(condition).select(*_partition_text(stored))
+        self._drop_partitions(stored, matching.distinct().collect())
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that share partition and `keys` with one of `rows`.
@@ -167,8 +173,9 @@ class Warehouse:
     def read_partitions_of(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall into."""
         (column,) = table.partition_by
-        values = [value for (value,) in rows.select(column).distinct().collect()]
-        listed = F.col(column).isin([value for value in values if value is not None])
+        values = [value for (value,) in rows.select(*_partition_text(table)).distinct().collect()]
+        kind = table.schema[column].dataType.simpleString()
+        listed = F.col(column).isin([F.lit(text).cast(kind) for text in values if text is not None])
         return self.read(table).where((listed | F.isnull(column)) if None in values else listed)
 
     def truncate(self, table: Table) -> None:

@@ -87,7 +87,10 @@ class _Inventor(random.Random):
                     content = tuple(content[index] for index in (0, 2, 1, 4, 3))
                 rows.append((*content, received))
         flood = (date(2018, 1, 9), 3, BUSY_ACCOUNT, 5, 5, datetime(2018, 1, 9, 20, tzinfo=UTC))
-        return rows + [flood] * 700
+        before_epoch = datetime(1969, 12, 31, 23, 59, 59, 999999, tzinfo=UTC)
+        far_days = (date(1, 1, 9), date(1582, 10, 10), date(1969, 12, 31), date(9999, 12, 31))
+        far = [(day, 5, 6, 2, 2, at) for day in far_days for at in (before_epoch, flood[5])]
+        return rows + far + [flood] * 700
 
     def log(self):
         notes = ["", None, 'a "b",\nc', "x\r\ny ", "date of report - 2017-02-30", "NA\\"]
