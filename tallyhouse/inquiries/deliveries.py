@@ -23,8 +23,8 @@ def file_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = unpack_inbox(configure(spark), data_dir, [load.table for load, _ in summed])
     totals = (
         loads.read_extract(spark, f"{inbox}/{load.table.name}", load)
-        .accepted.groupBy(F.lit(load.table.name).alias("table_name"), "file_name")
-        .agg(F.count("*").alias("row_count"), total(f"record.{amount}").alias("amount"))
+        .numbered_records.groupBy(F.lit(load.table.name).alias("table_name"), "file_name")
+        .agg(F.count("*").alias("row_count"), total(amount).alias("amount"))
         for load, amount in summed
     )
     return reduce(DataFrame.unionByName, totals)

@@ -56,6 +56,10 @@ class Lookup:
     def where(self, condition: Column) -> Lookup:
         return Lookup(self.rows.where(condition), self.is_small)
 
+    def remeasured(self) -> Lookup:
+        """Check again whether a table that has lost rows or columns can be broadcast."""
+        return self if self.is_small else Lookup.of(self.rows)
+
     def attach(
         self,
         facts: DataFrame,

@@ -82,7 +82,7 @@ def load_table(warehouse: Warehouse, path: str, load: Load) -> DataFrame:
         with _quarantine_turn:
             rejected = extract.rejected.select(table_name, "*")
             warehouse.replace_partitions(REJECTED_LINES, rejected, [(load.table.name,)])
-        records = extract.accepted.select("record.*")
+        records = extract.records
         warehouse.replace(replace(load.table, schema=records.schema), records)
     return extract.file_counts.select(table_name, "*")
 

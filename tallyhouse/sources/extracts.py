@@ -42,33 +42,40 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give `file_name` and `line_no` to scanned lines that were neither shuffled nor filtered.
+    """Give `file_name` and `line_no` to scanned lines that were neither shuffled nor filtered."""
+    return _numbered(*_store(scanned), "line")
 
-    The lines are stored once with ids that are consecutive within a block. Only the blocks'
-    sizes are shuffled to turn these into line numbers.
+
+def _store(scanned: DataFrame) -> tuple[DataFrame, Lookup]:
+    """The lines with ids that are consecutive within a block, and each block's place in its file.
+
+    Only the blocks' sizes are shuffled to work out how ids and line numbers relate.
     """
     lines = materialize(scanned.withColumn("_id", F.monotonically_increasing_id()))
     in_file = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(*SO_FAR)
     part_start = F.regexp_extract("file_path", _PART_FOLDER, 2).try_cast("bigint")
-    last_line_no = F.coalesce(part_start - 1, F.lit(0)) + F.sum("_lines").over(in_file)
+    lines_before = F.sum("_lines").over(in_file) - F.col("_lines")
     # The path is percent-encoded, and a name in a folder of parts is so once more.
     name = F.when(
         part_start.isNotNull(), _unescape(F.regexp_extract("file_path", _PART_FOLDER, 1))
     ).otherwise(F.substring_index("file_path", "/", -1))
-    blocks = Lookup.of(
+    blocks = (
         lines.groupBy(*_BLOCK)
-        .agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
+        .agg(F.count("*").alias("_lines"), F.min("_id").alias("_first_id"))
         .select(
             *_BLOCK,
+            "_first_id",
             _unescape(name).alias("file_name"),
-            (last_line_no - F.col("_last_id")).alias("_shift"),
+            (F.coalesce(part_start, F.lit(1)) + lines_before).alias("_first_line_no"),
         )
     )
-    return blocks.attach(lines, _BLOCK, "inner").select(
-        "file_name",
-        (F.col("_id") + F.col("_shift")).alias("line_no"),
-        *(column for column in scanned.columns if column not in _BLOCK),
-    )
+    return lines, Lookup.of(blocks)
+
+
+def _numbered(lines: DataFrame, blocks: Lookup, *columns: str) -> DataFrame:
+    line_no = F.col("_first_line_no") + F.col("_id") - F.col("_first_id")
+    placed = blocks.attach(lines, _BLOCK, "inner")
+    return placed.select("file_name", line_no.alias("line_no"), *columns)
 
 
 def _unescape(text: Column) -> Column:
@@ -112,38 +119,51 @@ def parse_lines(lines: DataFrame, schema: T.StructType, separator: str, encoding
 
 @dataclass(frozen=True)
 class ParsedExtract:
-    """The lines of some files, parsed once. Headers and empty lines are not data."""
+    """The data lines of some files, parsed once. Headers and empty lines are not among them."""
 
     lines: DataFrame
+    blocks: Lookup
 
     @classmethod
     def of(
         cls, scanned: DataFrame, schema: T.StructType, separator: str, encoding: str
     ) -> ParsedExtract:
         parsed = parse_lines(scanned, schema, separator, encoding).withColumns(
-            {"is_data": F.length("line") > 0, "line": F.when(F.isnotnull("reason"), F.col("line"))}
+            {"_filled": F.length("line") > 0, "line": F.when(F.isnotnull("reason"), F.col("line"))}
         )
-        is_data = F.col("is_data") & (F.col("line_no") > 1)
-        return cls(number_lines(parsed).withColumn("is_data", is_data))
+        lines, blocks = _store(parsed)
+        # One number per file, which can be broadcast long after the blocks no longer can.
+        headers = blocks.where(F.col("_first_line_no") == 1).select(F.col("_first_id").alias("_id"))
+        data = headers.remeasured().attach(lines.where("_filled"), ["_id"], "left_anti")
+        return cls(data, blocks)
+
+    @property
+    def records(self) -> DataFrame:
+        """The values of the lines that can be loaded."""
+        return self.lines.where(F.isnull("reason")).select("record.*")
 
     @property
-    def accepted(self) -> DataFrame:
-        """`file_name`, `line_no` and `record` of each line that can be loaded."""
-        readable = self.lines.where(F.col("is_data") & F.isnull("reason"))
-        return readable.select("file_name", "line_no", "record")
+    def numbered_records(self) -> DataFrame:
+        """The `records` with their `file_name` and `line_no`."""
+        return _numbered(self.lines.where(F.isnull("reason")), self.blocks, "record.*")
 
     @property
     def rejected(self) -> DataFrame:
         """The lines that cannot be loaded, byte for byte, with their place and the reason."""
-        faulty = self.lines.where(F.col("is_data") & F.isnotnull("reason"))
-        return faulty.select("file_name", "line_no", "reason", "column_name", "line")
+        faulty = self.lines.where(F.isnotnull("reason"))
+        return _numbered(faulty, self.blocks, "reason", "column_name", "line")
 
     @property
     def file_counts(self) -> DataFrame:
         """One row per file, even one without data, that accounts for all its data lines."""
-        is_data = F.col("is_data")
-        return self.lines.groupBy("file_name").agg(
-            F.count_if(is_data).alias("data_lines"),
-            F.count_if(is_data & F.isnull("reason")).alias("loaded_rows"),
-            F.count_if(is_data & F.isnotnull("reason")).alias("rejected_lines"),
+        counts = {
+            "data_lines": F.count("*"),
+            "loaded_rows": F.count_if(F.isnull("reason")),
+            "rejected_lines": F.count("reason"),
+        }
+        by_block = self.lines.groupBy(*_BLOCK).agg(*(counts[name].alias(name) for name in counts))
+        return (
+            self.blocks.rows.join(by_block, _BLOCK, "left")
+            .groupBy("file_name")
+            .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
         )

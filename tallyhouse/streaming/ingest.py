@@ -45,7 +45,7 @@ def load_posting_files(warehouse: Warehouse, landing: str) -> DataStreamWriter:
         with audit.logged(warehouse, load.table, load.stage, [note]):
             extract = ParsedExtract.of(lines, load.table.schema, load.separator, load.encoding)
             labels = {"table_name": F.lit(load.table.name), "batch_id": F.lit(batch_id)}
-            accepted = extract.accepted.select("file_name", "line_no", "record.*")
+            accepted = extract.numbered_records
             warehouse.replace_partitions(STREAMED_REJECTS, extract.rejected.withColumns(labels))
             warehouse.replace_partitions(STREAMED_POSTINGS, accepted.withColumns(labels))
 
