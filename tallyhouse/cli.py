@@ -6,12 +6,14 @@ import argparse
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.periods import DateRange
 from tallyhouse.plans import accounts, close, exchange, fills, loads, refills
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.ledger import Ledger
 from tallyhouse.streaming import alerts, ingest, totals
 from tallyhouse.streaming.runs import catch_up, stream_table
@@ -40,6 +42,11 @@ def _table(text: str) -> Table:
     return Table(schema_name, name, layout())
 
 
+def _properties(path: str) -> dict[str, str]:
+    """Connection settings come from a file, which keeps passwords off the command line."""
+    return dict(line.split("=", 1) for line in Path(path).read_text().splitlines() if line)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallyhouse", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="the folder that holds the tables")
@@ -82,6 +89,23 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("month", type=_month, help="yyyy-MM")
     job.add_argument("path")
 
+    job = jobs.add_parser("export-balances", help="write a month's balances as CSV folders by day")
+    job.add_argument("month", type=_month, help="yyyy-MM")
+    job.add_argument("path")
+
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("table", type=_table, help="schema.table in the warehouse")
+    database.add_argument("--url", required=True, help="the JDBC address")
+    database.add_argument("--login", type=_properties, default={}, help="a file of key=value lines")
+    job = jobs.add_parser("publish", parents=[database], help="copy a table to a database")
+    job.add_argument("target")
+    job = jobs.add_parser("fetch", parents=[database], help="store a database query as a table")
+    job.add_argument("query")
+    job.add_argument("--split-by", help="an integer column by which readers share the work")
+
+    job = jobs.add_parser("absorb-late", help="add a Parquet feed of postings to a closed month")
+    job.add_argument("month", type=_month, help="yyyy-MM")
+    job.add_argument("path")
     jobs.add_parser("reload-rates", help="load rates and refill turnover").add_argument("path")
     jobs.add_parser("merge-accounts", help="merge a Parquet feed of changes").add_argument("path")
 
@@ -142,6 +166,19 @@ def _run(options: argparse.Namespace, warehouse: Warehouse, ledger: Ledger) -> D
             exchange.reimport_form_101(warehouse, options.path, verify=not options.edited)
         case "run":
             close.close_from_extracts(warehouse, options.inbox, options.month, options.path)
+        case "export-balances":
+            days = DateRange.month_of(options.month)
+            return exchange.export_balances(warehouse, options.path, days).orderBy("on_date")
+        case "publish":
+            rows, database = warehouse.read(options.table), Database(options.url, options.login)
+            table = options.table.with_columns_of(rows)
+            exchange.publish_table(warehouse, table, rows, database, options.target)
+        case "fetch":
+            source = (Database(options.url, options.login), options.query)
+            exchange.import_query(warehouse, *source, options.table, options.split_by)
+        case "absorb-late":
+            late = warehouse.spark.read.schema(POSTINGS.schema).parquet(options.path)
+            refills.absorb_late_postings(warehouse, ledger, late, DateRange.month_of(options.month))
         case "reload-rates":
             return refills.reload_rates(warehouse, ledger, options.path).groupBy("change").count()
         case "merge-accounts":

@@ -15,6 +15,7 @@ from tallyhouse.inquiries.postings import daily_net_debits
 from tallyhouse.marts import preview
 from tallyhouse.marts.balances import daily_balances, rows_of_day
 from tallyhouse.marts.turnover import day_totals
+from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.ordering import SO_FAR, number_rows
 from tallyhouse.sources.ledger import Ledger
 
@@ -29,12 +30,12 @@ def numbered_opening_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def versions_with_opening_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions open on the seed date that have a balance for it, and in how many rows."""
     ledger = Ledger.in_folder(spark, data_dir)
-    held = (
+    held = Lookup.of(
         rows_of_day(ledger.opening_balances, SEED_DATE)
         .groupBy("account_rk")
         .agg(F.count("*").alias("balance_rows"), total("balance_out").alias("balance_out"))
     )
-    return ledger.accounts.where(valid_on(SEED_DATE)).join(held, "account_rk")
+    return held.attach(ledger.accounts.where(valid_on(SEED_DATE)), ["account_rk"], "inner")
 
 
 def versions_with_turnover(spark: SparkSession, data_dir: str, day: date = MONTH.last) -> DataFrame:
@@ -42,7 +43,7 @@ def versions_with_turnover(spark: SparkSession, data_dir: str, day: date = MONTH
     ledger = Ledger.in_folder(spark, data_dir)
     versions = ledger.accounts.where(valid_on(day)).select("account_rk", "char_type")
     totals = rows_of_day(day_totals(ledger.postings), day).drop("on_date")
-    return versions.join(totals, "account_rk", "left")
+    return Lookup.of(totals).attach(versions, ["account_rk"])
 
 
 def day_movements(spark: SparkSession, data_dir: str, day: date = MONTH.last) -> DataFrame:

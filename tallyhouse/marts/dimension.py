@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.validity import VALID_FROM, VALID_TO, ever_valid
+from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.spans import merge_adjacent, preference, resolve_overlaps, version_spans
 from tallyhouse.tables import ACCOUNT_ATTRIBUTES, ACCOUNTS, MERGED_ACCOUNTS
 
@@ -24,15 +25,15 @@ def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """
     stored = MERGED_ACCOUNTS.pad(stored)
     merged_before = F.col("change_id").isNotNull()
-    winners = (
+    winners = Lookup.of(
         MERGED_ACCOUNTS.conform(changes.where(has_version_key()))
         .unionByName(stored.where(merged_before))
         .groupBy(*VERSION_KEY)
         .agg(F.max(F.struct("change_id", VALID_TO, *ACCOUNT_ATTRIBUTES)).alias("newest"))
         .select(*VERSION_KEY, "newest.*")
     )
-    untouched = stored.where(~merged_before).join(winners, VERSION_KEY, "left_anti")
-    return MERGED_ACCOUNTS.conform(untouched.unionByName(winners))
+    untouched = winners.attach(stored.where(~merged_before), VERSION_KEY, "left_anti")
+    return MERGED_ACCOUNTS.conform(untouched.unionByName(winners.rows))
 
 
 def is_usable_version() -> Column:

@@ -166,8 +166,8 @@ class Warehouse:
         """
         self.create(table)
         rows = materialize(table.conform(rows))
-        touched = self.read_partitions_of(table, rows)
-        kept = join_null_safe(touched, rows, [*table.partition_by, *keys], "left_anti")
+        touched, key = self.read_partitions_of(table, rows), [*table.partition_by, *keys]
+        kept = join_null_safe(touched, rows.select(*key).distinct(), key, "left_anti")
         self.replace_partitions(table, kept.unionByName(rows))
 
     def read_partitions_of(self, table: Table, rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse import cli, tables
 from tallyhouse.marts.balances import rows_of_day
+from tallyhouse.sources.database import Database
 from tallyhouse.tables import BALANCES, FORM_101_COPY, TURNOVER
 from tallyhouse.warehouse import audit
 from tests import small_bank
@@ -51,6 +52,25 @@ def test_each_run_of_a_stream_takes_only_the_new_files(spark, run, warehouse, tm
     assert_rows(warehouse.read(TURNOVER), small_bank.TURNOVER)
 
 
+def test_late_postings_reach_the_export(spark, run, tmp_path, capsys):
+    run("run", small_bank.write_inbox(tmp_path), "2018-01", str(tmp_path / "f101.csv"))
+    late = frame(spark, tables.POSTINGS, [("2018-01-31", 3, 1, 1000, 1000, "2018-02-05")])
+    late.write.parquet(str(tmp_path / "late"))
+    run("absorb-late", "2018-01", str(tmp_path / "late"))
+    run("export-balances", "2018-01", str(tmp_path / "balances"))
+    assert "|2018-01-31|4|0|4656.00000000|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_table_goes_to_a_database_and_back(spark, run, warehouse, tmp_path):
+    # A made-up login; the embedded database accepts any.
+    (tmp_path / "login").write_text("user=clerk\npassword=not=real\n")
+    connection = ("--url", Database.embedded(spark).url, "--login", str(tmp_path / "login"))
+    warehouse.replace(tables.RATES, small_bank.ledger(spark).rates)
+    run("publish", "ds.md_exchange_rate_d", "rates", *connection)
+    run("fetch", "ds.copy", "SELECT * FROM clerk.rates", "--split-by", "currency_rk", *connection)
+    assert_rows(warehouse.read(tables.RATES.named("ds", "copy")), small_bank.RATES)
+
+
 def test_malformed_date_is_refused_before_anything_runs(run):
     with pytest.raises(SystemExit):
         run("close", "January")
