@@ -139,8 +139,9 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     return (
         rows.where(F.col(copies) > 0)
         .withColumn("_due", still_due)
+        .withColumn("_origin", F.spark_partition_id())
         # A fixed task count, because the chunks are tiny until they are expanded.
-        .repartition(_shuffle_tasks(rows), *rows.columns, "_due")
+        .repartition(_shuffle_tasks(rows), *rows.columns, "_due", "_origin")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_due", F.lit(chunk)))))
-        .drop(copies, "_due", "_copy")
+        .drop(copies, "_due", "_origin", "_copy")
     )
