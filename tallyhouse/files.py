@@ -45,6 +45,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     context.rename(source_path, target_path, options)
 
 
+def set_part_extension(spark: SparkSession, folder: str, extension: str) -> None:
+    """Give the part files that Spark has just written to `folder` the extension of their format."""
+    file_system, path = _locate(spark, folder)
+    child = spark._jvm.org.apache.hadoop.fs.Path
+    for name in list_names(spark, folder):
+        if name.startswith("part-"):
+            renamed = child(path, name.partition(".")[0] + extension)
+            if not file_system.rename(child(path, name), renamed):
+                raise OSError(f"cannot rename {name} in {folder}")
+
+
 def folder_until_exit(spark: SparkSession, within: str, label: str) -> str:
     """Make a new folder inside `within` that is removed when the application ends."""
     file_system, path = _locate(spark, f"{within}/{label}-{uuid.uuid4().hex}")
