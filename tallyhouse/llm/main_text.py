@@ -11,7 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -40,8 +40,8 @@ _BLOCKS = frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset(
-    """audio button canvas datalist iframe noembed noframes noscript object script select style
-    svg template textarea title video""".split()
+    """audio button canvas datalist iframe noembed noframes noscript object select svg template
+    video""".split()
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 
@@ -62,6 +62,21 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WORD = re.compile(r"\w+")
 
+# Markup as browsers read it: whatever is left open runs to the end of the page. No branch can fail
+# after it has scanned far, so matching stays linear on any input.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+_MARKUP = re.compile(
+    rf"""<(?: !(?=--).*?(?:--!?>|\Z)
+           | (?P<raw>script|style|textarea|title)(?=[\s/>]){_ATTRIBUTES}(?<!/)
+             .*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
+           | (?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?
+           | [!?/][^>]*+>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Python refuses numbers of thousands of digits, and no code point has more than seven.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 _GOOD, _LIKELY, _SHORT, _BAD = "good", "likely", "short", "bad"
 
 
@@ -90,12 +105,12 @@ class _Place(NamedTuple):
     heading: bool = False
     link: bool = False
 
-    def enter(self, tag: str, attributes: dict[str, str | None]) -> _Place:
+    def enter(self, tag: str, attributes: dict[str, str]) -> _Place:
         names, hidden = [], False
         if attributes and tag not in ("html", "body"):
-            given = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
+            given = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
             names = [name for name in given.split() if not _MODIFIER.match(name)]
-            hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
+            hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
         named_furniture = tag != "main" and any(
             word.lower() in _FURNITURE_WORDS for name in names for word in _NAME_WORD.findall(name)
         )
@@ -121,44 +136,58 @@ class _Block(NamedTuple):
     place: _Place
 
 
-class _BlockCutter(HTMLParser):
+class _BlockCutter:
     """Cuts a page at block elements and double line breaks, forgiving unclosed and stray tags."""
 
-    def __init__(self) -> None:
-        super().__init__()
+    def __init__(self, html: str) -> None:
         self.blocks: list[_Block] = []
         self._open, self._open_tags = [_Place()], Counter()
         self._pieces: list[tuple[str, _Place]] = []
         self._after_break = False
 
-    def handle_starttag(self, tag, attrs):
+        html, position = _OVERLONG_REFERENCE.sub(r"&#\1", html), 0
+        for markup in _MARKUP.finditer(html):
+            self._text(html[position : markup.start()])
+            position = markup.end()
+            if markup["closing"]:
+                self._close(markup["tag"].lower())
+            elif markup["tag"]:
+                self._start(markup["tag"].lower(), markup["attributes"])
+        self._text(html[position:])
+        self._end_block()
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS or (tag == "br" and self._after_break):
-            self.end_block()
+            self._end_block()
         if tag in _BLOCKS and not self._open[-1].unread:
-            self.handle_endtag("p")
+            self._close("p")
         if tag == "a" or (tag in ("dd", "dt", "li", "td", "th") and self._open[-1].tag == tag):
-            self.handle_endtag(tag)
+            self._close(tag)
         if tag == "br":
-            self.handle_data(" ")
+            self._text(" ")
             self._after_break = True
-        elif tag not in _VOID:
-            self._open.append(self._open[-1].enter(tag, dict(attrs)))
+        elif tag not in _VOID and (tag == "a" or not attributes.endswith("/")):
+            given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+            self._open.append(self._open[-1].enter(tag, given))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag):
+    def _close(self, tag: str) -> None:
+        if tag in _BLOCKS:
+            self._end_block()
         closed = None
         while closed != tag and self._open_tags.get(tag):
+            # The end of a bold or linked stretch does not end a block that began inside it.
+            if self._open[-1].tag in _BLOCKS and tag not in _BLOCKS and tag not in _UNREAD:
+                return
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
-            if closed in _BLOCKS:
-                self.end_block()
 
-    def handle_data(self, data):
-        if not self._open[-1].unread:
-            self._pieces.append((data, self._open[-1]))
-            self._after_break = self._after_break and data.isspace()
+    def _text(self, text: str) -> None:
+        if text and not self._open[-1].unread:
+            self._pieces.append((unescape(text), self._open[-1]))
+            self._after_break = self._after_break and text.isspace()
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
         if pieces and (text := " ".join("".join(piece for piece, _ in pieces).split())):
             linked = sum(len(" ".join(piece.split())) + 1 for piece, at in pieces if at.link)
@@ -213,12 +242,7 @@ def _kept(blocks: Sequence[_Block], labels: Sequence[str]) -> list[bool]:
 
 def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
     """The blocks of one page that the rules keep, in page order, one per line."""
-    cutter = _BlockCutter()
-    # Python refuses numbers of thousands of digits, and no code point has more than seven.
-    cutter.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html or ""))
-    cutter.close()
-    cutter.end_block()
-    blocks = cutter.blocks
+    blocks = _BlockCutter(html or "").blocks
     has_article = any(block.place.article and not block.place.furniture for block in blocks)
     labels = [_first_label(block, has_article, rules) for block in blocks]
     return "\n".join(block.text for block, kept in zip(blocks, _kept(blocks, labels)) if kept)
