@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import Lookup, rows_per_task
-from tallyhouse.scratch import materialize, materialize_measured
+from tallyhouse.scratch import iterate, materialize, materialize_measured
 
 _ENDS = ("source", "target")
 
@@ -106,26 +106,28 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     )
 
     nothing_received = nodes.rows.select("node", "slices", F.lit(0.0).alias("received"))
-    scores = nothing_received.withColumn("score", F.lit(1 / node_count))
     each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+
+    def step(scores: DataFrame) -> DataFrame:
+        senders = scores.where(F.col("slices") > 0).withColumn("slice", each_slice)
+        passed = shares.join(senders.hint("shuffle_hash"), ["node", "slice"]).select(
+            F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("received")
+        )
+        received, measured = materialize_measured(
+            passed.unionByName(nothing_received, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.max("slices").alias("slices"), F.sum("received").alias("received")),
+            passed_on=F.sum("received"),
+        )
+        # The scores sum to 1, so whatever did not travel along an edge is spread evenly.
+        even_share = (1 - damping * (measured["passed_on"] or 0.0)) / node_count
+        return received.withColumn("score", damping * F.col("received") + even_share)
+
     try:
-        for _ in range(iterations):
-            senders = scores.where(F.col("slices") > 0).withColumn("slice", each_slice)
-            passed = shares.join(senders.hint("shuffle_hash"), ["node", "slice"]).select(
-                F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("received")
-            )
-            received, measured = materialize_measured(
-                passed.unionByName(nothing_received, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("slices").alias("slices"), F.sum("received").alias("received")),
-                passed_on=F.sum("received"),
-            )
-            # The scores sum to 1, so whatever did not travel along an edge is spread evenly.
-            even_share = (1 - damping * (measured["passed_on"] or 0.0)) / node_count
-            scores = received.withColumn("score", damping * F.col("received") + even_share)
+        even = nothing_received.withColumn("score", F.lit(1 / node_count))
+        return iterate(even, [step] * iterations).select("node", "score")
     finally:
         shares.unpersist()
-    return scores.select("node", "score")
 
 
 def directed_triangles(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:

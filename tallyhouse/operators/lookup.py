@@ -42,12 +42,13 @@ class Lookup:
 
     rows: DataFrame
     is_small: bool
+    was_empty: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
         limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(64 << 20)))
         stored, measured = materialize_measured(rows, size=F.sum(_row_bytes(rows)))
-        return cls(stored, (measured["size"] or 0) <= limit)
+        return cls(stored, (measured["size"] or 0) <= limit, was_empty=not measured["size"])
 
     def select(self, *columns: Column | str) -> Lookup:
         """The same table with fewer or renamed columns."""
@@ -74,7 +75,8 @@ class Lookup:
         A small table is broadcast. With a large one, the facts of each busy key are dealt over
         several tasks and the table's rows for that key are copied to each of them. Key sizes are
         estimated from `sized_by`, which may be a cheaper frame with the same keys as `facts`. The
-        estimate decides where rows are joined, never which.
+        estimate decides where rows are joined, never which. Spark pushes no later filter through
+        the dealing, so filter `facts` first.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the copied rows")

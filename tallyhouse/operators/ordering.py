@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.compare import join_null_safe
 from tallyhouse.operators.lookup import rows_per_task
 from tallyhouse.scratch import materialize
+from tallyhouse.session import shuffle_tasks
 
 # Which rows of its group a running measure covers.
 SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -38,10 +39,6 @@ class Running:
     frame: tuple[int, int] = SO_FAR
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number the slices in `_slice`.
 
@@ -50,7 +47,7 @@ def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """
     return (
         rows.withColumn("_slice", F.spark_partition_id())
-        .repartitionByRange(_shuffle_tasks(rows), *order, "_slice")
+        .repartitionByRange(shuffle_tasks(rows.sparkSession), *order, "_slice")
         .withColumn("_slice", F.spark_partition_id())
     )
 
@@ -83,7 +80,7 @@ def running(
     # Only a slice's first and last group can reach into another slice, so the broadcast holds at
     # most two rows per shuffle partition.
     carries = F.broadcast(slice_totals.select(*group, *carried, is_split).where("_split"))
-    worked = sliced.repartitionById(_shuffle_tasks(rows), "_slice").withColumns(local)
+    worked = sliced.repartitionById(shuffle_tasks(rows.sparkSession), "_slice").withColumns(local)
     corrected = join_null_safe(worked, carries, group, "left")
     return corrected.withColumns(final).select(*rows.columns, *measures)
 
@@ -141,7 +138,7 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
         .withColumn("_due", still_due)
         .withColumn("_origin", F.spark_partition_id())
         # A fixed task count, because the chunks are tiny until they are expanded.
-        .repartition(_shuffle_tasks(rows), *rows.columns, "_due", "_origin")
+        .repartition(shuffle_tasks(rows.sparkSession), *rows.columns, "_due", "_origin")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_due", F.lit(chunk)))))
         .drop(copies, "_due", "_origin", "_copy")
     )

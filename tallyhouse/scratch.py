@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -43,15 +43,37 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scoped_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _scoped_to(folder: str) -> Iterator[None]:
+    token = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+
+
+def _passing_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    return files.temporary_folder(spark, _application_folder(spark), "scope")
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free what the block materializes as soon as it ends, as a long-running stream must."""
-    with files.temporary_folder(spark, _application_folder(spark), "scope") as folder:
-        token = _scoped_folder.set(folder)
-        try:
-            yield
-        finally:
-            _scoped_folder.reset(token)
+    with _passing_folder(spark) as folder, _scoped_to(folder):
+        yield
+
+
+def iterate(start: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply steps that each materialize their result. Only the last two results exist at a time."""
+    spark, rows, steps = start.sparkSession, start, list(steps)
+    with ExitStack() as previous:
+        for step in steps[:-1]:
+            with ExitStack() as current:
+                with _scoped_to(current.enter_context(_passing_folder(spark))):
+                    rows = step(rows)
+                previous.close()
+                previous.push(current.pop_all())
+        return steps[-1](rows) if steps else rows
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:

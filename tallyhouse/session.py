@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 REQUIRED_SETTINGS = {
@@ -26,6 +31,19 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks for which the session's shuffles are sized."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side[T](spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent jobs at once. If one fails, the others finish before its error is raised."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        in_session = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_session(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     """A session sized for one machine, for tests and trial runs."""
     spark = (
@@ -36,6 +54,7 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         # A local disk lists a year of partitions faster than a Spark job can start.
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1024")
+        .config("spark.sql.hive.gatherFastStats", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")

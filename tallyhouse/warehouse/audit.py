@@ -7,6 +7,7 @@ import time
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,8 @@ EXPORT_NOTE = "export data to local csv"
 FILL_PREFIX = "date of report - "
 
 _next_ids = threading.Lock()
+# The log's files and largest id after the last append. The same files mean the same id.
+_last_appends: WeakKeyDictionary[Warehouse, tuple[set[str], int]] = WeakKeyDictionary()
 
 
 def fill_notes(days: Iterable[date]) -> list[str]:
@@ -54,10 +57,17 @@ def latest_fills(warehouse: Warehouse, table: Table) -> dict[date, int]:
     return dict(fills.groupBy("on_date").agg(F.max("id")).collect())
 
 
+def _log_files(warehouse: Warehouse) -> set[str]:
+    return set(warehouse.read(AUDIT_LOG).inputFiles())
+
+
 def last_id(warehouse: Warehouse) -> int:
     """The largest stored id, or 0 for an empty log."""
     if not warehouse.exists(AUDIT_LOG):
         return 0
+    known_files, known_id = _last_appends.get(warehouse, (None, 0))
+    if known_files and known_files == _log_files(warehouse):
+        return known_id
     newest = warehouse.read(AUDIT_LOG).select("id").orderBy(F.desc("id")).first()
     return newest.id if newest else 0
 
@@ -99,3 +109,4 @@ def logged(
             }
         )
         warehouse.append(AUDIT_LOG, entries.coalesce(1))
+        _last_appends[warehouse] = _log_files(warehouse), first_id + len(notes) - 1

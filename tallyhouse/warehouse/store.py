@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import atexit
 import json
+import threading
 import time
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -25,6 +26,8 @@ Partition = tuple
 
 # Set on the table and not the session, so that no caller can overwrite more than it writes.
 _OVERWRITE_MODE = "partitionOverwriteMode"
+# In the name of a complete new edition of a table that has not yet taken the table's place.
+_SUCCESSOR = "__next_"
 
 
 def _sql_text(value: object) -> str:
@@ -41,7 +44,8 @@ class Warehouse:
     """Managed tables under `root`, one catalog database per schema.
 
     `prefix` goes before the database names, so that several warehouses can share a catalog. A
-    write that fails leaves the table as it was. Each table takes one writer at a time.
+    write that fails leaves the table as it was. Each table takes one writer at a time, and the
+    object remembers how the tables that it has written to are laid out.
 
     With `buckets`, new tables that name a bucket column are stored in that many buckets. Work by
     that column then needs no shuffle, at the price of one file per bucket and partition.
@@ -55,6 +59,8 @@ class Warehouse:
         self.prefix = prefix
         self._buckets = buckets
         self._own_schemas: set[str] = set()
+        self._known_details: dict[str, dict] = {}
+        self._catalog_turn = threading.RLock()
 
     @classmethod
     def temporary(cls, spark: SparkSession, buckets: int | None = None) -> Warehouse:
@@ -69,14 +75,12 @@ class Warehouse:
         return f"{self._database(table)}.{quoted(table.name)}"
 
     def exists(self, table: Table) -> bool:
-        """Whether the table is stored. Completes a `replace` that stopped before its last step."""
-        if self.spark.catalog.tableExists(self.sql_name(table)):
-            return True
-        pattern = _sql_text(f"{table.name}__next_*")
-        waiting = self.spark.sql(f"SHOW TABLES IN {self._database(table)} LIKE {pattern}").collect()
-        if waiting:
-            self._rename(replace(table, name=max(row.tableName for row in waiting)), table)
-        return bool(waiting)
+        return self.spark.catalog.tableExists(self.sql_name(table))
+
+    def is_view(self, table: Table) -> bool:
+        """Whether a stream keeps the table as a view over its changes."""
+        name = self.sql_name(table)
+        return self.exists(table) and self.spark.catalog.getTable(name).tableType == "VIEW"
 
     def buckets_of(self, table: Table) -> int | None:
         """How many buckets the stored table has, or would get if it were created now."""
@@ -96,6 +100,11 @@ class Warehouse:
             + (f" PARTITIONED BY ({partitioning})" if partitioning else "")
             + (f" CLUSTERED BY ({table.bucket_by}) INTO {buckets} BUCKETS" if buckets else "")
         )
+        self._known_details[self.sql_name(table)] = {
+            "partition_columns": table.partition_by,
+            "num_buckets": buckets,
+            "storage_properties": {_OVERWRITE_MODE: "dynamic"},
+        }
 
     def read(self, table: Table) -> DataFrame:
         """The stored rows: the declared columns in their order, then any others."""
@@ -108,20 +117,37 @@ class Warehouse:
         return stored.selectExpr(*map(quoted, ordered))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace rows and schema. The old table goes only once the new one is complete."""
-        # The catalog learns of the successor only after all its files have been written.
-        successor = replace(table, name=f"{table.name}__next_{time.time_ns()}")
+        """Replace rows and schema. The old table goes only once the new one is complete.
+
+        Each edition is written to a folder of its own, and then only the catalog changes.
+        """
+        edition = time.time_ns()
+        successor = replace(table, name=f"{table.name}{_SUCCESSOR}{edition}")
         rows = self._in_even_files(table, table.conform(rows))
-        writer = rows.write.partitionBy(*table.partition_by)
+        folder = f"{self.root}/{table.schema_name}/{table.name}.{edition}"
+        writer = rows.write.partitionBy(*table.partition_by).option("path", folder)
         if buckets := self.buckets_of(table):
             writer = writer.bucketBy(buckets, table.bucket_by)
+        # The catalog learns of the successor only after all its files have been written.
         writer.option(_OVERWRITE_MODE, "dynamic").saveAsTable(self.sql_name(successor), "parquet")
-        self.drop(table)
-        self._rename(successor, table)
+        try:
+            self._switch(successor, table)
+        except BaseException:
+            self._own_schemas.discard(table.schema_name)
+            raise
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, taking the stored columns from them by name. Those they lack become null."""
-        self.create(table)
+        """Add rows by column name. Stored columns that they lack become null.
+
+        A declared column that is not stored yet is added. Any other further column is an error.
+        """
+        self._make_writable(table)
+        stored = self.spark.table(self.sql_name(table)).columns
+        further = [name for name in rows.columns if name not in stored]
+        if unknown := [name for name in further if name not in table.columns]:
+            raise ValueError(f"{self.sql_name(table)} has no place for the columns {unknown}")
+        for name in further:
+            self.add_column(table, name, table.schema[name].dataType)
         rows = self._in_stored_order(table, rows)
         self._in_even_files(table, rows).write.insertInto(self.sql_name(table))
 
@@ -137,9 +163,9 @@ class Warehouse:
 
         Any of the listed `partitions` that gets no rows ends up empty. All others stay untouched.
         `rows` may be computed from the table itself. Turning `regroup` off saves a shuffle when
-        they belong to one partition and their tasks are of a good size already.
+        each task already holds a good file's worth of each of its partitions.
         """
-        self.create(table)
+        self._make_writable(table)
         self._require_dynamic_overwrite(table)
         observation = Observation()
         seen = F.collect_set(F.struct(*_partition_text(table))).alias("partitions")
@@ -148,7 +174,7 @@ class Warehouse:
         observed.write.insertInto(self.sql_name(table), overwrite=True)
         written = {tuple(partition) for partition in observation.get["partitions"]}
         listed = {tuple(None if v is None else str(v) for v in values) for values in partitions}
-        self._drop_partitions(table, listed - written)
+        self.drop_partitions(table, listed - written)
         return written
 
     def delete_where(self, table: Table, condition: Column) -> None:
@@ -157,7 +183,7 @@ class Warehouse:
         # The alias hides the other columns, so a condition on them is an error.
         partitions = self.read(table).select(*stored.partition_by).alias("partitions")
         matching = partitions.where(condition).select(*_partition_text(stored))
-        self._drop_partitions(stored, matching.distinct().collect())
+        self.drop_partitions(stored, matching.distinct().collect())
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that share partition and `keys` with one of `rows`.
@@ -180,10 +206,25 @@ class Warehouse:
 
     def truncate(self, table: Table) -> None:
         """Remove all rows and keep the definition."""
+        if self.is_view(table):
+            self.settle(table)
         self.spark.sql(f"TRUNCATE TABLE {self.sql_name(table)}")
 
     def drop(self, table: Table) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
+        kind = "VIEW" if self.is_view(table) else "TABLE"
+        self._known_details.pop(self.sql_name(table), None)
+        self.spark.sql(f"DROP {kind} IF EXISTS {self.sql_name(table)}")
+
+    def replace_by_view(self, table: Table, query: str) -> None:
+        """Let the table's name stand for a query over other tables."""
+        successor = replace(table, name=f"{table.name}{_SUCCESSOR}{time.time_ns()}")
+        self.spark.sql(f"CREATE VIEW {self.sql_name(successor)} AS {query}")
+        self._switch(successor, table)
+
+    def settle(self, table: Table) -> None:
+        """Store the rows of a view as a plain table of that name, which batch jobs can change."""
+        rows = self.read(table)
+        self.replace(table.with_columns_of(rows), rows)
 
     def add_column(self, table: Table, name: str, kind: T.DataType) -> None:
         """Add a column without rewriting anything. The stored rows read it as null."""
@@ -208,6 +249,9 @@ class Warehouse:
 
         In the other rows these columns keep their values, unless `unmatched` gives new ones.
         """
+        key_counts = source.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
+        if repeated := key_counts.where(F.col("_rows") > 1).select(*keys).first():
+            raise ValueError(f"the update has several rows for {repeated.asDict()}")
         stored = self.read(table)
         otherwise = {name: F.col(name) for name in matched} | dict(unmatched or {})
         assignments = {
@@ -217,19 +261,14 @@ class Warehouse:
         joined = stored.join(source.withColumn("_matched", F.lit(True)), list(keys), "left")
         self.replace(replace(table, schema=stored.schema), joined.withColumns(assignments))
 
-    def _database(self, table: Table) -> str:
-        """The table's database, created on first use. One that lies elsewhere is not ours."""
-        name = quoted(self.prefix + table.schema_name)
-        if table.schema_name not in self._own_schemas:
-            folder = f"{self.root}/{table.schema_name}"
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_sql_text(folder)}")
-            found = unquote(self.spark.catalog.getDatabase(name).locationUri)
-            if files.absolute(self.spark, found) != folder:
-                raise ValueError(f"{name} belongs to the warehouse at {found}; choose a prefix")
-            self._own_schemas.add(table.schema_name)
-        return name
+    def partitions(self, table: Table) -> list[Partition]:
+        """The values of the stored partitions as text, from the catalog alone."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(table)}").collect()
+        return [
+            tuple(unquote(part.partition("=")[2]) for part in path.split("/")) for (path,) in listed
+        ]
 
-    def _drop_partitions(self, table: Table, partitions: Iterable[Partition]) -> None:
+    def drop_partitions(self, table: Table, partitions: Iterable[Partition]) -> None:
         def clause(partition: Partition) -> str:
             pairs = zip(table.partition_by, partition, strict=True)
             values = ", ".join(f"{quoted(name)} = {_sql_text(value)}" for name, value in pairs)
@@ -239,17 +278,57 @@ class Warehouse:
         if clauses:
             self.spark.sql(f"ALTER TABLE {self.sql_name(table)} DROP IF EXISTS {clauses}")
 
+    def _database(self, table: Table) -> str:
+        """The table's database, created on first use. One that lies elsewhere is not ours.
+
+        The first use also completes any `replace` that stopped while it switched the catalog.
+        """
+        name = quoted(self.prefix + table.schema_name)
+        with self._catalog_turn:
+            if table.schema_name in self._own_schemas:
+                return name
+            folder, waiting = f"{self.root}/{table.schema_name}", []
+            if self.spark.catalog.databaseExists(name):
+                found = unquote(self.spark.catalog.getDatabase(name).locationUri)
+                if files.absolute(self.spark, found) != folder:
+                    raise ValueError(f"{name} belongs to the warehouse at {found}; choose a prefix")
+                waiting = self.spark.sql(f"SHOW TABLES IN {name} LIKE '*{_SUCCESSOR}*'").collect()
+            else:
+                self.spark.sql(f"CREATE DATABASE {name} LOCATION {_sql_text(folder)}")
+            self._own_schemas.add(table.schema_name)
+            for successor in sorted(row.tableName for row in waiting):
+                names = successor, successor.rpartition(_SUCCESSOR)[0]
+                self._switch(*(replace(table, name=own) for own in names))
+        return name
+
     def _leave_metastore(self) -> None:
         """Drop the databases of a `temporary` warehouse, unless the session was stopped first."""
         if SparkSession.getActiveSession():
             for schema_name in self._own_schemas:
                 self.spark.sql(f"DROP DATABASE {quoted(self.prefix + schema_name)} CASCADE")
 
-    def _rename(self, source: Table, target: Table) -> None:
-        self.spark.sql(f"ALTER TABLE {self.sql_name(source)} RENAME TO {self.sql_name(target)}")
-        if target.partition_by:
-            # Spark's built-in catalog leaves the partitions pointing at the old folder.
-            self.spark.sql(f"REPAIR TABLE {self.sql_name(target)} SYNC PARTITIONS")
+    def _switch(self, successor: Table, table: Table) -> None:
+        """Hand the successor's folder to the table. Repeating this after a crash is harmless."""
+        name, waiting = self.sql_name(table), self.sql_name(successor)
+        edition = self._describe(successor)
+        if edition["type"] == "VIEW":
+            self.drop(table)
+            self.spark.sql(f"ALTER VIEW {waiting} RENAME TO {name}")
+            return
+        if not self.exists(table) or self._describe(table).get("location") != edition["location"]:
+            self.drop(table)
+            self.spark.sql(f"CREATE TABLE {name} LIKE {waiting}")
+            folder = _sql_text(unquote(edition["location"]))
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {folder}")
+        if edition.get("partition_columns"):
+            self.spark.sql(f"REPAIR TABLE {name}")
+        # The successor is an external table, so its files stay.
+        self.spark.sql(f"DROP TABLE {waiting}")
+
+    def _make_writable(self, table: Table) -> None:
+        self.create(table)
+        if self._details(table).get("type") == "VIEW":
+            self.settle(table)
 
     def _in_stored_order(self, table: Table, rows: DataFrame) -> DataFrame:
         """`rows` in the stored column order, because `insertInto` goes by position."""
@@ -267,6 +346,12 @@ class Warehouse:
             )
 
     def _details(self, table: Table) -> dict:
+        name = self.sql_name(table)
+        if name not in self._known_details:
+            self._known_details[name] = self._describe(table)
+        return self._known_details[name]
+
+    def _describe(self, table: Table) -> dict:
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name(table)} AS JSON")
         return json.loads(described.first()[0])
 

@@ -2,6 +2,7 @@
 
 import os
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -45,11 +46,56 @@ def test_failed_first_write_leaves_no_table_in_the_way(spark, warehouse):
 
 def test_replace_that_stopped_after_the_drop_is_completed(spark, stored, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(stored, "_rename", None)
+        patch.setattr(stored, "_switch", None)
         stored.replace(DAYS, frame(spark, DAYS, ROWS[:1]))
     assert_rows(stored.read(DAYS), ROWS[:1])
 
 
+@pytest.mark.parametrize("step", ["CREATE TABLE", "SET LOCATION", "REPAIR TABLE"])
+def test_replace_that_stopped_within_the_switch_is_completed(spark, stored, monkeypatch, step):
+    run_sql = spark.sql
+
+    def stop_at_step(statement):
+        if step in statement:
+            raise RuntimeError("planned failure")
+        return run_sql(statement)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="planned failure"):
+        patch.setattr(spark, "sql", stop_at_step)
+        stored.replace(DAYS, frame(spark, DAYS, ROWS[:1]))
+    assert_rows(Warehouse(spark, stored.root, stored.prefix).read(DAYS), ROWS[:1])
+
+
+def test_replace_moves_no_file_and_frees_the_old_edition(spark, stored, monkeypatch):
+    def data_files():
+        return set(Path(stored.root.removeprefix("file:")).rglob("*.parquet"))
+
+    old, switch, written = data_files(), stored._switch, set()
+
+    def note_files_and_switch(*tables):
+        written.update(data_files() - old)
+        switch(*tables)
+
+    monkeypatch.setattr(stored, "_switch", note_files_and_switch)
+    stored.replace(DAYS, frame(spark, DAYS, ROWS[:2]))
+    assert len(written) == 2 and data_files() == written
+
+
+def test_append_adds_a_declared_column_and_refuses_any_other(spark, stored):
+    wider, row = DAYS.with_columns(extra=BIGINT), ("2018-01-01", 9, "late", 7)
+    with pytest.raises(ValueError, match="extra"):
+        stored.append(DAYS, frame(spark, wider, [row]))
+    stored.append(wider, frame(spark, wider, [row]))
+    assert_rows(stored.read(wider), [*ROWS, row])
+
+
+def test_update_from_refuses_repeated_keys(spark, stored):
+    source = frame(spark, "account_rk bigint, text string", [(1, "x"), (1, "y")])
+    with pytest.raises(ValueError, match="several rows"):
+        stored.update_from(DAYS, source, ["account_rk"], {"note": F.col("text")})
+    assert_rows(stored.read(DAYS), ROWS)
+
+
 def test_listed_partition_without_rows_ends_up_empty(stored):
     changed = stored.read(DAYS).where("account_rk = 1").withColumn("note", F.lit("new"))
     stored.replace_partitions(DAYS, changed, [(date(2018, 1, 1),), (date(2018, 1, 2),)])
@@ -119,6 +165,13 @@ def test_log_ids_continue_and_text_is_stored_unchanged(spark, warehouse):
     )
 
 
+def test_log_ids_continue_after_another_writer(spark, warehouse):
+    for writer in (warehouse, Warehouse(spark, warehouse.root, warehouse.prefix), warehouse):
+        with audit.logged(writer, DAYS, "stage"):
+            pass
+    assert_rows(warehouse.read(AUDIT_LOG).select("id"), [(1,), (2,), (3,)])
+
+
 def test_compacting_the_log_keeps_its_rows(warehouse):
     for stage in "abc":
         with audit.logged(warehouse, DAYS, stage):
@@ -145,3 +198,16 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_frees_its_own(spark):
         assert os.path.exists(passing)
     assert lasting.startswith(os.path.normpath(scratch.shared_folder(spark).removeprefix("file:")))
     assert os.path.exists(lasting) and not os.path.exists(passing)
+
+
+def test_iteration_keeps_only_its_last_two_results(spark):
+    written = []
+
+    def step(rows):
+        assert sum(map(os.path.exists, written)) <= 1
+        stored = scratch.materialize(rows.selectExpr("id + 1 AS id"))
+        written.append(stored.inputFiles()[0].removeprefix("file:"))
+        return stored
+
+    assert_rows(scratch.iterate(spark.range(1), [step] * 4), [(4,)])
+    assert list(map(os.path.exists, written)) == [False, False, False, True]
