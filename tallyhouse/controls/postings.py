@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.accounts import CREDIT, DEBIT
 from tallyhouse.functions.money import as_money, or_zero, times, total
 from tallyhouse.functions.validity import VALID_FROM, VALID_TO, valid_on
-from tallyhouse.marts.legs import lag_days, posting_legs
+from tallyhouse.marts.legs import lag_days, posting_legs, require_arrivals
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.ordering import SO_FAR, WHOLE_GROUP, exact_percentiles
 from tallyhouse.tables import POSTING_CONTENT
@@ -37,6 +37,7 @@ def repeats(postings: DataFrame) -> DataFrame:
 
     Only hashes are shuffled to rule out the single postings. The rest are then compared exactly.
     """
+    require_arrivals(postings)
     hashed = postings.withColumn("likeness", F.xxhash64(*POSTING_CONTENT))
     shared = Lookup.of(hashed.groupBy("likeness").count().where(F.col("count") > 1).drop("count"))
     extra = times(F.col("debet_amount"), F.col("copies") - 1)
@@ -93,6 +94,7 @@ def orphans(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def lateness(postings: DataFrame) -> DataFrame:
     """How late each business day's postings arrived. The 99th percentile is exact."""
+    require_arrivals(postings)
     lag, count = F.col("lag"), F.col("count")
     # A histogram with one row per day of delay stands in for the day's postings.
     histogram = (

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.marts.legs import require_arrivals
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.scratch import materialize
 from tallyhouse.tables import POSTINGS
@@ -31,6 +32,7 @@ def daily_sample(postings: DataFrame, size: int = 25, seed: int = 0) -> DataFram
     that line are drawn. So each row has the same chance, copies included, whatever the order of
     the input. Counting the buckets tells which hold a drawn place, and only those are shuffled.
     """
+    require_arrivals(postings)
     bucket, columns = ["oper_date", "bucket"], POSTINGS.columns
     bucketed = postings.where(F.col("oper_date").isNotNull()).withColumn(
         "bucket", F.pmod(F.xxhash64(*columns), F.lit(_BUCKETS_PER_DAY))

@@ -40,6 +40,15 @@ def posting_legs(postings: DataFrame) -> DataFrame:
     return postings.withColumn("side", sides).withColumns(leg).drop(*_SIDE_COLUMNS)
 
 
+def require_arrivals(postings: DataFrame) -> None:
+    """Refuse postings that do not say when they arrived, as those loaded from CSV do not."""
+    if "received_at" not in postings.columns:
+        raise ValueError(
+            "this analysis needs the column received_at, which a CSV delivery does not have;"
+            " run it on a snapshot or on postings from a Parquet feed"
+        )
+
+
 def lag_days() -> Column:
     """How many days after its business day a posting arrived, by the UTC date."""
     return F.datediff(utc_date("received_at"), "oper_date")
@@ -49,7 +58,7 @@ def posting_range(postings: DataFrame) -> DateRange:
     return DateRange.spanning(days_in(postings, "oper_date"))
 
 
-def account_timeline(accounts: DataFrame, days: DateRange) -> Lookup:
+def account_timeline(accounts: DataFrame, days: DateRange | None = None) -> Lookup:
     """Each account's ledger account and currency, as spans that do not overlap.
 
     Of versions valid on one day the newest wins, then the smallest number and currency.
@@ -73,15 +82,18 @@ class Valuation:
 
     timeline: Lookup
     rates: DataFrame
+    days: DateRange | None = None
 
     @classmethod
     def of(cls, ledger: Ledger, days: DateRange | None = None) -> Valuation:
-        """Prepare for postings dated within `days`, by default those of the whole ledger."""
-        days = days or posting_range(ledger.postings)
-        return cls(account_timeline(ledger.accounts, days), effective_rates(ledger.rates, days))
+        """Prepare for the postings dated within `days`, by default for all, even undated ones."""
+        span = days or posting_range(ledger.postings)
+        timeline = account_timeline(ledger.accounts, span)
+        return cls(timeline, effective_rates(ledger.rates, span), days)
 
     def leg_counts(self, postings: DataFrame) -> DataFrame:
         """The number of `legs` per `on_date`, `ledger_account` and `currency_rk`."""
+        postings = self._of_own_days(postings)
         legs = posting_legs(postings).select("account_rk", "oper_date", F.lit(1).alias("legs"))
         counted = F.sum("legs").alias("legs")
         if not self.timeline.is_small:
@@ -95,13 +107,13 @@ class Valuation:
 
         Without a valid version the first two are null. Without a rate, it is 1.
         """
-        return self._value(self._place(posting_legs(postings)))
+        return self._value(self._place(posting_legs(self._of_own_days(postings))))
 
     def valued_postings(
         self, postings: DataFrame, sides: Sequence[str] = ("debet", "credit")
     ) -> DataFrame:
         """The postings with `<side>_ledger` and `<side>_amount_rub` for each of the sides."""
-        valued = postings
+        valued = postings = self._of_own_days(postings)
         for side in sides:
             leg = {"account_rk": F.col(f"{side}_account_rk"), "amount": F.col(f"{side}_amount")}
             placed = self._place(valued.withColumns(leg), sized_by=postings.withColumns(leg))
@@ -112,6 +124,10 @@ class Valuation:
             )
         return valued
 
+    def _of_own_days(self, postings: DataFrame) -> DataFrame:
+        """Filter before any lookup, so that the days reach the scan under every plan."""
+        return postings.where(self.days.holds("oper_date")) if self.days else postings
+
     def _place(self, legs: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
         on_the_day = span_holds("oper_date")
         placed = self.timeline.attach(legs, ["account_rk"], where=on_the_day, sized_by=sized_by)

@@ -15,7 +15,7 @@ from tallyhouse.functions.accounts import DEBIT, debit_sign
 from tallyhouse.functions.dates import date_lit
 from tallyhouse.functions.money import as_money, or_zero
 from tallyhouse.marts.balances import rows_of_day
-from tallyhouse.marts.legs import posting_legs
+from tallyhouse.marts.legs import posting_legs, require_arrivals
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.ordering import Running, running
 
@@ -53,6 +53,7 @@ def balance_after(net_debits: str) -> Column:
 
 def statements(postings: DataFrame, openings: DataFrame, seed_date: date) -> DataFrame:
     """Each account's legs in order, numbered from 1, with the balance after each."""
+    require_arrivals(postings)
     line = ["oper_date", "received_at", "side", "amount", "counter_account_rk"]
     legs = applied_legs(postings, seed_date).select("account_rk", *line)
     lines = running(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import is_weekend, whole_steps
-from tallyhouse.marts.legs import lag_days
+from tallyhouse.marts.legs import lag_days, require_arrivals
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.scratch import materialize
 
@@ -66,6 +66,7 @@ def _surprises(described: DataFrame) -> Lookup:
 
 def score_postings(valued_postings: DataFrame) -> DataFrame:
     """Add a surprise per trait, their sum as `anomaly_score`, and the largest as `main_reason`."""
+    require_arrivals(valued_postings)
     scored = described = materialize(valued_postings.withColumns(_trait_values()))
     model = _surprises(described)
     for trait in TRAITS:
