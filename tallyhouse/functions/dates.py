@@ -1,4 +1,4 @@
-"""Dates and instants. Nothing here depends on the session's time zone."""
+"""Dates and instants. No value here depends on the session's time zone."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ BANK_OFFSET = timedelta(hours=3)
 
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DAY_FIRST_DATE = r"^([0-9]{1,2})([./-])([0-9]{1,2})\2(?!0000)([0-9]{4})\z"
+_ISO_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
+_OFFSET = r"(Z|[+-][0-9]{2}(:[0-9]{2}){0,2})"
 
 
 def micros(duration: timedelta) -> int:
@@ -78,3 +80,14 @@ def parse_date(text: Column) -> Column:
     year_first = F.regexp_replace(text, _DAY_FIRST_DATE, "$4-$3-$1")
     day_first = F.when(text.rlike(_DAY_FIRST_DATE), year_first.try_cast("date"))
     return day_first.otherwise(parse_iso_date(text))
+
+
+def parse_instant(text: Column) -> Column:
+    """An ISO date and time, to the microsecond at most. Without an offset it is in UTC."""
+    zoned = F.when(text.rlike(rf"^{_ISO_TIME}\z"), F.concat(text, F.lit("Z"))).otherwise(text)
+    return F.when(zoned.rlike(rf"^{_ISO_TIME}{_OFFSET}\z"), zoned.try_cast("timestamp"))
+
+
+def instant_text(instant: Column) -> Column:
+    """The instant as `parse_instant` reads it back, whatever the reader's time zone."""
+    return F.date_format(instant, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX")

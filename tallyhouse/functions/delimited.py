@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.dates import parse_date
+from tallyhouse.functions.dates import parse_date, parse_instant
 
 # The ways in which extracts spell a missing value.
 MISSING_TOKENS = ("", "NA", "NULL", "NaN")
@@ -62,13 +62,30 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def split_fields(line: Column, separator: str) -> Column:
-    """The fields of a line, or null if a quote is unclosed or out of place."""
+def _field(separator: str) -> str:
     if len(separator) != 1 or separator.isalnum() or separator in '"\r\n':
         raise ValueError(f"{separator!r} cannot separate fields")
-    between = _in_regex(separator)
-    field = f'(?:{_QUOTED_FIELD}|[^"{between}]*+)'
-    well_quoted = line.rlike(rf"^{field}(?:{between}{field})*+\z")
+    return f'(?:{_QUOTED_FIELD}|[^"{_in_regex(separator)}]*+)'
+
+
+def _is_well_quoted(line: Column, separator: str) -> Column:
+    field = _field(separator)
+    return line.rlike(rf"^{field}(?:{_in_regex(separator)}{field})*+\z")
+
+
+def opens_or_closes_quote(line: Column, separator: str) -> Column:
+    """Whether a line lacks just one quote, at its end or its start, to be well quoted."""
+    quote = F.lit('"')
+    opens, closes = (
+        _is_well_quoted(F.concat(*parts), separator) for parts in ((line, quote), (quote, line))
+    )
+    return line.contains(quote) & (opens | closes)
+
+
+def split_fields(line: Column, separator: str) -> Column:
+    """The fields of a line, or null if a quote is unclosed or out of place."""
+    field, between = _field(separator), _in_regex(separator)
+    well_quoted = _is_well_quoted(line, separator)
     terminated = F.concat(line, F.lit(separator))
     raw_fields = F.regexp_extract_all(terminated, F.lit(f"({field}){between}"))
     without_quotes = F.when(~line.contains('"'), F.split(line, f"\\{separator}"))
@@ -90,6 +107,8 @@ def field_value(text: Column, kind: T.DataType) -> Column:
         return text
     if isinstance(kind, T.DateType):
         return parse_date(text)
+    if isinstance(kind, T.TimestampType):
+        return parse_instant(text)
     if isinstance(kind, T.NumericType):
         form = WHOLE_NUMBER if isinstance(kind, T.IntegralType) else _NUMBER
         return F.when(text.rlike(form), text.try_cast(kind.simpleString()))

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import files, tables
 from tallyhouse.functions.delimited import decode_line
-from tallyhouse.sources.extracts import ParsedExtract, number_lines, scan_lines
+from tallyhouse.scratch import materialize_outcome
+from tallyhouse.session import side_by_side
+from tallyhouse.sources.extracts import Layout, ParsedExtract, number_lines, scan_lines
 from tallyhouse.sources.inference import infer_schema
 from tallyhouse.tables import BIGINT, BINARY, TEXT, Table, layout
 from tallyhouse.warehouse import audit
@@ -29,19 +29,33 @@ REJECTED_LINES = Table(
     partition_by=("table_name",),
 )
 
+LOADED_FILES = Table(
+    "logs",
+    "loaded_files",
+    layout(
+        table_name=TEXT, file_name=TEXT, data_lines=BIGINT, loaded_rows=BIGINT, rejected_lines=BIGINT
+    ),
+    partition_by=("table_name",),
+)
+
 # Loads run side by side but share the quarantine table.
 _quarantine_turn = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Load:
-    """All that differs between two loads. A table without columns has them inferred."""
+    """All that differs between two loads. A table without columns has them inferred.
+
+    With `keep_places`, each stored row also has the `file_name` and `line_no` that it came from.
+    """
 
     table: Table
     separator: str = ";"
     encoding: str = "utf-8"
     stage: str = audit.FIRST_LOAD
     description: str = ""
+    layout: Layout = Layout()
+    keep_places: bool = False
 
 
 POSTING_LOAD = Load(tables.DELIVERED_POSTINGS, stage=audit.LOAD)
@@ -64,27 +78,44 @@ def read_extract(spark: SparkSession, path: str, load: Load) -> ParsedExtract:
     """Parse the file or folder at `path` without storing anything."""
     schema = load.table.schema
     if not schema.fields:
+        if load.layout != Layout():
+            raise ValueError("types are inferred only for one record per line, in one field order")
         lines = number_lines(scan_lines(spark, path))
         decoded = lines.withColumn("line", decode_line(F.col("line"), load.encoding))
         schema = infer_schema(decoded, load.separator)
-    return ParsedExtract.of(scan_lines(spark, path), schema, load.separator, load.encoding)
+    scanned = scan_lines(spark, path)
+    return ParsedExtract.of(scanned, schema, load.separator, load.encoding, load.layout)
 
 
 def load_table(warehouse: Warehouse, path: str, load: Load) -> DataFrame:
     """Replace a table, rows and schema, with the readable lines at `path` and log the load.
 
     The other lines replace that table's entries in `REJECTED_LINES`. Returns how many lines of
-    each file were loaded and rejected.
+    each file were loaded and rejected. A delivery without a file, or without even a header, is an
+    error and changes nothing.
     """
     table_name = F.lit(load.table.name).alias("table_name")
-    with audit.logged(warehouse, load.table, load.stage, [load.description]):
+
+    def store() -> DataFrame:
         extract = read_extract(warehouse.spark, path, load)
+        if extract.blocks.was_empty:
+            raise FileNotFoundError(f"nothing was delivered at {path}")
         with _quarantine_turn:
             rejected = extract.rejected.select(table_name, "*")
             warehouse.replace_partitions(REJECTED_LINES, rejected, [(load.table.name,)])
-        records = extract.records
+        records = extract.numbered_records if load.keep_places else extract.records
         warehouse.replace(replace(load.table, schema=records.schema), records)
-    return extract.file_counts.select(table_name, "*")
+        return extract.file_counts.select(table_name, "*")
+
+    with audit.logged(warehouse, load.table, load.stage, [load.description]):
+        return materialize_outcome(warehouse.spark, store)
+
+
+def record_file_counts(warehouse: Warehouse, counts: DataFrame) -> DataFrame:
+    """Keep the counts of each table's latest load in `LOADED_FILES`; return their sums by table."""
+    warehouse.replace_partitions(LOADED_FILES, counts)
+    sums = (F.sum(name).alias(name) for name in LOADED_FILES.columns[2:])
+    return counts.groupBy("table_name").agg(F.count("*").alias("files"), *sums)
 
 
 def load_inbox(
@@ -101,6 +132,5 @@ def load_inbox(
         path = folder if files.exists(spark, folder) else f"{folder}.csv"
         return load_table(warehouse, path, load)
 
-    with ThreadPoolExecutor(len(loads)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(run), load) for load in loads]
-    return reduce(DataFrame.unionByName, [load.result() for load in running])
+    counts = side_by_side(spark, [partial(run, load) for load in loads])
+    return reduce(DataFrame.unionByName, counts)

@@ -24,6 +24,7 @@ OWN_ARCHIVES = {
     tables.POSTINGS.name: "posting_csv",
     tables.OPENING_BALANCES.name: "balance_csv",
     tables.ACCOUNTS.name: "account_csv",
+    tables.FORM_101_COPY.name: "f101_csv",
 }
 SHARED_ARCHIVE = "lookup_csv"
 

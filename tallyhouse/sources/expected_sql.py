@@ -19,7 +19,7 @@ array_to_string([CASE WHEN b BETWEEN 128 AND 159 THEN substr('{_CP1252_BLOCK}',
 
 def split_lines_sql(table: Table) -> str:
     """The table's non-empty lines with their `text` and `fields`, each null if unreadable."""
-    separator = "," if table == tables.OPENING_BALANCES else ";"
+    separator = "," if table in (tables.OPENING_BALANCES, tables.FORM_101_COPY) else ";"
     if table.name in OWN_ARCHIVES:
         lines = f"SELECT file_name, line_no, line AS text FROM {OWN_ARCHIVES[table.name]}"
         lines += " WHERE line <> ''"
@@ -53,7 +53,7 @@ def value_sql(text: str, kind: str) -> str:
     return f"CASE WHEN contains({text}, '0000') THEN NULL {cases} END"
 
 
-def parsed_sql(table: Table) -> str:
+def parsed_sql(table: Table, lines: str | None = None) -> str:
     """Every data line with its values, and its `reason` and `column_name` if it is rejected."""
     values, faults = [], []
     for position, column in enumerate(table.schema, start=1):
@@ -68,7 +68,7 @@ def parsed_sql(table: Table) -> str:
            CASE WHEN text IS NULL THEN 'bad_encoding' WHEN fields IS NULL THEN 'bad_quote'
                 WHEN len(fields) > {len(values)} THEN 'surplus_fields'
                 WHEN column_name IS NOT NULL THEN 'bad_value' END AS reason
-    FROM ({split_lines_sql(table)})
+    FROM ({lines or split_lines_sql(table)})
     """
 
 
@@ -77,6 +77,26 @@ def loaded_sql(table: Table, *leading: str) -> str:
     return f"SELECT {columns} FROM ({parsed_sql(table)}) WHERE line_no > 1 AND reason IS NULL"
 
 
+def good_headers_sql(table: Table) -> str:
+    """The `names` in the header of each file that names every column of the table once."""
+    once = (f"len([n FOR n IN fields IF n = '{name}']) = 1" for name in table.columns)
+    return f"""
+    SELECT file_name, fields AS names FROM ({split_lines_sql(table)})
+    WHERE line_no = 1 AND {" AND ".join(once)}
+    """
+
+
+def loaded_by_header_sql(table: Table) -> str:
+    """The readable lines of those files with their places, each field in the column it is under."""
+    in_table_order = f"""
+    SELECT file_name, line_no, text,
+           [fields[list_position(names, name)] FOR name IN {table.columns}] AS fields
+    FROM ({split_lines_sql(table)}) l JOIN ({good_headers_sql(table)}) USING (file_name)
+    WHERE line_no > 1 AND len(l.fields) <= len(names)
+    """
+    return f"FROM ({parsed_sql(table, in_table_order)}) WHERE reason IS NULL"
+
+
 def _profile(table: Table) -> str:
     whole = "regexp_full_match(v, '-?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL"
     return rf"""

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import files
+from tallyhouse.functions.dates import instant_text
 from tallyhouse.functions.delimited import unless_missing
 from tallyhouse.periods import DateRange, days_in
 from tallyhouse.tables import TEXT, Table, layout, quoted
@@ -38,7 +39,12 @@ _RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 
 def _as_text(rows: DataFrame) -> DataFrame:
     """Format the values here, because the CSV writer would print a zero amount as `0E-8`."""
-    return rows.selectExpr(*(f"CAST({name} AS STRING)" for name in map(quoted, rows.columns)))
+
+    def text(name: str, kind: str) -> Column:
+        value = F.col(quoted(name))
+        return (instant_text(value) if kind == "timestamp" else value.cast("string")).alias(name)
+
+    return rows.select(*(text(name, kind) for name, kind in rows.dtypes))
 
 
 def write_csv_file(rows: DataFrame, path: str, order: Sequence[str]) -> None:

@@ -8,11 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.delimited import decode_line, field_text, field_value, split_fields
+from tallyhouse.functions.delimited import (
+    decode_line,
+    field_text,
+    field_value,
+    opens_or_closes_quote,
+    split_fields,
+)
 from tallyhouse.operators.lookup import Lookup
-from tallyhouse.operators.ordering import SO_FAR
+from tallyhouse.operators.ordering import BEFORE, SO_FAR, Running, running
 from tallyhouse.scratch import materialize
 
+BAD_HEADER = "bad_header"
+# A quote that stays open for longer is taken for a mistake, and its line is rejected on its own.
+MAX_RECORD_LINES = 100_000
+
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _BLOCK = ["file_path", "block_start"]
 
@@ -20,6 +30,20 @@ _BLOCK = ["file_path", "block_start"]
 _PART_FOLDER = r"/file_name=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/first_line=([0-9]+)/[^/]*\z"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How records lie in a file.
+
+    With `by_header`, each file's header must name every column once and gives their order; it may
+    name others, which are passed over, only with `further_columns`. Otherwise the header is skipped
+    and fields go by position. With `multiline`, a line break inside quotes belongs to its field.
+    """
+
+    by_header: bool = False
+    further_columns: bool = False
+    multiline: bool = False
+
+
 def _located(text: DataFrame) -> DataFrame:
     """Each line as undecoded bytes without its ending, with the block of the file it is in."""
     raw = F.col("value").cast("binary")
@@ -28,6 +52,7 @@ def _located(text: DataFrame) -> DataFrame:
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.when(F.col("value").endswith("\r"), without_return).otherwise(raw).alias("line"),
+        F.col("value").endswith("\r").alias("_had_return"),
     )
 
 
@@ -43,7 +68,20 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Give `file_name` and `line_no` to scanned lines that were neither shuffled nor filtered."""
-    return _numbered(*_store(scanned), "line")
+    return _numbered(*_store(_with_ids(scanned)), "line")
+
+
+def _with_ids(scanned: DataFrame) -> DataFrame:
+    return scanned.withColumn("_id", F.monotonically_increasing_id())
+
+
+def _whole_file() -> Column:
+    """The path of a line's file, or of the folder that holds the file's parts."""
+    return F.regexp_replace("file_path", r"/first_line=[0-9]+/[^/]*\z", "")
+
+
+def _part_start() -> Column:
+    return F.regexp_extract("file_path", _PART_FOLDER, 2).try_cast("bigint")
 
 
 def _store(scanned: DataFrame) -> tuple[DataFrame, Lookup]:
@@ -51,9 +89,9 @@ def _store(scanned: DataFrame) -> tuple[DataFrame, Lookup]:
 
     Only the blocks' sizes are shuffled to work out how ids and line numbers relate.
     """
-    lines = materialize(scanned.withColumn("_id", F.monotonically_increasing_id()))
+    lines = materialize(scanned)
     in_file = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(*SO_FAR)
-    part_start = F.regexp_extract("file_path", _PART_FOLDER, 2).try_cast("bigint")
+    part_start = _part_start()
     lines_before = F.sum("_lines").over(in_file) - F.col("_lines")
     # The path is percent-encoded, and a name in a folder of parts is so once more.
     name = F.when(
@@ -82,15 +120,77 @@ def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def _joined_records(lines: DataFrame, blocks: Lookup, separator: str) -> DataFrame:
+    """The stored lines, with those that a quoted field spans joined into the first of them.
+
+    In each file, the lines that open or close a quote do so by turns. Only they and the lines
+    between them are shuffled, so a large file is still read by many tasks.
+    """
+    columns, place = lines.columns, ["_file", "line_no"]
+    numbered = _numbered(lines, blocks, *columns).withColumn("_file", _whole_file())
+    turns = running(
+        numbered.where(opens_or_closes_quote(F.decode("line", "ISO-8859-1"), separator)).select(*place),
+        ["_file"],
+        ["line_no"],
+        turn=Running(F.sum, F.lit(1)),
+        opened_at=Running(F.max, "line_no", BEFORE),
+    )
+    closes = (F.col("turn") % 2 == 0) & (F.col("line_no") - F.col("opened_at") < MAX_RECORD_LINES)
+    each_line = F.explode(F.sequence("opened_at", "line_no")).alias("line_no")
+    spanned = Lookup.of(turns.where(closes).select("_file", "opened_at", each_line))
+
+    def with_ending(part: Column, index: Column) -> Column:
+        ending = F.when(index == F.size("parts") - 1, "").when(part["_had_return"], "\r\n")
+        return F.concat(part["line"].cast("string"), ending.otherwise("\n"))
+
+    records = (
+        spanned.attach(numbered, place, "inner")
+        .groupBy("_file", "opened_at")
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", *columns))).alias("parts"))
+        .select("parts", F.inline(F.slice("parts", 1, 1)))
+        .withColumn("line", F.array_join(F.transform("parts", with_ending), "").cast("binary"))
+    )
+    single = spanned.attach(numbered, place, "left_anti")
+    return single.select(*columns).union(records.select(*columns))
+
+
+def _with_field_order(
+    lines: DataFrame, schema: T.StructType, separator: str, encoding: str, further_columns: bool
+) -> DataFrame:
+    """Add each file's `_header`: its `width` and the `places` of the columns; null if it is bad."""
+    names, wanted = F.col("names"), F.lit(schema.fieldNames())
+    # A file without parts, or its first part, starts with the header.
+    starts_file = (F.col("block_start") == 0) & (F.coalesce(_part_start(), F.lit(1)) == 1)
+    places = F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
+    own_names = F.filter(names, lambda name: F.array_contains(wanted, name))
+    names_each_once = (F.array_min(places) >= 0) & (
+        F.size(own_names if further_columns else names) == len(schema)
+    )
+    header = F.struct(F.size(names).alias("width"), places.alias("places"))
+    lines = lines.withColumn("_file", _whole_file())
+    headers = Lookup.of(
+        lines.where(starts_file)
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("_file").orderBy("_id")))
+        .where(F.col("_rank") == 1)
+        .withColumn("names", split_fields(decode_line(F.col("line"), encoding), separator))
+        .where(names_each_once)
+        .select("_file", header.alias("_header"))
+    )
+    return headers.attach(lines, ["_file"]).drop("_file")
+
+
 def parse_lines(lines: DataFrame, schema: T.StructType, separator: str, encoding: str) -> DataFrame:
     """Add the typed `record` of each `line`, and the `reason` and `column_name` of any fault.
 
-    Fields are matched to the schema by position, and those missing at the end are null.
+    Fields are matched to the schema by position, or by the `_header` if the lines have one. Those
+    missing at the end are null.
     """
-    fields = F.col("_fields")
+    fields, by_header = F.col("_fields"), "_header" in lines.columns
+    width = F.col("_header.width") if by_header else F.lit(len(schema))
     texts, values = {}, {}
     for index, column in enumerate(schema):
-        texts[f"_text_{index}"] = field_text(F.get(fields, index), column.dataType)
+        place = F.get("_header.places", index) if by_header else index
+        texts[f"_text_{index}"] = field_text(F.get(fields, place), column.dataType)
         values[f"_value_{index}"] = field_value(F.col(f"_text_{index}"), column.dataType)
     columns = list(zip(schema.fieldNames(), texts, values, strict=True))
 
@@ -98,9 +198,10 @@ def parse_lines(lines: DataFrame, schema: T.StructType, separator: str, encoding
         *(F.when(F.isnotnull(text) & F.isnull(value), name) for name, text, value in columns)
     )
     line_fault = (
-        F.when(F.isnull("_decoded"), "bad_encoding")
+        F.when(width.isNull(), BAD_HEADER)
+        .when(F.isnull("_decoded"), "bad_encoding")
         .when(fields.isNull(), "bad_quote")
-        .when(F.size(fields) > len(schema), "surplus_fields")
+        .when(F.size(fields) > width, "surplus_fields")
     )
     return (
         lines.withColumn("_decoded", decode_line(F.col("line").cast("binary"), encoding))
@@ -123,19 +224,34 @@ class ParsedExtract:
 
     lines: DataFrame
     blocks: Lookup
+    bad_headers: DataFrame
 
     @classmethod
     def of(
-        cls, scanned: DataFrame, schema: T.StructType, separator: str, encoding: str
+        cls,
+        scanned: DataFrame,
+        schema: T.StructType,
+        separator: str,
+        encoding: str,
+        layout: Layout = Layout(),
     ) -> ParsedExtract:
-        parsed = parse_lines(scanned, schema, separator, encoding).withColumns(
-            {"_filled": F.length("line") > 0, "line": F.when(F.isnotnull("reason"), F.col("line"))}
-        )
-        lines, blocks = _store(parsed)
+        lines = _with_ids(scanned)
+        if layout.multiline:
+            lines, blocks = _store(lines)
+            lines = _joined_records(lines, blocks, separator)
+        if layout.by_header:
+            lines = _with_field_order(lines, schema, separator, encoding, layout.further_columns)
+        kept = {"_filled": F.length("line") > 0, "line": F.when(F.isnotnull("reason"), F.col("line"))}
+        parsed = parse_lines(lines, schema, separator, encoding).withColumns(kept)
+        parsed = parsed.drop("_header", "_had_return")
+        lines, blocks = (materialize(parsed), blocks) if layout.multiline else _store(parsed)
+
         # One number per file, which can be broadcast long after the blocks no longer can.
-        headers = blocks.where(F.col("_first_line_no") == 1).select(F.col("_first_id").alias("_id"))
-        data = headers.remeasured().attach(lines.where("_filled"), ["_id"], "left_anti")
-        return cls(data, blocks)
+        firsts = blocks.where(F.col("_first_line_no") == 1)
+        headers = firsts.select(F.col("_first_id").alias("_id")).remeasured()
+        under_bad_header = lines.where(F.lit(layout.by_header) & (F.col("reason") == BAD_HEADER))
+        data = headers.attach(lines.where("_filled"), ["_id"], "left_anti")
+        return cls(data, blocks, headers.attach(under_bad_header, ["_id"], "left_semi"))
 
     @property
     def records(self) -> DataFrame:
@@ -149,8 +265,11 @@ class ParsedExtract:
 
     @property
     def rejected(self) -> DataFrame:
-        """The lines that cannot be loaded, byte for byte, with their place and the reason."""
-        faulty = self.lines.where(F.isnotnull("reason"))
+        """The lines that cannot be loaded, byte for byte, with their place and the reason.
+
+        A file that is rejected whole is kept with its header.
+        """
+        faulty = self.lines.where(F.isnotnull("reason")).unionByName(self.bad_headers)
         return _numbered(faulty, self.blocks, "reason", "column_name", "line")
 
     @property

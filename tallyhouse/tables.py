@@ -191,6 +191,8 @@ FORM_101 = Table(
     partition_by=("from_date", "to_date"),
 )
 FORM_101_COPY = FORM_101.named("dm", "dm_f101_round_f_v2").partitioned()
+# The report rows that offices have sent out, with the file that each was written to.
+EXPORTED_FORMS = FORM_101_COPY.named("dm", "f101_exported").with_columns(file_name=TEXT)
 
 AUDIT_LOG = Table(
     "logs",

@@ -5,16 +5,19 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import AnalysisException
 
-from tallyhouse import tables
+from tallyhouse import Ledger, tables
+from tallyhouse.controls.postings import lateness
 from tallyhouse.functions.money import MONEY
 from tallyhouse.plans import loads
 from tallyhouse.sources.archive import unpack
-from tallyhouse.sources.extracts import number_lines, parse_lines, scan_lines
+from tallyhouse.sources.exports import write_csv_folder
+from tallyhouse.sources.extracts import Layout, number_lines, parse_lines, scan_lines
 from tallyhouse.tables import AUDIT_LOG, DATE, INT, TEXT, Table, layout
 from tests import small_bank
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame, rows_of, settings
 
 SCHEMA = layout(day=DATE, code=INT, amount=MONEY, note=TEXT)
+NOTES = Table("ds", "notes", SCHEMA)
 NINTH = "2018-01-09"
 
 
@@ -126,3 +129,62 @@ def test_failed_load_keeps_its_table_and_lets_the_others_finish(spark, warehouse
     assert_rows(warehouse.read(undelivered), small_bank.RATES)
     assert_rows(warehouse.read(tables.ACCOUNTS), small_bank.ACCOUNTS)
     assert_rows(warehouse.read(AUDIT_LOG).select("table_name"), [("md_account_d",)])
+
+
+def test_delivery_without_files_changes_nothing_but_a_lone_header_loads(spark, warehouse, tmp_path):
+    warehouse.replace(tables.RATES, small_bank.ledger(spark).rates)
+    with pytest.raises(FileNotFoundError):
+        loads.load_table(warehouse, str(tmp_path), loads.RATE_LOAD)
+    assert_rows(warehouse.read(tables.RATES), small_bank.RATES)
+    assert not warehouse.exists(AUDIT_LOG)
+    (tmp_path / "rates.csv").write_text("header\n")
+    loads.load_table(warehouse, str(tmp_path), loads.RATE_LOAD)
+    assert_rows(warehouse.read(tables.RATES), [])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_fields_are_matched_by_each_files_own_header(spark, warehouse, tmp_path):
+    bad_headers = ["day;code;amount", "Day;code;amount;note", "day;code;amount;note;note", ""]
+    delivery = {f"bad{number}": f"{header}\n;1\n" for number, header in enumerate(bad_headers)}
+    delivery["a"] = "day;code;amount;note\n9.1.2018;1;2;x\n"
+    delivery["b"] = 'note;"amount";code;day\n' + "x;2;1;9.1.2018\n" * 40 + "short;3\n;;;;\n"
+    for name, text in delivery.items():
+        (tmp_path / name).write_text(text)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        loads.load_table(warehouse, str(tmp_path), loads.Load(NOTES, layout=Layout(by_header=True)))
+    assert_rows(warehouse.read(NOTES), [(NINTH, 1, 2, "x")] * 41 + [(None, None, 3, "short")])
+    whole_files = [(f"bad{number}", line, "bad_header") for number in range(4) for line in (1, 2)]
+    rejected = warehouse.read(loads.REJECTED_LINES).select("file_name", "line_no", "reason")
+    assert_rows(rejected, [*whole_files, ("b", 43, "surplus_fields")])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_records_may_span_lines_and_the_tasks_that_read_them(spark, warehouse, tmp_path):
+    notes = ["a\nb", "\r\n\n", 'day;code\n;1;2;"x"\n', '"\n"', "lone\rreturn", "line\r\n" * 99]
+    records = [f';{code};;"{note.replace('"', '""')}"' for code, note in enumerate(notes)]
+    lines = ["header", ';;;stray"quote', *records, ';;;"never closed', ";9"]
+    (tmp_path / "notes.csv").write_bytes("\r\n".join(lines).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+        loads.load_table(warehouse, str(tmp_path), loads.Load(NOTES, layout=Layout(multiline=True)))
+    assert_rows(warehouse.read(NOTES).select("code", "note"), [*enumerate(notes), (9,)])
+    rejected = warehouse.read(loads.REJECTED_LINES).select("reason", "line")
+    assert_rows(rejected, [("bad_quote", lines[index].encode()) for index in (1, -2)])
+
+
+def test_exported_instants_and_text_load_back_in_another_time_zone(spark, warehouse, tmp_path):
+    texts = ["a\rb", "\r", " a,\\\"b\" \r\n", "#\n", "\\", "\t"]
+    # The first two are the same time on New York's clocks, before and after they went back.
+    instants = ["2017-11-05 05:30:00.000001", "2017-11-05 06:30:00.000001", "1850-01-01"]
+    rows = [(n, text, "t", "s", instants[n % 3], None, text) for n, text in enumerate(texts)]
+    log, restored = frame(spark, AUDIT_LOG, rows), AUDIT_LOG.named("logs", "restored")
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        write_csv_folder(log, str(tmp_path / "log"))
+    load = loads.Load(restored, ",", layout=Layout(by_header=True, multiline=True))
+    loads.load_table(warehouse, str(tmp_path / "log"), load)
+    assert_rows(warehouse.read(restored), rows_of(log))
+
+
+def test_analysis_of_arrivals_says_that_loaded_postings_have_none(warehouse, tmp_path):
+    loads.load_inbox(warehouse, small_bank.write_inbox(tmp_path), [loads.POSTING_LOAD])
+    with pytest.raises(ValueError, match="needs the column received_at"):
+        lateness(Ledger.in_warehouse(warehouse).postings)
