@@ -26,7 +26,7 @@ from tallyhouse.periods import ONE_DAY, DateRange
 from tallyhouse.tables import ACCOUNT_ATTRIBUTES, BALANCES
 
 # What can happen to an account, in the order in which it takes effect within a day.
-_OPENING, _VERSION, _TURNOVER = range(3)
+_HELD_BACK, _OPENING, _VERSION, _TURNOVER = range(4)
 
 # Suffixes of the columns in the account's own currency and in roubles.
 _UNITS = ("", "_rub")
@@ -86,12 +86,33 @@ def balance_spans(
     turnover: DataFrame,
     days: DateRange,
     buckets: int | None = None,
+) -> DataFrame:
+    """The `judged_spans` of the accounts that are not rejected."""
+    return accepted_spans(judged_spans(accounts, balances, turnover, days, buckets))
+
+
+def accepted_spans(judged: DataFrame) -> DataFrame:
+    return judged.where(F.isnull("reason")).drop("reason")
+
+
+def faults_of(judged: DataFrame) -> DataFrame:
+    """The rejected accounts of `judged_spans`, once per `reason`."""
+    return judged.where(F.isnotnull("reason")).select("account_rk", "reason").distinct()
+
+
+def judged_spans(
+    accounts: DataFrame,
+    balances: DataFrame,
+    turnover: DataFrame,
+    days: DateRange,
+    buckets: int | None = None,
+    held_back: DataFrame | None = None,
 ) -> DataFrame:
     """Balances over `days` as spans, starting from `balances` of the day before.
 
     A span starts with each version and each day with turnover. It has the account's `sign`,
     `ledger_account` and `currency_rk`, both balances, and the rouble turnover of its first day.
-    Accounts listed by `rejected_accounts` are left out.
+    An account that has no single balance, or is `held_back`, has only rows with a `reason`.
 
     Only the days on which something happens are shuffled, and no day waits for the one before.
     If both marts are stored in the given number of `buckets`, only the versions are.
@@ -109,12 +130,14 @@ def balance_spans(
 
     def balance(unit: str) -> Column:
         movement = signed_movement(version["sign"], f"debet_amount{unit}", f"credit_amount{unit}")
-        return as_money(F.sum(movement).over(run)).alias(f"balance_out{unit}")
+        moved = F.sum(F.when(~is_fault, movement)).over(run)
+        return as_money(moved).alias(f"balance_out{unit}")
 
+    is_fault = F.isnotnull("reason")
     return (
-        _events(accounts, balances, turnover, days, buckets)
+        _events(accounts, balances, turnover, days, buckets, held_back)
         .withColumns(marks)
-        .where((F.col("faults") == 0) & (F.col("on_date") <= version["to_date"]))
+        .where(is_fault | ((F.col("faults") == 0) & (F.col("on_date") <= version["to_date"])))
         .select(
             "account_rk",
             F.col("on_date").alias("from_date"),
@@ -125,8 +148,9 @@ def balance_spans(
             *map(balance, _UNITS),
             "debet_amount_rub",
             "credit_amount_rub",
+            "reason",
         )
-        .where(F.col("from_date").between(date_lit(days.first), F.col("to_date")))
+        .where(is_fault | F.col("from_date").between(date_lit(days.first), F.col("to_date")))
     )
 
 
@@ -140,11 +164,10 @@ def rejected_accounts(
     balances: DataFrame,
     turnover: DataFrame,
     days: DateRange,
-    buckets: int | None = None,
+    held_back: DataFrame | None = None,
 ) -> DataFrame:
-    """The accounts that have no single balance over `days`, once per `reason`."""
-    events = _events(accounts, balances, turnover, days, buckets)
-    return events.where(F.col("reason").isNotNull()).select("account_rk", "reason").distinct()
+    """The accounts that `judged_spans` rejects, once per `reason`. No balance is computed."""
+    return faults_of(_events(accounts, balances, turnover, days, None, held_back))
 
 
 def _history() -> WindowSpec:
@@ -156,7 +179,8 @@ def _events(
     balances: DataFrame,
     turnover: DataFrame,
     days: DateRange,
-    buckets: int | None = None,
+    buckets: int | None,
+    held_back: DataFrame | None,
 ) -> DataFrame:
     """Openings, version starts and turnover, each with the version in force and any fault.
 
@@ -164,6 +188,10 @@ def _events(
     """
     movements = turnover.where(days.holds("on_date")).withColumn("event", F.lit(_TURNOVER))
     starts = _version_starts(accounts, days)
+    if held_back is not None:
+        marks = {"on_date": date_lit(days.day_before), "event": F.lit(_HELD_BACK)}
+        marked = held_back.select("account_rk").distinct().withColumns(marks)
+        starts = starts.unionByName(marked, allowMissingColumns=True)
     if buckets:
         starts = starts.repartition(buckets, "account_rk")
     kinds = [starts, _openings(balances, days), movements]
@@ -179,7 +207,8 @@ def _events(
     event, day = F.col("event"), F.col("on_date")
     overlaps = F.col("ambiguous") | (day <= F.col("previous_version.to_date"))
     reason = (
-        F.when((event == _OPENING) & F.col("ambiguous"), "conflicting_seeds")
+        F.when(event == _HELD_BACK, "rejected_earlier")
+        .when((event == _OPENING) & F.col("ambiguous"), "conflicting_seeds")
         .when((event == _VERSION) & overlaps, "overlapping_versions")
         .when((event == _TURNOVER) & (F.col("next_date") == day), "ambiguous_turnover")
     )

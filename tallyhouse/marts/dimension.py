@@ -17,6 +17,16 @@ def has_version_key() -> Column:
     return F.col("account_rk").isNotNull() & F.col(VALID_FROM).isNotNull()
 
 
+def newest_changes(changes: DataFrame) -> DataFrame:
+    """For each version, the change with the highest id."""
+    return (
+        changes.where(has_version_key())
+        .groupBy(*VERSION_KEY)
+        .agg(F.max(F.struct("change_id", VALID_TO, *ACCOUNT_ATTRIBUTES)).alias("newest"))
+        .select(*VERSION_KEY, "newest.*")
+    )
+
+
 def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Replace all stored rows of each changed version with the change of the highest id.
 
@@ -25,13 +35,8 @@ def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """
     stored = MERGED_ACCOUNTS.pad(stored)
     merged_before = F.col("change_id").isNotNull()
-    winners = Lookup.of(
-        MERGED_ACCOUNTS.conform(changes.where(has_version_key()))
-        .unionByName(stored.where(merged_before))
-        .groupBy(*VERSION_KEY)
-        .agg(F.max(F.struct("change_id", VALID_TO, *ACCOUNT_ATTRIBUTES)).alias("newest"))
-        .select(*VERSION_KEY, "newest.*")
-    )
+    competing = MERGED_ACCOUNTS.conform(changes).unionByName(stored.where(merged_before))
+    winners = Lookup.of(newest_changes(competing))
     untouched = winners.attach(stored.where(~merged_before), VERSION_KEY, "left_anti")
     return MERGED_ACCOUNTS.conform(untouched.unionByName(winners.rows))
 

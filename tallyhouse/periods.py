@@ -72,6 +72,10 @@ class DateRange:
     def __iter__(self) -> Iterator[date]:
         return (self.first + timedelta(days=offset) for offset in range(len(self)))
 
+    def months(self) -> list[DateRange]:
+        """The whole months that the range touches, in order."""
+        return sorted({DateRange.month_of(day) for day in self})
+
     def holds(self, column: str) -> Column:
         """True where the date column lies in the range."""
         return F.col(column).between(date_lit(self.first), date_lit(self.last))

@@ -10,19 +10,28 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_lit, each_day
 from tallyhouse.functions.money import total
+from tallyhouse.functions.validity import VALID_FROM
 from tallyhouse.marts.balances import rows_of_day
+from tallyhouse.marts.dimension import has_version_key
 from tallyhouse.periods import DateRange
-from tallyhouse.plans import exchange, fills, loads
+from tallyhouse.plans import accounts, exchange, fills, loads
+from tallyhouse.reports.form101 import changed_figures
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.ledger import Ledger
-from tallyhouse.tables import AUDIT_LOG, BALANCES, FORM_101, TURNOVER, Table
+from tallyhouse.tables import ACCOUNTS, AUDIT_LOG, BALANCES, FORM_101, TURNOVER, Table
 from tallyhouse.warehouse import audit
 from tallyhouse.warehouse.store import Warehouse
 
+SUPERSEDED_REPORTS = FORM_101.named("dm", "dm_f101_superseded_f").partitioned()
+
 
 def close_month(warehouse: Warehouse, ledger: Ledger, month: date, *, resume: bool = False) -> None:
     """Fill turnover, balances and Form 101 for the month of a date, stopping at the first failure.
 
-    The month opens with the balances of the previous close, or else with the opening balances.
+    The month opens with the balances of the previous close, or else with the opening balances. No
+    earlier day or report changes. An account that the previous close rejected has nothing to open
+    with, and stays rejected until that month is closed again.
+
     With `resume`, a stage is skipped if the audit log shows that all its days were filled after
     those of the stage before it.
     """
@@ -32,7 +41,7 @@ def close_month(warehouse: Warehouse, ledger: Ledger, month: date, *, resume: bo
 
     stages = (
         (TURNOVER, days, fills.fill_turnover),
-        (BALANCES, days, fills.fill_balances),
+        (BALANCES, days, _carry_balances),
         (FORM_101, [days.day_after], fills.fill_form_101),
     )
     finished_at = 0
@@ -46,13 +55,46 @@ def close_month(warehouse: Warehouse, ledger: Ledger, month: date, *, resume: bo
             fill(warehouse, ledger, dates)
 
 
+def _carry_balances(warehouse: Warehouse, ledger: Ledger, days: DateRange) -> None:
+    fills.fill_balances(warehouse, ledger, days, fills.still_rejected(warehouse, days.day_before))
+
+
+def restate_for_account_changes(
+    warehouse: Warehouse, ledger: Ledger, changes: DataFrame, closed: DateRange
+) -> DataFrame:
+    """Merge back-dated account changes and bring the `closed` months in line with them.
+
+    Everything from the earliest changed version on is filled again; the seed stays. Returns each
+    figure of Form 101 that changed. The old reports are kept until all months are done, so that a
+    second attempt still compares with them.
+    """
+    if not warehouse.exists(SUPERSEDED_REPORTS):
+        warehouse.replace(SUPERSEDED_REPORTS, warehouse.read(FORM_101))
+    accounts.merge_accounts(warehouse, changes)
+    ledger = ledger.with_stored(warehouse, ACCOUNTS)
+
+    start = F.greatest(VALID_FROM, date_lit(closed.first))
+    (since,) = changes.where(has_version_key()).agg(F.min(start)).first()
+    if since and since <= closed.last:
+        affected = DateRange(since, closed.last)
+        fills.fill_turnover(warehouse, ledger, affected)
+        for month in affected.months():
+            _carry_balances(warehouse, ledger, month)
+        fills.fill_form_101(warehouse, ledger, [month.day_after for month in affected.months()])
+
+    editions = (warehouse.read(SUPERSEDED_REPORTS), warehouse.read(FORM_101))
+    restated = materialize(changed_figures(*editions, ["from_date", "to_date", "ledger_account"]))
+    warehouse.drop(SUPERSEDED_REPORTS)
+    return restated
+
+
 def _has_balances(warehouse: Warehouse, day: date) -> bool:
     return warehouse.exists(BALANCES) and not rows_of_day(warehouse.read(BALANCES), day).isEmpty()
 
 
 def close_from_extracts(warehouse: Warehouse, inbox: str, month: date, export_path: str) -> None:
     """Load the delivered files, close the month, export the report and load the export back."""
-    loads.load_inbox(warehouse, inbox)
+    loads.record_file_counts(warehouse, loads.load_inbox(warehouse, inbox))
     close_month(warehouse, Ledger.in_warehouse(warehouse), month)
     exchange.export_form_101(warehouse, export_path)
     exchange.reimport_form_101(warehouse, export_path)

@@ -6,20 +6,26 @@ harmless. It does not recompute later days. The data is stored first and logged
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import tables
-from tallyhouse.functions.dates import is_one_of
+from tallyhouse.functions.dates import date_lit, is_one_of
 from tallyhouse.functions.money import MONEY, convert
 from tallyhouse.marts import balances, form101
 from tallyhouse.marts.rates import seed_rates
 from tallyhouse.marts.turnover import daily_turnover
+from tallyhouse.operators.lookup import rows_per_task
+from tallyhouse.operators.spans import span_days
 from tallyhouse.periods import DateRange, days_in
+from tallyhouse.scratch import materialize, materialize_measured, scratch_scope
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.ledger import Ledger
 from tallyhouse.tables import BALANCES, DATE, FORM_101, TURNOVER, Table
 from tallyhouse.warehouse import audit
@@ -83,9 +89,15 @@ def create_balance_mart(warehouse: Warehouse, ledger: Ledger, seed_date: date) -
 
 
 def store_seed(warehouse: Warehouse, ledger: Ledger, seed_date: date) -> None:
-    """Store the valued opening balances in a mart that may be in use, sparing its filled days."""
-    seed = balances.seed_balances(ledger.opening_balances, ledger.rates, seed_date)
+    """Store the valued opening balances in a mart that may be in use, sparing its filled days.
+
+    A stored mart with a fill on or before the seed date was seeded earlier, and is left alone.
+    Valuing its opening balances again at a later day's rates would change closed months.
+    """
     filled = audit.latest_fills(warehouse, BALANCES)
+    if any(day <= seed_date for day in filled) and warehouse.exists(BALANCES):
+        return
+    seed = balances.seed_balances(ledger.opening_balances, ledger.rates, seed_date)
     unfilled = seed.where(F.isnull("on_date") | ~is_one_of("on_date", filled))
     replace_days(warehouse, BALANCES, unfilled, {seed_date} - set(filled))
 
@@ -99,14 +111,50 @@ def fill_balance_day(warehouse: Warehouse, ledger: Ledger, day: date) -> None:
         replace_days(warehouse, BALANCES, rows, [day])
 
 
-def fill_balances(warehouse: Warehouse, ledger: Ledger, days: DateRange) -> None:
-    """Fill a range of days. Accounts with contradictory input go to `REJECTED_ACCOUNTS`."""
-    marts = (warehouse.read(BALANCES), warehouse.read(TURNOVER))
-    inputs = (ledger.accounts, *marts, days, warehouse.buckets_of(TURNOVER))
-    with audit.logged(warehouse, BALANCES, audit.LOAD, audit.fill_notes(days)):
-        replace_periods(warehouse, REJECTED_ACCOUNTS, balances.rejected_accounts(*inputs), [days])
-        rows = balances.daily_balances(balances.balance_spans(*inputs))
-        replace_days(warehouse, BALANCES, rows, days)
+def still_rejected(warehouse: Warehouse, day: date) -> DataFrame | None:
+    """The accounts that have no balance on `day` because a fill of that day rejected them."""
+    if not warehouse.exists(REJECTED_ACCOUNTS):
+        return None
+    first, last = F.col("from_date"), F.col("to_date")
+    rejected = warehouse.read(REJECTED_ACCOUNTS).where(date_lit(day).between(first, last))
+    balanced = balances.rows_of_day(warehouse.read(BALANCES), day)
+    return rejected.join(balanced, "account_rk", "left_anti")
+
+
+def replace_quarantine(warehouse: Warehouse, rejected: DataFrame, days: DateRange) -> None:
+    """Store the accounts rejected over `days`, in place of those of any fill within these days."""
+    warehouse.create(REJECTED_ACCOUNTS)
+    stored = warehouse.partitions(REJECTED_ACCOUNTS)
+    within = [(first, last) for first, last in stored if f"{days.first}" <= first <= last <= f"{days.last}"]
+    period = {"from_date": date_lit(days.first), "to_date": date_lit(days.last)}
+    warehouse.replace_partitions(REJECTED_ACCOUNTS, rejected.withColumns(period), within, regroup=False)
+
+
+def fill_balances(
+    warehouse: Warehouse, ledger: Ledger, days: DateRange, held_back: DataFrame | None = None
+) -> None:
+    """Fill a range of days. Contradictory and `held_back` accounts go to `REJECTED_ACCOUNTS`.
+
+    The balances are worked out once, as spans. Only the tasks that write them expand them to days,
+    each taking enough accounts to give every day a file of a good size.
+    """
+    marts, buckets = (warehouse.read(BALANCES), warehouse.read(TURNOVER)), warehouse.buckets_of(TURNOVER)
+    notes = audit.fill_notes(days)
+    with audit.logged(warehouse, BALANCES, audit.LOAD, notes), scratch_scope(warehouse.spark):
+        if held_back is not None:
+            # They may come from the quarantine, which this fill is about to change.
+            held_back = materialize(held_back.select("account_rk"))
+        judged = balances.judged_spans(ledger.accounts, *marts, days, buckets, held_back)
+        spans = balances.accepted_spans(judged)
+        # Storing the spans would cost bucketed marts their layout, and so add a shuffle.
+        if not buckets:
+            balanced_days = F.sum(F.when(F.isnull("reason"), span_days()))
+            judged, measured = materialize_measured(judged, days=balanced_days)
+            files_per_day = (measured["days"] or 1) / len(days) / rows_per_task(warehouse.spark)
+            spans = balances.accepted_spans(judged).coalesce(math.ceil(files_per_day))
+        replace_quarantine(warehouse, balances.faults_of(judged), days)
+        rows, partitions = balances.daily_balances(spans), [(day,) for day in days]
+        warehouse.replace_partitions(BALANCES, rows, partitions, regroup=False)
 
 
 def fill_daily_marts(warehouse: Warehouse, ledger: Ledger, days: DateRange) -> None:
@@ -132,11 +180,12 @@ def fill_form_101(
     periods = form101.report_periods(report_dates)
     accounts, chart = ledger.accounts, ledger.chart
     marts = (warehouse.read(BALANCES), warehouse.read(TURNOVER))
-    outputs = (
+    set_aside = (
         (MALFORMED_ACCOUNTS, form101.malformed_accounts(accounts, periods)),
         (CONFLICTING_CHART_ROWS, form101.conflicting_chart_rows(chart)),
-        (FORM_101, form101.form_101(*marts, accounts, chart, periods, point_in_time=point_in_time)),
     )
     with audit.logged(warehouse, FORM_101, audit.LOAD, audit.fill_notes(report_dates)):
-        for table, rows in outputs:
-            replace_periods(warehouse, table, rows, periods)
+        writes = [partial(replace_periods, warehouse, *output, periods) for output in set_aside]
+        side_by_side(warehouse.spark, writes)
+        report = form101.form_101(*marts, accounts, chart, periods, point_in_time=point_in_time)
+        replace_periods(warehouse, FORM_101, report, periods)

@@ -14,9 +14,9 @@ from tallyhouse.operators.compare import differences
 from tallyhouse.operators.spans import version_spans
 from tallyhouse.periods import ONE_DAY, DateRange, days_in
 from tallyhouse.plans import fills, loads
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.sources.ledger import Ledger
-from tallyhouse.tables import ACCOUNTS, BALANCES, POSTINGS, RATES, TURNOVER
+from tallyhouse.tables import BALANCES, POSTINGS, RATES, TURNOVER
 from tallyhouse.warehouse import audit
 from tallyhouse.warehouse.store import Warehouse
 
@@ -29,16 +29,17 @@ def withdraw_postings(warehouse: Warehouse, ledger: Ledger, day: date, refill: D
     fills.fill_turnover(warehouse, ledger.with_stored(warehouse, POSTINGS), {day, *refill})
 
 
-def refill_day(
-    warehouse: Warehouse, ledger: Ledger, day: date, accounts: DataFrame | None = None
-) -> None:
+def refill_day(warehouse: Warehouse, ledger: Ledger, day: date) -> None:
     """Refill one day in both marts. Later balances keep their values.
 
-    `accounts` narrows the balances to these versions; the turnover always covers all postings.
+    Accounts that were rejected the day before, or over a longer range around the day, stay out
+    until that range is filled again.
     """
     fills.fill_turnover(warehouse, ledger, [day])
-    covered = ledger if accounts is None else ledger.with_table(ACCOUNTS, accounts)
-    fills.fill_balances(warehouse, covered, DateRange.single(day))
+    held_back = fills.still_rejected(warehouse, day - ONE_DAY)
+    if held_back is not None:
+        held_back = held_back.union(fills.still_rejected(warehouse, day).where("from_date < to_date"))
+    fills.fill_balances(warehouse, ledger, DateRange.single(day), held_back)
 
 
 def absorb_late_postings(
@@ -65,12 +66,12 @@ def refill_late_days(
         return
     fills.fill_turnover(warehouse, ledger, days)
     refilled = DateRange(days[0], closed.last)
-    with audit.logged(warehouse, BALANCES, audit.LOAD, audit.fill_notes(refilled)):
-        turnover = warehouse.read(TURNOVER)
-        rejected = materialize(
-            rejected_accounts(ledger.accounts, warehouse.read(BALANCES), turnover, closed)
-        )
-        fills.replace_periods(warehouse, fills.REJECTED_ACCOUNTS, rejected, [closed])
+    notes = audit.fill_notes(refilled)
+    with audit.logged(warehouse, BALANCES, audit.LOAD, notes), scratch_scope(warehouse.spark):
+        mart, turnover = warehouse.read(BALANCES), warehouse.read(TURNOVER)
+        held_back = fills.still_rejected(warehouse, closed.day_before)
+        rejected = materialize(rejected_accounts(ledger.accounts, mart, turnover, closed, held_back))
+        fills.replace_quarantine(warehouse, rejected, closed)
         accepted = ledger.accounts.join(rejected, "account_rk", "left_anti")
         if closed.first < refilled.first:
             _match_accounts(warehouse, accepted, DateRange(closed.first, refilled.first - ONE_DAY))

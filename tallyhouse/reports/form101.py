@@ -88,15 +88,54 @@ def subtotals(report: DataFrame) -> DataFrame:
     )
 
 
-def restatement(filed: DataFrame, final: DataFrame) -> DataFrame:
-    """The figures that differ between two reports of one period. Null differs from 0."""
+def changed_figures(old: DataFrame, new: DataFrame, line: list[str]) -> DataFrame:
+    """Each `measure` whose `old_value` and `new_value` differ on a line. Null differs from 0."""
 
     def figures(report: DataFrame, value: str) -> DataFrame:
-        return report.unpivot("ledger_account", list(FORM_101_MEASURES), "measure", value)
+        return report.unpivot(line, list(FORM_101_MEASURES), "measure", value)
+
+    return (
+        figures(old, "old_value")
+        .join(figures(new, "new_value"), [*line, "measure"], "full")
+        .where(~F.equal_null("old_value", "new_value"))
+        .withColumn("difference", as_money(or_zero("new_value") - or_zero("old_value")))
+    )
+
+
+def restatement(filed: DataFrame, final: DataFrame) -> DataFrame:
+    """The `changed_figures` between two reports of one period."""
+    names = {"old_value": "filed_value", "new_value": "final_value"}
+    return changed_figures(filed, final, ["ledger_account"]).withColumnsRenamed(names)
+
+
+def corrections(exported: DataFrame, returned: DataFrame) -> DataFrame:
+    """The figures in which the numbered lines of returned files differ from the exported rows.
 
+    A line is 'changed' or, without a row of its file, period and ledger account, 'added'. A row
+    without a line is 'removed'. Null differs from 0, and an absent side's figures are null.
+    """
+    key = ["file_name", "from_date", "to_date", "ledger_account"]
+    measures = [name for measure in FORM_101_MEASURES for name in (measure, f"r_{measure}")]
+    rows = exported.select(*key, F.array(*measures).alias("exported"))
+    lines = returned.select(*key, "line_no", F.array(*measures).alias("corrected"))
+    # Not a full join, which Spark could not split where one line was pasted very often.
+    compared = lines.join(rows, key, "left").unionByName(
+        rows.join(lines.select(*key).distinct(), key, "left_anti"), allowMissingColumns=True
+    )
+    change = F.when(F.isnull("exported"), "added").when(F.isnull("corrected"), "removed")
+    old, new = F.get("exported", "place"), F.get("corrected", "place")
     return (
-        figures(filed, "filed_value")
-        .join(figures(final, "final_value"), ["ledger_account", "measure"], "full")
-        .where(~F.equal_null("filed_value", "final_value"))
-        .withColumn("difference", as_money(or_zero("final_value") - or_zero("filed_value")))
+        compared.where(~F.equal_null("exported", "corrected"))
+        .select("*", F.posexplode(F.lit(measures)).alias("place", "measure"))
+        .where(~F.equal_null(old, new))
+        .select(
+            "file_name",
+            "line_no",
+            *key[1:],
+            "measure",
+            change.otherwise("changed").alias("change"),
+            old.alias("exported_value"),
+            new.alias("corrected_value"),
+            as_money(or_zero(new) - or_zero(old)).alias("difference"),
+        )
     )

@@ -11,6 +11,7 @@ from tallyhouse.marts import preview
 from tallyhouse.marts import queries as marts
 from tallyhouse.marts.balances import balance_spans, rows_of_day
 from tallyhouse.marts.form101 import form_101
+from tallyhouse.marts.legs import Valuation
 from tallyhouse.models.queries import counter_account_suggestions
 from tallyhouse.network import queries as network
 from tallyhouse.plans import exchange_queries, fill_queries, fills, load_queries
@@ -69,6 +70,29 @@ def test_one_days_postings_are_shuffled_once(spark, snapshot):
     assert from_join_to_scan.count("Exchange") == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_valuation_scans_only_its_days_when_the_accounts_are_many(spark, snapshot):
+    ledger = Ledger.in_folder(spark, snapshot)
+    legs = Valuation.of(ledger, DateRange.single(MONTH.last)).valued_legs(ledger.postings)
+    (scan,) = (scan for scan in scans(legs) if "ft_posting_f" in scan)
+    assert "GreaterThanOrEqual(oper_date,2018-01-31)" in scan
+
+
+def test_balances_are_worked_out_once_and_expanded_without_a_shuffle(spark, warehouse, monkeypatch):
+    plans, arranged = {}, warehouse._in_even_files
+
+    def note_plan(table, *rows):
+        final = arranged(table, *rows)
+        plans[table.name] = plan_of(final)
+        return final
+
+    monkeypatch.setattr(warehouse, "_in_even_files", note_plan)
+    fills.fill_daily_marts(warehouse, small_bank.ledger(spark), MONTH)
+    assert not re.search("Exchange|Window", plans[BALANCES.name])
+    assert "Window" not in plans[fills.REJECTED_ACCOUNTS.name]
+    assert len(warehouse.read(BALANCES).inputFiles()) == 1 + len(MONTH)
+
+
 def test_routine_call_pushes_its_date_into_the_scan(spark, snapshot):
     called = marts.sql_routine_call(spark, snapshot)
     assert any("EqualTo(oper_date,2018-01-09)" in scan for scan in scans(called))

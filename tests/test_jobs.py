@@ -16,6 +16,9 @@ from tests.small_bank import JANUARY, REPORT_DATE
 from tests.support import OPEN, assert_rows, assert_same, failing, frame, rows_of
 
 NINTH, TENTH = date(2018, 1, 9), date(2018, 1, 10)
+FEBRUARY = DateRange.month_of(REPORT_DATE)
+# A second version of account 3, which contradicts the first on a few days of January.
+OVERLAP = (3, "40702", "П", 2, 643, "2018-01-20", "2018-01-22")
 
 
 def fills_after(warehouse, last_id):
@@ -27,6 +30,10 @@ def stored_report(warehouse, table=FORM_101):
     return warehouse.read(table).select(*small_bank.REPORT_COLUMNS)
 
 
+def balanced_days(warehouse, account):
+    return warehouse.read(BALANCES).where(f"account_rk = {account} AND year(on_date) = 2018").count()
+
+
 def test_filling_a_day_twice_logs_twice_and_stores_once(spark, warehouse):
     ledger = small_bank.ledger(spark)
     fills.fill_turnover(warehouse, ledger, [NINTH, JANUARY.last])
@@ -103,6 +110,66 @@ def test_close_sets_bad_input_aside_once(spark, warehouse):
     assert_rows(close.control_totals(warehouse, JANUARY.first).select("audit_rows"), [(2,)] * 63)
 
 
+def test_closing_a_month_changes_no_earlier_day_or_report(spark, warehouse):
+    ledger = small_bank.ledger(spark)
+    close.close_month(warehouse, ledger, JANUARY.first)
+    before = rows_of(warehouse.read(BALANCES))
+    close.close_month(warehouse, ledger, FEBRUARY.first)
+    assert_rows(warehouse.read(BALANCES).where("on_date <= '2018-01-31'"), before)
+    fills.fill_form_101(warehouse, ledger, [REPORT_DATE])
+    january = warehouse.read(FORM_101).where(JANUARY.holds("from_date"))
+    assert_rows(january.select(*small_bank.REPORT_COLUMNS), small_bank.REPORT)
+
+
+def test_rejected_account_stays_out_until_its_month_is_closed_again(spark, warehouse):
+    faulty = small_bank.ledger(spark, accounts=[*small_bank.ACCOUNTS, OVERLAP])
+    close.close_month(warehouse, faulty, JANUARY.first)
+    for day in (JANUARY.first, JANUARY.last):
+        refills.refill_day(warehouse, faulty, day)
+    close.close_month(warehouse, faulty, FEBRUARY.first)
+    refills.refill_late_days(warehouse, faulty, [FEBRUARY.last], FEBRUARY)
+    assert (balanced_days(warehouse, 3), balanced_days(warehouse, 1)) == (0, 59)
+    assert_rows(
+        warehouse.read(fills.REJECTED_ACCOUNTS),
+        [
+            (3, "overlapping_versions", JANUARY.first, JANUARY.last),
+            (3, "rejected_earlier", JANUARY.first, JANUARY.first),
+            (3, "rejected_earlier", JANUARY.last, JANUARY.last),
+            (3, "rejected_earlier", FEBRUARY.first, FEBRUARY.last),
+        ],
+    )
+
+    for month in (JANUARY, FEBRUARY):
+        close.close_month(warehouse, small_bank.ledger(spark), month.first)
+    assert_rows(warehouse.read(fills.REJECTED_ACCOUNTS), [])
+    closing = warehouse.read(BALANCES).where("account_rk = 3 AND on_date = '2018-02-28'")
+    assert_rows(closing.select("balance_out"), [(693.5,)])
+
+
+def test_account_changes_release_and_reject_accounts_in_closed_months(spark, warehouse):
+    ledger = small_bank.ledger(spark, accounts=[*small_bank.ACCOUNTS, OVERLAP])
+    warehouse.replace(tables.ACCOUNTS, ledger.accounts)
+    for month in (JANUARY, FEBRUARY):
+        close.close_month(warehouse, ledger, month.first)
+    never_valid = (*OVERLAP[:6], None, 1, "2018-03-01")
+    new_overlap = (2, "30102", "А", 3, 840, "2018-02-27", "2018-02-27", 2, "2018-03-01")
+    changes = frame(spark, tables.ACCOUNT_CHANGES, [never_valid, new_overlap])
+    closed = DateRange(JANUARY.first, FEBRUARY.last)
+
+    restated = close.restate_for_account_changes(warehouse, ledger, changes, closed)
+    assert_rows(
+        restated.where("measure = 'balance_out_total'").drop("to_date", "measure"),
+        [
+            (JANUARY.first, 40702, None, 643.5, 643.5),
+            (FEBRUARY.first, 40702, None, 693.5, 693.5),
+            (FEBRUARY.first, 30102, 1762.5, 1127.8, -634.7),
+        ],
+    )
+    assert (balanced_days(warehouse, 3), balanced_days(warehouse, 2)) == (59, 31)
+    assert_rows(warehouse.read(fills.REJECTED_ACCOUNTS).select("account_rk"), [(2,)])
+    assert_rows(close.restate_for_account_changes(warehouse, ledger, changes, closed), [])
+
+
 def test_late_postings_can_reject_an_account_and_bring_it_back(spark, warehouse):
     rates = [*small_bank.RATES, (3, 60, "2018-01-30", "2018-01-30")]
     postings = list(small_bank.POSTINGS)
