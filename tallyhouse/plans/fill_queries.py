@@ -12,14 +12,14 @@ from tallyhouse import tables
 from tallyhouse.defaults import MONTH, MONTHLY_REPORT_DATES, QUARTER, REPORT_DATE, SEED_DATE
 from tallyhouse.functions.dates import date_lit
 from tallyhouse.functions.money import total
-from tallyhouse.marts import preview
+from tallyhouse.marts import preview, routines
 from tallyhouse.marts.balances import rejected_accounts, rows_of_day
 from tallyhouse.marts.legs import lag_days
-from tallyhouse.marts.routines import define_mart_routines
 from tallyhouse.periods import ONE_DAY, DateRange
-from tallyhouse.plans import accounts, close, fills, refills
+from tallyhouse.plans import accounts, close, fills, refills, sql_fills
 from tallyhouse.plans.trial import trial
 from tallyhouse.scratch import materialize
+from tallyhouse.session import configure, shuffle_tasks
 from tallyhouse.sources.archive import unpack_inbox
 from tallyhouse.tables import AUDIT_LOG, BALANCES, FORM_101, POSTINGS, TURNOVER
 from tallyhouse.warehouse import audit
@@ -126,10 +126,31 @@ def form_101_from_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form 101 as a SQL user gets it, by calling its routine on the stored marts."""
     warehouse, ledger = trial(spark, data_dir)
     fills.fill_daily_marts(warehouse, ledger, MONTH)
-    define_mart_routines(ledger, warehouse.read(BALANCES), warehouse.read(TURNOVER))
+    routines.define_mart_routines(ledger, warehouse.read(BALANCES), warehouse.read(TURNOVER))
     return spark.sql("SELECT * FROM form_101(:report_date)", {"report_date": REPORT_DATE})
 
 
+def balances_from_sql(spark: SparkSession, data_dir: str, day: date = MONTH.first) -> DataFrame:
+    """The first day's balances as a SQL user gets them, by calling their routine."""
+    _, ledger = trial(spark, data_dir)
+    days = DateRange.single(day)
+    routines.define_mart_routines(ledger, preview.seed(ledger, days), preview.turnover(ledger, days))
+    return spark.sql("SELECT * FROM account_balance(:day)", {"day": day})
+
+
+def marts_filled_from_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balance mart after another session has filled two days, one twice, with SQL alone."""
+    warehouse, ledger = trial(spark, data_dir, POSTINGS, tables.ACCOUNTS, tables.RATES)
+    fills.store_seed(warehouse, ledger, SEED_DATE)
+    routines.store_routines(warehouse)
+    scripts = sql_fills.turnover_script(warehouse), sql_fills.balance_script(warehouse)
+    other_session = configure(spark.newSession())
+    for day in (MONTH.first, MONTH.first + ONE_DAY, MONTH.first + ONE_DAY):
+        for script in scripts:
+            other_session.sql(script, {"day": day})
+    return warehouse.read(BALANCES)
+
+
 def month_close(spark: SparkSession, data_dir: str, month: date = MONTH.first) -> DataFrame:
     """The control totals of a month closed in one call."""
     warehouse, ledger = trial(spark, data_dir)
@@ -137,8 +158,12 @@ def month_close(spark: SparkSession, data_dir: str, month: date = MONTH.first) -
     return close.control_totals(warehouse, month)
 
 
-def bucketed_month_close(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
-    """The same close in marts bucketed by account, so that the balance fill shuffles neither."""
+def bucketed_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same close in marts bucketed by account, so that the balance fill shuffles neither.
+
+    There are `spark.tallyhouse.buckets` buckets, by default one for each shuffle partition.
+    """
+    buckets = int(spark.conf.get("spark.tallyhouse.buckets", str(shuffle_tasks(spark))))
     warehouse, ledger = trial(spark, data_dir, buckets=buckets)
     close.close_month(warehouse, ledger, MONTH.first)
     return close.control_totals(warehouse, MONTH.first)
@@ -210,16 +235,10 @@ def balance_day_refill(
     on_time = ledger.with_table(POSTINGS, ledger.postings.where(lag_days() <= 0))
     fills.store_seed(warehouse, ledger, SEED_DATE)
     fills.fill_turnover(warehouse, on_time, MONTH)
-
-    def rejected(turnover: DataFrame) -> DataFrame:
-        return rejected_accounts(ledger.accounts, warehouse.read(BALANCES), turnover, MONTH)
-
-    left_out = rejected(warehouse.read(TURNOVER)).union(rejected(preview.turnover(ledger, MONTH)))
-    comparable = ledger.with_table(
-        tables.ACCOUNTS, materialize(ledger.accounts.join(left_out, "account_rk", "left_anti"))
-    )
-    fills.fill_balances(warehouse, comparable, MONTH)
-    refills.refill_day(warehouse, ledger, day, comparable.accounts)
+    full_turnover = preview.turnover(ledger, MONTH)
+    left_out = rejected_accounts(ledger.accounts, warehouse.read(BALANCES), full_turnover, MONTH)
+    fills.fill_balances(warehouse, ledger, MONTH, held_back=left_out)
+    refills.refill_day(warehouse, ledger, day)
     return warehouse.read(BALANCES).where(MONTH.holds("on_date"))
 
 
@@ -265,6 +284,15 @@ def account_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.MERGED_ACCOUNTS)
 
 
+def account_change_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of a closed quarter's reports that back-dated account changes alter."""
+    warehouse, ledger = trial(spark, data_dir, tables.ACCOUNTS)
+    for month in QUARTER.months():
+        close.close_month(warehouse, ledger, month.first)
+    restated = close.restate_for_account_changes(warehouse, ledger, ledger.account_changes, QUARTER)
+    return restated.drop("to_date")
+
+
 def account_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account dimension as a history without overlaps or needless splits."""
     warehouse, ledger = trial(spark, data_dir)
