@@ -31,7 +31,13 @@ from tallyhouse.marts.expected_sql import (
 )
 from tallyhouse.periods import DateRange
 from tallyhouse.plans.loads import STANDARD_LOADS
-from tallyhouse.sources.expected_sql import loaded_sql, parsed_sql, split_lines_sql
+from tallyhouse.sources.expected_sql import (
+    good_headers_sql,
+    loaded_by_header_sql,
+    loaded_sql,
+    parsed_sql,
+    split_lines_sql,
+)
 
 LOADED_POSTINGS_SQL = loaded_sql(tables.DELIVERED_POSTINGS)
 LOADED_OPENING_BALANCES_SQL = loaded_sql(tables.OPENING_BALANCES)
@@ -140,7 +146,8 @@ def _control_totals(month: date) -> str:
         balances, report = MONTH_BALANCES_SQL, FORM_101_SQL
     else:
         opening = f"FROM ({MONTH_BALANCES_SQL}) WHERE on_date = DATE '{days.day_before}'"
-        balances = balances_sql(last, first=first, opening=opening)
+        balances = f"""FROM ({balances_sql(last, first=first, opening=opening)})
+                       ANTI JOIN ({REJECTED_ACCOUNTS_SQL}) USING (account_rk)"""
         report = form_101_sql([report_date], f"{opening} UNION ALL FROM ({balances})")
 
     def by_day(table_name: str, rows: str, amount: str) -> str:
@@ -229,6 +236,64 @@ WHERE account_rk IS NOT NULL AND data_actual_date IS NOT NULL
 QUALIFY change_id = max(change_id) OVER (PARTITION BY account_rk, data_actual_date)
 """
 
+# A month of three closes in turn is that month of one fill that runs from January to its end.
+_CLOSED_IN_TURN = form_101_sql(
+    ["2018-02-01", "2018-03-01", "2018-04-01"],
+    " UNION ALL ".join(
+        f"FROM ({balances_sql(last)}) WHERE on_date = DATE '{last}'"
+        for last in ("2018-01-31", "2018-02-28", "2018-03-31")
+    ),
+)
+_CLOSED_FIGURES = f"""
+SELECT from_date, ledger_account, unnest({list(tables.FORM_101_MEASURES)}) AS measure,
+       unnest([{", ".join(tables.FORM_101_MEASURES)}]) AS figure
+FROM ({_CLOSED_IN_TURN})
+"""
+
+FIGURES_CHANGED_BY_ACCOUNTS_SQL = f"""
+WITH merged AS MATERIALIZED (SELECT * EXCLUDE (change_id) FROM ({MERGED_ACCOUNTS_SQL}))
+SELECT from_date, ledger_account, measure, o.figure AS old_value, n.figure AS new_value,
+       {money("coalesce(n.figure, 0) - coalesce(o.figure, 0)")} AS difference
+FROM ({_CLOSED_FIGURES}) o
+FULL JOIN ({_CLOSED_FIGURES.replace("md_account_d", "merged")}) n
+  USING (from_date, ledger_account, measure)
+WHERE o.figure IS DISTINCT FROM n.figure
+"""
+
+_FIGURE_COLUMNS = tables.FORM_101.columns[5:]
+
+CORRECTED_FIGURES_SQL = f"""
+SELECT *, {money("coalesce(corrected_value, 0) - coalesce(exported_value, 0)")} AS difference
+FROM (
+  SELECT file_name, line_no, from_date, to_date, ledger_account, unnest({_FIGURE_COLUMNS}) AS measure,
+         CASE WHEN e.file_name IS NULL THEN 'added' WHEN line_no IS NULL THEN 'removed'
+              ELSE 'changed' END AS change,
+         unnest([e.{", e.".join(_FIGURE_COLUMNS)}]) AS exported_value,
+         unnest([c.{", c.".join(_FIGURE_COLUMNS)}]) AS corrected_value
+  FROM (FROM f101_exported SEMI JOIN ({good_headers_sql(tables.FORM_101_COPY)}) USING (file_name)) e
+  FULL JOIN ({loaded_by_header_sql(tables.FORM_101_COPY)}) c
+    USING (file_name, from_date, to_date, ledger_account))
+WHERE exported_value IS DISTINCT FROM corrected_value
+"""
+
+RESTORED_LOG_SQL = "SELECT * REPLACE ({}) FROM load_log".format(
+    ", ".join(
+        f"CASE WHEN {name} NOT IN ('', 'NA', 'NULL', 'NaN') THEN {name} END AS {name}"
+        for name in ("schema_name", "table_name", "stage_name", "description")
+    )
+)
+
+BALANCES_FILLED_FOR_TWO_DAYS_SQL = f"""
+WITH first_day AS MATERIALIZED ({FIRST_DAY_BALANCES_SQL})
+FROM ({SEED_SQL}) WHERE on_date IS NULL OR on_date NOT IN (DATE '2018-01-01', DATE '2018-01-02')
+UNION ALL FROM first_day
+UNION ALL
+SELECT a.account_rk, a.currency_rk, {moved("y")}, DATE '2018-01-02', {moved("y", "_rub")}
+FROM (FROM md_account_d a WHERE {valid("a", "DATE '2018-01-02'")}) a
+LEFT JOIN first_day y USING (account_rk)
+LEFT JOIN (FROM ({TURNOVER_SQL}) WHERE on_date = DATE '2018-01-02') t USING (account_rk)
+"""
+
 REPAIRED_HISTORY_SQL = """
 WITH usable AS (
   FROM md_account_d WHERE account_rk IS NOT NULL AND data_actual_date <= data_actual_end_date

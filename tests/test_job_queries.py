@@ -69,6 +69,11 @@ EXPECTED = {
     upkeep_queries.turnover_without_day: expected_sql.TURNOVER_WITHOUT_MONTH_END_SQL,
     upkeep_queries.turnover_with_day_refilled: expected_sql.TURNOVER_WITH_MONTH_END_REFILLED_SQL,
     upkeep_queries.report_after_truncation: mart_sql.FORM_101_SQL,
+    fill_queries.balances_from_sql: expected_sql.FIRST_DAY_BALANCES_SQL,
+    fill_queries.marts_filled_from_sql: expected_sql.BALANCES_FILLED_FOR_TWO_DAYS_SQL,
+    fill_queries.account_change_restatement: expected_sql.FIGURES_CHANGED_BY_ACCOUNTS_SQL,
+    exchange_queries.corrected_form_101_import: expected_sql.CORRECTED_FIGURES_SQL,
+    exchange_queries.restored_audit_log: expected_sql.RESTORED_LOG_SQL,
     marts.posting_legs_valued: mart_sql.VALUED_LEGS_SQL,
     marts.sql_routine_call: mart_sql.THREE_DAYS_TURNOVER_SQL,
     sources.csv_infer_schema: source_sql.INFERRED_TYPES_SQL,
