@@ -13,10 +13,17 @@ from tallyhouse.functions.money import as_money, total
 from tallyhouse.functions.validity import valid_on
 from tallyhouse.inquiries.postings import daily_net_debits
 from tallyhouse.marts import preview
-from tallyhouse.marts.balances import daily_balances, rows_of_day
+from tallyhouse.marts.balances import (
+    accepted_spans,
+    daily_balances,
+    faults_of,
+    judged_spans,
+    rows_of_day,
+)
 from tallyhouse.marts.turnover import day_totals
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.ordering import SO_FAR, number_rows
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.ledger import Ledger
 
 
@@ -65,9 +72,16 @@ def quarter_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def turnover_with_previous_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month's daily totals with the balance carried in from exactly the day before, if any."""
+    """The month's daily totals with the balance carried in from exactly the day before, if any.
+
+    On the first day that is the opening balance. Rejected accounts carry nothing in.
+    """
     ledger = Ledger.in_folder(spark, data_dir)
-    carried = daily_balances(preview.spans(ledger, MONTH)).select(
+    seed, turnover = preview.seed(ledger, MONTH), preview.turnover(ledger, MONTH)
+    judged = materialize(judged_spans(ledger.accounts, seed, turnover, MONTH))
+    opening = seed.distinct().join(faults_of(judged), "account_rk", "left_anti")
+    held = daily_balances(accepted_spans(judged)).unionByName(opening)
+    carried = held.select(
         F.date_add("on_date", 1).alias("on_date"),
         "account_rk",
         F.col("balance_out").alias("balance_in"),

@@ -8,6 +8,8 @@ from tallyhouse.marts.expected_sql import (
     LEDGER_ACCOUNT,
     LEGS_SQL,
     MONTH_BALANCES_SQL,
+    OPENING_SQL,
+    REJECTED_ACCOUNTS_SQL,
     TURNOVER_SQL,
     calendar,
     day_totals_sql,
@@ -60,9 +62,9 @@ LEFT JOIN md_exchange_rate_d r ON r.currency_rk = t.currency_rk AND {valid("r",
 """
 
 CONVERTED_DEBITS_SQL = f"""
-SELECT * EXCLUDE (credit_amount),
+SELECT DISTINCT * EXCLUDE (credit_amount) REPLACE (coalesce(rate, 1)::DECIMAL(14, 8) AS rate),
        if(rate IS NULL, debet_amount, {money("debet_amount * rate")}) AS debet_amount_rub
-FROM ({TOTALS_WITH_RATE_SQL})
+FROM ({TOTALS_WITH_RATE_SQL}) WHERE debet_amount IS NOT NULL
 """
 
 ROUNDING_DIFFERENCES_SQL = f"""
@@ -141,7 +143,10 @@ FROM ({NET_DEBITS_SQL})
 
 TURNOVER_WITH_PREVIOUS_BALANCE_SQL = f"""
 SELECT t.*, balance_out AS balance_in FROM ({DAILY_TOTALS_SQL}) t
-LEFT JOIN ({MONTH_BALANCES_SQL}) b ON b.account_rk = t.account_rk AND b.on_date = t.on_date - 1
+LEFT JOIN (
+  FROM ({MONTH_BALANCES_SQL})
+  UNION FROM ({OPENING_SQL}) ANTI JOIN ({REJECTED_ACCOUNTS_SQL}) USING (account_rk)
+) b ON b.account_rk = t.account_rk AND b.on_date = t.on_date - 1
 WHERE t.on_date {_IN_MONTH}
 """
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import MONTH
 from tallyhouse.functions.dates import local_time_text
-from tallyhouse.functions.money import as_money, in_roubles, or_zero, total
+from tallyhouse.functions.money import RATE, as_money, in_roubles, or_zero, total
 from tallyhouse.marts.legs import posting_legs, posting_range
 from tallyhouse.marts.turnover import day_totals, with_currencies, with_rates
 from tallyhouse.periods import DateRange
@@ -88,7 +88,13 @@ def daily_totals_with_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def converted_debits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily debit total with the rate that was applied and the roubles that came of it."""
     debits = daily_totals_with_rate(spark, data_dir).drop("credit_amount")
-    return debits.withColumn("debet_amount_rub", in_roubles(F.col("debet_amount"), F.col("rate")))
+    applied = F.coalesce("rate", F.lit(1).cast(RATE))
+    return (
+        debits.where(F.isnotnull("debet_amount"))
+        .withColumn("rate", applied)
+        .distinct()
+        .withColumn("debet_amount_rub", in_roubles(F.col("debet_amount"), F.col("rate")))
+    )
 
 
 def rounding_differences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from datetime import date
 
-from tallyhouse import DateRange
+import pyarrow.parquet as pq
+
+from tallyhouse import DateRange, tables
 from tallyhouse.tables import FORM_101_MEASURES
 from tests.support import OPEN, ledger_of
 
@@ -70,6 +72,14 @@ def ledger(spark, postings=POSTINGS, accounts=ACCOUNTS, rates=RATES, opening=OPE
     )
 
 
+def write_snapshot(spark, folder, **changed):
+    """The bank's tables as a snapshot, with the same changes as `ledger` takes."""
+    source = ledger(spark, **changed)
+    for table in (tables.POSTINGS, tables.ACCOUNTS, tables.RATES, tables.OPENING_BALANCES, tables.CHART):
+        pq.write_table(source.read(table).toArrow(), folder / f"{table.name}.parquet")
+    return str(folder)
+
+
 def write_inbox(folder):
     """The bank's tables as the six delivered files."""
     deliveries = {
