@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse import tables
-from tallyhouse.marts.dimension import has_version_key, merge_changes
+from tallyhouse.marts.dimension import VERSION_KEY, newest_changes
 from tallyhouse.plans.accounts import quarantine_keyless_changes
 from tallyhouse.plans.loads import POSTING_LOAD, REJECTED_LINES
 from tallyhouse.sources.extracts import ParsedExtract, stream_lines
+from tallyhouse.streaming.journal import Overlay
 from tallyhouse.streaming.runs import for_each_batch
-from tallyhouse.tables import AUDIT_LOG, BIGINT, INT, TEXT
+from tallyhouse.tables import AUDIT_LOG, BIGINT, TEXT
 from tallyhouse.warehouse import audit
 from tallyhouse.warehouse.store import Warehouse
 
@@ -26,8 +27,7 @@ STREAMED_REJECTS = (
     .partitioned("batch_id")
 )
 
-# A version never leaves its partition, because the year in which it starts is part of its key.
-ACCOUNTS_BY_YEAR = tables.MERGED_ACCOUNTS.with_columns(start_year=INT).partitioned("start_year")
+STREAMED_ACCOUNTS = Overlay(tables.MERGED_ACCOUNTS, tuple(VERSION_KEY), "versions[0].change_id")
 
 
 def load_posting_files(warehouse: Warehouse, landing: str) -> DataStreamWriter:
@@ -62,24 +62,26 @@ def _is_logged(warehouse: Warehouse, note: str) -> bool:
     return warehouse.exists(AUDIT_LOG) and not warehouse.read(AUDIT_LOG).where(of_batch).isEmpty()
 
 
-def _with_start_year(versions: DataFrame) -> DataFrame:
-    return versions.withColumn("start_year", F.year("data_actual_date"))
+def compact_postings(warehouse: Warehouse) -> None:
+    """Merge each day's batches into batch -1, while the stream is stopped. No posting changes.
+
+    The newest batch stays apart, since the stream may have to repeat it.
+    """
+    newest = max((int(batch) for _, batch in warehouse.partitions(STREAMED_POSTINGS)), default=-1)
+    stored = warehouse.read(STREAMED_POSTINGS)
+    merged = stored.withColumn("batch_id", F.when(F.col("batch_id") == newest, newest).otherwise(-1))
+    warehouse.replace(STREAMED_POSTINGS.with_columns_of(stored), merged)
 
 
 def merge_account_changes(warehouse: Warehouse, changes: DataFrame) -> DataStreamWriter:
     """Merge a stream of changes into the stored dimension. An older one never undoes a newer one.
 
-    On the first start the dimension is partitioned, so that a batch rewrites only the years that
-    it changes.
+    A batch stores its own winning changes, and neither reads nor rewrites the other versions.
     """
-    stored = warehouse.read(tables.ACCOUNTS)
-    if "start_year" not in stored.columns:
-        warehouse.replace(ACCOUNTS_BY_YEAR, ACCOUNTS_BY_YEAR.pad(_with_start_year(stored)))
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        STREAMED_ACCOUNTS.take_over(warehouse, changed_before=F.isnotnull("change_id"))
         quarantine_keyless_changes(warehouse, batch)
-        keyed = _with_start_year(batch.where(has_version_key()))
-        merged = merge_changes(warehouse.read_partitions_of(ACCOUNTS_BY_YEAR, keyed), keyed)
-        warehouse.replace_partitions(ACCOUNTS_BY_YEAR, _with_start_year(merged))
+        STREAMED_ACCOUNTS.record(warehouse, batch_id, newest_changes(batch))
 
     return for_each_batch(warehouse, "account_changes", changes, store)

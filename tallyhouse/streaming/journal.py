@@ -8,24 +8,47 @@ shows each key's newest row.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tallyhouse.tables import BIGINT, BOOLEAN, Table
-from tallyhouse.warehouse.store import Warehouse
+from tallyhouse.functions.dates import is_one_of
+from tallyhouse.tables import BIGINT, BOOLEAN, Table, layout
+from tallyhouse.warehouse.store import Partition, Warehouse
+
+
+def recent_slices(
+    warehouse: Warehouse, table: Table, batches: range
+) -> tuple[Column, list[Partition]]:
+    """Of a table partitioned by an optional day and then `batch_id`, the days that `batches` wrote.
+
+    Returns a condition for the rows of these days up to the last of the batches, and their
+    partitions.
+    """
+    finished = [values for values in warehouse.partitions(table) if int(values[-1]) < batches.stop]
+    touched = {values[:-1] for values in finished if int(values[-1]) in batches}
+    condition = (F.col("batch_id") < batches.stop) & F.lit(bool(touched))
+    if len(table.partition_by) > 1:
+        condition &= is_one_of(table.partition_by[0], (date.fromisoformat(d) for (d,) in touched))
+    return condition, [values for values in finished if values[:-1] in touched]
 
 
 @dataclass(frozen=True)
 class Journal:
+    """The entry with the greatest `newest_by` counts. A table by day keeps its entries by day."""
+
     table: Table
     keys: tuple[str, ...]
     fold_every: int = 100
+    newest_by: str = "batch_id"
 
     @property
     def entries(self) -> Table:
         named = self.table.named(self.table.schema_name, f"{self.table.name}_journal")
-        return named.with_columns(withdrawn=BOOLEAN, batch_id=BIGINT).partitioned("batch_id")
+        columns = named.with_columns(withdrawn=BOOLEAN, batch_id=BIGINT)
+        return columns.partitioned(*self.table.partition_by, "batch_id")
 
     def create(self, warehouse: Warehouse) -> None:
         """Create the entries and the view, unless they are there already."""
@@ -38,7 +61,8 @@ class Journal:
         if batch_id > 0 and batch_id % self.fold_every == 0:
             self._fold(warehouse, batch_id - 1)
         entries = rows.withColumn("batch_id", F.lit(batch_id))
-        warehouse.replace_partitions(self.entries, entries, [(batch_id,)])
+        own = [] if self.table.partition_by else [(batch_id,)]
+        warehouse.replace_partitions(self.entries, entries, own)
 
     def read(self, warehouse: Warehouse, before: int | None = None) -> DataFrame:
         """The current rows, or those that a batch found. A repeated batch finds the same again."""
@@ -46,24 +70,72 @@ class Journal:
         return warehouse.spark.sql(self._current(warehouse, batches))
 
     def _current(self, warehouse: Warehouse, batches: str = "TRUE") -> str:
-        columns, newest = ", ".join(self.table.columns), self._newest(warehouse, batches)
+        entries = warehouse.sql_name(self.entries)
+        warehouse.spark.catalog.refreshTable(entries)
+        columns, newest = ", ".join(self.table.columns), self._newest(f"{entries} WHERE {batches}")
         return f"SELECT {columns} FROM ({newest}) WHERE withdrawn IS NOT TRUE"
 
-    def _newest(self, warehouse: Warehouse, batches: str) -> str:
-        entries, keys = warehouse.sql_name(self.entries), ", ".join(self.keys)
-        warehouse.spark.catalog.refreshTable(entries)
+    def _newest(self, entries: str) -> str:
+        keys = ", ".join(self.keys)
         values = (name for name in (*self.table.columns, "withdrawn") if name not in self.keys)
-        newest = ", ".join(f"max_by({name}, batch_id) AS {name}" for name in values)
-        return (
-            f"SELECT {keys}, {newest}, count(*) AS entries FROM {entries}"
-            f" WHERE {batches} GROUP BY {keys}"
-        )
+        newest = ", ".join(f"max_by({name}, {self.newest_by}) AS {name}" for name in values)
+        return f"SELECT {keys}, {newest}, count(*) AS entries FROM {entries} GROUP BY {keys}"
 
     def _fold(self, warehouse: Warehouse, through: int) -> None:
         """Collapse finished batches into the last of them, to keep reading cheap."""
-        newest = warehouse.spark.sql(self._newest(warehouse, f"batch_id <= {through}"))
+        batches = range(through - self.fold_every + 1, through + 1)
+        due, partitions = recent_slices(warehouse, self.entries, batches)
+        entries = warehouse.read(self.entries).where(due)
+        newest = warehouse.spark.sql(self._newest("{due}"), due=entries)
         # A withdrawal stays until the rows that it hides have gone, in case the job stops here.
         needed = newest.where("withdrawn IS NOT TRUE OR entries > 1")
         folded = needed.withColumn("batch_id", F.lit(through))
-        older = range(through - self.fold_every, through + 1)
-        warehouse.replace_partitions(self.entries, folded, [(batch_id,) for batch_id in older])
+        warehouse.replace_partitions(self.entries, folded, partitions)
+
+
+@dataclass(frozen=True)
+class Overlay:
+    """A table that batch jobs also write, kept by a stream as a fixed base and a journal of changes.
+
+    A key may have several rows, and its newest change replaces them all. The table's name stands
+    for a view of the result until a batch job writes to it, which makes it a plain table again.
+    """
+
+    table: Table
+    keys: tuple[str, ...]
+    newest_by: str = "batch_id"
+
+    @property
+    def changes(self) -> Journal:
+        types = {field.name: field.dataType for field in self.table.schema}
+        keys = {name: types.pop(name) for name in self.keys}
+        schema = layout(**keys, versions=ArrayType(layout(**types)))
+        name = f"{self.table.name}_changes"
+        changed = Table(self.table.schema_name, name, schema, self.table.partition_by)
+        return Journal(changed, self.keys, newest_by=self.newest_by)
+
+    def take_over(self, warehouse: Warehouse, changed_before: Column | None = None) -> None:
+        """Copy the plain table to the base. Rows that were `changed_before` open the journal."""
+        if warehouse.is_view(self.table):
+            return
+        warehouse.create(self.table)
+        base = self.table.named(self.table.schema_name, f"{self.table.name}_base")
+        warehouse.replace(base, base.pad(warehouse.read(self.table)))
+        self.changes.create(warehouse)
+        warehouse.truncate(self.changes.entries)
+        if changed_before is not None:
+            self.record(warehouse, -1, warehouse.read(base).where(changed_before))
+
+        columns, changes = ", ".join(self.table.columns), warehouse.sql_name(self.changes.table)
+        same_key = " AND ".join(f"b.{name} <=> c.{name}" for name in self.keys)
+        warehouse.replace_by_view(
+            self.table,
+            f"SELECT {columns} FROM {warehouse.sql_name(base)} b ANTI JOIN {changes} c ON {same_key}"
+            f" UNION ALL SELECT {columns} FROM (SELECT *, inline(versions) FROM {changes})",
+        )
+
+    def record(self, warehouse: Warehouse, batch_id: int, rows: DataFrame) -> None:
+        """Store the new rows of the keys that a batch changed."""
+        version = F.struct(*(name for name in self.table.columns if name not in self.keys))
+        by_key = rows.groupBy(*self.keys).agg(F.collect_list(version).alias("versions"))
+        self.changes.record(warehouse, batch_id, by_key)

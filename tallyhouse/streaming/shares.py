@@ -6,7 +6,7 @@ table, a day costs nothing until a late row makes a job read it again.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,13 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.dates import is_one_of
+from tallyhouse.streaming.journal import recent_slices
 from tallyhouse.tables import BIGINT, DATE, Table, layout
 from tallyhouse.warehouse.store import Warehouse
 
 
 @dataclass(frozen=True)
 class DailyShares:
+    """Every `fold_every` batches, the shares of each day that they touched become one partition.
+
+    Its `batch_id` is negative: -n holds the day's rows of all batches before batch n.
+    """
+
     table: Table
+    fold_every: int = 20
 
     @classmethod
     def of(cls, name: str, day: str, **columns: T.DataType) -> DailyShares:
@@ -29,9 +36,20 @@ class DailyShares:
         return cls(Table("streams", name, schema, partition_by=(day, "batch_id")))
 
     def record(
-        self, warehouse: Warehouse, batch_id: int, rows: DataFrame, *, regroup: bool = True
+        self,
+        warehouse: Warehouse,
+        batch_id: int,
+        rows: DataFrame,
+        *,
+        regroup: bool = True,
+        summed: Callable[[DataFrame], DataFrame] = lambda shares: shares,
     ) -> set[date]:
-        """Store a batch's rows in place of any from an earlier attempt, and return their days."""
+        """Store a batch's rows in place of any from an earlier attempt, and return their days.
+
+        `summed` turns the rows of several batches into fewer that mean the same.
+        """
+        if batch_id > 0 and batch_id % self.fold_every == 0:
+            self._fold(warehouse, batch_id, summed)
         labelled = rows.withColumn("batch_id", F.lit(batch_id))
         written = warehouse.replace_partitions(self.table, labelled, regroup=regroup)
         return {date.fromisoformat(day) for day, _ in written}
@@ -40,3 +58,18 @@ class DailyShares:
         """The rows of all batches for these days."""
         of_days = is_one_of(self.table.partition_by[0], days)
         return warehouse.read(self.table).where(of_days)
+
+    def _fold(
+        self, warehouse: Warehouse, batch_id: int, summed: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        # If an earlier attempt stopped after writing a day, what it folded must not count twice.
+        self._drop_folded(warehouse, batch_id)
+        due, _ = recent_slices(warehouse, self.table, range(batch_id))
+        folded = summed(warehouse.read(self.table).where(due))
+        warehouse.replace_partitions(self.table, folded.withColumn("batch_id", F.lit(-batch_id)))
+        self._drop_folded(warehouse, batch_id)
+
+    def _drop_folded(self, warehouse: Warehouse, batch_id: int) -> None:
+        stored = {(day, int(batch)) for day, batch in warehouse.partitions(self.table)}
+        folded = [(day, n) for day, n in stored if (day, -batch_id) in stored and abs(n) < batch_id]
+        warehouse.drop_partitions(self.table, folded)

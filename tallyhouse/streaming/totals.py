@@ -12,12 +12,14 @@ from tallyhouse.functions.accounts import CREDIT, DEBIT, on_side
 from tallyhouse.functions.dates import utc_date, utc_hour_start
 from tallyhouse.functions.money import MONEY, or_zero, total
 from tallyhouse.marts import statements
-from tallyhouse.marts.legs import Valuation, lag_days, posting_legs, posting_range
+from tallyhouse.marts.legs import Valuation, account_timeline, lag_days, posting_legs, posting_range
+from tallyhouse.marts.rates import effective_rates
 from tallyhouse.marts.turnover import day_totals, value_totals
+from tallyhouse.operators.lookup import Lookup
 from tallyhouse.periods import DateRange
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.ledger import Ledger
-from tallyhouse.streaming.journal import Journal
+from tallyhouse.streaming.journal import Journal, Overlay
 from tallyhouse.streaming.runs import for_each_batch
 from tallyhouse.streaming.shares import DailyShares
 from tallyhouse.tables import BIGINT, DATE, INSTANT, INT, TURNOVER, Table, layout
@@ -26,6 +28,7 @@ from tallyhouse.warehouse.store import Warehouse
 _TURNOVER_SHARES = DailyShares.of(
     "turnover_shares", "on_date", account_rk=BIGINT, credit_amount=MONEY, debet_amount=MONEY
 )
+STREAMED_TURNOVER = Overlay(TURNOVER, ("on_date", "account_rk"))
 
 _HOURLY_COLUMNS = {
     "hour_start": INSTANT,
@@ -58,24 +61,31 @@ REFILL_QUEUE = Journal(
 )
 
 
+def _summed_turnover(shares: DataFrame) -> DataFrame:
+    sums = (total(side).alias(side) for side in ("credit_amount", "debet_amount"))
+    return shares.groupBy(*STREAMED_TURNOVER.keys).agg(*sums)
+
+
 def maintain_turnover(
     warehouse: Warehouse, ledger: Ledger, postings: DataFrame
 ) -> DataStreamWriter:
     """Keep the turnover mart equal to a fill from all postings of the stream, however late.
 
-    A batch replaces the days that it has postings for, so the stream must be their only source.
-    Roubles always come from a day's whole sums and are rounded once.
+    A batch sums, values and stores only the account-days that it has postings for, so the stream
+    must be their only source. Roubles always come from the whole sums and are rounded once.
     """
+    # Unlike the columns, their hash is never null. A collision would only refresh a further row.
+    account_day = F.xxhash64(*STREAMED_TURNOVER.keys).alias("account_day")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        days = _TURNOVER_SHARES.record(warehouse, batch_id, day_totals(batch))
-        totals = (
-            _TURNOVER_SHARES.read(warehouse, days)
-            .groupBy("on_date", "account_rk")
-            .agg(*(total(side).alias(side) for side in ("credit_amount", "debet_amount")))
-        )
-        rows = value_totals(totals, ledger.accounts, ledger.rates, DateRange.spanning(days))
-        warehouse.replace_partitions(TURNOVER, rows)
+        STREAMED_TURNOVER.take_over(warehouse)
+        moved = Lookup.of(day_totals(batch))
+        days = _TURNOVER_SHARES.record(warehouse, batch_id, moved.rows, summed=_summed_turnover)
+        shares = _TURNOVER_SHARES.read(warehouse, days).select("*", account_day)
+        totals = _summed_turnover(moved.select(account_day).attach(shares, ["account_day"], "left_semi"))
+        accounts = moved.select("account_rk").attach(ledger.accounts, ["account_rk"], "left_semi")
+        rows = value_totals(totals, accounts, ledger.rates, DateRange.spanning(days))
+        STREAMED_TURNOVER.record(warehouse, batch_id, rows)
 
     warehouse.create(TURNOVER)
     return for_each_batch(warehouse, "turnover", postings, store)
@@ -84,12 +94,20 @@ def maintain_turnover(
 def maintain_hourly_turnover(
     warehouse: Warehouse, ledger: Ledger, postings: DataFrame
 ) -> DataStreamWriter:
-    """Keep `HOURLY_TURNOVER`: legs and roubles per ledger account and UTC hour of arrival."""
+    """Keep `HOURLY_TURNOVER`: legs and roubles per ledger account and UTC hour of arrival.
+
+    The account versions are read once, when the job is built. Start it again after they change.
+    """
     arrival = {"received_on": utc_date("received_at"), "hour_start": utc_hour_start("received_at")}
     group = [*arrival, "ledger_account"]
+    timeline = account_timeline(ledger.accounts)
+
+    def summed(shares: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("legs", "debet_rub", "credit_rub"))
+        return shares.groupBy(*group).agg(*sums)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        valuation = Valuation.of(ledger, posting_range(batch))
+        valuation = Valuation(timeline, effective_rates(ledger.rates, posting_range(batch)))
         share = (
             valuation.valued_legs(batch.withColumns(arrival))
             .where(F.col("ledger_account").isNotNull())
@@ -100,10 +118,8 @@ def maintain_hourly_turnover(
                 or_zero(total(on_side(CREDIT, "amount_rub"))).alias("credit_rub"),
             )
         )
-        days = _HOURLY_SHARES.record(warehouse, batch_id, share)
-        sums = (F.sum(name).alias(name) for name in ("legs", "debet_rub", "credit_rub"))
-        hours = _HOURLY_SHARES.read(warehouse, days).groupBy(*group).agg(*sums)
-        warehouse.replace_partitions(HOURLY_TURNOVER, hours)
+        days = _HOURLY_SHARES.record(warehouse, batch_id, share, summed=summed)
+        warehouse.replace_partitions(HOURLY_TURNOVER, summed(_HOURLY_SHARES.read(warehouse, days)))
 
     warehouse.create(HOURLY_TURNOVER)
     return for_each_batch(warehouse, "hourly_turnover", postings, store)

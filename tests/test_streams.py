@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse import DateRange, Ledger, tables
 from tallyhouse.defaults import SEED_DATE
-from tallyhouse.plans import refills
+from tallyhouse.plans import accounts, fills, refills
 from tallyhouse.plans.accounts import KEYLESS_CHANGES
 from tallyhouse.streaming import ingest, queries, replay, runs, totals
 from tallyhouse.streaming.journal import Journal
-from tallyhouse.tables import AUDIT_LOG, BIGINT, TEXT, Table, layout
+from tallyhouse.streaming.shares import DailyShares
+from tallyhouse.tables import AUDIT_LOG, BIGINT, DATE, TEXT, Table, layout
 from tests import small_bank
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of, settings
 from tests.test_stream_queries import EXPECTED
 
 
@@ -124,3 +125,76 @@ def test_folding_a_journal_keeps_its_rows_and_drops_old_batches(spark, warehouse
     assert_rows(journal.read(warehouse, before=4), [(1, None), (3, "newer"), (4, "d")])
     assert_rows(warehouse.read(journal.table), [(1, None), (2, "back"), (3, "newer"), (4, "d")])
     assert_rows(warehouse.read(journal.entries).select("batch_id"), [(3,), (3,), (3,), (4,)])
+
+
+def test_journal_by_day_folds_only_the_days_that_changed(spark, warehouse):
+    table = Table("dm", "notes", layout(day=DATE, note=TEXT), ("day",))
+    journal = Journal(table, ("day",), fold_every=2)
+    journal.create(warehouse)
+    for batch_id, day in enumerate("11222"):
+        journal.record(warehouse, batch_id, frame(spark, table, [(f"2018-01-0{day}", str(batch_id))]))
+    assert_rows(journal.read(warehouse), [("2018-01-01", "1"), ("2018-01-02", "4")])
+    partitions = [("2018-01-01", "1"), ("2018-01-02", "3"), ("2018-01-02", "4")]
+    assert warehouse.partitions(journal.entries) == partitions
+
+
+def test_shares_count_once_although_their_folding_was_interrupted(spark, warehouse, monkeypatch):
+    shares = DailyShares(DailyShares.of("counts", "day", amount=BIGINT).table, fold_every=2)
+
+    def record(batch_id):
+        rows = frame(spark, "day date, amount long", [("2018-01-01", 10**batch_id)])
+        shares.record(warehouse, batch_id, rows)
+
+    for batch_id in range(5):
+        with monkeypatch.context() as patch:
+            patch.setattr(warehouse, "drop_partitions", lambda *_: None)
+            record(batch_id)
+        record(batch_id)
+    assert_rows(shares.read(warehouse, [date(2018, 1, 1)]).agg(F.sum("amount")), [(11111,)])
+    assert warehouse.partitions(shares.table) == [("2018-01-01", "-4"), ("2018-01-01", "4")]
+
+
+def test_one_posting_stores_two_rows_and_a_fill_takes_the_mart_back(spark, warehouse, tmp_path):
+    ledger, changes = small_bank.ledger(spark), totals.STREAMED_TURNOVER.changes
+    crowd = [("2018-01-09", number, 1, 1, 1) for number in range(100, 600)]
+    fills.fill_turnover(warehouse, ledger, [date(2018, 1, 31)])
+    for delivery in (crowd, [("2018-01-09", 100, 1, 5, 5)]):
+        frame(spark, tables.POSTINGS, delivery).write.parquet(str(tmp_path), "append")
+        postings = runs.stream_table(spark, str(tmp_path), tables.POSTINGS)
+        runs.catch_up(totals.maintain_turnover(warehouse, ledger, postings))
+    assert warehouse.read(changes.entries).where("batch_id = 1").count() == 2
+    streamed = rows_of(warehouse.read(tables.TURNOVER))
+    assert len(streamed) == 503 and (date(2018, 1, 9), 1, None, None, 505, 505) in streamed
+
+    fills.fill_turnover(warehouse, ledger, [date(2018, 1, 10)])
+    assert_rows(warehouse.read(tables.TURNOVER), [*streamed, *small_bank.TURNOVER[3:7]])
+
+
+def test_streamed_change_is_one_row_and_never_undoes_a_merged_one(spark, warehouse):
+    def change(account, change_id):
+        return (account, f"change {change_id}", *small_bank.ACCOUNTS[0][2:], change_id, "2018-01-01")
+
+    warehouse.replace(tables.ACCOUNTS, small_bank.ledger(spark).accounts)
+    accounts.merge_accounts(warehouse, frame(spark, tables.ACCOUNT_CHANGES, [change(1, 20)]))
+    feed = frame(spark, tables.ACCOUNT_CHANGES, [change(1, 10), change(2, 11)])
+    replay.replay_rows(feed, tables.ACCOUNT_CHANGES, partial(ingest.merge_account_changes, warehouse))
+    entries = warehouse.read(ingest.STREAMED_ACCOUNTS.changes.entries)
+    assert entries.where("batch_id = 0").count() == 2
+    expected = [change(1, 20)[:8], change(2, 11)[:8], *small_bank.ACCOUNTS[2:]]
+    assert_rows(warehouse.read(tables.MERGED_ACCOUNTS), expected)
+
+
+def test_compacted_postings_keep_their_rows(warehouse, tmp_path):
+    for number in range(3):
+        (tmp_path / f"{number}.csv").write_text(f"header\n9.1.2018;{number}\n")
+        runs.catch_up(ingest.load_posting_files(warehouse, str(tmp_path)))
+    ingest.compact_postings(warehouse)
+    stored = warehouse.read(ingest.STREAMED_POSTINGS)
+    assert_rows(stored.select("credit_account_rk", "batch_id"), [(0, -1), (1, -1), (2, 2)])
+
+
+@pytest.mark.usefixtures("crash_before_each_commit", "shuffled_deliveries")
+def test_state_on_disk_survives_restarts(spark, hostile_snapshot):
+    query = queries.stream_account_balance
+    with settings(spark, {runs._STATE_STORE: runs._ON_DISK}):
+        assert_matches_sql(query(spark, hostile_snapshot), EXPECTED[query], hostile_snapshot)
