@@ -11,9 +11,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.marts import routines
 from tallyhouse.periods import DateRange
-from tallyhouse.plans import accounts, close, exchange, fills, loads, refills
+from tallyhouse.plans import accounts, close, exchange, fills, loads, refills, sql_fills
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.extracts import Layout
 from tallyhouse.sources.ledger import Ledger
 from tallyhouse.streaming import alerts, ingest, totals
 from tallyhouse.streaming.runs import catch_up, stream_table
@@ -22,6 +24,8 @@ from tallyhouse.warehouse import audit
 from tallyhouse.warehouse.store import Warehouse
 
 _LOAD_SETTINGS = ("separator", "encoding", "stage", "description")
+_SHOWN_ROWS = 100
+_RESTATED = Table("dm", "dm_f101_restated_f", layout())
 
 _VALUED_STREAMS = {"turnover": totals.maintain_turnover, "hourly": totals.maintain_hourly_turnover}
 _POSTING_STREAMS = {
@@ -61,6 +65,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("path")
     for setting in _LOAD_SETTINGS:
         job.add_argument(f"--{setting}")
+    job.add_argument("--by-header", action="store_true", help="match fields by their header names")
+    job.add_argument("--further-columns", action="store_true", help="pass over unknown names")
+    job.add_argument("--multiline", action="store_true", help="quoted fields may span lines")
 
     jobs.add_parser("load-inbox", help="load all six source tables").add_argument("inbox")
     jobs.add_parser("seed", help="start the balance mart afresh").add_argument("day", type=day)
@@ -97,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("table", type=_table, help="schema.table in the warehouse")
     database.add_argument("--url", required=True, help="the JDBC address")
     database.add_argument("--login", type=_properties, default={}, help="a file of key=value lines")
+    database.add_argument("--connections", type=int, help="how many tasks may connect at a time")
     job = jobs.add_parser("publish", parents=[database], help="copy a table to a database")
     job.add_argument("target")
     job = jobs.add_parser("fetch", parents=[database], help="store a database query as a table")
@@ -108,12 +116,17 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("path")
     jobs.add_parser("reload-rates", help="load rates and refill turnover").add_argument("path")
     jobs.add_parser("merge-accounts", help="merge a Parquet feed of changes").add_argument("path")
+    job = jobs.add_parser("restate", help="merge account changes and correct the closed months")
+    job.add_argument("months", type=_month, nargs=2, help="the first and the last, as yyyy-MM")
+    job.add_argument("path")
+    jobs.add_parser("store-routines", help="store the SQL routines and print the fill scripts")
 
     job = jobs.add_parser("stream", help="work off the files that have landed since the last run")
     job.add_argument("stream", choices=_STREAMS)
     job.add_argument("landing")
 
     jobs.add_parser("compact-log", help="merge the audit log's small files")
+    jobs.add_parser("compact-postings", help="merge the batches of the streamed posting table")
     jobs.add_parser("truncate", help="remove a table's rows").add_argument("table", type=_table)
     jobs.add_parser("show", help="print a table's first rows").add_argument("table", type=_table)
     return parser
@@ -124,9 +137,14 @@ def _load_settings(options: argparse.Namespace) -> loads.Load:
     standard = {(load.table.schema_name, load.table.name): load for load in loads.STANDARD_LOADS}
     load = standard.get((options.table.schema_name, options.table.name), loads.Load(options.table))
     given = {name: getattr(options, name) for name in _LOAD_SETTINGS}
+    given["layout"] = Layout(options.by_header, options.further_columns, options.multiline)
     return replace(load, **{name: value for name, value in given.items() if value is not None})
 
 
+def _database(options: argparse.Namespace) -> Database:
+    return Database(options.url, options.login, options.connections)
+
+
 def _stream(name: str, landing: str, warehouse: Warehouse, ledger: Ledger) -> DataStreamWriter:
     if name == "posting-files":
         return ingest.load_posting_files(warehouse, landing)
@@ -142,9 +160,10 @@ def _stream(name: str, landing: str, warehouse: Warehouse, ledger: Ledger) -> Da
 def _run(options: argparse.Namespace, warehouse: Warehouse, ledger: Ledger) -> DataFrame | None:
     match options.job:
         case "load":
-            return loads.load_table(warehouse, options.path, _load_settings(options))
+            counts = loads.load_table(warehouse, options.path, _load_settings(options))
+            return loads.record_file_counts(warehouse, counts)
         case "load-inbox":
-            return loads.load_inbox(warehouse, options.inbox)
+            return loads.record_file_counts(warehouse, loads.load_inbox(warehouse, options.inbox))
         case "seed":
             fills.create_balance_mart(warehouse, ledger, options.day)
         case "fill-turnover":
@@ -170,11 +189,11 @@ def _run(options: argparse.Namespace, warehouse: Warehouse, ledger: Ledger) -> D
             days = DateRange.month_of(options.month)
             return exchange.export_balances(warehouse, options.path, days).orderBy("on_date")
         case "publish":
-            rows, database = warehouse.read(options.table), Database(options.url, options.login)
+            rows, database = warehouse.read(options.table), _database(options)
             table = options.table.with_columns_of(rows)
             exchange.publish_table(warehouse, table, rows, database, options.target)
         case "fetch":
-            source = (Database(options.url, options.login), options.query)
+            source = (_database(options), options.query)
             exchange.import_query(warehouse, *source, options.table, options.split_by)
         case "absorb-late":
             late = warehouse.spark.read.schema(POSTINGS.schema).parquet(options.path)
@@ -184,14 +203,25 @@ def _run(options: argparse.Namespace, warehouse: Warehouse, ledger: Ledger) -> D
         case "merge-accounts":
             changes = warehouse.spark.read.schema(ACCOUNT_CHANGES.schema).parquet(options.path)
             accounts.merge_accounts(warehouse, changes)
+        case "restate":
+            changes = warehouse.spark.read.schema(ACCOUNT_CHANGES.schema).parquet(options.path)
+            closed = DateRange(options.months[0], DateRange.month_of(options.months[1]).last)
+            restated = close.restate_for_account_changes(warehouse, ledger, changes, closed)
+            warehouse.replace(_RESTATED.with_columns_of(restated), restated)
+            return restated.groupBy("from_date").count().orderBy("from_date")
+        case "store-routines":
+            routines.store_routines(warehouse)
+            print(sql_fills.turnover_script(warehouse), sql_fills.balance_script(warehouse), sep="\n")
         case "stream":
             catch_up(_stream(options.stream, options.landing, warehouse, ledger))
         case "compact-log":
             audit.compact(warehouse)
+        case "compact-postings":
+            ingest.compact_postings(warehouse)
         case "truncate":
             warehouse.truncate(options.table)
         case "show":
-            return warehouse.read(options.table)
+            return warehouse.read(options.table).limit(_SHOWN_ROWS)
     return None
 
 
@@ -207,4 +237,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         ledger = Ledger.in_warehouse(warehouse)
     outcome = _run(options, warehouse, ledger)
     if outcome is not None:
-        outcome.show(100, truncate=False)
+        # Every outcome is a summary by table or by day; details are stored.
+        outcome.show(outcome.count(), truncate=False)

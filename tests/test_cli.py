@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse import cli, tables
 from tallyhouse.marts.balances import rows_of_day
+from tallyhouse.plans.loads import LOADED_FILES
 from tallyhouse.sources.database import Database
 from tallyhouse.tables import BALANCES, FORM_101_COPY, TURNOVER
 from tallyhouse.warehouse import audit
@@ -43,6 +44,15 @@ def test_from_files_to_the_report_in_steps_or_at_once(run, warehouse, tmp_path):
     assert_rows(rows_of_day(warehouse.read(BALANCES), JANUARY.last), small_bank.CLOSING)
 
 
+def test_load_accounts_for_every_one_of_many_files(run, warehouse, tmp_path, capsys):
+    for number in range(130):
+        (tmp_path / f"{number}.csv").write_text(f"header\n{number}\n")
+    run("load", "ds.md_exchange_rate_d", str(tmp_path))
+    counts = [("md_exchange_rate_d", f"{number}.csv", 1, 1, 0) for number in range(130)]
+    assert_rows(warehouse.read(LOADED_FILES), counts)
+    assert "|md_exchange_rate_d|130|130|130|0|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_each_run_of_a_stream_takes_only_the_new_files(spark, run, warehouse, tmp_path):
     run("load-inbox", small_bank.write_inbox(tmp_path))
     landing = str(tmp_path / "landing")
