@@ -29,7 +29,7 @@ def one_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """
     rows = rows.where(F.col(key).isNotNull())
     repeated = Lookup.of(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
-    if repeated.rows.isEmpty():
+    if repeated.was_empty:
         return rows
     whole = F.struct("*")
     chosen = (

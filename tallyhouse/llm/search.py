@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import flattened, offsets_of, rows_of
 from tallyhouse.llm.corpus import one_per_id
 from tallyhouse.scratch import materialize_measured
+from tallyhouse.session import shuffle_tasks
 
 # With squared lengths below this, no inner product leaves the range of a long.
 _MAX_SQUARED_LENGTH = 2.0**62
@@ -131,7 +132,7 @@ def top_k(
         _stored(queries, block_rows),
         _stored(candidates, shard_rows),
     )
-    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(queries.sparkSession)
 
     def in_tiles(vectors: DataFrame, first: Column, count: int, step: int) -> DataFrame:
         tiles = F.sequence(first, first + (count - 1) * step, F.lit(step).cast("long"))
