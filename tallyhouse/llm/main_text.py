@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -38,6 +38,7 @@ _BLOCKS = frozenset(
     pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_RUNNING_TEXT = _HEADINGS | frozenset("blockquote body dd dl dt li ol p pre ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset(
     """audio button canvas datalist iframe noembed noframes noscript object select svg template
@@ -53,9 +54,7 @@ _FURNITURE_WORDS = frozenset(
     promo related replies reply search share sharing sidebar social sponsor sponsored subscribe
     toolbar topbar widget""".split()
 )
-_ARTICLE_NAME = re.compile(
-    r"article|main|post|story|(article|entry|main|post|story)[-_]?(body|content|text)"
-)
+_ARTICLE_NAME = re.compile(r"article|post|story|(article|entry|post|story)[-_]?(body|content|text)")
 # A class such as "has-sidebar" or "tag-cookies" says nothing about the element that bears it.
 _MODIFIER = re.compile(r"(category|has|no|tag|with|without)[-_]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -77,7 +76,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 # Python refuses numbers of thousands of digits, and no code point has more than seven.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-_GOOD, _LIKELY, _SHORT, _BAD = "good", "likely", "short", "bad"
+_UNMARKED, _MAIN, _ARTICLE = range(3)
+# A block is likely if it reads like prose but is not long, and odd if it is long but does not.
+_GOOD, _LIKELY, _SHORT, _ODD, _BAD = "good", "likely", "short", "odd", "bad"
 
 
 @dataclass(frozen=True)
@@ -94,39 +95,45 @@ class BlockRules:
 
 
 class _Place(NamedTuple):
-    """What the open elements say about the text inside them."""
+    """What the open elements say about the text inside them.
+
+    `mark` is how definitely they call it the article. Running text has the number of the
+    `container` that it shares with its fellow paragraphs.
+    """
 
     tag: str = ""
     unread: bool = False
     furniture: bool = False
-    article: bool = False
+    mark: int = _UNMARKED
     header: bool = False
     form: bool = False
-    heading: bool = False
     link: bool = False
+    block: str = ""
+    container: int = 0
 
-    def enter(self, tag: str, attributes: dict[str, str]) -> _Place:
+    def enter(self, tag: str, attributes: dict[str, str], number: int) -> _Place:
         names, hidden = [], False
         if attributes and tag not in ("html", "body"):
             given = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
             names = [name for name in given.split() if not _MODIFIER.match(name)]
             hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
-        named_furniture = tag != "main" and any(
-            word.lower() in _FURNITURE_WORDS for name in names for word in _NAME_WORD.findall(name)
-        )
-        article = tag in ("article", "main") or any(
-            _ARTICLE_NAME.fullmatch(name.lower()) for name in names
-        )
+        words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
+        furniture = self.furniture or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
+        mark = _MAIN if tag == "main" or "main" in names else _UNMARKED
+        if tag == "article" or any(_ARTICLE_NAME.fullmatch(name.lower()) for name in names):
+            mark = _ARTICLE
         return _Place(
             tag,
             self.unread or tag in _UNREAD or bool(hidden),
-            self.furniture or tag in _FURNITURE_TAGS or named_furniture,
-            self.article or article,
-            not article and (self.header or tag == "header" or "header" in names),
+            # A wrapper may be named after the sidebar that it holds beside the main part.
+            furniture and tag != "main",
+            max(self.mark, mark),
+            not mark and (self.header or tag == "header" or "header" in words),
             # Some sites wrap the whole page in a form, so an article inside one still counts.
-            not article and (self.form or tag == "form"),
-            tag in _HEADINGS or (self.heading and tag not in _BLOCKS),
+            not mark and (self.form or tag == "form"),
             self.link or (tag == "a" and "href" in attributes),
+            tag if tag in _BLOCKS else self.block,
+            number if tag in _BLOCKS and tag not in _RUNNING_TEXT else self.container,
         )
 
 
@@ -143,7 +150,7 @@ class _BlockCutter:
         self.blocks: list[_Block] = []
         self._open, self._open_tags = [_Place()], Counter()
         self._pieces: list[tuple[str, _Place]] = []
-        self._after_break = False
+        self._after_break, self._numbers = False, count(1)
 
         html, position = _OVERLONG_REFERENCE.sub(r"&#\1", html), 0
         for markup in _MARKUP.finditer(html):
@@ -167,8 +174,12 @@ class _BlockCutter:
             self._text(" ")
             self._after_break = True
         elif tag not in _VOID and (tag == "a" or not attributes.endswith("/")):
-            given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-            self._open.append(self._open[-1].enter(tag, given))
+            pairs = _ATTRIBUTE.findall(attributes)
+            given = {name.lower(): value.strip("\"'") for name, value in pairs}
+            place = self._open[-1].enter(tag, given, next(self._numbers))
+            # By the HTML standard, an article within an article is a comment on it or the like.
+            is_comment = tag == "article" and self._open_tags[tag] > 0
+            self._open.append(place._replace(furniture=True) if is_comment else place)
             self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -195,14 +206,16 @@ class _BlockCutter:
             self.blocks.append(_Block(text, linked / len(text), place))
 
 
-def _first_label(block: _Block, page_has_article: bool, rules: BlockRules) -> str:
-    place = block.place
-    if place.furniture or place.form or (page_has_article and not place.article):
-        return _BAD
-    if place.header and not (place.article and place.heading):
-        return _BAD
-    link_limit = rules.max_article_link_density if place.article else rules.max_link_density
-    if block.link_density > link_limit:
+def _lies_outside(place: _Place, page_mark: int) -> bool:
+    """Whether the markup itself sets a block apart from the article."""
+    is_title = place.mark and place.block in _HEADINGS and (place.header or place.block == "h1")
+    beside_article = place.header or place.mark < page_mark
+    return place.furniture or place.form or (beside_article and not is_title)
+
+
+def _first_label(block: _Block, page_mark: int, rules: BlockRules) -> str:
+    link_limit = rules.max_article_link_density if block.place.mark else rules.max_link_density
+    if _lies_outside(block.place, page_mark) or block.link_density > link_limit:
         return _BAD
     if len(block.text) < rules.short_length:
         return _SHORT
@@ -210,8 +223,7 @@ def _first_label(block: _Block, page_has_article: bool, rules: BlockRules) -> st
     stop_density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
         return _GOOD
-    # Tables, code and other languages have few stop words, yet belong to an article around them.
-    return _LIKELY if stop_density >= rules.low_stop_density or place.article else _BAD
+    return _LIKELY if stop_density >= rules.low_stop_density else _ODD
 
 
 def _nearest(labels: Sequence[str], skipped: set[str]) -> list[tuple[str, str]]:
@@ -224,28 +236,39 @@ def _nearest(labels: Sequence[str], skipped: set[str]) -> list[tuple[str, str]]:
     return list(zip(before(labels), reversed(before(labels[::-1])), strict=True))
 
 
-def _kept(blocks: Sequence[_Block], labels: Sequence[str]) -> list[bool]:
-    """The second pass. In a marked article, the article's own edges count as good neighbours."""
-    if _GOOD not in labels:
-        labels = [_GOOD if label == _LIKELY else label for label in labels]
+def _final_labels(blocks: Sequence[_Block], labels: Sequence[str]) -> list[str]:
+    """The second pass, which settles first the likely blocks and then the short ones.
+
+    Nearest of all are a block's fellows in one container, and a marked article around it. They
+    also vouch for tables, code and other languages, which have few stop words.
+    """
+    anchors = _GOOD if _GOOD in labels else _LIKELY
+    good_containers = {b.place.container for b, label in zip(blocks, labels) if label == anchors}
+
+    def is_vouched_for(place: _Place) -> bool:
+        return bool(place.mark or (place.container and place.container in good_containers))
+
+    labels = [
+        _GOOD if label == anchors or (label != _BAD and is_vouched_for(block.place)) else label
+        for block, label in zip(blocks, labels)
+    ]
     labels = [
-        (_GOOD if _GOOD in around or block.place.article else _BAD) if label == _LIKELY else label
-        for block, label, around in zip(blocks, labels, _nearest(labels, {_LIKELY, _SHORT}))
+        _GOOD if label == _LIKELY and _GOOD in around else label
+        for label, around in zip(labels, _nearest(labels, {_LIKELY, _SHORT}))
     ]
+    headings = (block.place.block in _HEADINGS for block in blocks)
     return [
-        block.place.article or (after == _GOOD and (before == _GOOD or block.place.heading))
-        if label == _SHORT
-        else label == _GOOD
-        for block, label, (before, after) in zip(blocks, labels, _nearest(labels, {_SHORT}))
+        _GOOD if label == _SHORT and after == _GOOD and (before == _GOOD or heading) else label
+        for heading, label, (before, after) in zip(headings, labels, _nearest(labels, {_SHORT}))
     ]
 
 
 def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
     """The blocks of one page that the rules keep, in page order, one per line."""
     blocks = _BlockCutter(html or "").blocks
-    has_article = any(block.place.article and not block.place.furniture for block in blocks)
-    labels = [_first_label(block, has_article, rules) for block in blocks]
-    return "\n".join(block.text for block, kept in zip(blocks, _kept(blocks, labels)) if kept)
+    mark = max((block.place.mark for block in blocks if not block.place.furniture), default=0)
+    labels = _final_labels(blocks, [_first_label(block, mark, rules) for block in blocks])
+    return "\n".join(block.text for block, label in zip(blocks, labels) if label == _GOOD)
 
 
 def extract_main_text(

@@ -24,6 +24,7 @@ MENU = "<ul>" + '<li><a href="/a">Section of the site</a>' * 5 + "</ul>"
         (f"<p>{LONG}<p>{'cheap widgets gadgets ' * 20}", [LONG]),
         (f"{MENU}<p>{MEDIUM}{MENU}", [MEDIUM]),
         (f'<p>{LONG}<p><a href="/x">{LONG}</a>', [LONG]),
+        (f"<div>Sign in</div><div><p>Hi.<p>{LONG}<ul><li>Bye.</div><p>© Us", ["Hi.", LONG, "Bye."]),
         (f"<table><tr><td>{MENU}<td>{LONG}<br><br>{LONG}</table>", [LONG, LONG]),
     ],
 )
@@ -61,6 +62,14 @@ def test_marked_article_keeps_its_short_and_odd_blocks():
     assert main_text(page).split("\n") == expected
 
 
+def test_article_is_preferred_to_the_rest_of_the_main_part():
+    page = (
+        '<div class="content-sidebar-wrap"><main><h1>Title</h1><article><p>Text.'
+        f"<article>{LONG}</article></article><div>{LONG}</div></main></div>"
+    )
+    assert main_text(page) == "Title\nText."
+
+
 def test_deep_nesting_and_absurd_references_are_survived():
     page = "<main>" + "<div><b>" * 20_000 + "deep &#" + "9" * 5000 + ";<![bad " + "</i>" * 20_000
     assert main_text(page) == "deep �"
