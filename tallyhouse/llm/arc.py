@@ -78,7 +78,8 @@ def parse_arc(file: bytes) -> Iterator[Capture | Fault]:
             if line.isspace():
                 continue
             # The length is the last field in both versions, so either finds that of a file header.
-            fields = _HEADER_LINES[b"1" if line.startswith(_FILE_HEADER) else version].fullmatch(line)
+            form = _HEADER_LINES[b"1" if line.startswith(_FILE_HEADER) else version]
+            fields = form.fullmatch(line)
             if not fields and not lost:
                 yield Fault(offset, "unreadable header line")
             if lost := not fields:
@@ -96,7 +97,8 @@ def parse_arc(file: bytes) -> Iterator[Capture | Fault]:
             if lost := bool(ending.strip()):
                 yield Fault(offset, "wrong declared length")
                 continue
-            url, ip, kind = (fields[n].decode(errors="replace") for n in ("url", "ip", "content_type"))
+            texts = fields.group("url", "ip", "content_type")
+            url, ip, kind = (text.decode(errors="replace") for text in texts)
             try:
                 yield Capture(offset, url, ip, _instant(fields["date"]), kind, content)
             except ValueError:

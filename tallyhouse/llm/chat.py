@@ -157,7 +157,7 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     """Read the turns and the masked text back from formatted conversations and fingerprint them."""
     turns, loss = F.col("turns"), F.col("loss")
     line_end = F.lit("\n")
-    lines = F.transform(turns, lambda turn: F.concat(turn["role"], line_end, turn["text"], line_end))
+    lines = F.transform(turns, lambda it: F.concat(it["role"], line_end, it["text"], line_end))
     read_back = {
         "turns": template.parse_turns(F.col("formatted")),
         "loss": template.masked_text(F.col("formatted"), F.col("loss_spans")),

@@ -1,4 +1,4 @@
-"""The corpus results that SQL can state, for DuckDB. The tests compare the Spark results with them."""
+"""The corpus results in DuckDB SQL, which the tests compare the Spark results with."""
 
 BENCHMARK_LEAKS_SQL = r"""
 WITH words AS (

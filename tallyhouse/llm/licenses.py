@@ -145,7 +145,8 @@ def _diagonals(documents: DataFrame, positions: DataFrame) -> DataFrame:
         .join(F.broadcast(positions), "hash", "left")
         .where(template_place.isNotNull() | (F.coalesce(place, F.lit(0)) == 0))
         .withColumn("n_words", F.size("words").cast("long"))
-        .select(*_DOCUMENT, *_TEMPLATE, (place - template_place).alias("diagonal"), vote.alias("vote"))
+        .withColumn("diagonal", place - template_place)
+        .select(*_DOCUMENT, *_TEMPLATE, "diagonal", vote.alias("vote"))
         .groupBy(*_DOCUMENT, *_TEMPLATE, "diagonal")
         .agg(F.collect_set("vote").alias("votes"))
     )

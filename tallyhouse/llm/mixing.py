@@ -89,7 +89,8 @@ def _plan(documents: DataFrame, recipe: Recipe) -> DataFrame:
     # The prefix gives the null source a queue that no named source shares.
     queue = F.coalesce(F.concat(F.lit("+"), "source"), F.lit("-")).alias("queue")
     size = F.col("size")
-    sizes = materialize(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    words = word_count(F.col("text"))
+    sizes = materialize(documents.select("doc_id", "source", words.alias("size")))
     totals = materialize(sizes.groupBy("source").agg(F.sum(size).alias("source_size")))
     budget = recipe.budget_share * (totals.agg(F.sum("source_size")).first()[0] or 0)
     sources = _targets(recipe.weighting(totals), budget, recipe.max_epochs)
@@ -110,7 +111,8 @@ def _plan(documents: DataFrame, recipe: Recipe) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.col("end") - size)).alias("offsets"))
     )
-    return sized.join(taken, "doc_id", "left").withColumn("offsets", F.coalesce("offsets", F.array()))
+    offsets = F.coalesce("offsets", F.array())
+    return sized.join(taken, "doc_id", "left").withColumn("offsets", offsets)
 
 
 def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:

@@ -127,7 +127,7 @@ def links_between(texts: pa.Array, split: int, similarity: Similarity) -> np.nda
 
 
 def first_connected(links: np.ndarray) -> np.ndarray:
-    """Number the rows and then the columns of a link matrix: the first that each is connected to."""
+    """For each row and then each column of a link matrix, the first that it is connected to."""
     left, right = np.nonzero(links)
     right = right + len(links)
     labels = np.arange(sum(links.shape))

@@ -59,7 +59,8 @@ def test_damage_is_reported_and_the_rest_is_read():
     }
     file = file_header(1) + good.join(damaged.values()) + good + good[:-3]
     read = [r.reason if isinstance(r, Fault) else r.content for r in parse_arc(file)]
-    assert read == [part for reason in damaged for part in (reason, b"fine")] + ["cut off or damaged"]
+    recovered = [part for reason in damaged for part in (reason, b"fine")]
+    assert read == [*recovered, "cut off or damaged"]
     assert list(parse_arc(file_header(3) + good)) == [Fault(0, "unknown version")]
     assert list(parse_arc(gzip.compress(good)[:30]))[-1].reason == "cut off or damaged"
 
@@ -79,8 +80,10 @@ def test_repeated_payloads_revisit_the_earliest_capture(spark, tmp_path):
     rows = records.collect()
     assert len({row.record_id for row in rows}) == len(rows) == 55
     stored = {row.url[7]: row for row in rows if row.record_type == "response"}
-    assert {name: row.payload for name, row in stored.items()} == {"b": b"x", "c": b"same", "d": b"x"}
-    revisits = [(r.refers_to, r.payload_digest, r.payload) for r in rows if r.record_type == "revisit"]
+    payloads = {name: row.payload for name, row in stored.items()}
+    assert payloads == {"b": b"x", "c": b"same", "d": b"x"}
+    later = [row for row in rows if row.record_type == "revisit"]
+    revisits = [(row.refers_to, row.payload_digest, row.payload) for row in later]
     assert revisits == [(stored["c"].record_id, digest(b"same"), None)] * 52
 
 
@@ -94,7 +97,8 @@ def test_files_hold_one_well_formed_record_per_gzip_member(spark, tmp_path):
         while rest:
             member = zlib.decompressobj(31)
             header, _, block = member.decompress(rest).partition(b"\r\n\r\n")
-            rest, fields = member.unused_data, dict(re.findall("\r\n(.+?): ([^\r]*)", header.decode()))
+            rest = member.unused_data
+            fields = dict(re.findall("\r\n(.+?): ([^\r]*)", header.decode()))
             assert member.eof and header.startswith(b"WARC/1.1\r\n") and block.endswith(b"\r\n\r\n")
             assert fields["Content-Length"] == str(len(block) - 4)
             assert fields["WARC-Block-Digest"] == f"sha1:{digest(block[:-4])}"
@@ -115,7 +119,7 @@ def test_odd_rows(spark, tmp_path):
     arc_files = [(None, arc_file), ("null", None), ("empty", b""), ("bad", b"no archive"), *twice]
     faults, records = converted(spark, tmp_path / "out", arc_files)
     assert_rows(faults, [("bad", 0, "unreadable header line")])
-    expected = [(len(payload), digest(payload), None) for payload in [*payloads, b"again", b"again"]]
+    expected = [(len(payload), digest(payload)) for payload in [*payloads, b"again", b"again"]]
     assert_rows(records.select("payload_bytes", "payload_digest", "fault"), expected)
     for result in converted(spark, tmp_path / "nothing", []):
         assert_rows(result, [])
@@ -125,7 +129,6 @@ def test_reader_marks_damage(spark):
     header = b"WARC/1.0\r\nWARC-Payload-Digest: sha1:%b\r\nContent-Length: 2\r\n\r\n"
     whole = header % digest(b"ok").encode() + b"ok\r\n\r\n"
     warc_files = [("a", whole), ("b", whole.replace(b"ok", b"no")), ("c", whole[:-5]), ("d", b"x")]
-    assert_rows(
-        read_warc(frame(spark, FILES, [*warc_files, ("e", None)])).select("path", "fault"),
-        [("a",), ("b", "wrong payload digest"), ("c", "cut off or damaged"), ("d", "unreadable header")],
-    )
+    faults = [None, "wrong payload digest", "cut off or damaged", "unreadable header"]
+    records = read_warc(frame(spark, FILES, [*warc_files, ("e", None)]))
+    assert_rows(records.select("path", "fault"), zip("abcd", faults))

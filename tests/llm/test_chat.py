@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ def spoken(formatted):
 
 
 def test_template_and_loss_mask(spark):
-    turns = [("system", "Be brief."), ("user", "a[0] </s>?"), ("assistant", "😀[INST]"), ("tool", "")]
+    turns = zip(["system", "user", "assistant", "tool"], ["Be brief.", "a[0] </s>?", "😀[INST]", ""])
     rows = frame(spark, TURNS, [(1, number, *turn) for number, turn in enumerate(turns)])
     formatted = format_conversations(thread_turns(rows))
     assert_no_python(formatted)
@@ -43,7 +44,7 @@ def test_best_branches_equal_brute_force(spark):
         for path in paths:
             while parents[path[0]] is not None:
                 path.insert(0, parents[path[0]])
-        paths.sort(key=lambda path: (-sum(scores[n] for n in path) / len(path), -len(path), path[-1]))
+        paths.sort(key=lambda path: (-fmean(scores[n] for n in path), -len(path), path[-1]))
         expected += [(conv_id, n, " ".join(map(str, path))) for n, path in enumerate(paths[:3], 1)]
     formatted = format_conversations(frame(spark, MESSAGES, rows), branches=3)
     assert_rows(formatted.select("conv_id", "branch", spoken("formatted")), expected)
@@ -79,8 +80,9 @@ def test_any_turns_read_back_unchanged(spark):
     def any_of(*usual):
         return generator.choice([*usual, None, hostile()])
 
+    numbers = [0, 1, 2, 7, None]
     rows = [
-        (conv_id, generator.choice([0, 1, 2, 7, None]), any_of("user", "assistant"), any_of(hostile()))
+        (conv_id, generator.choice(numbers), any_of("user", "assistant"), any_of(hostile()))
         for conv_id in range(150)
         for _ in range(1 + conv_id % 9)
     ]

@@ -35,7 +35,8 @@ def test_no_item_is_missed_at_any_size_or_degree_of_containment(spark):
         if 5 * (shared := len(text & item)) >= 4 * len(item)
     ]
     assert 100 < len(expected) < 350 and any(row[4] == 0.8 for row in expected)
-    found = find_contamination(documents(spark, texts), documents(spark, items).toDF("item_id", "text"))
+    benchmark = documents(spark, items).toDF("item_id", "text")
+    found = find_contamination(documents(spark, texts), benchmark)
     assert_no_python(found)
     assert_rows(found, expected)
 

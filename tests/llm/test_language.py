@@ -83,7 +83,7 @@ def test_odd_rows(spark, models):
         (utterance("zh", 1, 300_000), "zh", False),
         ("kato " + "совсем другой язык " * 10, "ka", True),
     ]
-    rows = with_clutter(documents(spark, [text for text, _, _ in cases]), "score", "rejected", "fit")
+    rows = with_clutter(documents(spark, [case[0] for case in cases]), "score", "rejected", "fit")
     found = identify_language(rows, models)
     assert_rows(found.select("text", "lang_pred", "rejected"), cases)
     for language, score in rows_of(found.select("lang_pred", "score")):
@@ -99,7 +99,8 @@ def test_languages_that_tie_go_by_name(spark):
 
 
 def test_pruned_models_stay_small_and_still_tell_the_languages_apart(spark):
-    pruned = train_language_models(frame(spark, LABELLED, TRAINING), training=Training(max_grams=30))
+    training = Training(max_grams=30)
+    pruned = train_language_models(frame(spark, LABELLED, TRAINING), training=training)
     assert sum(len(arrays[0]) for arrays in pruned.arrays.values()) <= 60
     found = identify_language(frame(spark, LABELLED, TRAINING), pruned)
     assert found.where("lang_pred <> lang OR rejected").isEmpty()
@@ -109,7 +110,8 @@ def test_empty_tables(spark, models):
     assert identify_language(documents(spark, []), models).isEmpty()
     nothing_learned = train_language_models(frame(spark, LABELLED, []))
     found = identify_language(documents(spark, ["words", None]), nothing_learned)
-    assert_rows(found.select("doc_id", "lang_pred", "rejected"), [(0, "und", False), (1, "und", True)])
+    expected = [(0, "und", False), (1, "und", True)]
+    assert_rows(found.select("doc_id", "lang_pred", "rejected"), expected)
 
 
 def test_held_out_documents_are_identified_and_kept(spark, snapshot):

@@ -49,13 +49,17 @@ def test_base_phrases_count_every_exact_place_and_no_other(spark, tmp_path):
     assert_matches_sql(found.select(*BASE_COLUMNS), BASE_PHRASE_PLACES_SQL, tmp_path)
     assert_rows(
         found.where("score > 0").select("doc_id", "n_base", "first_word", "last_word", "labels"),
-        [(0, 3, 0, 6, "cc-by-nc"), (1, 1, 3, 3, "mit"), (4, 2, 1, 7, "all-rights-reserved,apache-2,mit")],
+        [
+            (0, 3, 0, 6, "cc-by-nc"),
+            (1, 1, 3, 3, "mit"),
+            (4, 2, 1, 7, "all-rights-reserved,apache-2,mit"),
+        ],
     )
 
 
 def test_odd_rows(spark):
     long_text = " ".join(prose(0, 100_000)) + " cc by nc" * 3000
-    rows = [(1, None), (2, ""), (None, "cc by nc"), (4, "cc by sa"), (4, "cc by sa"), (5, long_text)]
+    rows = [(1, None), (2, ""), (None, "cc by nc"), *[(4, "cc by sa")] * 2, (5, long_text)]
     found = scan_licenses(with_clutter(frame(spark, DOCUMENTS, rows), "label", "hash", "words"))
     sizes = found.selectExpr("doc_id", "n_words", "size(spans)")
     assert_rows(sizes, [(1, 0, 0), (2, 0, 0), (None, 3, 1), (4, 3, 1), (5, 109_000, 3000)])

@@ -10,7 +10,7 @@ from tallyhouse.llm.main_text import extract_main_text, main_text
 from tests.llm.support import stored_rows
 from tests.support import assert_rows, frame
 
-LONG = "The keeper of the lighthouse wrote in the log that it was a calm night at sea. " * 3 + "End."
+LONG = "The keeper of the light wrote in the log that it was a calm night at sea. " * 3 + "End."
 MEDIUM = "It was the first of many letters that she sent to the harbour master in that year."
 MENU = "<ul>" + '<li><a href="/a">Section of the site</a>' * 5 + "</ul>"
 
@@ -18,7 +18,7 @@ MENU = "<ul>" + '<li><a href="/a">Section of the site</a>' * 5 + "</ul>"
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
-        (f"{MENU}<h1>Title</h1><p>{LONG}<p>Yes.<p>{LONG}<p>Bye{MENU}", ["Title", LONG, "Yes.", LONG]),
+        (f"{MENU}<h1>Log</h1><p>{LONG}<p>Yes.<p>{LONG}<p>Bye{MENU}", ["Log", LONG, "Yes.", LONG]),
         (f"<div>Sign in</div><div>{LONG}</div><div>{MEDIUM}</div><div>© Us</div>", [LONG, MEDIUM]),
         (f"<p>{LONG}{MENU}<p>{MEDIUM}{MENU}", [LONG]),
         (f"<p>{LONG}<p>{'cheap widgets gadgets ' * 20}", [LONG]),
@@ -49,7 +49,8 @@ def test_unmarked_pages_are_judged_by_the_block_rules(page, blocks):
 )
 def test_furniture_goes_however_much_it_reads_like_prose(furniture):
     for page in ("<p>{0}</p>{1}<p>{0}</p>", "<article><p>{0}</p>{1}<p>{0}</p></article>"):
-        assert main_text(page.format(LONG, furniture.format("Not this. " + LONG))) == f"{LONG}\n{LONG}"
+        text = main_text(page.format(LONG, furniture.format("Not this. " + LONG)))
+        assert text == f"{LONG}\n{LONG}"
 
 
 def test_marked_article_keeps_its_short_and_odd_blocks():

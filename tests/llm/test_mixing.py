@@ -45,7 +45,8 @@ def assert_near_targets(mixed, sizes):
 def test_small_sources_run_dry_and_reruns_agree(spark):
     counts = {"Z": 2, "a": 600, "b": 90, "c": 60, "é": 0, None: 50}
     sources = [source for source, count in counts.items() for _ in range(count)]
-    rows = [(n, source, "word " * (1 + n % 5)) for n, source in enumerate(sources)] + [(-1, "é", "")]
+    rows = [(n, source, "word " * (1 + n % 5)) for n, source in enumerate(sources)]
+    rows.append((-1, "é", ""))
     first, second = (
         plan_mix(frame(spark, SOURCED, given).repartition(parts), queries.STANDARD_MIX)
         for given, parts in ((rows, 1), (rows[::-1], 7))

@@ -22,8 +22,8 @@ def test_many_tiles_and_ties_equal_brute_force(spark, skip_self):
     generator = random.Random(0)
     terms = [0] * 30 + [-1, 2**40, *range(40)]
     vectors = {
-        number - 20: {term: generator.randint(-2, 2) for term in generator.sample(terms, number % 6)}
-        for number in range(300)
+        n - 20: {term: generator.randint(-2, 2) for term in generator.sample(terms, n % 6)}
+        for n in range(300)
     }
     asked = dict(list(vectors.items())[::7])
     expected = []
@@ -33,7 +33,7 @@ def test_many_tiles_and_ties_equal_brute_force(spark, skip_self):
             for vec_id, vector in vectors.items()
             if not (skip_self and vec_id == query_id)
         )
-        expected += [(query_id, n, vec_id, -score) for n, (score, vec_id) in enumerate(scored[:4], 1)]
+        expected += [(query_id, n, vec_id, -cost) for n, (cost, vec_id) in enumerate(scored[:4], 1)]
     found = top_k(sparse(spark, asked), sparse(spark, vectors), 4, skip_self, 10, 70)
     assert_rows(found, expected)
 
