@@ -211,7 +211,8 @@ def _run(options: argparse.Namespace, warehouse: Warehouse, ledger: Ledger) -> D
             return restated.groupBy("from_date").count().orderBy("from_date")
         case "store-routines":
             routines.store_routines(warehouse)
-            print(sql_fills.turnover_script(warehouse), sql_fills.balance_script(warehouse), sep="\n")
+            print(sql_fills.turnover_script(warehouse))
+            print(sql_fills.balance_script(warehouse))
         case "stream":
             catch_up(_stream(options.stream, options.landing, warehouse, ledger))
         case "compact-log":

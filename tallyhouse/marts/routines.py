@@ -54,8 +54,8 @@ WITH legs AS (
 SELECT for_date, * FROM valued
 """
 
-# Versions that act alike are counted instead of joined, and repeated at the end. Yesterday is joined
-# without an outer side, so that Spark can split an account with very many rows.
+# Versions that act alike are counted instead of joined, and repeated at the end. Yesterday is
+# joined without an outer side, so that Spark can split an account with very many rows.
 _ACCOUNT_BALANCE = """
 WITH kinds AS (
   SELECT account_rk, currency_rk, count(*) AS versions,

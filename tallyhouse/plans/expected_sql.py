@@ -265,7 +265,8 @@ _FIGURE_COLUMNS = tables.FORM_101.columns[5:]
 CORRECTED_FIGURES_SQL = f"""
 SELECT *, {money("coalesce(corrected_value, 0) - coalesce(exported_value, 0)")} AS difference
 FROM (
-  SELECT file_name, line_no, from_date, to_date, ledger_account, unnest({_FIGURE_COLUMNS}) AS measure,
+  SELECT file_name, line_no, from_date, to_date, ledger_account,
+         unnest({_FIGURE_COLUMNS}) AS measure,
          CASE WHEN e.file_name IS NULL THEN 'added' WHEN line_no IS NULL THEN 'removed'
               ELSE 'changed' END AS change,
          unnest([e.{", e.".join(_FIGURE_COLUMNS)}]) AS exported_value,

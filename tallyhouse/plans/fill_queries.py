@@ -134,7 +134,8 @@ def balances_from_sql(spark: SparkSession, data_dir: str, day: date = MONTH.firs
     """The first day's balances as a SQL user gets them, by calling their routine."""
     _, ledger = trial(spark, data_dir)
     days = DateRange.single(day)
-    routines.define_mart_routines(ledger, preview.seed(ledger, days), preview.turnover(ledger, days))
+    seed, turnover = preview.seed(ledger, days), preview.turnover(ledger, days)
+    routines.define_mart_routines(ledger, seed, turnover)
     return spark.sql("SELECT * FROM account_balance(:day)", {"day": day})
 
 

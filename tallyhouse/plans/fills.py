@@ -124,10 +124,10 @@ def still_rejected(warehouse: Warehouse, day: date) -> DataFrame | None:
 def replace_quarantine(warehouse: Warehouse, rejected: DataFrame, days: DateRange) -> None:
     """Store the accounts rejected over `days`, in place of those of any fill within these days."""
     warehouse.create(REJECTED_ACCOUNTS)
-    stored = warehouse.partitions(REJECTED_ACCOUNTS)
-    within = [(first, last) for first, last in stored if f"{days.first}" <= first <= last <= f"{days.last}"]
-    period = {"from_date": date_lit(days.first), "to_date": date_lit(days.last)}
-    warehouse.replace_partitions(REJECTED_ACCOUNTS, rejected.withColumns(period), within, regroup=False)
+    texts = set(map(str, days))
+    within = filter(texts.issuperset, warehouse.partitions(REJECTED_ACCOUNTS))
+    rows = rejected.withColumns({"from_date": date_lit(days.first), "to_date": date_lit(days.last)})
+    warehouse.replace_partitions(REJECTED_ACCOUNTS, rows, within, regroup=False)
 
 
 def fill_balances(
@@ -138,7 +138,8 @@ def fill_balances(
     The balances are worked out once, as spans. Only the tasks that write them expand them to days,
     each taking enough accounts to give every day a file of a good size.
     """
-    marts, buckets = (warehouse.read(BALANCES), warehouse.read(TURNOVER)), warehouse.buckets_of(TURNOVER)
+    marts = (warehouse.read(BALANCES), warehouse.read(TURNOVER))
+    buckets = warehouse.buckets_of(TURNOVER)
     notes = audit.fill_notes(days)
     with audit.logged(warehouse, BALANCES, audit.LOAD, notes), scratch_scope(warehouse.spark):
         if held_back is not None:

@@ -29,12 +29,11 @@ REJECTED_LINES = Table(
     partition_by=("table_name",),
 )
 
+_COUNTS = ("data_lines", "loaded_rows", "rejected_lines")
 LOADED_FILES = Table(
     "logs",
     "loaded_files",
-    layout(
-        table_name=TEXT, file_name=TEXT, data_lines=BIGINT, loaded_rows=BIGINT, rejected_lines=BIGINT
-    ),
+    layout(table_name=TEXT, file_name=TEXT, **dict.fromkeys(_COUNTS, BIGINT)),
     partition_by=("table_name",),
 )
 
@@ -114,7 +113,7 @@ def load_table(warehouse: Warehouse, path: str, load: Load) -> DataFrame:
 def record_file_counts(warehouse: Warehouse, counts: DataFrame) -> DataFrame:
     """Keep the counts of each table's latest load in `LOADED_FILES`; return their sums by table."""
     warehouse.replace_partitions(LOADED_FILES, counts)
-    sums = (F.sum(name).alias(name) for name in LOADED_FILES.columns[2:])
+    sums = (F.sum(name).alias(name) for name in _COUNTS)
     return counts.groupBy("table_name").agg(F.count("*").alias("files"), *sums)
 
 

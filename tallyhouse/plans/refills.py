@@ -38,7 +38,8 @@ def refill_day(warehouse: Warehouse, ledger: Ledger, day: date) -> None:
     fills.fill_turnover(warehouse, ledger, [day])
     held_back = fills.still_rejected(warehouse, day - ONE_DAY)
     if held_back is not None:
-        held_back = held_back.union(fills.still_rejected(warehouse, day).where("from_date < to_date"))
+        around = fills.still_rejected(warehouse, day).where("from_date < to_date")
+        held_back = held_back.union(around)
     fills.fill_balances(warehouse, ledger, DateRange.single(day), held_back)
 
 
@@ -70,7 +71,8 @@ def refill_late_days(
     with audit.logged(warehouse, BALANCES, audit.LOAD, notes), scratch_scope(warehouse.spark):
         mart, turnover = warehouse.read(BALANCES), warehouse.read(TURNOVER)
         held_back = fills.still_rejected(warehouse, closed.day_before)
-        rejected = materialize(rejected_accounts(ledger.accounts, mart, turnover, closed, held_back))
+        rejected = rejected_accounts(ledger.accounts, mart, turnover, closed, held_back)
+        rejected = materialize(rejected)
         fills.replace_quarantine(warehouse, rejected, closed)
         accepted = ledger.accounts.join(rejected, "account_rk", "left_anti")
         if closed.first < refilled.first:

@@ -128,8 +128,9 @@ def _joined_records(lines: DataFrame, blocks: Lookup, separator: str) -> DataFra
     """
     columns, place = lines.columns, ["_file", "line_no"]
     numbered = _numbered(lines, blocks, *columns).withColumn("_file", _whole_file())
+    any_bytes = F.decode("line", "ISO-8859-1")
     turns = running(
-        numbered.where(opens_or_closes_quote(F.decode("line", "ISO-8859-1"), separator)).select(*place),
+        numbered.where(opens_or_closes_quote(any_bytes, separator)).select(*place),
         ["_file"],
         ["line_no"],
         turn=Running(F.sum, F.lit(1)),
@@ -241,9 +242,12 @@ class ParsedExtract:
             lines = _joined_records(lines, blocks, separator)
         if layout.by_header:
             lines = _with_field_order(lines, schema, separator, encoding, layout.further_columns)
-        kept = {"_filled": F.length("line") > 0, "line": F.when(F.isnotnull("reason"), F.col("line"))}
-        parsed = parse_lines(lines, schema, separator, encoding).withColumns(kept)
-        parsed = parsed.drop("_header", "_had_return")
+        parsed = (
+            parse_lines(lines, schema, separator, encoding)
+            .withColumn("_filled", F.length("line") > 0)
+            .withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+            .drop("_header", "_had_return")
+        )
         lines, blocks = (materialize(parsed), blocks) if layout.multiline else _store(parsed)
 
         # One number per file, which can be broadcast long after the blocks no longer can.

@@ -69,7 +69,8 @@ def compact_postings(warehouse: Warehouse) -> None:
     """
     newest = max((int(batch) for _, batch in warehouse.partitions(STREAMED_POSTINGS)), default=-1)
     stored = warehouse.read(STREAMED_POSTINGS)
-    merged = stored.withColumn("batch_id", F.when(F.col("batch_id") == newest, newest).otherwise(-1))
+    batch_id = F.when(F.col("batch_id") == newest, newest).otherwise(-1)
+    merged = stored.withColumn("batch_id", batch_id)
     warehouse.replace(STREAMED_POSTINGS.with_columns_of(stored), merged)
 
 

@@ -95,7 +95,7 @@ class Journal:
 
 @dataclass(frozen=True)
 class Overlay:
-    """A table that batch jobs also write, kept by a stream as a fixed base and a journal of changes.
+    """A table that batch jobs also write, kept by a stream as a base and a journal of changes.
 
     A key may have several rows, and its newest change replaces them all. The table's name stands
     for a view of the result until a batch job writes to it, which makes it a plain table again.
@@ -130,7 +130,8 @@ class Overlay:
         same_key = " AND ".join(f"b.{name} <=> c.{name}" for name in self.keys)
         warehouse.replace_by_view(
             self.table,
-            f"SELECT {columns} FROM {warehouse.sql_name(base)} b ANTI JOIN {changes} c ON {same_key}"
+            f"SELECT {columns} FROM {warehouse.sql_name(base)} b"
+            f" ANTI JOIN {changes} c ON {same_key}"
             f" UNION ALL SELECT {columns} FROM (SELECT *, inline(versions) FROM {changes})",
         )
 

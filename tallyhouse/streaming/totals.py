@@ -82,7 +82,8 @@ def maintain_turnover(
         moved = Lookup.of(day_totals(batch))
         days = _TURNOVER_SHARES.record(warehouse, batch_id, moved.rows, summed=_summed_turnover)
         shares = _TURNOVER_SHARES.read(warehouse, days).select("*", account_day)
-        totals = _summed_turnover(moved.select(account_day).attach(shares, ["account_day"], "left_semi"))
+        changed = moved.select(account_day).attach(shares, ["account_day"], "left_semi")
+        totals = _summed_turnover(changed)
         accounts = moved.select("account_rk").attach(ledger.accounts, ["account_rk"], "left_semi")
         rows = value_totals(totals, accounts, ledger.rates, DateRange.spanning(days))
         STREAMED_TURNOVER.record(warehouse, batch_id, rows)

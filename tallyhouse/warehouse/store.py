@@ -249,8 +249,8 @@ class Warehouse:
 
         In the other rows these columns keep their values, unless `unmatched` gives new ones.
         """
-        key_counts = source.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
-        if repeated := key_counts.where(F.col("_rows") > 1).select(*keys).first():
+        counts = source.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
+        if repeated := counts.where(F.col("_rows") > 1).select(*keys).first():
             raise ValueError(f"the update has several rows for {repeated.asDict()}")
         stored = self.read(table)
         otherwise = {name: F.col(name) for name in matched} | dict(unmatched or {})

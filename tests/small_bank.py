@@ -75,7 +75,8 @@ def ledger(spark, postings=POSTINGS, accounts=ACCOUNTS, rates=RATES, opening=OPE
 def write_snapshot(spark, folder, **changed):
     """The bank's tables as a snapshot, with the same changes as `ledger` takes."""
     source = ledger(spark, **changed)
-    for table in (tables.POSTINGS, tables.ACCOUNTS, tables.RATES, tables.OPENING_BALANCES, tables.CHART):
+    dimensions = (tables.ACCOUNTS, tables.RATES, tables.CHART)
+    for table in (tables.POSTINGS, tables.OPENING_BALANCES, *dimensions):
         pq.write_table(source.read(table).toArrow(), folder / f"{table.name}.parquet")
     return str(folder)
 

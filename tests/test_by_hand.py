@@ -1,4 +1,4 @@
-"""Rules of the reports, controls and alerts on made-up rows whose results were worked out by hand."""
+"""Rules of reports, controls and alerts on made-up rows whose results were worked out by hand."""
 
 from datetime import UTC, datetime, timedelta
 
@@ -52,7 +52,7 @@ def test_reversal_may_come_exactly_72_hours_later_but_not_at_once(warehouse, tmp
 
 def test_burst_needs_five_debits_and_bears_pauses_of_exactly_10_minutes(warehouse, tmp_path):
     arrivals = {1: [0, 600, 1200, 1800, 2400, 3001], 2: [0, 600, 1201, 1800, 2400], 3: [0] * 4}
-    rows = [(None, 9, account, 2, 2, at(s)) for account, seconds in arrivals.items() for s in seconds]
+    rows = [(None, 9, account, 2, 2, at(s)) for account in arrivals for s in arrivals[account]]
     stream(alerts.watch_bursts, warehouse, tmp_path, rows)
     assert_rows(alerts.DEBIT_BURSTS.read(warehouse), [(1, at(0), at(2400), 5, 10)])
 
@@ -64,7 +64,8 @@ def test_three_sections_of_the_form(spark, bank):
         found = section(spark, bank)
         return found.select("ledger_account", "chapter", "characteristic", *found.columns[3:])
 
-    assert_rows(lines(report.opening_section), [(*assets, 1000, 576, 1576), (*deposits, 500, 20, 520)])
+    opening = [(*assets, 1000, 576, 1576), (*deposits, 500, 20, 520)]
+    assert_rows(lines(report.opening_section), opening)
     assert_rows(
         lines(report.turnover_section),
         [
@@ -75,7 +76,11 @@ def test_three_sections_of_the_form(spark, bank):
     )
     assert_rows(
         lines(report.closing_section),
-        [(*assets, 1077.8, 634.7, 1712.5), (*deposits, 643.5, None, 643.5), (*loans, 300, None, 300)],
+        [
+            (*assets, 1077.8, 634.7, 1712.5),
+            (*deposits, 643.5, None, 643.5),
+            (*loans, 300, None, 300),
+        ],
     )
 
 
@@ -90,9 +95,10 @@ def test_posting_received_at_midnight_restates_the_form(spark, tmp_path):
     arrivals = {1: "2018-01-31 23:59:59", 40: "2018-02-01 00:00:00"}
     late = [("2018-01-20", 3, 1, amount, amount, instant) for amount, instant in arrivals.items()]
     folder = small_bank.write_snapshot(spark, tmp_path, postings=[*small_bank.POSTINGS, *late])
-    moved = [(30102, "turn_deb"), (30102, "balance_out"), (40702, "turn_cre"), (40702, "balance_out")]
+    moved = zip([30102, 40702] * 2, ["turn_deb", "turn_cre", "balance_out", "balance_out"])
     expected = [(line, f"{name}_{split}", 40) for line, name in moved for split in ("rub", "total")]
-    assert_rows(reports.form_101_restatement(spark, folder).drop("filed_value", "final_value"), expected)
+    restated = reports.form_101_restatement(spark, folder)
+    assert_rows(restated.drop("filed_value", "final_value"), expected)
 
 
 def test_each_way_in_which_a_balance_is_dropped(spark, tmp_path):
@@ -103,7 +109,8 @@ def test_each_way_in_which_a_balance_is_dropped(spark, tmp_path):
     accounts += [version(2, "2018-01-17", OPEN), version(3, "2018-01-16", OPEN, "?")]
     accounts += [version(4, "2018-01-16", "2018-03-31")]
     opening = [(account, 1, 10 * (account != 5), "2017-12-31") for account in (1, 2, 3, 4, 5)]
-    folder = small_bank.write_snapshot(spark, tmp_path, postings=[], accounts=accounts, opening=opening)
+    changed = {"postings": [], "accounts": accounts, "opening": opening}
+    folder = small_bank.write_snapshot(spark, tmp_path, **changed)
     reasons = enumerate(["closed", "gap", "unknown_type"], 1)
     expected = [(account, "2018-01-15", 10, 10, reason) for account, reason in reasons]
     assert_rows(reports.dropped_balances(spark, folder), expected)
@@ -113,7 +120,7 @@ def test_day_is_stale_only_if_an_input_ended_strictly_later(spark):
     def fill(table, day, ended, prefix="date of report - "):
         return (0, "dm", table.name, "", None, at(ended), f"{prefix}2018-01-0{day}")
 
-    log = [fill(tables.TURNOVER, day, ended) for day, ended in {1: 5, 2: 7, 3: 1, 5: 1, 6: 1}.items()]
+    log = [fill(tables.TURNOVER, day, end) for day, end in {1: 5, 2: 7, 3: 1, 5: 1, 6: 1}.items()]
     log += [fill(tables.BALANCES, day, ended) for day, ended in {1: 5, 2: 6, 3: 9, 6: 8}.items()]
     log += [fill(tables.BALANCES, 5, 9, "Date of report - ")]
     found = audit_log.day_status(frame(spark, tables.AUDIT_LOG, log)).orderBy("on_date").collect()
@@ -134,4 +141,5 @@ def test_first_day_carries_in_the_opening_balance(spark, tmp_path):
 
 def test_converted_debits_show_the_rate_that_was_applied(spark, bank):
     found = postings.converted_debits(spark, bank).where("on_date = '2018-01-09'")
-    assert_rows(found.select("account_rk", "rate", "debet_amount_rub"), [(1, 1, 200), (2, 57.6, 115.2)])
+    expected = [(1, 1, 200), (2, 57.6, 115.2)]
+    assert_rows(found.select("account_rk", "rate", "debet_amount_rub"), expected)

@@ -31,7 +31,8 @@ def stored_report(warehouse, table=FORM_101):
 
 
 def balanced_days(warehouse, account):
-    return warehouse.read(BALANCES).where(f"account_rk = {account} AND year(on_date) = 2018").count()
+    filled = warehouse.read(BALANCES).where("year(on_date) = 2018")
+    return filled.where(f"account_rk = {account}").count()
 
 
 def test_filling_a_day_twice_logs_twice_and_stores_once(spark, warehouse):

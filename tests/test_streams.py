@@ -132,7 +132,8 @@ def test_journal_by_day_folds_only_the_days_that_changed(spark, warehouse):
     journal = Journal(table, ("day",), fold_every=2)
     journal.create(warehouse)
     for batch_id, day in enumerate("11222"):
-        journal.record(warehouse, batch_id, frame(spark, table, [(f"2018-01-0{day}", str(batch_id))]))
+        rows = frame(spark, table, [(f"2018-01-0{day}", str(batch_id))])
+        journal.record(warehouse, batch_id, rows)
     assert_rows(journal.read(warehouse), [("2018-01-01", "1"), ("2018-01-02", "4")])
     partitions = [("2018-01-01", "1"), ("2018-01-02", "3"), ("2018-01-02", "4")]
     assert warehouse.partitions(journal.entries) == partitions
@@ -172,12 +173,13 @@ def test_one_posting_stores_two_rows_and_a_fill_takes_the_mart_back(spark, wareh
 
 def test_streamed_change_is_one_row_and_never_undoes_a_merged_one(spark, warehouse):
     def change(account, change_id):
-        return (account, f"change {change_id}", *small_bank.ACCOUNTS[0][2:], change_id, "2018-01-01")
+        return (account, str(change_id), *small_bank.ACCOUNTS[0][2:], change_id, "2018-01-01")
 
     warehouse.replace(tables.ACCOUNTS, small_bank.ledger(spark).accounts)
     accounts.merge_accounts(warehouse, frame(spark, tables.ACCOUNT_CHANGES, [change(1, 20)]))
     feed = frame(spark, tables.ACCOUNT_CHANGES, [change(1, 10), change(2, 11)])
-    replay.replay_rows(feed, tables.ACCOUNT_CHANGES, partial(ingest.merge_account_changes, warehouse))
+    job = partial(ingest.merge_account_changes, warehouse)
+    replay.replay_rows(feed, tables.ACCOUNT_CHANGES, job)
     entries = warehouse.read(ingest.STREAMED_ACCOUNTS.changes.entries)
     assert entries.where("batch_id = 0").count() == 2
     expected = [change(1, 20)[:8], change(2, 11)[:8], *small_bank.ACCOUNTS[2:]]
