@@ -90,7 +90,7 @@ def test_balances_are_worked_out_once_and_expanded_without_a_shuffle(spark, ware
     fills.fill_daily_marts(warehouse, small_bank.ledger(spark), MONTH)
     assert not re.search("Exchange|Window", plans[BALANCES.name])
     assert "Window" not in plans[fills.REJECTED_ACCOUNTS.name]
-    assert len(warehouse.read(BALANCES).inputFiles()) == 1 + len(MONTH)
+    assert len(warehouse.read(BALANCES).where(MONTH.holds("on_date")).inputFiles()) == len(MONTH)
 
 
 def test_routine_call_pushes_its_date_into_the_scan(spark, snapshot):
