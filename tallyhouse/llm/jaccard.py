@@ -40,22 +40,22 @@ from tallyhouse.llm.shingles import (
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.scratch import materialize, materialize_outcome
-from tallyhouse.session import configure
+from tallyhouse.session import configure, shuffle_tasks
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 # Each side of a tile holds about `tile_shingles`, in at most about this many texts.
 _TILE_TEXTS = 500
 _FAMILY = ["close", "anchor"]
 
 
 def _signed(texts: DataFrame, similarity: Similarity, neighbours: bool) -> DataFrame:
-    """One row per text and band: the set's `size`, the `steps` it needs and its `signatures`.
+    """Replace `text` by a row per band with the set's `size`, its `steps` and its `signatures`.
 
     Without `neighbours` these are of the subsets that are not empty. With them, all subsets come
     first and then each with one shingle deleted, and `segments` says where each belongs.
     """
 
-    def rows(doc_id: int, hashes: np.ndarray) -> Iterator[tuple]:
+    def rows(number: int, hashes: np.ndarray) -> Iterator[tuple]:
         for band in similarity.bands(len(hashes)):
             signatures, sizes = segments(hashes, band, similarity.segment_count(band))
             if neighbours:
@@ -64,7 +64,7 @@ def _signed(texts: DataFrame, similarity: Similarity, neighbours: bool) -> DataF
             else:
                 places, signatures = sizes[:0], signatures[sizes > 0]
             steps = similarity.max_difference(len(hashes), band) + 1
-            yield doc_id, len(hashes), band, steps, signatures.view(np.int64), places
+            yield number, len(hashes), band, steps, signatures.view(np.int64), places
 
     def lists(arrays: tuple[np.ndarray, ...]) -> pa.Array:
         return pa.ListArray.from_arrays(offsets_of([*map(len, arrays)]), np.concatenate(arrays))
@@ -72,22 +72,26 @@ def _signed(texts: DataFrame, similarity: Similarity, neighbours: bool) -> DataF
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
-                sets = hashed_sets(batch["text"][part], similarity.width)
-                ids = batch["doc_id"][part].to_pylist()
-                if signed := [row for text in zip(ids, sets) for row in rows(*text)]:
-                    *numbers, signatures, places = zip(*signed)
-                    columns = [*map(pa.array, numbers), lists(signatures), lists(places)]
+                sets = enumerate(hashed_sets(batch["text"][part], similarity.width))
+                if signed := [row for numbered in sets for row in rows(*numbered)]:
+                    origins, *numbers, signatures, places = zip(*signed)
+                    others = batch[part].drop_columns("text").take(list(origins)).columns
+                    columns = [*others, *map(pa.array, numbers), lists(signatures), lists(places)]
                     yield pa.record_batch(columns, names=list(kinds))
+        pa.default_memory_pool().release_unused()
 
-    kinds = dict.fromkeys(("doc_id", "size", "band", "steps"), "long")
+    kinds = dict(texts.drop("text").dtypes) | dict.fromkeys(("size", "band", "steps"), "long")
     kinds |= dict.fromkeys(("signatures", "segments"), "array<long>")
-    schema = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
-    return texts.select("doc_id", "text").mapInArrow(sign, schema)
+    return texts.mapInArrow(sign, ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
 
 
-def _band_count(size: Column, similarity: Similarity) -> Column:
-    smallest_partner = F.ceil(size * similarity.percent / 100)
-    return F.length(F.bin(size)) - F.length(F.bin(smallest_partner)) + 1
+def _band(size: Column) -> Column:
+    return F.length(F.bin(size))
+
+
+def _in_own_band(signed: DataFrame) -> DataFrame:
+    """One row per text."""
+    return signed.where(F.col("band") == _band(F.col("size")))
 
 
 def _screen(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -97,6 +101,7 @@ def _screen(documents: DataFrame, similarity: Similarity) -> DataFrame:
     size = F.shiftrightunsigned("view", 37).alias("size")
     steps = F.shiftright("view", 6).bitwiseAND(2**31 - 1)
     proven_bands = F.count_if(F.col("count") >= steps)
+    bands = _band(F.col("size")) - _band(F.ceil(F.col("size") * similarity.percent / 100)) + 1
     return (
         _signed(documents, similarity, neighbours=False)
         .select("doc_id", packed.alias("view"), F.explode("signatures").alias("signature"))
@@ -107,7 +112,7 @@ def _screen(documents: DataFrame, similarity: Similarity) -> DataFrame:
         .count()
         .groupBy("doc_id", size)
         .agg(F.sum("count").alias("private"), proven_bands.alias("proven_bands"))
-        .withColumn("alone", F.col("proven_bands") == _band_count(F.col("size"), similarity))
+        .withColumn("alone", F.col("proven_bands") == bands)
     )
 
 
@@ -156,14 +161,14 @@ def _verified(
         return pa.table({"source": ids[ids != targets], "target": targets[ids != targets]})
 
     keys = [*_FAMILY, "visitor_part", "host_part"]
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        sides.join(parts.dropna(), _FAMILY)
+        Lookup.of(parts.dropna())
+        .attach(sides, _FAMILY, "inner")
         .join(texts.select("doc_id", "text"), "doc_id")
         .withColumn("visitor_part", part(visits, "visitor_parts"))
         .withColumn("host_part", part(~visits, "host_parts"))
         .select(*keys, "visits", "doc_id", "text")
-        .repartition(tasks, *keys)
+        .repartition(shuffle_tasks(texts.sparkSession), *keys)
         .groupBy(*keys)
         .applyInArrow(verify, "source long, target long")
     )
@@ -189,7 +194,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return overdrawn.select("doc_id").union(members.where(spare < 0).select("doc_id")).distinct()
 
 
-def _allocated_visits(signed: DataFrame) -> DataFrame:
+def _allocated_visits(signed: DataFrame, percent: int) -> DataFrame:
     """The families in the lists that each text's cheapest `steps` look up.
 
     A first step in a segment finds the equal subsets. A second finds those with one shingle more
@@ -202,9 +207,12 @@ def _allocated_visits(signed: DataFrame) -> DataFrame:
     whole = F.col("place") == F.col("segment")
     # The lists of shortened subsets stand under the complement of their signature.
     whole_key, shortened_key = F.col("entry.signatures"), F.bitwise_not("entry.signatures")
+    listed_under = F.when(whole, whole_key).otherwise(shortened_key).alias("key")
     index = materialize(
-        entries.groupBy(F.when(whole, whole_key).otherwise(shortened_key).alias("key"), *_FAMILY)
-        .agg(F.when(F.col("close"), 1).otherwise(F.count("*")).alias("circles"))
+        entries.groupBy(listed_under, *_FAMILY).agg(
+            F.when(F.col("close"), 1).otherwise(F.count("*")).alias("circles"),
+            F.max("size").alias("largest"),
+        )
     )
     costs = index.groupBy("key").agg(F.sum(F.length(F.bin("circles"))).alias("cost"))
 
@@ -212,7 +220,8 @@ def _allocated_visits(signed: DataFrame) -> DataFrame:
     keys = F.when(whole, F.array(whole_key, shortened_key)).otherwise(F.array(whole_key))
     probes = (
         entries.withColumn("key", F.explode(keys))
-        .select("doc_id", "band", "segment", "key", (whole & (F.col("key") == whole_key)).alias("first"))
+        .withColumn("first", whole & (F.col("key") == whole_key))
+        .select("doc_id", "band", "segment", "key", "first")
         .join(costs, "key")
         # A first step always finds the text itself, which costs nothing.
         .withColumn("cost", cost - first.cast("long"))
@@ -237,12 +246,15 @@ def _allocated_visits(signed: DataFrame) -> DataFrame:
         .withColumn("rank", F.row_number().over(cheapest_first))
         .join(signed.select("doc_id", "band", "size", "steps", own_family), ["doc_id", "band"])
         .where(F.col("rank") <= F.col("steps"))
-        .select("doc_id", "size", "own_family", F.explode("keys").alias("key"))
+        .select("doc_id", "size", "own_family", "rank", F.explode("keys").alias("key"))
     )
     # Both texts of a pair find each other, so only the one in the earlier family pays the visit.
     own, other = F.col("own_family"), F.struct(*_FAMILY)
+    # A text took enough steps for its largest possible partner. Smaller ones need only the first.
+    allowed = (F.col("size") + F.col("largest")) * (100 - percent)
     return (
         chosen.join(index, "key")
+        .where((F.col("rank") - 1) * (100 + percent) <= allowed)
         .where((own < other) | ((own == other) & ~F.col("close")))
         .select("doc_id", "size", *_FAMILY)
         .distinct()
@@ -252,10 +264,12 @@ def _allocated_visits(signed: DataFrame) -> DataFrame:
 def _edges(texts: DataFrame, signed: DataFrame, similarity: Similarity, tile: int) -> DataFrame:
     """Edges between different texts that connect exactly those that a chain of links does."""
     spark = texts.sparkSession
-    subsets = signed.select("doc_id", "oddness", F.explode("signatures").alias("signature"))
-    sizes = signed.select("doc_id", "size").distinct()
+    oddness = (F.col("oddness") / F.col("size")).alias("oddness")
+    subsets = signed.select("doc_id", oddness, F.explode("signatures").alias("signature"))
     anchored = materialize(
-        sizes.join(_anchors(subsets), "doc_id", "left")
+        _in_own_band(signed)
+        .select("doc_id", "size")
+        .join(_anchors(subsets), "doc_id", "left")
         .withColumn("anchor", F.coalesce("anchor", "doc_id"))
         .withColumn("close", F.lit(True))
     )
@@ -267,15 +281,16 @@ def _edges(texts: DataFrame, signed: DataFrame, similarity: Similarity, tile: in
     families = (
         anchored.join(to_anchors.withColumnRenamed("source", "doc_id"), "doc_id", "left")
         .select("doc_id", "size", "anchor", close.alias("close"))
+        # Texts of one circle are known to be connected: a close family, or a loose text alone.
         .withColumn("circle", F.when(F.col("close"), F.col("anchor")).otherwise(F.col("doc_id")))
     )
     members = signed.join(families.select("doc_id", "circle"), "doc_id")
     unsettled = materialize(families.drop("circle").join(_unsettled(members), "doc_id"))
 
     def visits() -> DataFrame:
-        their_texts = texts.join(unsettled, "doc_id", "left_semi")
-        with_neighbours = _signed(their_texts, similarity, neighbours=True)
-        return _allocated_visits(materialize(with_neighbours.join(unsettled.drop("size"), "doc_id")))
+        their_texts = texts.join(unsettled, "doc_id").select("doc_id", *_FAMILY, "text")
+        with_neighbours = materialize(_signed(their_texts, similarity, neighbours=True))
+        return _allocated_visits(with_neighbours, similarity.percent)
 
     visitors = materialize_outcome(spark, visits)
     return to_anchors.union(_verified(visitors, unsettled, texts, similarity, tile))
@@ -289,8 +304,8 @@ def _classes(documents: DataFrame, similarity: Similarity, tile: int) -> DataFra
         .fillna({"alone": False, "private": 0})
     )
     suspects = Lookup.of(screened.where(~F.col("alone")).select("doc_id", "private"))
-    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
-    copies = materialize(suspects.attach(documents, ["doc_id"], "inner").withColumn("digest", digest))
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
+    copies = materialize(suspects.attach(documents, ["doc_id"], "inner").select("*", digest))
 
     # The typical text of a crowd has the fewest private segments and the most copies.
     tie_break = 1 + F.pmod(F.xxhash64("digest"), F.lit(2**30)) / 2**45
@@ -300,17 +315,12 @@ def _classes(documents: DataFrame, similarity: Similarity, tile: int) -> DataFra
             F.min("doc_id").alias("doc_id"), oddness.alias("oddness"), F.first("text").alias("text")
         )
     )
-    signed = materialize(
-        _signed(texts, similarity, neighbours=False)
-        .join(texts.select("doc_id", "oddness"), "doc_id")
-        .withColumn("oddness", F.col("oddness") / F.col("size"))
-    )
+    signed = materialize(_signed(texts, similarity, neighbours=False))
     components = connected_components(_edges(texts, signed, similarity, tile))
     smallest = Lookup.of(components.groupBy("component").agg(F.min("node").alias("smallest")))
     labels = smallest.attach(components, ["component"]).withColumnRenamed("node", "doc_id")
     per_text = Lookup.of(
-        texts.select("digest", "doc_id")
-        .join(signed.select("doc_id", "size").distinct(), "doc_id")
+        _in_own_band(signed)
         .join(labels, "doc_id", "left")
         .select("digest", "size", F.coalesce("smallest", "doc_id").alias("smallest"))
     )
