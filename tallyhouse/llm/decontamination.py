@@ -12,7 +12,7 @@ verified on the shingles themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import gram_starts, gram_words, one_per_id, without_ids
@@ -20,6 +20,9 @@ from tallyhouse.operators.lookup import Lookup
 
 # Hits that a sketch demands at least, so that one common phrase does not make a candidate.
 _SPARE_HITS = 3
+# A shingle of more items than this, such as "which of the following is", enters sketches last.
+# Otherwise every document that has it would be paired with all those items.
+_STOCK_ITEMS = 8
 
 
 def _words(text: str) -> Column:
@@ -44,15 +47,27 @@ def _sketches(items: DataFrame, width: int, min_percent: int) -> DataFrame:
     def hashed(shingle: Column) -> Column:
         return F.xxhash64(*gram_words(F.split(shingle, " "), F.lit(0), width))
 
-    size = F.size("item_shingles")
+    size = F.col("size")
+    hashes = items.select(
+        "item_id",
+        F.size("item_shingles").alias("size"),
+        F.explode(F.transform("item_shingles", hashed)).alias("minhash"),
+    )
+    stock = Lookup.of(hashes.groupBy("minhash").count().where(F.col("count") > _STOCK_ITEMS))
+    lowest_first = Window.partitionBy("item_id").orderBy(F.asc_nulls_first("count"), "minhash")
     partition_limit = F.pow(F.lit(2), F.ceil(F.log2(size)))
     length = F.least(may_lack(partition_limit) + _SPARE_HITS, size)
-    sketch = F.slice(F.sort_array(F.transform("item_shingles", hashed)), 1, length)
-    return items.select(
-        "item_id",
-        (size - may_lack(size)).alias("min_shingles"),
-        (length - may_lack(size)).alias("min_hits"),
-        F.posexplode(sketch).alias("slot", "minhash"),
+    return (
+        stock.attach(hashes, ["minhash"])
+        .withColumn("slot", F.row_number().over(lowest_first))
+        .where(F.col("slot") <= length)
+        .select(
+            "item_id",
+            "slot",
+            "minhash",
+            (size - may_lack(size)).alias("min_shingles"),
+            (length - may_lack(size)).alias("min_hits"),
+        )
     )
 
 

@@ -41,6 +41,13 @@ def test_no_item_is_missed_at_any_size_or_degree_of_containment(spark):
     assert_rows(found, expected)
 
 
+def test_items_made_mostly_of_one_stock_phrase_are_still_told_apart(spark):
+    items = [prose("stock", 20) + prose(number, number) for number in range(12)]
+    benchmark = documents(spark, items).toDF("item_id", "text")
+    found = find_contamination(documents(spark, [items[11], items[0][:15]]), benchmark)
+    assert_rows(found.select("doc_id", "item_id"), [(0, item) for item in (0, 1, 2, 3, 4, 11)])
+
+
 def test_odd_rows(spark):
     item = "Which river flows through the old town?"
     disguised = "WHICH river,\nflows -- through the (old) town"

@@ -7,7 +7,8 @@ import pytest
 from tallyhouse.llm import queries
 from tallyhouse.llm.mixing import Recipe, mix_sources, named_weights, plan_mix, repeating_weights
 from tests.llm.support import stored_rows, with_clutter
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_of
+from tests.test_lost_executors import shuffle_output_lost_once
 
 SOURCED = "doc_id bigint, source string, text string"
 
@@ -58,6 +59,15 @@ def test_small_sources_run_dry_and_reruns_agree(spark):
     assert_near_targets(first.selectExpr("*", "size * size(offsets) AS taken").collect(), sizes)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_mix_is_the_same_when_shuffle_output_is_lost(spark):
+    corpus = frame(spark, SOURCED, [(n, "aab"[n % 3], "word " * (n % 7)) for n in range(40)])
+    undisturbed = rows_of(plan_mix(corpus, queries.STANDARD_MIX))
+    with shuffle_output_lost_once(spark):
+        disturbed = plan_mix(corpus, queries.STANDARD_MIX)
+    assert sorted(rows_of(disturbed)) == sorted(undisturbed)
+
+
 def test_every_stretch_of_the_stream_has_the_wanted_shares(spark):
     rows = [(number, "abc"[number % 3], "two words") for number in range(300)]
     recipe = Recipe(named_weights({"a": 3, "b": 1}), budget_share=0.8)
