@@ -78,8 +78,10 @@ def orphans(postings: DataFrame, accounts: DataFrame) -> DataFrame:
         .otherwise("not_open")
     )
     is_open = same_account & valid_on(F.col("oper_date"))
+    # The longest version covers the others that start with it, which leaves one per day.
+    longest = versions.groupBy("known", VALID_FROM).agg(F.max(VALID_TO).alias(VALID_TO))
     return (
-        account_days.join(versions.distinct(), is_open, "left_anti")
+        account_days.join(longest, is_open, "left_anti")
         .join(versions.select("known").distinct(), same_account, "left")
         .groupBy(reason.alias("reason"), "account_rk")
         .agg(

@@ -37,10 +37,11 @@ def _totals_by(day: Column, postings: DataFrame) -> DataFrame:
 
 def with_currencies(totals: DataFrame, accounts: DataFrame, days: DateRange) -> DataFrame:
     """Attach the `currency_rk` of the account versions valid on `on_date`, or null."""
+    # The longest span covers the others that start with it, which leaves one per day and currency.
     currencies = (
         version_spans(accounts, days)
-        .select(F.col("account_rk").alias("_account"), "from_date", "to_date", "currency_rk")
-        .distinct()
+        .groupBy(F.col("account_rk").alias("_account"), "from_date", "currency_rk")
+        .agg(F.max("to_date").alias("to_date"))
     )
     valid = (F.col("account_rk") == F.col("_account")) & span_holds("on_date")
     return totals.join(currencies, valid, "left").select(*totals.columns, "currency_rk")

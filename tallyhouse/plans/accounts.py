@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.marts import dimension
+from tallyhouse.scratch import scratch_scope
 from tallyhouse.tables import ACCOUNT_CHANGES, ACCOUNTS, MERGED_ACCOUNTS
 from tallyhouse.warehouse import audit
 from tallyhouse.warehouse.store import Warehouse
@@ -24,7 +25,8 @@ def quarantine_keyless_changes(warehouse: Warehouse, changes: DataFrame) -> None
 
 def merge_accounts(warehouse: Warehouse, changes: DataFrame) -> None:
     """Merge a feed of changes into the stored dimension. Merging it twice changes nothing."""
-    with audit.logged(warehouse, ACCOUNTS, audit.LOAD, ["merge account changes"]):
+    notes = ["merge account changes"]
+    with audit.logged(warehouse, ACCOUNTS, audit.LOAD, notes), scratch_scope(warehouse.spark):
         quarantine_keyless_changes(warehouse, changes)
         merged = dimension.merge_changes(warehouse.read(ACCOUNTS), changes)
         warehouse.replace(MERGED_ACCOUNTS, merged)

@@ -159,9 +159,9 @@ def fill_balances(
 
 
 def fill_daily_marts(warehouse: Warehouse, ledger: Ledger, days: DateRange) -> None:
-    """Seed, turnover and balances for `days`, in that order."""
-    store_seed(warehouse, ledger, days.day_before)
-    fill_turnover(warehouse, ledger, days)
+    """Seed and turnover for `days`, which do not depend on each other, and then the balances."""
+    seed = partial(store_seed, warehouse, ledger, days.day_before)
+    side_by_side(warehouse.spark, [seed, partial(fill_turnover, warehouse, ledger, days)])
     fill_balances(warehouse, ledger, days)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import files, tables
 from tallyhouse.functions.delimited import decode_line
-from tallyhouse.scratch import materialize_outcome
+from tallyhouse.scratch import materialize, scratch_path, scratch_scope
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.extracts import Layout, ParsedExtract, number_lines, scan_lines
 from tallyhouse.sources.inference import infer_schema
@@ -94,20 +94,25 @@ def load_table(warehouse: Warehouse, path: str, load: Load) -> DataFrame:
     error and changes nothing.
     """
     table_name = F.lit(load.table.name).alias("table_name")
+    spark = warehouse.spark
+    counts_path = scratch_path(spark, "counts")
 
-    def store() -> DataFrame:
-        extract = read_extract(warehouse.spark, path, load)
-        if extract.blocks.was_empty:
-            raise FileNotFoundError(f"nothing was delivered at {path}")
+    def set_aside(rejected: DataFrame) -> None:
         with _quarantine_turn:
-            rejected = extract.rejected.select(table_name, "*")
             warehouse.replace_partitions(REJECTED_LINES, rejected, [(load.table.name,)])
+
+    with audit.logged(warehouse, load.table, load.stage, [load.description]), scratch_scope(spark):
+        extract = read_extract(spark, path, load)
+        if extract.blocks.was_empty:
+            raise FileNotFoundError(f"nothing was delivered at {path}")
+        accounting = [
+            partial(materialize, extract.file_counts.select(table_name, "*"), counts_path),
+            partial(set_aside, extract.rejected.select(table_name, "*")),
+        ]
+        counts, _ = side_by_side(spark, accounting)
         records = extract.numbered_records if load.keep_places else extract.records
         warehouse.replace(replace(load.table, schema=records.schema), records)
-        return extract.file_counts.select(table_name, "*")
-
-    with audit.logged(warehouse, load.table, load.stage, [load.description]):
-        return materialize_outcome(warehouse.spark, store)
+    return counts
 
 
 def record_file_counts(warehouse: Warehouse, counts: DataFrame) -> DataFrame:

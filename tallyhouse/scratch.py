@@ -76,21 +76,22 @@ def iterate(start: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]])
         return steps[-1](rows) if steps else rows
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute `rows` once into shared Parquet files. That cuts the lineage and gives true sizes.
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared Parquet files. That cuts the lineage and gives true sizes."""
-    return _stored(rows, scratch_path(rows.sparkSession, "rows"))
+    A `scratch_path` taken before a `scratch_scope` lets the rows outlive that scope.
+    """
+    spark = rows.sparkSession
+    path = path or scratch_path(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what `steps` returns, and free all that it materialized on the way there."""
     path = scratch_path(spark, "rows")
     with scratch_scope(spark):
-        return _stored(steps(), path)
+        return materialize(steps(), path)
 
 
 def materialize_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
