@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -80,7 +81,8 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
     A text is read as its words of letters in lower case, each followed by one space.
     """
-    padded = pc.binary_join_element_wise(" " * order, texts.cast(pa.string()).fill_null(""), " ", "")
+    texts = texts.cast(pa.string()).fill_null("")
+    padded = pc.binary_join_element_wise(" " * order, texts, " ", "")
     points = _code_points(padded)
     folded = np.bincount(points).astype(np.uint32)
     for point in np.flatnonzero(folded):
@@ -109,7 +111,8 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
         for batch in batches:
             labels = pa.table(batch).select(["lang", "held_back"])
             numbered = labels.append_column("row", pa.array(np.arange(len(batch))))
-            for group in numbered.group_by(labels.column_names).aggregate([("row", "list")]).to_pylist():
+            groups = numbered.group_by(labels.column_names).aggregate([("row", "list")])
+            for group in groups.to_pylist():
                 texts = batch["text"].take(group["row_list"])
                 for part in slices(texts, _SLICE_BYTES):
                     grams, which, _ = _grams(texts[part], order)
@@ -153,14 +156,16 @@ def _discounted(counts: DataFrame, training: Training) -> pa.Table:
         )
         .withColumn("probability", (weight - training.discount) / F.sum(weight).over(same_context))
     )
-    kept = (
-        totals.attach(grams, model, "inner")
-        .select(*model, "gram", "probability", (F.col("seen") / F.col("total")).alias("share"))
-        .orderBy(F.desc("share"), F.length("gram"), "gram", *model)
-        .limit(2 * training.max_grams)
-    )
-    # Stored first, so that the tasks' shortlists are merged before anything reaches the application.
-    return materialize(kept).drop("share").toArrow()
+    # In eighths of a bit, which leaves some 500 values. Each character adds a bit, because a long
+    # n-gram has shorter ones to stand in for it.
+    bits = F.log2(F.col("total") / F.col("seen")) + F.length("gram")
+    rarity = F.floor(8 * bits).alias("rarity")
+    rated = totals.attach(grams, model, "inner").select(*model, "gram", "probability", rarity)
+    rated = materialize(rated)
+    histogram = sorted(rated.groupBy("rarity").count().collect())
+    kept_up_to = zip(histogram, accumulate(count for _, count in histogram))
+    rarest = max((row.rarity for row, n in kept_up_to if n <= 2 * training.max_grams), default=-1)
+    return rated.where(F.col("rarity") <= rarest).drop("rarity").toArrow()
 
 
 def _sorted_arrays(entries: pa.Table, order: int) -> LanguageModels:
