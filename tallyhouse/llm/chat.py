@@ -1,7 +1,7 @@
 """Training conversations from reply trees.
 
 Self-joins double the reach of every message's link to an ancestor until all reach their root,
-which gives each root-to-leaf path its length and score in a logarithmic number of rounds. The
+which gives each root-to-leaf path its length and score in a logarithmic number of steps. The
 paths are ranked, and the same jumps, longest first, list the messages of the chosen ones. Only ids
 travel through these joins; the texts are fetched once, at the end.
 """
@@ -13,21 +13,27 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import chat_template as template
 from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.ordering import BEFORE
 from tallyhouse.scratch import materialize, materialize_outcome
 
 _MESSAGE = ["conv_id", "message_id"]
 _BRANCH = ["conv_id", "root_id", "branch", "leaf_id", "score"]
 
 
+def _text_order() -> list[Column]:
+    """An order of texts that can be sorted by without carrying them."""
+    return [F.left("text", F.lit(16)), F.unhex(F.md5("text"))]
+
+
 def thread_turns(turns: DataFrame) -> DataFrame:
     """Read rows of `conv_id`, `turn`, `role` and `text` as trees: each answers the one before.
 
-    Every row is a message, repeated ones too. Rows without a turn come last, and those with the
-    same turn go by role and then text, null counting as empty.
+    Every row is a message, repeated ones too. Rows without a turn come last. Those with the same
+    turn go by role, the text's first 16 characters and its MD5, null counting as empty.
     """
     filled = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    number = F.row_number().over(in_order).cast("long")
+    order = [F.asc_nulls_last("turn"), "role", *_text_order()]
+    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)).cast("long")
     return filled.withColumn("message_id", number).withColumns(
         {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)}
     )
@@ -35,12 +41,12 @@ def thread_turns(turns: DataFrame) -> DataFrame:
 
 def _distinct_messages(messages: DataFrame) -> DataFrame:
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    versions = Window.partitionBy(*_MESSAGE).orderBy(F.desc("score"), "parent_id", "role", "text")
+    order = [F.desc("score"), "parent_id", "role", *_text_order()]
     return (
         messages.select(*_MESSAGE, "parent_id", "role", "text", score.alias("score"))
         .dropna(subset=_MESSAGE)
         .fillna("", ["role", "text"])
-        .withColumn("version", F.row_number().over(versions))
+        .withColumn("version", F.row_number().over(Window.partitionBy(*_MESSAGE).orderBy(*order)))
         .where(F.col("version") == 1)
         .drop("version")
     )
@@ -68,7 +74,7 @@ def _doubled(jumps: Lookup) -> DataFrame:
 
 
 def _jump_tables(messages: DataFrame) -> list[Lookup]:
-    """Jumps over 1, 2, 4... messages, until all have arrived or those left go round in circles."""
+    """Jumps over 1, 2, 4... messages, until all have arrived or those left run in circles."""
     rows = messages.select(
         *_MESSAGE,
         F.col("parent_id").alias("next"),
@@ -87,8 +93,9 @@ def _jump_tables(messages: DataFrame) -> list[Lookup]:
 
 def _chosen_paths(messages: DataFrame, branches: int) -> DataFrame:
     """One row for each message of each chosen branch, with its `depth` from 1."""
-    *jumps, reach = _jump_tables(messages)
-    parents = messages.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
+    tables = _jump_tables(messages)
+    *jumps, reach = tables
+    parents = tables[0].rows.select("conv_id", F.col("next").alias("message_id")).distinct()
     best_first = Window.partitionBy("conv_id", "root_id").orderBy(
         F.desc("score"), F.desc("depth"), "leaf_id"
     )
@@ -130,16 +137,17 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     starts a tree. Messages without both ids, or whose ancestors form a circle, are on no path. Of
     rows with the same ids, the one with the highest score counts.
     """
-    messages = materialize(_distinct_messages(messages))
-    paths = materialize_outcome(messages.sparkSession, lambda: _chosen_paths(messages, branches))
+    spark, messages = messages.sparkSession, _distinct_messages(messages)
+    paths = Lookup.of(materialize_outcome(spark, lambda: _chosen_paths(messages, branches)))
 
     role, body = F.col("role"), F.col("body")
-    earlier = Window.partitionBy(*_BRANCH).orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*_BRANCH).orderBy("depth").rowsBetween(*BEFORE)
     offset = len(template.START) + F.zeroifnull(F.sum(F.length("turn")).over(earlier))
     trained_on = F.when(role == template.ASSISTANT, F.struct("start", "length"))
     turns = F.sort_array(F.collect_list(F.struct("depth", "turn")))["turn"]
+    texts = messages.select(*_MESSAGE, "role", "text")
     return (
-        paths.join(messages.select(*_MESSAGE, "role", "text"), _MESSAGE)
+        paths.attach(texts, _MESSAGE, "inner", sized_by=paths.rows)
         .withColumn("body", template.escape(F.col("text")))
         .withColumn("turn", F.concat(template.opening(role), body, template.closing(role)))
         .withColumn("length", F.length(body).cast("long"))

@@ -16,17 +16,18 @@ ASSISTANT = "assistant"
 
 _MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), ASSISTANT: ("", "</s>")}
 _MARKER_REST = r"/?(?:s>|(?:SYS|INST|ROLE|TURN)\])"
-_TURN = (
-    r"(?s)(\[SYS\]|\[INST\]|\[ROLE\](.*?)\[/ROLE\]|)(.*?)(?:\[/SYS\]|\[/INST\]|\[/TURN\]|</s>)"
-)
+_OPENING = r"(?s)^(?:\[SYS\]|\[INST\]|\[ROLE\](.*?)\[/ROLE\]|)"
+_CLOSING = r"\[/(?:SYS|INST|TURN)\]|</s>"
 
 
 def escape(text: Column) -> Column:
-    return F.regexp_replace(text, rf"([<\[])(?=\\*+{_MARKER_REST})", r"$1\\")
+    escaped = F.regexp_replace(text, rf"([<\[])(?=\\*+{_MARKER_REST})", r"$1\\")
+    return F.when(text.contains("s>") | text.contains("]"), escaped).otherwise(text)
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, rf"([<\[])\\(?=\\*+{_MARKER_REST})", "$1")
+    unescaped = F.regexp_replace(text, rf"([<\[])\\(?=\\*+{_MARKER_REST})", "$1")
+    return F.when(text.contains("\\"), unescaped).otherwise(text)
 
 
 def _by_role(role: Column, side: int, other: Column) -> Column:
@@ -46,18 +47,17 @@ def parse_turns(formatted: Column) -> Column:
     """The `role` and original `text` of each turn of a formatted conversation."""
 
     def parse(turn: Column) -> Column:
-        marker, named_role, text = (F.regexp_extract(turn, _TURN, group) for group in (1, 2, 3))
+        marker, named_role = (F.regexp_extract(turn, _OPENING, group) for group in (0, 1))
         known = (F.when(marker == opens, F.lit(role)) for role, (opens, _) in _MARKERS.items())
-        role = F.coalesce(*known, unescape(named_role))
+        role, text = F.coalesce(*known, unescape(named_role)), F.substr(turn, F.length(marker) + 1)
         return F.struct(role.alias("role"), unescape(text).alias("text"))
 
-    body = F.substr(formatted, F.lit(len(START) + 1))
-    return F.transform(F.regexp_extract_all(body, F.lit(_TURN), 0), parse)
+    # The last piece is the empty rest after the last closing marker.
+    pieces = F.split(F.substr(formatted, F.lit(len(START) + 1)), _CLOSING)
+    return F.transform(F.slice(pieces, 1, F.size(pieces) - 1), parse)
 
 
 def masked_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
-    pieces = F.transform(
-        loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"]))
-    )
-    return F.array_join(pieces, "")
+    pieces = F.transform(loss_spans, lambda at: F.substr(formatted, at["start"] + 1, at["length"]))
+    return F.array_join(F.transform(pieces, unescape), "")

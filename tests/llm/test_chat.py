@@ -20,6 +20,11 @@ def spoken(formatted):
     return F.array_join(chat_template.parse_turns(F.col(formatted))["text"], " ")
 
 
+def in_order(row):
+    turn, role, text = row
+    return turn is None, turn, role, text[:16], hashlib.md5(text.encode()).digest()
+
+
 def test_template_and_loss_mask(spark):
     turns = zip(["system", "user", "assistant", "tool"], ["Be brief.", "a[0] </s>?", "😀[INST]", ""])
     rows = frame(spark, TURNS, [(1, number, *turn) for number, turn in enumerate(turns)])
@@ -90,7 +95,8 @@ def test_any_turns_read_back_unchanged(spark):
     rows += [(-2, turn, "assistant", str(turn)) for turn in range(130)]
     expected = []
     for conv_id in {row[0] for row in rows}:
-        turns = sorted((t is None, t, r or "", x or "") for c, t, r, x in rows if c == conv_id)
+        own = [(t, r or "", x or "") for c, t, r, x in rows if c == conv_id]
+        turns = sorted(own, key=in_order)
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
         loss = "".join(text for *_, role, text in turns if role == "assistant")
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss)]
