@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import flattened, offsets_of, rows_of
@@ -134,10 +134,12 @@ def top_k(
     )
     tasks = shuffle_tasks(queries.sparkSession)
 
-    def in_tiles(vectors: DataFrame, first: Column, count: int, step: int) -> DataFrame:
+    def in_tiles(vectors: DataFrame, first: Column, count: int, step: int) -> GroupedData:
         tiles = F.sequence(first, first + (count - 1) * step, F.lit(step).cast("long"))
-        # A fixed task count, because a tile's cost is far greater than its bytes suggest.
-        return vectors.withColumn("tile", F.explode(tiles)).repartition(tasks, "tile")
+        # Dealt out in turn, because a tile's cost is far greater than its bytes suggest.
+        task = (F.col("tile") % tasks).cast("int")
+        tiled = vectors.withColumn("tile", F.explode(tiles)).withColumn("task", task)
+        return tiled.repartitionById(tasks, "task").groupBy("task", "tile")
 
     def part(parts: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
@@ -148,8 +150,7 @@ def top_k(
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         in_tiles(queries, part(blocks) * shards, shards, 1)
-        .groupBy("tile")
-        .cogroup(in_tiles(candidates, part(shards), blocks, shards).groupBy("tile"))
+        .cogroup(in_tiles(candidates, part(shards), blocks, shards))
         .applyInArrow(search, "query_id long, vec_id long, score long")
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
