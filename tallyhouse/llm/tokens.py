@@ -1,6 +1,6 @@
 """Token counts under a byte-pair vocabulary, by rank-synchronous merging of arrays.
 
-The distinct pre-tokens of a batch lie end to end in one array of symbols. In each round every
+The distinct pre-tokens of a batch lie end to end in one array of symbols. In each pass every
 pre-token merges its own lowest-ranked pair, all at once, and those with nothing left to merge
 leave with the number of their symbols. The `tokenizers` package only normalises and splits the
 text, so that its Unicode tables decide what a letter is.
