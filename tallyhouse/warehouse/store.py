@@ -60,6 +60,7 @@ class Warehouse:
         self._buckets = buckets
         self._own_schemas: set[str] = set()
         self._known_details: dict[str, dict] = {}
+        self._successors: dict[str, Table] = {}
         self._catalog_turn = threading.RLock()
 
     @classmethod
@@ -75,21 +76,23 @@ class Warehouse:
         return f"{self._database(table)}.{quoted(table.name)}"
 
     def exists(self, table: Table) -> bool:
-        return self.spark.catalog.tableExists(self.sql_name(table))
+        return self._is_listed(self._newest_edition(table))
 
     def is_view(self, table: Table) -> bool:
         """Whether a stream keeps the table as a view over its changes."""
-        name = self.sql_name(table)
-        return self.exists(table) and self.spark.catalog.getTable(name).tableType == "VIEW"
+        return self._is_listed_view(self._newest_edition(table))
 
     def buckets_of(self, table: Table) -> int | None:
         """How many buckets the stored table has, or would get if it were created now."""
         if not table.bucket_by:
             return None
-        return self._details(table).get("num_buckets") if self.exists(table) else self._buckets
+        if not self.exists(table) or self._details(table).get("type") == "VIEW":
+            return self._buckets
+        return self._details(table).get("num_buckets")
 
     def create(self, table: Table) -> None:
         """Create the table without rows, unless it is there already."""
+        self._complete_switch(table)
         if self.exists(table):
             return
         columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in table.schema)
@@ -110,8 +113,9 @@ class Warehouse:
         """The stored rows: the declared columns in their order, then any others."""
         if not self.exists(table):
             raise LookupError(f"{table.schema_name}.{table.name} is not in the warehouse yet")
-        self.spark.catalog.refreshTable(self.sql_name(table))
-        stored = self.spark.table(self.sql_name(table))
+        edition = self.sql_name(self._newest_edition(table))
+        self.spark.catalog.refreshTable(edition)
+        stored = self.spark.table(edition)
         place = {name: index for index, name in enumerate(table.columns)}
         ordered = sorted(stored.columns, key=lambda name: place.get(name, len(place)))
         return stored.selectExpr(*map(quoted, ordered))
@@ -121,6 +125,7 @@ class Warehouse:
 
         Each edition is written to a folder of its own, and then only the catalog changes.
         """
+        self._complete_switch(table)
         edition = time.time_ns()
         successor = replace(table, name=f"{table.name}{_SUCCESSOR}{edition}")
         rows = self._in_even_files(table, table.conform(rows))
@@ -130,11 +135,8 @@ class Warehouse:
             writer = writer.bucketBy(buckets, table.bucket_by)
         # The catalog learns of the successor only after all its files have been written.
         writer.option(_OVERWRITE_MODE, "dynamic").saveAsTable(self.sql_name(successor), "parquet")
-        try:
-            self._switch(successor, table)
-        except BaseException:
-            self._own_schemas.discard(table.schema_name)
-            raise
+        self._successors[self.sql_name(table)] = successor
+        self._switch(successor, table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows by column name. Stored columns that they lack become null.
@@ -179,6 +181,7 @@ class Warehouse:
 
     def delete_where(self, table: Table, condition: Column) -> None:
         """Delete whole partitions, rewriting nothing. `condition` may use only their columns."""
+        self._make_writable(table)
         stored = table.partitioned(*self._details(table).get("partition_columns", ()))
         # The alias hides the other columns, so a condition on them is an error.
         partitions = self.read(table).select(*stored.partition_by).alias("partitions")
@@ -206,28 +209,34 @@ class Warehouse:
 
     def truncate(self, table: Table) -> None:
         """Remove all rows and keep the definition."""
+        self._complete_switch(table)
         if self.is_view(table):
             self.settle(table)
         self.spark.sql(f"TRUNCATE TABLE {self.sql_name(table)}")
 
     def drop(self, table: Table) -> None:
-        kind = "VIEW" if self.is_view(table) else "TABLE"
-        self._known_details.pop(self.sql_name(table), None)
-        self.spark.sql(f"DROP {kind} IF EXISTS {self.sql_name(table)}")
+        self._complete_switch(table)
+        self._unlist(table)
 
     def replace_by_view(self, table: Table, query: str) -> None:
         """Let the table's name stand for a query over other tables."""
+        self._complete_switch(table)
         successor = replace(table, name=f"{table.name}{_SUCCESSOR}{time.time_ns()}")
-        self.spark.sql(f"CREATE VIEW {self.sql_name(successor)} AS {query}")
+        noted = f"TBLPROPERTIES (partition_by = {_sql_text(json.dumps(table.partition_by))})"
+        self.spark.sql(f"CREATE VIEW {self.sql_name(successor)} {noted} AS {query}")
+        self._successors[self.sql_name(table)] = successor
         self._switch(successor, table)
 
     def settle(self, table: Table) -> None:
-        """Store the rows of a view as a plain table of that name, which batch jobs can change."""
+        """Undo `replace_by_view`: store the view's rows as a table that batch jobs can change."""
+        self._complete_switch(table)
+        partition_by = json.loads(self._details(table)["table_properties"]["partition_by"])
         rows = self.read(table)
-        self.replace(table.with_columns_of(rows), rows)
+        self.replace(table.with_columns_of(rows).partitioned(*partition_by), rows)
 
     def add_column(self, table: Table, name: str, kind: T.DataType) -> None:
         """Add a column without rewriting anything. The stored rows read it as null."""
+        self._complete_switch(table)
         self.spark.sql(
             f"ALTER TABLE {self.sql_name(table)} ADD COLUMNS ({quoted(name)} {kind.simpleString()})"
         )
@@ -281,7 +290,7 @@ class Warehouse:
     def _database(self, table: Table) -> str:
         """The table's database, created on first use. One that lies elsewhere is not ours.
 
-        The first use also completes any `replace` that stopped while it switched the catalog.
+        The first use also notes any `replace` that has not finished switching the catalog.
         """
         name = quoted(self.prefix + table.schema_name)
         with self._catalog_turn:
@@ -297,8 +306,8 @@ class Warehouse:
                 self.spark.sql(f"CREATE DATABASE {name} LOCATION {_sql_text(folder)}")
             self._own_schemas.add(table.schema_name)
             for successor in sorted(row.tableName for row in waiting):
-                names = successor, successor.rpartition(_SUCCESSOR)[0]
-                self._switch(*(replace(table, name=own) for own in names))
+                replaced = quoted(successor.rpartition(_SUCCESSOR)[0])
+                self._successors[f"{name}.{replaced}"] = replace(table, name=successor)
         return name
 
     def _leave_metastore(self) -> None:
@@ -307,23 +316,45 @@ class Warehouse:
             for schema_name in self._own_schemas:
                 self.spark.sql(f"DROP DATABASE {quoted(self.prefix + schema_name)} CASCADE")
 
+    def _is_listed(self, table: Table) -> bool:
+        return self.spark.catalog.tableExists(self.sql_name(table))
+
+    def _is_listed_view(self, table: Table) -> bool:
+        name = self.sql_name(table)
+        return self._is_listed(table) and self.spark.catalog.getTable(name).tableType == "VIEW"
+
+    def _unlist(self, table: Table) -> None:
+        kind = "VIEW" if self._is_listed_view(table) else "TABLE"
+        self._known_details.pop(self.sql_name(table), None)
+        self.spark.sql(f"DROP {kind} IF EXISTS {self.sql_name(table)}")
+
+    def _newest_edition(self, table: Table) -> Table:
+        """A reader takes a waiting successor as it is, since its writer may still be at work."""
+        successor = self._successors.get(self.sql_name(table))
+        return successor if successor and self._is_listed(successor) else table
+
+    def _complete_switch(self, table: Table) -> None:
+        if (successor := self._newest_edition(table)) is not table:
+            self._switch(successor, table)
+
     def _switch(self, successor: Table, table: Table) -> None:
         """Hand the successor's folder to the table. Repeating this after a crash is harmless."""
         name, waiting = self.sql_name(table), self.sql_name(successor)
         edition = self._describe(successor)
         if edition["type"] == "VIEW":
-            self.drop(table)
+            self._unlist(table)
             self.spark.sql(f"ALTER VIEW {waiting} RENAME TO {name}")
-            return
-        if not self.exists(table) or self._describe(table).get("location") != edition["location"]:
-            self.drop(table)
-            self.spark.sql(f"CREATE TABLE {name} LIKE {waiting}")
-            folder = _sql_text(unquote(edition["location"]))
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {folder}")
-        if edition.get("partition_columns"):
-            self.spark.sql(f"REPAIR TABLE {name}")
-        # The successor is an external table, so its files stay.
-        self.spark.sql(f"DROP TABLE {waiting}")
+        else:
+            folder = edition["location"]
+            if not self._is_listed(table) or self._describe(table).get("location") != folder:
+                self._unlist(table)
+                self.spark.sql(f"CREATE TABLE {name} LIKE {waiting}")
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_text(unquote(folder))}")
+            if edition.get("partition_columns"):
+                self.spark.sql(f"REPAIR TABLE {name}")
+            # The successor is an external table, so its files stay.
+            self.spark.sql(f"DROP TABLE {waiting}")
+        del self._successors[name]
 
     def _make_writable(self, table: Table) -> None:
         self.create(table)
@@ -346,9 +377,10 @@ class Warehouse:
             )
 
     def _details(self, table: Table) -> dict:
-        name = self.sql_name(table)
+        edition = self._newest_edition(table)
+        name = self.sql_name(edition)
         if name not in self._known_details:
-            self._known_details[name] = self._describe(table)
+            self._known_details[name] = self._describe(edition)
         return self._known_details[name]
 
     def _describe(self, table: Table) -> dict:

@@ -63,7 +63,10 @@ def test_replace_that_stopped_within_the_switch_is_completed(spark, stored, monk
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="planned failure"):
         patch.setattr(spark, "sql", stop_at_step)
         stored.replace(DAYS, frame(spark, DAYS, ROWS[:1]))
-    assert_rows(Warehouse(spark, stored.root, stored.prefix).read(DAYS), ROWS[:1])
+    reopened = Warehouse(spark, stored.root, stored.prefix)
+    assert_rows(reopened.read(DAYS), ROWS[:1])
+    reopened.append(DAYS, frame(spark, DAYS, ROWS[1:2]))
+    assert_rows(DAYS.conform(spark.table(reopened.sql_name(DAYS))), ROWS[:2])
 
 
 def test_replace_moves_no_file_and_frees_the_old_edition(spark, stored, monkeypatch):
