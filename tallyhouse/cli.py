@@ -25,6 +25,7 @@ from tallyhouse.warehouse.store import Warehouse
 
 _LOAD_SETTINGS = ("separator", "encoding", "stage", "description")
 _SHOWN_ROWS = 100
+_CORRECTED = Table("dm", "dm_f101_corrected_f", layout())
 _RESTATED = Table("dm", "dm_f101_restated_f", layout())
 
 _VALUED_STREAMS = {"turnover": totals.maintain_turnover, "hourly": totals.maintain_hourly_turnover}
@@ -90,6 +91,9 @@ def _parser() -> argparse.ArgumentParser:
     job = jobs.add_parser("import", help="load an exported Form 101 into its copy table")
     job.add_argument("path")
     job.add_argument("--edited", action="store_true", help="accept figures changed by hand")
+    job = jobs.add_parser("import-corrected", help="load returned forms and store the corrections")
+    job.add_argument("path")
+    job.add_argument("exported", help="Parquet: the rows that were sent out, with file_name")
 
     job = jobs.add_parser("run", help="load an inbox, close a month, export and import Form 101")
     job.add_argument("inbox")
@@ -183,6 +187,11 @@ def _run(options: argparse.Namespace, warehouse: Warehouse, ledger: Ledger) -> D
             exchange.export_form_101(warehouse, options.path)
         case "import":
             exchange.reimport_form_101(warehouse, options.path, verify=not options.edited)
+        case "import-corrected":
+            exported = warehouse.spark.read.parquet(options.exported)
+            corrected = exchange.import_corrected_forms(warehouse, options.path, exported)
+            warehouse.replace(_CORRECTED.with_columns_of(corrected), corrected)
+            return warehouse.read(_CORRECTED).groupBy("change").count()
         case "run":
             close.close_from_extracts(warehouse, options.inbox, options.month, options.path)
         case "export-balances":
