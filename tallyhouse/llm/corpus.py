@@ -21,6 +21,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows
 
 
+def join_by_id(rows: DataFrame, decisions: Lookup, key: str, how: str) -> DataFrame:
+    """Join a caller's rows to decisions about them. No name of their columns can get in the way."""
+    packed = rows.select(key, F.struct("*").alias("row"))
+    joined = decisions.attach(packed, [key], how)
+    return joined.select("row.*", *joined.columns[2:])
+
+
 def one_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """Make `key` identify a row.
 
@@ -33,18 +40,23 @@ def one_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
         return rows
     whole = F.struct("*")
     chosen = (
-        repeated.attach(rows, [key], "left_semi")
+        join_by_id(rows, repeated, key, "left_semi")
         .select(key, whole.alias("row"), F.struct(content, F.to_json(whole)).alias("order"))
         .groupBy(key)
         .agg(F.max_by("row", "order").alias("row"))
         .select("row.*")
     )
-    return repeated.attach(rows, [key], "left_anti").unionByName(chosen)
+    return join_by_id(rows, repeated, key, "left_anti").union(chosen)
 
 
 def without_ids(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` is not in `unwanted`."""
-    return Lookup.of(unwanted.select(key).distinct()).attach(rows, [key], "left_anti")
+    return join_by_id(rows, Lookup.of(unwanted.select(key).distinct()), key, "left_anti")
+
+
+def readable(text: str) -> Column:
+    """The column as text that Python can decode: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col(text).cast("string"))
 
 
 def word_count(text: Column) -> Column:

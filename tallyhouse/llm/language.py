@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import look_up, offsets_of, row_sums, slices
+from tallyhouse.llm.corpus import readable
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.scratch import materialize, scratch_scope
 
@@ -225,7 +226,7 @@ def _best_fit(spark: SparkSession, models: LanguageModels, text: str) -> Column:
     def best_fit(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([fit(texts[part]) for part in slices(texts, _SLICE_BYTES)])
 
-    return best_fit(text)
+    return best_fit(readable(text))
 
 
 def _strangeness(fit: Column) -> Column:
@@ -269,8 +270,11 @@ def train_language_models(
     Rows without a label or without a letter teach nothing, and repeated rows count each time. A
     language with too few texts to hold one back rejects nothing. An empty table gives no model.
     """
-    rows = labelled.select(F.col(label).alias("lang"), F.col(text).alias("text")).dropna()
-    rows = rows.withColumn("held_back", F.crc32("text") % _CALIBRATION_FOLDS == 0)
+    rows = labelled.dropna(subset=[label, text]).select(
+        readable(label).alias("lang"),
+        readable(text).alias("text"),
+        (F.crc32(text) % _CALIBRATION_FOLDS == 0).alias("held_back"),
+    )
     with scratch_scope(rows.sparkSession):
         entries = _discounted(materialize(_count_grams(rows, training.order)), training)
         trial = _sorted_arrays(entries.filter(entries["trial"]), training.order)

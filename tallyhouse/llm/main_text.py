@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.corpus import readable
+
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     """
@@ -286,4 +288,4 @@ def extract_main_text(
     def extract(batch: pa.Array) -> pa.Array:
         return pa.array((main_text(page.as_py(), rules) for page in batch), pa.string())
 
-    return pages.withColumn("text", extract(html))
+    return pages.withColumn("text", extract(readable(html)))

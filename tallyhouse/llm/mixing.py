@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import one_per_id, word_count
+from tallyhouse.llm.corpus import join_by_id, one_per_id, word_count
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.ordering import BEFORE, WHOLE_GROUP, Running, number_rows, running
 from tallyhouse.scratch import materialize, materialize_outcome
@@ -139,4 +139,4 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
     documents = one_per_id(documents.drop("epoch", "mix_offset"), "doc_id", "text")
     plan = materialize_outcome(documents.sparkSession, lambda: _plan(documents, recipe))
     copies = Lookup.of(plan.select("doc_id", F.posexplode("offsets").alias("epoch", "mix_offset")))
-    return copies.attach(documents, ["doc_id"], "inner")
+    return join_by_id(documents, copies, "doc_id", "inner")

@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.batches import flattened, look_up, offsets_of, row_sums, slices
+from tallyhouse.llm.corpus import readable
 
 _NO_MERGE = np.iinfo(np.int32).max
 _TEXT_BYTES = 32 << 20
@@ -165,4 +166,4 @@ def count_tokens(rows: DataFrame, vocabulary_file: str, text: str = "text") -> D
             counts = [counter.count(texts[part]) for part in slices(texts, _TEXT_BYTES)]
             yield pa.array(np.concatenate(counts))
 
-    return rows.withColumn("n_tokens", count(text))
+    return rows.withColumn("n_tokens", count(readable(text)))

@@ -86,6 +86,11 @@ def test_odd_rows(spark):
     assert_rows(extract_main_text(frame(spark, schema, [])), [])
 
 
+def test_bytes_that_are_no_text_are_replaced(spark):
+    pages = spark.sql("SELECT '<main>a' || CAST(X'FF' AS STRING) AS html")
+    assert_rows(extract_main_text(pages).select("text"), [("a\ufffd",)])
+
+
 def test_stored_pages_give_exactly_their_articles(spark, snapshot):
     def article(page):
         inside = (page or "").partition("<article>")[2].partition("</article>")[0]

@@ -29,7 +29,7 @@ def test_each_stage_drops_its_own_cases_and_keeps_clean_documents(spark, snapsho
     }
     extra = [{"doc_id": doc_id, "text": text} for doc_id, text in planted.items()]
     table = pa.Table.from_pylist([*stored, *extra, extra[0], {"text": planted[-9]}])
-    docs = with_clutter(spark.createDataFrame(table), "rejected", "size", "item_id")
+    docs = with_clutter(spark.createDataFrame(table), "rejected", "size", "row", "_lookup_doc_id")
     columns, kept = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
