@@ -9,6 +9,7 @@ from tallyhouse.operators.lookup import Lookup
 from tallyhouse.session import configure
 
 _SMALL_TABLE_BYTES = 128 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,6 +22,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise. Executor and worker each hold a batch several times."""
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "8m"))
+
+
 def join_by_id(rows: DataFrame, decisions: Lookup, key: str, how: str) -> DataFrame:
     """Join a caller's rows to decisions about them. No name of their columns can get in the way."""
     packed = rows.select(key, F.struct("*").alias("row"))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import offsets_of, rows_of, slices
-from tallyhouse.llm.corpus import one_per_id, without_ids
+from tallyhouse.llm.corpus import one_per_id, prefer_small_batches, without_ids
 from tallyhouse.llm.shingles import (
     Similarity,
     first_connected,
@@ -343,6 +343,7 @@ def similarity_classes(
     text counts. `tile_shingles` sizes the work of one task and does not change the result.
     """
     spark = configure(documents.sparkSession)
+    prefer_small_batches(spark)
     documents = one_per_id(documents.select("doc_id", "text"), "doc_id", "text")
     return materialize_outcome(spark, lambda: _classes(documents, similarity, tile_shingles))
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import look_up, offsets_of, row_sums, slices
-from tallyhouse.llm.corpus import readable
+from tallyhouse.llm.corpus import prefer_small_batches, readable
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.scratch import materialize, scratch_scope
 
@@ -275,6 +275,7 @@ def train_language_models(
         readable(text).alias("text"),
         (F.crc32(text) % _CALIBRATION_FOLDS == 0).alias("held_back"),
     )
+    prefer_small_batches(rows.sparkSession)
     with scratch_scope(rows.sparkSession):
         entries = _discounted(materialize(_count_grams(rows, training.order)), training)
         trial = _sorted_arrays(entries.filter(entries["trial"]), training.order)
