@@ -63,6 +63,17 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WORD = re.compile(r"\w+")
 
+# The stock wordings of notices, and of the headings over readers' comments and teasers.
+_NOTICE = re.compile(
+    r"©|all rights reserved|uses? cookies|our newsletter|^(?:advertisement|copyright|sponsored)\b"
+)
+_APPENDIX_HEADING = re.compile(
+    r"""(?: (?:\d+\s|readers?'?\s|user\s)?(?:comments?|replies) | \d+\s(?:reply|responses?)
+          | leave\sa\s(?:comment|reply) | related\s(?:articles|posts|stories)
+          | you\s(?:may|might)\salso\slike ) (?:\s?\(\d+\))? :?""",
+    re.IGNORECASE | re.VERBOSE,
+)
+
 # Markup as browsers read it: whatever is left open runs to the end of the page. No branch can fail
 # after it has scanned far, so matching stays linear on any input.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
@@ -146,10 +157,14 @@ class _Block(NamedTuple):
 
 
 class _BlockCutter:
-    """Cuts a page at block elements and double line breaks, forgiving unclosed and stray tags."""
+    """Cuts a page at block elements and double line breaks, forgiving unclosed and stray tags.
+
+    `extents` says which of the `blocks` lie within each container, at any depth.
+    """
 
     def __init__(self, html: str) -> None:
         self.blocks: list[_Block] = []
+        self.extents = {0: slice(0, None)}
         self._open, self._open_tags = [_Place()], Counter()
         self._pieces: list[tuple[str, _Place]] = []
         self._after_break, self._numbers = False, count(1)
@@ -183,6 +198,7 @@ class _BlockCutter:
             is_comment = tag == "article" and self._open_tags[tag] > 0
             self._open.append(place._replace(furniture=True) if is_comment else place)
             self._open_tags[tag] += 1
+            self.extents.setdefault(place.container, slice(len(self.blocks), None))
 
     def _close(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -192,8 +208,11 @@ class _BlockCutter:
             # The end of a bold or linked stretch does not end a block that began inside it.
             if self._open[-1].tag in _BLOCKS and tag not in _BLOCKS and tag not in _UNREAD:
                 return
-            closed = self._open.pop().tag
+            left = self._open.pop()
+            closed, container = left.tag, left.container
             self._open_tags[closed] -= 1
+            if container != self._open[-1].container:
+                self.extents[container] = slice(self.extents[container].start, len(self.blocks))
 
     def _text(self, text: str) -> None:
         if text and not self._open[-1].unread:
@@ -221,13 +240,66 @@ def _first_label(block: _Block, page_mark: int, rules: BlockRules) -> str:
         return _BAD
     if len(block.text) < rules.short_length:
         return _SHORT
-    words = _WORD.findall(block.text.lower())
+    lowered = block.text.lower()
+    # A notice reads like prose, so only its neighbours can tell whether the article quotes it.
+    if len(lowered) < 2 * rules.long_length and _NOTICE.search(lowered):
+        return _SHORT
+    words = _WORD.findall(lowered)
     stop_density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
         return _GOOD
     return _LIKELY if stop_density >= rules.low_stop_density else _ODD
 
 
+def _appendices(page: _BlockCutter) -> set[int]:
+    """The blocks under a heading such as "3 comments", up to its equal or its container's end.
+
+    Among the paragraphs of a marked article, such a heading is taken for the author's own.
+    """
+    found, until, rank = set(), 0, ""
+    for number, (text, _, place) in enumerate(page.blocks):
+        if place.block in _HEADINGS and (number >= until or place.block <= rank):
+            extent = range(len(page.blocks))[page.extents[place.container]]
+            stands_apart = place.block != "h1" and (not place.mark or number == extent.start)
+            until = extent.stop if stands_apart and _APPENDIX_HEADING.fullmatch(text) else 0
+            rank = place.block
+        if number < until:
+            found.add(number)
+    return found
+
+
+def _under_headline(page: _BlockCutter, labels: Sequence[str]) -> Sequence[str]:
+    """Where no element is marked as the article, let the container of the headline stand in.
+
+    Its text besides the headline must outweigh the prose after it and the long prose before it.
+    Its own blocks are then good, those outside it bad, and those nested in it keep their labels.
+    """
+    held, begun, headlines = Counter(), set(), {}
+    for number, ((text, _, place), label) in enumerate(zip(page.blocks, labels)):
+        if label != _BAD and place.block == "h1":
+            headlines.setdefault(place.container, 0 if place.container in begun else number)
+        elif label != _BAD:
+            held[place.container] += len(text)
+        if label == _GOOD:
+            begun.add(place.container)
+    article = max(headlines, key=held.__getitem__, default=None)
+    extent = range(len(labels))[page.extents[article or 0]]
+    rivals = (
+        len(block.text)
+        for number, (block, label) in enumerate(zip(page.blocks, labels))
+        if (label == _GOOD and number not in extent) or (label == _LIKELY and number >= extent.stop)
+    )
+    if held[article] <= sum(rivals):
+        return labels
+
+    def settled(number: int, label: str) -> str:
+        if label == _BAD or number not in extent or number < headlines[article]:
+            return _BAD
+        return _GOOD if article and page.blocks[number].place.container == article else label
+
+    return [settled(*numbered) for numbered in enumerate(labels)]
+
+
 def _nearest(labels: Sequence[str], skipped: set[str]) -> list[tuple[str, str]]:
     """The nearest label on either side that is not skipped. The page's edges are bad."""
 
@@ -267,9 +339,14 @@ def _final_labels(blocks: Sequence[_Block], labels: Sequence[str]) -> list[str]:
 
 def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
     """The blocks of one page that the rules keep, in page order, one per line."""
-    blocks = _BlockCutter(html or "").blocks
+    page = _BlockCutter(html or "")
+    blocks, appendices = page.blocks, _appendices(page)
     mark = max((block.place.mark for block in blocks if not block.place.furniture), default=0)
-    labels = _final_labels(blocks, [_first_label(block, mark, rules) for block in blocks])
+    labels = [
+        _BAD if number in appendices else _first_label(block, mark, rules)
+        for number, block in enumerate(blocks)
+    ]
+    labels = _final_labels(blocks, labels if mark else _under_headline(page, labels))
     return "\n".join(block.text for block, label in zip(blocks, labels) if label == _GOOD)
 
 

@@ -71,6 +71,39 @@ def test_article_is_preferred_to_the_rest_of_the_main_part():
     assert main_text(page) == "Title\nText."
 
 
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        (f"<p>{LONG}<p>© Us. {MEDIUM}", [LONG]),
+        (f"<p>We use cookies. {MEDIUM}<p>{LONG}", [LONG]),
+        (f"<p>{LONG}<p>© Us. {MEDIUM}<p>{LONG}", [LONG, f"© Us. {MEDIUM}", LONG]),
+        (f"<p>{LONG}<h2>2 Comments</h2><h4>Ann</h4><p>{LONG}<p>{LONG}", [LONG]),
+        (f"<h2>Related posts</h2><p>{MEDIUM}<h2>Log</h2><p>{LONG}", ["Log", LONG]),
+        (f"<article><p>A.<div><h3>Comments (1)</h3><p>{LONG}</div><p>B.", ["A.", "B."]),
+        (f"<article><p>A.<h2>Comments</h2><p>{LONG}", ["A.", "Comments", LONG]),
+    ],
+)
+def test_notices_and_comments_are_known_by_their_wording(page, blocks):
+    assert main_text(page).split("\n") == blocks
+
+
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        (f"<div>{MEDIUM}</div><div><h1>Log</h1><p>Calm.</div>", ["Log", "Calm."]),
+        (f"<div><h1>Log</h1><p>{LONG}<p>{LONG}</div><div><p>{LONG}</div>", ["Log", LONG, LONG]),
+        (f"<p>{MEDIUM}<h1>Log</h1><p>{LONG}", ["Log", LONG]),
+        (f"<p>{LONG}<h1>Log</h1><p>{LONG}", [LONG, "Log", LONG]),
+        (f"<div><h1>Log</h1><p>{MEDIUM}</div><div><p>{LONG}</div>", ["Log", MEDIUM, LONG]),
+        (f"<div><h1>Site</h1><p>Motto</div>{MENU}<div><p>{MEDIUM}<p>{MEDIUM}</div>", [MEDIUM] * 2),
+        (f"<div><h1>Log</h1><p>Calm.<div>{LONG}</div></div>", ["Log", "Calm.", LONG]),
+        ("<main><div><h1>Log</h1><p>Day 1</div><div><p>Calm.</div>", ["Log", "Day 1", "Calm."]),
+    ],
+)
+def test_headline_bounds_an_unmarked_article_unless_the_prose_lies_elsewhere(page, blocks):
+    assert main_text(page).split("\n") == blocks
+
+
 def test_deep_nesting_and_absurd_references_are_survived():
     page = "<main>" + "<div><b>" * 20_000 + "deep &#" + "9" * 5000 + ";<![bad " + "</i>" * 20_000
     assert main_text(page) == "deep �"
