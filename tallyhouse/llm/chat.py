@@ -3,21 +3,24 @@
 Self-joins double the reach of every message's link to an ancestor until all reach their root,
 which gives each root-to-leaf path its length and score in a logarithmic number of steps. The
 paths are ranked, and the same jumps, longest first, list the messages of the chosen ones. Only ids
-travel through these joins; the texts are fetched once, at the end.
+travel through these joins; the texts are fetched once, at the end. A long path is formatted in
+segments, so that many tasks share it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import chat_template as template
+from tallyhouse.llm.corpus import readable
 from tallyhouse.operators.lookup import Lookup
-from tallyhouse.operators.ordering import BEFORE
+from tallyhouse.operators.ordering import BEFORE, Running, running
 from tallyhouse.scratch import materialize, materialize_outcome
 
 _MESSAGE = ["conv_id", "message_id"]
 _BRANCH = ["conv_id", "root_id", "branch", "leaf_id", "score"]
+_SEGMENT_TURNS = 1000
 
 
 def _text_order() -> list[Column]:
@@ -25,16 +28,27 @@ def _text_order() -> list[Column]:
     return [F.left("text", F.lit(16)), F.unhex(F.md5("text"))]
 
 
-def thread_turns(turns: DataFrame) -> DataFrame:
+def _keys_with_more_rows(rows: DataFrame, keys: list[str], than: int) -> Lookup:
+    return Lookup.of(rows.groupBy(*keys).count().where(F.col("count") > than).select(*keys))
+
+
+def thread_turns(turns: DataFrame, segment_turns: int = _SEGMENT_TURNS) -> DataFrame:
     """Read rows of `conv_id`, `turn`, `role` and `text` as trees: each answers the one before.
 
     Every row is a message, repeated ones too. Rows without a turn come last. Those with the same
-    turn go by role, the text's first 16 characters and its MD5, null counting as empty.
+    turn go by role, the text's first 16 characters and its MD5, null counting as empty. A
+    conversation of more than `segment_turns` is numbered in range slices, with the same result.
     """
     filled = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
     order = [F.asc_nulls_last("turn"), "role", *_text_order()]
     number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)).cast("long")
-    return filled.withColumn("message_id", number).withColumns(
+    long = _keys_with_more_rows(filled, ["conv_id"], segment_turns)
+    numbered = filled.withColumn("message_id", number)
+    if not long.was_empty:
+        few, many = (long.attach(filled, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+        sliced = running(many, ["conv_id"], order, message_id=Running(F.sum, F.lit(1)))
+        numbered = few.withColumn("message_id", number).unionByName(sliced)
+    return numbered.withColumns(
         {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)}
     )
 
@@ -42,13 +56,21 @@ def thread_turns(turns: DataFrame) -> DataFrame:
 def _distinct_messages(messages: DataFrame) -> DataFrame:
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
     order = [F.desc("score"), "parent_id", "role", *_text_order()]
-    return (
-        messages.select(*_MESSAGE, "parent_id", "role", "text", score.alias("score"))
+    spoken = (readable(name).alias(name) for name in ("role", "text"))
+    messages = (
+        messages.select(*_MESSAGE, "parent_id", *spoken, score.alias("score"))
         .dropna(subset=_MESSAGE)
         .fillna("", ["role", "text"])
+    )
+    repeated = _keys_with_more_rows(messages, _MESSAGE, 1)
+    if repeated.was_empty:
+        return messages
+    return (
+        repeated.attach(messages, _MESSAGE, "left_semi")
         .withColumn("version", F.row_number().over(Window.partitionBy(*_MESSAGE).orderBy(*order)))
         .where(F.col("version") == 1)
         .drop("version")
+        .unionByName(repeated.attach(messages, _MESSAGE, "left_anti"))
     )
 
 
@@ -92,7 +114,7 @@ def _jump_tables(messages: DataFrame) -> list[Lookup]:
 
 
 def _chosen_paths(messages: DataFrame, branches: int) -> DataFrame:
-    """One row for each message of each chosen branch, with its `depth` from 1."""
+    """One row for each message of each chosen branch, with its `depth` from 1 to `turns`."""
     tables = _jump_tables(messages)
     *jumps, reach = tables
     parents = tables[0].rows.select("conv_id", F.col("next").alias("message_id")).distinct()
@@ -106,6 +128,7 @@ def _chosen_paths(messages: DataFrame, branches: int) -> DataFrame:
             *_MESSAGE,
             F.col("top").alias("root_id"),
             F.col("message_id").alias("leaf_id"),
+            F.col("length").alias("turns"),
             F.col("length").alias("depth"),
             (F.col("total") / F.col("length")).alias("score"),
         )
@@ -119,48 +142,93 @@ def _chosen_paths(messages: DataFrame, branches: int) -> DataFrame:
         members = (
             jump.select(*_MESSAGE, "next", "length")
             .attach(materialize(members), _MESSAGE)
-            .select(*_BRANCH, here_and_above.alias("message_id", "depth"))
+            .select(*_BRANCH, "turns", here_and_above.alias("message_id", "depth"))
             .where(F.col("depth") > 0)
         )
     return members
 
 
-def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """Format the best `branches` root-to-leaf paths of each reply tree as one conversation each.
-
-    Reads `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`, and no other column.
-    Paths rank by their mean score; ties go to the longer path, then the smaller leaf id. Returns
-    `conv_id`, `root_id`, `branch` (the rank), `leaf_id`, `score`, the whole `formatted` text and
-    `loss_spans`: the `start` from 0 and `length`, in code points, of each assistant text in it.
-
-    A null role or text is empty and a null score is 0. A message whose parent is null or missing
-    starts a tree. Messages without both ids, or whose ancestors form a circle, are on no path. Of
-    rows with the same ids, the one with the highest score counts.
-    """
+def _texts_and_paths(messages: DataFrame, branches: int) -> tuple[DataFrame, Lookup]:
     spark, messages = messages.sparkSession, _distinct_messages(messages)
     paths = Lookup.of(materialize_outcome(spark, lambda: _chosen_paths(messages, branches)))
+    return messages.select(*_MESSAGE, "role", "text"), paths
+
 
+def _segments(texts: DataFrame, paths: Lookup, segment_turns: int) -> DataFrame:
+    if segment_turns < 1:
+        raise ValueError("segment_turns must be positive")
     role, body = F.col("role"), F.col("body")
-    earlier = Window.partitionBy(*_BRANCH).orderBy("depth").rowsBetween(*BEFORE)
-    offset = len(template.START) + F.zeroifnull(F.sum(F.length("turn")).over(earlier))
+    lead = F.when(F.col("segment") == 0, template.START).otherwise("")
+    earlier = Window.partitionBy(*_BRANCH, "segment").orderBy("depth").rowsBetween(*BEFORE)
+    offset = F.length(lead) + F.zeroifnull(F.sum(F.length("turn")).over(earlier))
     trained_on = F.when(role == template.ASSISTANT, F.struct("start", "length"))
     turns = F.sort_array(F.collect_list(F.struct("depth", "turn")))["turn"]
-    texts = messages.select(*_MESSAGE, "role", "text")
     return (
         paths.attach(texts, _MESSAGE, "inner", sized_by=paths.rows)
+        .withColumn("segment", F.floor((F.col("depth") - 1) / segment_turns))
         .withColumn("body", template.escape(F.col("text")))
         .withColumn("turn", F.concat(template.opening(role), body, template.closing(role)))
         .withColumn("length", F.length(body).cast("long"))
         .drop("text", "body")
         .withColumn("start", offset + F.length(template.opening(role)))
-        .groupBy(*_BRANCH)
+        .groupBy(*_BRANCH, "segment")
         .agg(
-            F.concat(F.lit(template.START), F.array_join(turns, "")).alias("formatted"),
+            F.concat(lead, F.array_join(turns, "")).alias("formatted"),
             F.sort_array(F.collect_list(trained_on)).alias("loss_spans"),
         )
     )
 
 
+def _joined(segments: DataFrame) -> DataFrame:
+    earlier = Window.partitionBy(*_BRANCH).orderBy("segment").rowsBetween(*BEFORE)
+    spans = F.transform("loss_spans", lambda at: at.withField("start", at.start + F.col("shift")))
+    pieces = F.sort_array(F.collect_list(F.struct("segment", "formatted")))["formatted"]
+    return (
+        segments.withColumn("shift", F.zeroifnull(F.sum(F.length("formatted")).over(earlier)))
+        .groupBy(*_BRANCH)
+        .agg(
+            F.array_join(pieces, "").alias("formatted"),
+            F.sort_array(F.flatten(F.collect_list(spans))).alias("loss_spans"),
+        )
+    )
+
+
+def format_conversations(
+    messages: DataFrame, branches: int = 1, segment_turns: int = _SEGMENT_TURNS
+) -> DataFrame:
+    """Format the best `branches` root-to-leaf paths of each reply tree as one conversation each.
+
+    Reads `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`, and no other column.
+    Paths rank by their mean score; ties go to the longer path, then the smaller leaf id. Returns
+    `conv_id`, `root_id`, `branch` (the rank), `leaf_id`, `score`, the whole `formatted` text and
+    `loss_spans`: the `start` from 0 and `length`, in code points, of each assistant text in it.
+
+    A null role or text is empty and a null score is 0. A message whose parent is null or missing
+    starts a tree. Messages without both ids, or whose ancestors form a circle, are on no path. Of
+    rows with the same ids, the one with the highest score counts. No messages give no rows.
+
+    `segment_turns` sizes the work of one task and does not change the result. The finished segments
+    of a path still meet in its one row; `format_segments` is for paths too long for that.
+    """
+    texts, paths = _texts_and_paths(messages, branches)
+    is_long = F.col("turns") > segment_turns
+    whole = _segments(texts, paths.where(~is_long), segment_turns).drop("segment")
+    if paths.rows.where(is_long).isEmpty():
+        return whole
+    return whole.unionByName(_joined(_segments(texts, paths.where(is_long), segment_turns)))
+
+
+def format_segments(
+    messages: DataFrame, branches: int = 1, segment_turns: int = _SEGMENT_TURNS
+) -> DataFrame:
+    """The rows of `format_conversations`, each cut after every `segment_turns` turns.
+
+    `segment` numbers the pieces of a path from 0, and `loss_spans` count from the start of their
+    piece. No task gathers a whole path, so a path may be of any length.
+    """
+    return _segments(*_texts_and_paths(messages, branches), segment_turns)
+
+
 def digest_conversations(formatted: DataFrame) -> DataFrame:
     """Read the turns and the masked text back from formatted conversations and fingerprint them."""
     turns, loss = F.col("turns"), F.col("loss")

@@ -8,6 +8,8 @@ there already gets one more. All other text stays as it is.
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,5 +61,15 @@ def parse_turns(formatted: Column) -> Column:
 
 def masked_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
-    pieces = F.transform(loss_spans, lambda at: F.substr(formatted, at["start"] + 1, at["length"]))
-    return F.array_join(F.transform(pieces, unescape), "")
+
+    # Spark finds a place in a string by counting from its start, but in UTF-32 bytes at once.
+    def pieces(wide: Column) -> Column:
+        def piece(at: Column) -> Column:
+            cut = F.substr(wide, 4 * at["start"] + 1, 4 * at["length"])
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
+
+        return F.transform(loss_spans, piece)
+
+    # As the argument of a function, the bytes are made once and not for every span.
+    masked = F.transform(F.array(F.encode(formatted, "UTF-32")), pieces)[0]
+    return F.array_join(F.transform(masked, unescape), "")

@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import chat_template
-from tallyhouse.llm.chat import digest_conversations, format_conversations, thread_turns
+from tallyhouse.llm.chat import (
+    digest_conversations,
+    format_conversations,
+    format_segments,
+    thread_turns,
+)
 from tests.llm.support import assert_no_python, with_clutter
 from tests.support import assert_rows, frame
 
@@ -75,7 +80,29 @@ def test_broken_trees(spark):
     assert_rows(format_conversations(frame(spark, MESSAGES, [])), [])
 
 
-def test_any_turns_read_back_unchanged(spark):
+def test_segments_cut_a_path_between_turns(spark):
+    roles = ["user", "assistant"] * 3
+    turns = frame(spark, TURNS, [(1, n, roles[n], f"\ufeff😀{n}") for n in range(5)])
+    segments = format_segments(thread_turns(turns, segment_turns=2), segment_turns=2)
+    assert_no_python(segments)
+    masked = chat_template.masked_text(F.col("formatted"), F.col("loss_spans"))
+    expected = [
+        (0, "<s>[INST]\ufeff😀0[/INST]\ufeff😀1</s>", "\ufeff😀1"),
+        (1, "[INST]\ufeff😀2[/INST]\ufeff😀3</s>", "\ufeff😀3"),
+        (2, "[INST]\ufeff😀4[/INST]", ""),
+    ]
+    assert_rows(segments.select("segment", "formatted", masked.alias("masked")), expected)
+
+
+def test_bytes_that_are_no_text_do_not_shift_the_mask(spark):
+    turns = frame(spark, TURNS, [(1, 0, "user", "F0"), (1, 1, "assistant", "6F6B")])
+    broken = turns.withColumn("text", F.unhex("text").cast("string"))
+    digests = digest_conversations(format_conversations(thread_turns(broken)))
+    assert_rows(digests.select("loss_sha256"), [(hashlib.sha256(b"ok").hexdigest(),)])
+
+
+@pytest.mark.parametrize("segment_turns", [1000, 4])
+def test_any_turns_read_back_unchanged(spark, segment_turns):
     generator = random.Random(0)
     pieces = "<s> </s> [INST] [/INST] [SYS] [/SYS] [ROLE] [/ROLE] [/TURN] < [ \\ / s> INST] $1 é"
 
@@ -101,5 +128,6 @@ def test_any_turns_read_back_unchanged(spark):
         loss = "".join(text for *_, role, text in turns if role == "assistant")
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss)]
         expected.append((conv_id, len(turns), digests[0], len(loss), digests[1]))
-    formatted = format_conversations(thread_turns(with_clutter(frame(spark, TURNS, rows), "score")))
+    messages = thread_turns(with_clutter(frame(spark, TURNS, rows), "score"), segment_turns)
+    formatted = format_conversations(messages, segment_turns=segment_turns)
     assert_rows(digest_conversations(formatted).drop("formatted_chars"), expected)
