@@ -3,12 +3,14 @@
 Self-joins double the reach of every message's link to an ancestor until all reach their root,
 which gives each root-to-leaf path its length and score in a logarithmic number of steps. The
 paths are ranked, and the same jumps, longest first, list the messages of the chosen ones. Only ids
-travel through these joins; the texts are fetched once, at the end. A long path is formatted in
-segments, so that many tasks share it.
+travel through these joins, and a tree takes part in only as many as its own depth needs. The texts
+are fetched at the end. A long path is formatted in segments, so that many tasks share it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,11 +76,16 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def _landings(jumps: Lookup) -> DataFrame:
+    return jumps.rows.select("conv_id", F.col("next").alias("message_id")).distinct()
+
+
 def _doubled(jumps: Lookup) -> DataFrame:
     """Extend each message's jump by that of the message on which it lands.
 
     A jump passes `length` messages with a `total` score, of which `top` is the highest, and
-    lands on `next`. That is null once `top` is a root.
+    lands on `next`. That is null once `top` is a root. A message that has arrived stays in the
+    table only while others land on it.
     """
     onward = jumps.select(
         "conv_id",
@@ -92,7 +99,8 @@ def _doubled(jumps: Lookup) -> DataFrame:
         F.coalesce("onward_top", "top").alias("top"),
         *((F.col(n) + F.zeroifnull(f"onward_{n}")).alias(n) for n in ("length", "total")),
     )
-    return jumps.rows.where(arrived).unionByName(extended)
+    landed_on = jumps.rows.where(arrived).join(_landings(jumps), _MESSAGE, "left_semi")
+    return landed_on.unionByName(extended)
 
 
 def _jump_tables(messages: DataFrame) -> list[Lookup]:
@@ -116,14 +124,13 @@ def _jump_tables(messages: DataFrame) -> list[Lookup]:
 def _chosen_paths(messages: DataFrame, branches: int) -> DataFrame:
     """One row for each message of each chosen branch, with its `depth` from 1 to `turns`."""
     tables = _jump_tables(messages)
-    *jumps, reach = tables
-    parents = tables[0].rows.select("conv_id", F.col("next").alias("message_id")).distinct()
     best_first = Window.partitionBy("conv_id", "root_id").orderBy(
         F.desc("score"), F.desc("depth"), "leaf_id"
     )
-    members = (
-        reach.rows.where(F.col("next").isNull())
-        .join(parents, _MESSAGE, "left_anti")
+    leaves = materialize(
+        reduce(lambda rows, table: rows.unionByName(table.rows), tables[1:], tables[0].rows)
+        .where(F.col("next").isNull())
+        .join(_landings(tables[0]), _MESSAGE, "left_anti")
         .select(
             *_MESSAGE,
             F.col("top").alias("root_id"),
@@ -135,15 +142,22 @@ def _chosen_paths(messages: DataFrame, branches: int) -> DataFrame:
         .withColumn("branch", F.row_number().over(best_first))
         .where(F.col("branch") <= branches)
     )
-    for jump in reversed(jumps):
+
+    def entering_at(level: int) -> DataFrame:
+        return leaves.where(F.col("turns").between(2**level // 2 + 1, 2**level))
+
+    members = entering_at(len(tables) - 1)
+    for level, jumps in reversed(list(enumerate(tables[:-1]))):
         here_and_above = F.stack(
             F.lit(2), "message_id", "depth", "next", F.col("depth") - F.col("length")
         )
         members = (
-            jump.select(*_MESSAGE, "next", "length")
+            jumps.where(F.col("next").isNotNull())
+            .select(*_MESSAGE, "next", "length")
             .attach(materialize(members), _MESSAGE)
             .select(*_BRANCH, "turns", here_and_above.alias("message_id", "depth"))
             .where(F.col("depth") > 0)
+            .unionByName(entering_at(level))
         )
     return members
 
