@@ -6,7 +6,6 @@ record opens the file and names the version, which decides the fields of the lin
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 import zlib
@@ -24,9 +23,12 @@ _HEADER_LINES = {
 _FILE_HEADER = b"filedesc:"
 _MAX_LINE_BYTES = 1 << 20
 _READ_BYTES = 16 << 20
+# So many compressed bytes can grow to about 8 MB.
+_INFLATE_BYTES = 8 << 10
+_NOT_PADDING = re.compile(rb"[^\0]")
 
 # What reading a cut-off or damaged gzip stream raises.
-STREAM_ERRORS = (EOFError, gzip.BadGzipFile, zlib.error)
+STREAM_ERRORS = (EOFError, zlib.error)
 
 
 class Capture(NamedTuple):
@@ -47,10 +49,36 @@ class Fault(NamedTuple):
     reason: str
 
 
+def _inflated(file: bytes) -> Iterator[bytes]:
+    position = 0
+    while start := _NOT_PADDING.search(file, position):
+        member, position = zlib.decompressobj(wbits=31), start.start()
+        while not member.eof:
+            if not (piece := file[position : position + _INFLATE_BYTES]):
+                raise EOFError("the file ends inside a gzip member")
+            yield member.decompress(piece)
+            position += len(piece) - len(member.unused_data)
+
+
+class _Members(io.RawIOBase):
+    """An archive has a gzip member per record, and `GzipFile` copies a large buffer for each."""
+
+    def __init__(self, file: bytes) -> None:
+        self._pieces, self._piece = filter(None, _inflated(file)), io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if count := self._piece.readinto(buffer):
+            return count
+        self._piece = io.BytesIO(next(self._pieces, b""))
+        return self._piece.readinto(buffer)
+
+
 def opened(file: bytes) -> BinaryIO:
     """A stream of the file's content, which is decompressed as it is read."""
-    stream = io.BytesIO(file)
-    return gzip.GzipFile(fileobj=stream) if file.startswith(b"\x1f\x8b") else stream
+    return io.BufferedReader(_Members(file)) if file.startswith(b"\x1f\x8b") else io.BytesIO(file)
 
 
 def read_declared(stream: BinaryIO, length: int) -> bytes:

@@ -3,12 +3,13 @@
 import base64
 import gzip
 import hashlib
+import random
 import re
 import zlib
 
 import pytest
 
-from tallyhouse.llm.arc import Fault, parse_arc
+from tallyhouse.llm.arc import STREAM_ERRORS, Fault, opened, parse_arc
 from tallyhouse.llm.warc import archive_files, convert_arc_to_warc, read_warc
 from tests.llm.support import with_clutter
 from tests.support import assert_rows, frame
@@ -50,6 +51,15 @@ def test_declared_lengths_decide_where_a_record_ends(version, pack):
     assert captures[1].offset == len(file_header(version) + records[0])
 
 
+def test_gzip_members_of_any_size_and_with_padding_read_as_one_stream():
+    contents = [b"a", b"", random.Random(0).randbytes(50_000), b"\0" * 20_000_000, b"z"]
+    assert opened(b"\0\0".join(map(gzip.compress, contents)) + b"\0").read() == b"".join(contents)
+    wrong_checksum = gzip.compress(b"a")[:-8] + gzip.compress(b"b")[-8:]
+    for damaged in (wrong_checksum, gzip.compress(b"a")[:-1], gzip.compress(b"a") + b"noise"):
+        with pytest.raises(STREAM_ERRORS):
+            opened(damaged).read()
+
+
 def test_damage_is_reported_and_the_rest_is_read():
     good = record("http://a.example/", b"fine")
     damaged = {
