@@ -14,14 +14,16 @@ The work is ordered so that each step sees fewer documents than the last, and no
    The texts that link with one anchor are a close family and need not be compared among
    themselves; those that do not are a loose one.
 4. A text with H + 1 segments that occur only in its close family has no other partner.
-5. The rest are indexed with their one-deletion neighbourhoods. Lists hold families, not texts, so
+5. The shingles that a text has to itself limit the size of its partners: its reach. A copy with
+   too many edits of its own thus reaches few of its crowd, or none.
+6. The rest are indexed with their one-deletion neighbourhoods. Lists hold families, not texts, so
    a great crowd of near copies is one entry. Each text visits the families that its allocation
-   finds, and is verified against them in tiles of bounded size.
+   finds, and is verified against their members within its reach, in tiles of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +48,7 @@ _SLICE_BYTES = 2 << 20
 # Each side of a tile holds about `tile_shingles`, in at most about this many texts.
 _TILE_TEXTS = 500
 _FAMILY = ["close", "anchor"]
+_TILE = [*_FAMILY, "visitor_part", "host_part"]
 
 
 def _signed(texts: DataFrame, similarity: Similarity, neighbours: bool) -> DataFrame:
@@ -132,26 +135,50 @@ def _anchors(subsets: DataFrame) -> DataFrame:
     )
 
 
-def _verified(
-    visitors: DataFrame, hosts: DataFrame, texts: DataFrame, similarity: Similarity, tile: int
-) -> DataFrame:
-    """Compare each family's visitors with its hosts; both have `doc_id`, `size` and the family.
+def _tiled(visitors: DataFrame, hosts: DataFrame, tile: int) -> DataFrame:
+    """Deal both sides of each family into parts of about `tile` shingles, and pair the parts.
 
-    Either side is dealt into parts of about `tile` shingles, and a task takes one part of each. It
-    returns edges from `source` to `target` that connect what is linked, at most one per text.
+    Hosts line up from the smallest `size` and visitors from the largest `reach`. Those whom a text
+    must meet then stand at the head of the other line, and it goes only to their parts.
     """
-    sides = visitors.withColumn("visits", F.lit(True)).unionByName(
-        hosts.withColumn("visits", F.lit(False))
+    visits, load = F.col("visits"), F.col("load")
+    sides = visitors.withColumns({"visits": F.lit(True), "level": F.col("reach")}).unionByName(
+        hosts.withColumns({"visits": F.lit(False), "level": F.col("size")})
     )
-    visits, load = F.col("visits"), F.greatest(F.col("size") / tile, F.lit(1 / _TILE_TEXTS))
-    parts = sides.groupBy(*_FAMILY).agg(
-        F.ceil(F.sum(F.when(visits, load))).alias("visitor_parts"),
-        F.ceil(F.sum(F.when(~visits, load))).alias("host_parts"),
+
+    def line(side: Column, direction: Callable[[str], Column]) -> Column:
+        # A family has a row for each size here, however many texts it has.
+        levels = Window.partitionBy(*_FAMILY).orderBy(direction("level"), direction("visits"))
+        return F.sum(F.when(side, load)).over(levels)
+
+    def part(own_side: Column, end: str) -> Column:
+        last = F.col(end) - 1
+        own = F.array(F.floor((last - F.pmod(F.xxhash64("doc_id"), load)) / tile))
+        leading = F.sequence(F.lit(0), F.floor(last / tile))
+        return F.explode(F.when(own_side, own).otherwise(leading))
+
+    lines = (
+        sides.groupBy(*_FAMILY, "level", "visits")
+        .agg(F.sum(F.greatest("size", F.lit(tile // _TILE_TEXTS))).alias("load"))
+        .withColumns({"visitors_end": line(visits, F.desc), "hosts_end": line(~visits, F.asc)})
+    )
+    return (
+        Lookup.of(lines.dropna())
+        .attach(sides, [*_FAMILY, "level", "visits"], "inner")
+        .withColumn("visitor_part", part(visits, "visitors_end"))
+        .withColumn("host_part", part(~visits, "hosts_end"))
+        .select(*_TILE, "visits", "doc_id")
     )
 
-    def part(own_side: Column, count: str) -> Column:
-        own = F.array(F.pmod(F.xxhash64("doc_id"), count))
-        return F.explode(F.when(own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+def _verified(
+    visitors: DataFrame, hosts: DataFrame, texts: DataFrame, similarity: Similarity, tile: int
+) -> DataFrame:
+    """Compare each family's visitors with its hosts; both have `doc_id`, `size` and `reach`.
+
+    Each tile gives edges from `source` to `target` that connect what is linked, at most one per
+    text.
+    """
 
     def verify(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("visits")
@@ -160,20 +187,50 @@ def _verified(
         targets = ids[first_connected(links)]
         return pa.table({"source": ids[ids != targets], "target": targets[ids != targets]})
 
-    keys = [*_FAMILY, "visitor_part", "host_part"]
     return (
-        Lookup.of(parts.dropna())
-        .attach(sides, _FAMILY, "inner")
+        _tiled(visitors, hosts, tile)
         .join(texts.select("doc_id", "text"), "doc_id")
-        .withColumn("visitor_part", part(visits, "visitor_parts"))
-        .withColumn("host_part", part(~visits, "host_parts"))
-        .select(*keys, "visits", "doc_id", "text")
-        .repartition(shuffle_tasks(texts.sparkSession), *keys)
-        .groupBy(*keys)
+        .repartition(shuffle_tasks(texts.sparkSession), *_TILE)
+        .groupBy(*_TILE)
         .applyInArrow(verify, "source long, target long")
     )
 
 
+def _with_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could link with another, each with the largest size that one could have.
+
+    A link needs (100 + percent) * shared >= percent * (size + the partner's size), and a shingle
+    that only one member has is never shared.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"], _SLICE_BYTES):
+                sets = list(hashed_sets(batch["text"][part], similarity.width))
+                holders = batch["doc_id"][part].take(rows_of([*map(len, sets)]))
+                shingles = np.concatenate(sets).view(np.int64)
+                yield pa.record_batch({"doc_id": holders, "shingle": shingles})
+
+    private = (
+        texts.join(members, "doc_id", "left_semi")
+        .select("doc_id", "text")
+        .mapInArrow(hashed, "doc_id long, shingle long")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+        .where(F.col("holders") == 1)
+        .groupBy("doc_id")
+        .count()
+    )
+    size, percent = F.col("size"), similarity.percent
+    shareable = size - F.zeroifnull("count")
+    return (
+        members.join(private, "doc_id", "left")
+        .where(100 * shareable >= percent * size)
+        .withColumn("reach", F.floor(shareable * (100 + percent) / percent) - size)
+        .drop("count")
+    )
+
+
 def _unsettled(members: DataFrame) -> DataFrame:
     """The texts that, in some band, share too many subsets with texts outside a close family."""
     spare = (F.size("signatures") - F.col("steps")).alias("spare")
@@ -272,6 +329,7 @@ def _edges(texts: DataFrame, signed: DataFrame, similarity: Similarity, tile: in
         .join(_anchors(subsets), "doc_id", "left")
         .withColumn("anchor", F.coalesce("anchor", "doc_id"))
         .withColumn("close", F.lit(True))
+        .withColumn("reach", F.floor(F.col("size") * 100 / similarity.percent))
     )
     followers = anchored.where(F.col("anchor") != F.col("doc_id"))
     as_anchors = anchored.withColumn("anchor", F.col("doc_id"))
@@ -286,14 +344,15 @@ def _edges(texts: DataFrame, signed: DataFrame, similarity: Similarity, tile: in
     )
     members = signed.join(families.select("doc_id", "circle"), "doc_id")
     unsettled = materialize(families.drop("circle").join(_unsettled(members), "doc_id"))
+    reaching = materialize(_with_reach(unsettled, texts, similarity))
 
     def visits() -> DataFrame:
-        their_texts = texts.join(unsettled, "doc_id").select("doc_id", *_FAMILY, "text")
+        their_texts = texts.join(reaching, "doc_id").select("doc_id", *_FAMILY, "text")
         with_neighbours = materialize(_signed(their_texts, similarity, neighbours=True))
         return _allocated_visits(with_neighbours, similarity.percent)
 
-    visitors = materialize_outcome(spark, visits)
-    return to_anchors.union(_verified(visitors, unsettled, texts, similarity, tile))
+    visitors = materialize_outcome(spark, visits).join(reaching.select("doc_id", "reach"), "doc_id")
+    return to_anchors.union(_verified(visitors, reaching, texts, similarity, tile))
 
 
 def _classes(documents: DataFrame, similarity: Similarity, tile: int) -> DataFrame:

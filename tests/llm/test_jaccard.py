@@ -5,10 +5,10 @@ from itertools import combinations
 
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import jaccard, queries
 from tallyhouse.llm.expected_sql import DUPLICATE_CLASSES_SQL
 from tallyhouse.llm.jaccard import drop_near_duplicates, similarity_classes
-from tallyhouse.llm.shingles import Similarity
+from tallyhouse.llm.shingles import Similarity, links_between
 from tests.llm.support import DOCUMENTS, documents, prose, with_clutter
 from tests.support import assert_matches_sql, assert_rows, frame
 
@@ -67,6 +67,24 @@ def test_small_tiles_and_shuffled_lookups_lose_no_link(spark):
     assert_rows(classes, brute_force(texts, Similarity()))
 
 
+def test_copies_just_short_of_the_threshold_do_not_meet_their_whole_crowd(spark, monkeypatch):
+    generator, original = random.Random(0), prose("original", 100)
+    texts = [original, original[:84]]
+    for copy in range(800):
+        changed = generator.sample(range(len(original)), generator.randint(1, 4))
+        texts.append([f"x{copy}" if n in changed else word for n, word in enumerate(original)])
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting(tile, split, similarity):
+        compared.add(int(split * (len(tile) - split)))
+        return links_between(tile, split, similarity)
+
+    monkeypatch.setattr(jaccard, "links_between", counting)
+    classes = similarity_classes(documents(spark, texts), tile_shingles=2000)
+    assert_rows(classes, brute_force(texts, Similarity()))
+    assert compared.value < 15 * len(texts)
+
+
 @pytest.mark.parametrize("percent", [30, 80, 99, 100])
 def test_linked_sizes_meet_in_a_band_that_allows_their_difference(percent):
     similarity = Similarity(percent=percent)
