@@ -9,8 +9,10 @@ smoothing techniques for language modeling" (1998).
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -44,14 +46,15 @@ class Training:
     All labelled texts are counted. Each language then keeps the n-grams that make up the largest
     share of its text, `max_grams` over all languages, which bounds the broadcast; the probability
     of the others passes to shorter n-grams. The rejection limit is what all but `false_rejections`
-    of a language's held-back texts stay under, and at least `margin` times their median.
+    of a language's held-back texts stay under, and at least a margin over their median. That margin
+    is calibrated on what other languages cost under the model, and is at most `max_margin`.
     """
 
     order: int = 4
     discount: float = 0.75
     max_grams: int = 1_000_000
     false_rejections: float = 0.001
-    margin: float = 2.0
+    max_margin: float = 2.0
 
 
 @dataclass(frozen=True)
@@ -205,7 +208,8 @@ def _bits(texts: pa.Array, arrays: dict, order: int) -> tuple[np.ndarray, np.nda
 
 
 def _best_fit(spark: SparkSession, models: LanguageModels, text: str) -> Column:
-    """The cheapest `lang`, its `bits` and posterior `score`, and the text's `characters`."""
+    """The cheapest `lang`, its `bits` and posterior `score`, the text's `characters`, and its
+    `costs` under all models in the order of their names."""
     shared, order = spark.sparkContext.broadcast(models.arrays), models.order
 
     def fit(texts: pa.Array) -> pa.Array:
@@ -214,15 +218,17 @@ def _best_fit(spark: SparkSession, models: LanguageModels, text: str) -> Column:
             bits = np.zeros((len(texts), 1))
         fewest, unknown = bits.min(axis=1), (lengths == 0) | (not shared.value)
         best = pa.array(bits.argmin(axis=1), mask=unknown)
+        offsets = np.arange(len(texts) + 1) * bits.shape[1]
         columns = {
             "lang": pa.array(list(shared.value), pa.string()).take(best),
             "bits": pa.array(fewest, mask=unknown),
             "score": np.where(unknown, 0.0, 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)),
             "characters": lengths,
+            "costs": pa.ListArray.from_arrays(offsets, bits.ravel()),
         }
         return pa.record_batch(columns).to_struct_array()
 
-    @F.arrow_udf("lang string, bits double, score double, characters long")
+    @F.arrow_udf("lang string, bits double, score double, characters long, costs array<double>")
     def best_fit(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([fit(texts[part]) for part in slices(texts, _SLICE_BYTES)])
 
@@ -239,26 +245,64 @@ def _is_rejected(fit: Column, models: LanguageModels) -> Column:
     return F.coalesce(too_strange, fit["characters"] == 0)
 
 
-def _limits(held_back: DataFrame, trial: LanguageModels, training: Training) -> dict[str, float]:
-    """Each language's rejection limit, from a histogram in hundredths of a bit."""
+def _levels(held_back: DataFrame, models: LanguageModels) -> DataFrame:
+    """The `count` of texts of each `lang` at each `level` of strangeness under each `model`, in
+    hundredths of a bit, and whether that model is their `closest`."""
     fit = F.col("fit")
-    fits = held_back.select("lang", _best_fit(held_back.sparkSession, trial, "text").alias("fit"))
-    histogram = (
+    fits = held_back.select("lang", _best_fit(held_back.sparkSession, models, "text").alias("fit"))
+    model = F.lit(list(models.arrays))[F.col("pos")]
+    return (
         # Copies of one text have one fit and count once.
         materialize(fits.distinct())
-        .where(fit["lang"] == F.col("lang"))
-        .groupBy("lang", (F.ceil(_strangeness(fit) * 100) / 100).alias("level"))
+        .where(fit["lang"].isNotNull())
+        .select("lang", "fit", F.posexplode(fit["costs"]).alias("pos", "bits"))
+        .groupBy(
+            "lang",
+            model.alias("model"),
+            (model == fit["lang"]).alias("closest"),
+            (F.ceil(_strangeness(fit.withField("bits", F.col("bits"))) * 100) / 100).alias("level"),
+        )
         .count()
-        .toArrow()
-        .to_pandas()
     )
+
+
+def _medians(levels: DataFrame) -> dict[str, dict[str, float]]:
+    """For each model, the median level of each language's texts."""
+    medians = defaultdict(dict)
+    median = F.percentile("level", 0.5, F.col("count"))
+    for model, language, level in levels.groupBy("model", "lang").agg(median).collect():
+        medians[model][language] = level
+    return medians
+
+
+def _limits(held_back: DataFrame, trial: LanguageModels, training: Training) -> dict[str, float]:
+    """Each language's rejection limit.
+
+    To a model, every other labelled language is an unlearned one. The margin reaches halfway to
+    the nearest of them, by ratio, since costs scatter in proportion to their size. Languages in
+    another script, or that the model cannot tell from its own, say nothing about that distance.
+    If none is left, the model's own texts stand in, read letter by letter without any context.
+    """
+    if not trial.arrays:
+        return {}
+    levels = _levels(held_back, trial)
+    medians = _medians(levels)
+    without_context = cache(lambda: _medians(_levels(held_back, replace(trial, order=1))))
+    histogram = levels.where("closest AND model = lang").toArrow().to_pandas()
     limits = {}
     for language, bins in histogram.groupby("lang"):
         shares = [0.5, 1 - training.false_rejections]
         usual, rare = np.quantile(
             bins["level"], shares, weights=bins["count"], method="inverted_cdf"
         )
-        limits[language] = float(max(rare, training.margin * usual))
+        others = [
+            level
+            for other, level in medians[language].items()
+            if other != language and rare < level < -np.log2(_UNSEEN_LETTER)
+        ]
+        foreign = min(others) if others else without_context()[language][language]
+        margin = min(np.sqrt(foreign / usual), training.max_margin)
+        limits[language] = float(max(rare, margin * usual))
     return limits
 
 

@@ -122,3 +122,18 @@ def test_held_out_documents_are_identified_and_kept(spark, snapshot):
     judged = [row for row in found if row.held_out and None not in stored[row.doc_id].values()]
     assert sum(row.lang_pred == stored[row.doc_id]["lang"] for row in judged) >= 0.97 * len(judged)
     assert sum(row.rejected for row in judged) <= 0.01 * len(judged)
+
+
+@pytest.mark.parametrize("learned", [("de", "es", "fr"), ("de", "en", "fr"), ("fr",)])
+def test_unlearned_languages_of_the_same_script_are_rejected(spark, snapshot, learned):
+    rows = [
+        (row["lang"] if row["lang"] in learned else None, row["text"])
+        for row in stored_rows(snapshot, "documents")
+        if row["lang"] and row["text"]
+    ]
+    docs = frame(spark, LABELLED, rows)
+    found = identify_language(docs, train_language_models(docs)).drop("text").collect()
+    known = [row.rejected for row in found if row.lang]
+    unlearned = [row.rejected for row in found if not row.lang]
+    assert sum(unlearned) >= 0.95 * len(unlearned)
+    assert sum(known) <= 0.01 * len(known)
