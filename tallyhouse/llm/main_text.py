@@ -41,6 +41,7 @@ _BLOCKS = frozenset(
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _RUNNING_TEXT = _HEADINGS | frozenset("blockquote body dd dl dt li ol p pre ul".split())
+_WRAPPERS = frozenset("center div section".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset(
     """audio button canvas datalist iframe noembed noframes noscript object select svg template
@@ -67,6 +68,7 @@ _WORD = re.compile(r"\w+")
 _NOTICE = re.compile(
     r"©|all rights reserved|uses? cookies|our newsletter|^(?:advertisement|copyright|sponsored)\b"
 )
+_ADVERT_LABEL = re.compile(r"\W*(?:advertisement|sponsored)\W*", re.IGNORECASE)
 _APPENDIX_HEADING = re.compile(
     r"""(?: (?:\d+\s|readers?'?\s|user\s)?(?:comments?|replies) | \d+\s(?:reply|responses?)
           | leave\sa\s(?:comment|reply) | related\s(?:articles|posts|stories)
@@ -89,6 +91,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 # Python refuses numbers of thousands of digits, and no code point has more than seven.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
+# Marks are bits, since an article may lie inside or outside the main part.
 _UNMARKED, _MAIN, _ARTICLE = range(3)
 # A block is likely if it reads like prose but is not long, and odd if it is long but does not.
 _GOOD, _LIKELY, _SHORT, _ODD, _BAD = "good", "likely", "short", "odd", "bad"
@@ -110,7 +113,7 @@ class BlockRules:
 class _Place(NamedTuple):
     """What the open elements say about the text inside them.
 
-    `mark` is how definitely they call it the article. Running text has the number of the
+    `mark` is whether they call it the main part or an article. Running text has the number of the
     `container` that it shares with its fellow paragraphs.
     """
 
@@ -134,13 +137,13 @@ class _Place(NamedTuple):
         furniture = self.furniture or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
         mark = _MAIN if tag == "main" or "main" in names else _UNMARKED
         if tag == "article" or any(_ARTICLE_NAME.fullmatch(name.lower()) for name in names):
-            mark = _ARTICLE
+            mark |= _ARTICLE
         return _Place(
             tag,
             self.unread or tag in _UNREAD or bool(hidden),
             # A wrapper may be named after the sidebar that it holds beside the main part.
             furniture and tag != "main",
-            max(self.mark, mark),
+            self.mark | mark,
             not mark and (self.header or tag == "header" or "header" in words),
             # Some sites wrap the whole page in a form, so an article inside one still counts.
             not mark and (self.form or tag == "form"),
@@ -234,17 +237,20 @@ def _lies_outside(place: _Place, page_mark: int) -> bool:
     return place.furniture or place.form or (beside_article and not is_title)
 
 
-def _first_label(block: _Block, page_mark: int, rules: BlockRules) -> str:
+def _is_notice(text: str, rules: BlockRules) -> bool:
+    return len(text) < 2 * rules.long_length and bool(_NOTICE.search(text.lower()))
+
+
+def _first_label(block: _Block, rules: BlockRules) -> str:
     link_limit = rules.max_article_link_density if block.place.mark else rules.max_link_density
-    if _lies_outside(block.place, page_mark) or block.link_density > link_limit:
+    if _lies_outside(block.place, _UNMARKED) or block.link_density > link_limit:
         return _BAD
     if len(block.text) < rules.short_length:
         return _SHORT
-    lowered = block.text.lower()
     # A notice reads like prose, so only its neighbours can tell whether the article quotes it.
-    if len(lowered) < 2 * rules.long_length and _NOTICE.search(lowered):
+    if _is_notice(block.text, rules):
         return _SHORT
-    words = _WORD.findall(lowered)
+    words = _WORD.findall(block.text.lower())
     stop_density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
         return _GOOD
@@ -268,6 +274,61 @@ def _appendices(page: _BlockCutter) -> set[int]:
     return found
 
 
+def _weigh_mark(blocks: Sequence[_Block], labels: Sequence[str], mark: int) -> str:
+    """Whether a mark bounds the article (good), may hold part of it (likely) or misleads (bad).
+
+    Any sizeable prose outside a mark puts it in doubt. Where the headlines lead into the mark, that
+    takes several blocks which outweigh it. A mark without a headline misleads if it holds less than
+    the paragraphs under a headline outside it.
+    """
+    inside, headed, prose, has_long, has_headline = 0, 0, [], False, False
+    leads_inside, after_headline, story = set(), False, None
+    for (text, _, place), label in zip(blocks, labels):
+        if label == _BAD:
+            continue
+        is_inside = place.mark >= mark
+        is_prose = label in (_GOOD, _LIKELY) and place.block not in _HEADINGS
+        if place.block == "h1":
+            after_headline, story, has_headline = True, place.container, has_headline or is_inside
+        elif place.container == story and not is_inside:
+            headed += len(text)
+        if is_inside:
+            inside, story = inside + len(text), None
+        elif is_prose:
+            prose.append(len(text))
+            has_long = has_long or label == _GOOD
+        if after_headline and (is_inside or is_prose):
+            leads_inside.add(is_inside)
+            after_headline = False
+    if not inside or (headed > inside and not has_headline):
+        return _BAD
+    doubts = (len(prose) > 1, sum(prose) > inside)
+    in_doubt = all(doubts) if leads_inside == {True} else has_long or any(doubts)
+    return _LIKELY if in_doubt else _GOOD
+
+
+def _without_mark(blocks: list[_Block], labels: Sequence[str], mark: int) -> list[_Block]:
+    """Take a mark off the blocks. Teasers, which have a link and no long prose, lose all marks."""
+    teasers = {b.place.container for b, own in zip(blocks, labels) if own == _BAD and b.place.link}
+    teasers -= {b.place.container for b, own in zip(blocks, labels) if own == _GOOD}
+
+    def unmarked(place: _Place) -> _Place:
+        return place._replace(mark=_UNMARKED if place.container in teasers else place.mark & ~mark)
+
+    return [b._replace(place=unmarked(b.place)) if b.place.mark & mark else b for b in blocks]
+
+
+def _trusted_marks(blocks: list[_Block], labels: Sequence[str]) -> tuple[list[_Block], int]:
+    """The blocks without misleading marks, and the most definite mark that bounds the article."""
+    for mark in (_ARTICLE, _MAIN):
+        weight = _weigh_mark(blocks, labels, mark)
+        if weight == _GOOD:
+            return blocks, mark
+        if weight == _BAD:
+            blocks = _without_mark(blocks, labels, mark)
+    return blocks, _UNMARKED
+
+
 def _under_headline(page: _BlockCutter, labels: Sequence[str]) -> Sequence[str]:
     """Where no element is marked as the article, let the container of the headline stand in.
 
@@ -310,22 +371,34 @@ def _nearest(labels: Sequence[str], skipped: set[str]) -> list[tuple[str, str]]:
     return list(zip(before(labels), reversed(before(labels[::-1])), strict=True))
 
 
-def _final_labels(blocks: Sequence[_Block], labels: Sequence[str]) -> list[str]:
+def _final_labels(blocks: Sequence[_Block], labels: Sequence[str], rules: BlockRules) -> list[str]:
     """The second pass, which settles first the likely blocks and then the short ones.
 
     Nearest of all are a block's fellows in one container, and a marked article around it. They
-    also vouch for tables, code and other languages, which have few stop words.
+    also vouch for tables, code and other languages, which have few stop words. A mark does not
+    vouch for short lines that lie loose beside the prose, nor for notices other than an article's
+    own paragraphs. These follow their neighbours, and the bare label of an advert goes.
     """
     anchors = _GOOD if _GOOD in labels else _LIKELY
-    good_containers = {b.place.container for b, label in zip(blocks, labels) if label == anchors}
-
-    def is_vouched_for(place: _Place) -> bool:
-        return bool(place.mark or (place.container and place.container in good_containers))
-
-    labels = [
-        _GOOD if label == anchors or (label != _BAD and is_vouched_for(block.place)) else label
-        for block, label in zip(blocks, labels)
-    ]
+    anchored = [block.place for block, label in zip(blocks, labels) if label == anchors]
+    good_containers = {place.container for place in anchored}
+    loose = _WRAPPERS - {place.block for place in anchored} if anchored else ()
+    fellows = Counter(b.place.container for b, label in zip(blocks, labels) if label != _BAD)
+
+    def vouched(block: _Block, label: str) -> str:
+        text, _, place = block
+        if label == _BAD or (place.mark and place.block != "h1" and _ADVERT_LABEL.fullmatch(text)):
+            return _BAD
+        among_prose = place.container and place.container in good_containers
+        if place.mark and label == _SHORT and place.block not in _HEADINGS:
+            is_alone = fellows[place.container] == 1 and len(fellows) > 1
+            if _is_notice(text, rules):
+                return _GOOD if place.mark & _ARTICLE and not is_alone else label
+            if is_alone and place.block in loose:
+                return label
+        return _GOOD if label == anchors or place.mark or among_prose else label
+
+    labels = list(map(vouched, blocks, labels))
     labels = [
         _GOOD if label == _LIKELY and _GOOD in around else label
         for label, around in zip(labels, _nearest(labels, {_LIKELY, _SHORT}))
@@ -340,13 +413,17 @@ def _final_labels(blocks: Sequence[_Block], labels: Sequence[str]) -> list[str]:
 def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
     """The blocks of one page that the rules keep, in page order, one per line."""
     page = _BlockCutter(html or "")
-    blocks, appendices = page.blocks, _appendices(page)
-    mark = max((block.place.mark for block in blocks if not block.place.furniture), default=0)
+    appendices = _appendices(page)
     labels = [
-        _BAD if number in appendices else _first_label(block, mark, rules)
-        for number, block in enumerate(blocks)
+        _BAD if number in appendices else _first_label(block, rules)
+        for number, block in enumerate(page.blocks)
     ]
-    labels = _final_labels(blocks, labels if mark else _under_headline(page, labels))
+    blocks, mark = _trusted_marks(page.blocks, labels)
+    if any(block.place.mark for block in blocks):
+        labels = [_BAD if _lies_outside(b.place, mark) else own for b, own in zip(blocks, labels)]
+    else:
+        labels = _under_headline(page, labels)
+    labels = _final_labels(blocks, labels, rules)
     return "\n".join(block.text for block, label in zip(blocks, labels) if label == _GOOD)
 
 

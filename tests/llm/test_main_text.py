@@ -104,6 +104,40 @@ def test_headline_bounds_an_unmarked_article_unless_the_prose_lies_elsewhere(pag
     assert main_text(page).split("\n") == blocks
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<main>{story}</main>{teaser}",
+        "<main>{story}{teaser}</main>",
+        "{teaser}<main>{story}</main>",
+        "<div>{story}</div>{teaser}",
+        "{teaser}<div>{story}</div>",
+    ],
+)
+def test_marked_teaser_does_not_displace_the_story(page):
+    teaser = '<article><h3><a href="/next">Storm</a></h3><p>More from the coast.</article>'
+    for paragraphs in ([LONG], [MEDIUM, MEDIUM], [LONG, "Yes.", LONG]):
+        story = "<p>".join(["<h1>Log</h1>", *paragraphs])
+        text = main_text(page.format(story=story, teaser=teaser))
+        assert text.split("\n") == ["Log", *paragraphs]
+
+
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        (f"<article><h1>Log</h1></article><div><p>{LONG}<p>{LONG}</div>", ["Log", LONG, LONG]),
+        (f"<article><p>{MEDIUM}</article><div>{LONG}</div>", [MEDIUM, LONG]),
+        (f"<main><p>We use cookies. {MEDIUM}<h1>Log</h1><p>{LONG}", ["Log", LONG]),
+        (f"<article><p>{LONG}<div><p>We use cookies. {MEDIUM}</div>", [LONG]),
+        (f"<main><p>{LONG}<div>Advertisement</div><p>Yes.<p>{LONG}", [LONG, "Yes.", LONG]),
+        (f"<main><p>{LONG}<div>Yes.</div><p>{LONG}<div>Back to top</div>", [LONG, "Yes.", LONG]),
+        (f"<main><div>Print</div><p>{LONG}<table><tr><td>Wind<td>3</table>", [LONG, "Wind", "3"]),
+    ],
+)
+def test_block_rules_also_decide_on_marked_pages(page, blocks):
+    assert main_text(page).split("\n") == blocks
+
+
 def test_deep_nesting_and_absurd_references_are_survived():
     page = "<main>" + "<div><b>" * 20_000 + "deep &#" + "9" * 5000 + ";<![bad " + "</i>" * 20_000
     assert main_text(page) == "deep �"
