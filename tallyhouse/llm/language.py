@@ -1,14 +1,16 @@
 """Language identification with one interpolated Kneser-Ney character model per language.
 
 Spark counts the character n-grams of all labelled texts and turns them into discounted
-probabilities. Each model then travels to the tasks as sorted arrays of n-gram hashes. A text gets
-the language whose model spends the fewest bits per character on it, and is rejected if even that
-is more than texts of the language were seen to cost. See Chen and Goodman, "An empirical study of
-smoothing techniques for language modeling" (1998).
+probabilities. Each model then travels to the tasks as sorted arrays of n-gram hashes; models too
+large for that stay in a table and are joined to the texts' n-grams. A text gets the language whose
+model spends the fewest bits per character on it, and is rejected if even that is more than texts
+of the language were seen to cost. See Chen and Goodman, "An empirical study of smoothing
+techniques for language modeling" (1998).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
@@ -21,10 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import look_up, offsets_of, row_sums, slices
-from tallyhouse.llm.corpus import prefer_small_batches, readable
+from tallyhouse.llm.batches import look_up, offsets_of, row_sums, rows_of, slices
+from tallyhouse.llm.corpus import join_by_id, prefer_small_batches, readable
 from tallyhouse.operators.lookup import Lookup
-from tallyhouse.scratch import materialize, scratch_scope
+from tallyhouse.scratch import materialize, materialize_outcome, scratch_path, scratch_scope
 
 UNDETERMINED = "und"
 
@@ -33,6 +35,7 @@ _SPACE = ord(" ")
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # The probability of a letter before anything is known about the language.
 _UNSEEN_LETTER = 2.0**-16
+_LEAST_WEIGHT = 1e-15
 # One in so many labelled texts is kept out of the trial models and calibrates the rejection.
 _CALIBRATION_FOLDS = 10
 # Added to the length when a text is judged for rejection, since a few odd letters prove nothing.
@@ -43,28 +46,38 @@ _GRACE_CHARACTERS = 10
 class Training:
     """How the models are built.
 
-    All labelled texts are counted. Each language then keeps the n-grams that make up the largest
-    share of its text, `max_grams` over all languages, which bounds the broadcast; the probability
-    of the others passes to shorter n-grams. The rejection limit is what all but `false_rejections`
-    of a language's held-back texts stay under, and at least a margin over their median. That margin
-    is calibrated on what other languages cost under the model, and is at most `max_margin`.
+    All labelled texts are counted and all their n-grams kept. Models of up to `broadcast_grams`
+    n-grams over all languages are broadcast and larger ones joined, with the same results. A caller
+    who prefers speed can set `max_grams`: only the n-grams that make up the largest share of their
+    language's text then stay, and the probability of the others passes to shorter n-grams.
+
+    The rejection limit is what all but `false_rejections` of a language's held-back texts stay
+    under, and at least a margin over their median. That margin is calibrated on what other
+    languages cost under the model, and is at most `max_margin`.
     """
 
     order: int = 4
     discount: float = 0.75
-    max_grams: int = 1_000_000
+    max_grams: int | None = None
     false_rejections: float = 0.001
     max_margin: float = 2.0
+    broadcast_grams: int = 1_000_000
 
 
 @dataclass(frozen=True)
 class LanguageModels:
     """Per language: sorted n-gram hashes, their probabilities, sorted context hashes, their
-    interpolation weights; and the bits per character above which a text is rejected."""
+    interpolation weights; and the bits per character above which a text is rejected.
+
+    Models too large to broadcast have a `table` of `lang`, `gram` and `probability` instead of
+    arrays. It lasts until the `scratch_scope` around their training, or the application, ends.
+    """
 
     order: int
+    languages: list[str]
     arrays: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
     limits: dict[str, float] = field(default_factory=dict)
+    table: DataFrame | None = None
 
 
 def _hashes(grams: np.ndarray) -> np.ndarray:
@@ -80,6 +93,10 @@ def _code_points(texts: pa.Array) -> np.ndarray:
     return np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32)
 
 
+def _spelled(grams: np.ndarray) -> pa.Array:
+    return pa.array(grams.view(f"<U{grams.shape[1]}").ravel(), pa.string())
+
+
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams, which of them ends at each character, and the characters per text.
 
@@ -123,7 +140,7 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
                     columns = {
                         "lang": pa.repeat(group["lang"], len(grams)),
                         "held_back": pa.repeat(group["held_back"], len(grams)),
-                        "gram": pa.array(grams.view(f"<U{order}").ravel(), pa.string()),
+                        "gram": _spelled(grams),
                         "seen": np.bincount(which),
                     }
                     yield from pa.table(columns).to_batches()
@@ -138,19 +155,22 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _discounted(counts: DataFrame, training: Training) -> pa.Table:
+def _context(gram: str) -> Column:
+    return F.left(gram, F.length(gram) - 1).alias("context")
+
+
+def _discounted(counts: DataFrame, training: Training) -> DataFrame:
     """The discounted `probability` of each kept n-gram of any length, in the final models and in
     the `trial` models, which have not seen the held-back texts."""
     model = ["lang", "trial"]
     both = F.stack(F.lit(2), F.lit(False), "seen", F.lit(True), "seen_in_trial")
     longest = counts.select("lang", "gram", both.alias("trial", "seen")).where(F.col("seen") > 0)
-    totals = Lookup.of(longest.groupBy(*model).agg(F.sum("seen").alias("total")))
 
     cut = F.col("cut")
     # A shorter n-gram counts once for each different character that has been seen before it.
     weight = F.when(F.length("gram") == training.order, F.col("seen")).otherwise(F.size("before"))
     # At most one row for each letter of the alphabet.
-    same_context = Window.partitionBy(*model, F.left("gram", F.length("gram") - 1))
+    same_context = Window.partitionBy(*model, _context("gram"))
     grams = (
         longest.withColumn("cut", F.explode(F.sequence(F.lit(0), F.lit(training.order - 1))))
         .groupBy(*model, F.substr("gram", cut + 1).alias("gram"))
@@ -160,6 +180,10 @@ def _discounted(counts: DataFrame, training: Training) -> pa.Table:
         )
         .withColumn("probability", (weight - training.discount) / F.sum(weight).over(same_context))
     )
+    if training.max_grams is None:
+        return grams.select(*model, "gram", "probability")
+
+    totals = Lookup.of(longest.groupBy(*model).agg(F.sum("seen").alias("total")))
     # In eighths of a bit, which leaves some 500 values. Each character adds a bit, because a long
     # n-gram has shorter ones to stand in for it.
     bits = F.log2(F.col("total") / F.col("seen")) + F.length("gram")
@@ -169,7 +193,7 @@ def _discounted(counts: DataFrame, training: Training) -> pa.Table:
     histogram = sorted(rated.groupBy("rarity").count().collect())
     kept_up_to = zip(histogram, accumulate(count for _, count in histogram))
     rarest = max((row.rarity for row, n in kept_up_to if n <= 2 * training.max_grams), default=-1)
-    return rated.where(F.col("rarity") <= rarest).drop("rarity").toArrow()
+    return rated.where(F.col("rarity") <= rarest).drop("rarity")
 
 
 def _sorted_arrays(entries: pa.Table, order: int) -> LanguageModels:
@@ -183,10 +207,17 @@ def _sorted_arrays(entries: pa.Table, order: int) -> LanguageModels:
             by_length.append((_hashes(points), _hashes(points[:, :-1]), rows["probability"]))
         grams, contexts, probabilities = map(np.concatenate, zip(*by_length))
         contexts, context_of_gram = np.unique(contexts, return_inverse=True)
-        left_over = np.maximum(1 - np.bincount(context_of_gram, probabilities), 1e-15)
+        left_over = np.maximum(1 - np.bincount(context_of_gram, probabilities), _LEAST_WEIGHT)
         by_hash = np.argsort(grams)
         arrays[language] = (grams[by_hash], probabilities[by_hash], contexts, left_over)
-    return LanguageModels(order, arrays)
+    return LanguageModels(order, list(arrays), arrays)
+
+
+def _models(entries: DataFrame, training: Training) -> LanguageModels:
+    sizes = dict(entries.groupBy("lang").count().collect())
+    if sum(sizes.values()) <= training.broadcast_grams:
+        return _sorted_arrays(entries.toArrow(), training.order)
+    return LanguageModels(training.order, sorted(sizes), {}, table=entries.drop("trial"))
 
 
 def _bits(texts: pa.Array, arrays: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -235,6 +266,81 @@ def _best_fit(spark: SparkSession, models: LanguageModels, text: str) -> Column:
     return best_fit(readable(text))
 
 
+def _gram_costs(grams: DataFrame, models: LanguageModels) -> Lookup:
+    """The `costs` in bits of each distinct `gram` under all models of a table."""
+    known = Lookup.of(models.table.withColumnRenamed("gram", "suffix"))
+    # Added in a fixed order, so that equal models tie. There is at most one term for each letter.
+    spent = F.aggregate(F.sort_array(F.collect_list("probability")), F.lit(0.0), lambda a, b: a + b)
+    left_over = F.greatest(1 - spent, F.lit(_LEAST_WEIGHT)).alias("weight")
+    weights = Lookup.of(models.table.groupBy("lang", _context("gram")).agg(left_over))
+
+    rated = materialize(
+        grams.select("gram")
+        .distinct()
+        .withColumn("lang", F.explode(F.lit(models.languages)))
+        .withColumn("so_far", F.lit(_UNSEEN_LETTER))
+    )
+    interpolated = (F.col("so_far") * F.col("weight") + F.col("probability")).alias("so_far")
+    for length in range(1, models.order + 1):
+        keyed = rated.withColumn("suffix", F.right("gram", F.lit(length)))
+        keyed = keyed.select("*", _context("suffix"))
+        found = known.attach(keyed, ["lang", "suffix"])
+        found = weights.attach(found, ["lang", "context"], sized_by=keyed)
+        found = found.fillna({"weight": 1.0, "probability": 0.0})
+        rated = materialize(found.select("gram", "lang", interpolated))
+    by_name = F.sort_array(F.collect_list(F.struct("lang", (-F.log2("so_far")).alias("bits"))))
+    return Lookup.of(rated.groupBy("gram").agg(by_name["bits"].alias("costs")))
+
+
+def _joined_fits(texts: DataFrame, models: LanguageModels) -> DataFrame:
+    """For each `key` of a `text`, the `fit` that `_best_fit` gives, from models in a table."""
+    order = models.order
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"], _SLICE_BYTES):
+                grams, which, lengths = _grams(batch["text"][part], order)
+                pairs, seen = np.unique(rows_of(lengths) * len(grams) + which, return_counts=True)
+                row, gram = np.divmod(pairs, len(grams))
+                columns = {
+                    "key": batch["key"][part].take(row),
+                    "gram": _spelled(grams).take(gram),
+                    "seen": seen,
+                }
+                yield from pa.table(columns).to_batches()
+
+    texts = materialize(texts.dropDuplicates(["key"]))
+    counts = texts.mapInArrow(count, "key binary, gram string, seen long")
+    costs = F.col("costs")
+    sums = (F.sum(F.col("seen") * costs[place]) for place in range(len(models.languages)))
+    totals = (
+        _gram_costs(counts, models)
+        .attach(counts, ["gram"], "inner")
+        .groupBy("key")
+        .agg(F.sum("seen").alias("characters"), F.array(*sums).alias("costs"))
+        .withColumn("bits", F.array_min(costs))
+    )
+    fewest = F.col("bits")
+    best = F.lit(models.languages)[F.array_position(costs, fewest) - 1]
+    odds = F.aggregate(costs, F.lit(0.0), lambda total, bits: total + F.pow(2.0, fewest - bits))
+    fit = F.struct(best.alias("lang"), "bits", (1 / odds).alias("score"), "characters", "costs")
+    return totals.select("key", fit.alias("fit"))
+
+
+def _fitted(rows: DataFrame, models: LanguageModels, text: str) -> tuple[DataFrame, Column]:
+    """The rows with their fit in a further column of an unused name, and that column."""
+    spark, name = rows.sparkSession, f"fit_{uuid.uuid4().hex}"
+    if models.table is None:
+        return rows.withColumn(name, _best_fit(spark, models, text)), F.col(name)
+    key, digest = f"{name}_key", F.unhex(F.sha2(readable(text), 256))
+    texts = rows.select(digest.alias("key"), readable(text).alias("text"))
+    fits = materialize_outcome(spark, lambda: _joined_fits(texts, models).toDF(key, name))
+    joined = join_by_id(rows.withColumn(key, digest), Lookup.of(fits), key, "left").drop(key)
+    empty = {"lang": None, "bits": None, "score": 0.0, "characters": 0, "costs": None}
+    no_letters = F.struct(*(F.lit(value).alias(part) for part, value in empty.items()))
+    return joined.withColumn(name, F.coalesce(name, no_letters)), F.col(name)
+
+
 def _strangeness(fit: Column) -> Column:
     return fit["bits"] / (fit["characters"] + _GRACE_CHARACTERS)
 
@@ -248,9 +354,9 @@ def _is_rejected(fit: Column, models: LanguageModels) -> Column:
 def _levels(held_back: DataFrame, models: LanguageModels) -> DataFrame:
     """The `count` of texts of each `lang` at each `level` of strangeness under each `model`, in
     hundredths of a bit, and whether that model is their `closest`."""
-    fit = F.col("fit")
-    fits = held_back.select("lang", _best_fit(held_back.sparkSession, models, "text").alias("fit"))
-    model = F.lit(list(models.arrays))[F.col("pos")]
+    fitted, added = _fitted(held_back, models, "text")
+    fits, fit = fitted.select("lang", added.alias("fit")), F.col("fit")
+    model = F.lit(models.languages)[F.col("pos")]
     return (
         # Copies of one text have one fit and count once.
         materialize(fits.distinct())
@@ -283,7 +389,7 @@ def _limits(held_back: DataFrame, trial: LanguageModels, training: Training) ->
     another script, or that the model cannot tell from its own, say nothing about that distance.
     If none is left, the model's own texts stand in, read letter by letter without any context.
     """
-    if not trial.arrays:
+    if not trial.languages:
         return {}
     levels = _levels(held_back, trial)
     medians = _medians(levels)
@@ -319,13 +425,16 @@ def train_language_models(
         readable(text).alias("text"),
         (F.crc32(text) % _CALIBRATION_FOLDS == 0).alias("held_back"),
     )
-    prefer_small_batches(rows.sparkSession)
-    with scratch_scope(rows.sparkSession):
-        entries = _discounted(materialize(_count_grams(rows, training.order)), training)
-        trial = _sorted_arrays(entries.filter(entries["trial"]), training.order)
-        final = _sorted_arrays(entries.filter(pc.invert(entries["trial"])), training.order)
+    spark = rows.sparkSession
+    prefer_small_batches(spark)
+    path = scratch_path(spark, "models")
+    with scratch_scope(spark):
+        counts = materialize(_count_grams(rows, training.order))
+        entries = materialize(_discounted(counts, training))
+        trial, final = (_models(entries.where(which), training) for which in ("trial", "NOT trial"))
         limits = _limits(rows.where("held_back"), trial, training)
-    return LanguageModels(training.order, final.arrays, limits)
+        table = None if final.table is None else materialize(final.table, path)
+    return replace(final, limits=limits, table=table)
 
 
 def identify_language(rows: DataFrame, models: LanguageModels, text: str = "text") -> DataFrame:
@@ -336,17 +445,18 @@ def identify_language(rows: DataFrame, models: LanguageModels, text: str = "text
     null or has no letter is `und` with score 0 and is rejected. Without any model every text is
     `und`, but those with letters are not rejected. Columns of these four names are replaced.
     """
-    fit = _best_fit(rows.sparkSession, models, text)
-    return rows.withColumns(
+    fitted, fit = _fitted(rows, models, text)
+    return fitted.withColumns(
         {
             "lang_pred": F.coalesce(fit["lang"], F.lit(UNDETERMINED)),
             "score": fit["score"],
             "cross_entropy": F.try_divide(fit["bits"], fit["characters"]),
             "rejected": _is_rejected(fit, models),
         }
-    )
+    ).drop(fit)
 
 
 def drop_rejected(rows: DataFrame, models: LanguageModels, text: str = "text") -> DataFrame:
     """The rows that `identify_language` does not reject, with their columns untouched."""
-    return rows.where(~_is_rejected(_best_fit(rows.sparkSession, models, text), models))
+    fitted, fit = _fitted(rows, models, text)
+    return fitted.where(~_is_rejected(fit, models)).drop(fit)
