@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.bloom import KeyFilter
 from tallyhouse.operators.compare import join_null_safe
 from tallyhouse.scratch import materialize, materialize_measured
 
@@ -42,20 +43,26 @@ class Lookup:
 
     rows: DataFrame
     is_small: bool
-    was_empty: bool = False
+    measured_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
         limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(64 << 20)))
-        stored, measured = materialize_measured(rows, size=F.sum(_row_bytes(rows)))
-        return cls(stored, (measured["size"] or 0) <= limit, was_empty=not measured["size"])
+        stored, measured = materialize_measured(
+            rows, size=F.sum(_row_bytes(rows)), count=F.count("*")
+        )
+        return cls(stored, (measured["size"] or 0) <= limit, measured["count"])
+
+    @property
+    def was_empty(self) -> bool:
+        return not self.measured_rows
 
     def select(self, *columns: Column | str) -> Lookup:
         """The same table with fewer or renamed columns."""
-        return Lookup(self.rows.select(*columns), self.is_small)
+        return replace(self, rows=self.rows.select(*columns))
 
     def where(self, condition: Column) -> Lookup:
-        return Lookup(self.rows.where(condition), self.is_small)
+        return replace(self, rows=self.rows.where(condition))
 
     def remeasured(self) -> Lookup:
         """Check again whether a table that has lost rows or columns can be broadcast."""
@@ -77,11 +84,35 @@ class Lookup:
         estimated from `sized_by`, which may be a cheaper frame with the same keys as `facts`. The
         estimate decides where rows are joined, never which. Spark pushes no later filter through
         the dealing, so filter `facts` first.
+
+        Except in a left join, a Bloom filter of the large table's keys keeps the facts that cannot
+        match out of the shuffle. An anti join reads `facts` once more to return them.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the copied rows")
         if self.is_small:
             return _join(facts, F.broadcast(self.rows), keys, where, how)
+        sieve = None if how == "left" else self._key_filter(facts, keys)
+        if sieve is None:
+            return self._shuffled(facts, keys, how, where, sized_by)
+        joined = self._shuffled(sieve.passing(facts, keys), keys, how, where, sized_by)
+        return joined.union(sieve.failing(facts, keys)) if how == "left_anti" else joined
+
+    def _key_filter(self, facts: DataFrame, keys: Sequence[str]) -> KeyFilter | None:
+        own_keys = self.rows.select(*keys)
+        # Equal values of different types hash differently.
+        if own_keys.dtypes != facts.select(*keys).dtypes:
+            return None
+        return KeyFilter.of(own_keys, self.measured_rows)
+
+    def _shuffled(
+        self,
+        facts: DataFrame,
+        keys: Sequence[str],
+        how: str,
+        where: Column | None,
+        sized_by: DataFrame | None,
+    ) -> DataFrame:
         busy = _busy_keys(facts if sized_by is None else sized_by, keys)
         slices = F.coalesce("_slices", F.lit(1))
         # The partition id also parts identical rows, and a rerun task gets the same one again.

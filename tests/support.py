@@ -130,6 +130,27 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+def plan_metrics(result, node_name, metric):
+    """Run `result`, and give a metric of each plan node whose name starts with `node_name`."""
+    result.collect()
+    waiting, values = [result._jdf.queryExecution().executedPlan()], []
+    while waiting:
+        node = waiting.pop()
+        name, children = node.nodeName(), node.children()
+        waiting += (children.apply(index) for index in range(children.size()))
+        if name == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif name.startswith(node_name):
+            values.append(node.metrics().apply(metric).value())
+    return values
+
+
+def shuffled_rows(result):
+    return sum(plan_metrics(result, "Exchange", "shuffleRecordsWritten"))
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}
