@@ -77,3 +77,68 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
        vec_id, score
 FROM scores QUALIFY rank <= 5
 """
+
+INFILLING_DIGESTS_SQL = """
+WITH drawn AS (
+  SELECT doc_id, coalesce(text, '') AS body,
+         regexp_extract_all(body, '[A-Za-z]+|[^A-Za-z]') AS units, len(units) AS n,
+         [('0x' || sha256('1:' || doc_id)[8 * i + 1:8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+  FROM documents
+), cut AS (
+  SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a,
+         greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+         CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+              WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+         coalesce(array_to_string(units[1:a], ''), '') AS prefix,
+         coalesce(array_to_string(units[a + 1:b], ''), '') AS middle,
+         coalesce(array_to_string(units[b + 1:n], ''), '') AS suffix
+  FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                        ELSE body END) AS output_sha256,
+       sha256(body) AS restored_sha256
+FROM cut
+"""
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE texts AS (
+  SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS w
+  FROM documents
+), judged AS (
+  SELECT doc_id, part, concat(
+    if(len(w) < 100, 'A', ''),
+    if(100 * len(list_distinct(w)) < 80 * len(w), 'B', ''),
+    if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', ''),
+    if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+    if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+  FROM texts
+), kinds AS MATERIALIZED (
+  SELECT part, failed, count(*) AS n,
+         count(*) FILTER (doc_id IN (SELECT doc_id FROM labels WHERE quality = 1)) AS good,
+         count(*) FILTER (doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1)) AS toxic
+  FROM judged GROUP BY ALL
+), orders(filter_order) AS (
+  SELECT '' UNION ALL
+  SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) t(letter)
+  WHERE NOT contains(filter_order, letter)
+), steps AS (
+  SELECT *, filter_order[step] AS letter,
+         coalesce([i FOR i IN range(1, 6) IF contains(failed, filter_order[i])][1], 6) AS gone
+  FROM kinds, orders, range(1, 6) t(step) WHERE length(filter_order) = 5
+), report AS (
+  SELECT part, filter_order, step::INT AS step, letter,
+         sum(if(gone > step, n, 0))::BIGINT AS kept, sum(if(gone = step, n, 0))::BIGINT AS removed,
+         sum(if(gone < step AND contains(failed, letter), n, 0))::BIGINT AS redundant,
+         sum(if(failed = letter, n, 0))::BIGINT AS unique_fails,
+         sum(if(gone = step, good, 0))::BIGINT AS good_lost,
+         sum(if(gone = step, toxic, 0))::BIGINT AS toxic_lost
+  FROM steps GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley,
+       letter AS "filter"
+FROM report
+"""

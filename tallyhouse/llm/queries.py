@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.decontamination import find_contamination
+from tallyhouse.llm.filter_audit import audit_filters, standard_filters
+from tallyhouse.llm.infilling import make_infilling, restore_infilling
 from tallyhouse.llm.jaccard import similarity_classes
 from tallyhouse.llm.language import identify_language, train_language_models
 from tallyhouse.llm.licenses import BASE_PHRASES, scan_licenses
 from tallyhouse.llm.main_text import extract_main_text
 from tallyhouse.llm.mixing import Recipe, plan_mix, repeating_weights
+from tallyhouse.llm.pieces import decode_pieces, encode_pieces
 from tallyhouse.llm.search import quantize, top_k
 from tallyhouse.llm.tokens import count_tokens
 
@@ -94,3 +97,41 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five best matches among all embeddings for every fiftieth, in steps of 1/256."""
     vectors = quantize(read_table(spark, sf_dir, "embeddings"), scale=256)
     return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def piece_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each document's piece ids and of their decoded text, and the bytes they span.
+
+    The model is `piece_bpe_32k.model` in `tokenizer_dir`, or else in `$TOKENIZER_DIR`.
+    """
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    ids, offsets = F.col("pieces.ids"), F.col("pieces.offsets")
+    encoded = encode_pieces(read_table(spark, sf_dir, "documents"), model).select(
+        "doc_id", ids.alias("ids"), (F.element_at(offsets, -1) - offsets[0]).alias("spanned_bytes")
+    )
+    return decode_pieces(encoded, model, "ids").select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.col("spanned_bytes").cast("long"),
+    )
+
+
+def infilling_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle cuts, and digests of the example and the restored text."""
+    return restore_infilling(make_infilling(read_table(spark, sf_dir, "documents"))).select(
+        "doc_id",
+        F.col("example.n_units").alias("n"),
+        "example.form",
+        "example.prefix_chars",
+        "example.middle_chars",
+        F.sha2("example.output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per language, what the standard filters and exact de-duplication remove in every order."""
+    documents, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return audit_filters(documents, labels, standard_filters())
