@@ -73,23 +73,22 @@ def _is_well_quoted(line: Column, separator: str) -> Column:
     return line.rlike(rf"^{field}(?:{_in_regex(separator)}{field})*+\z")
 
 
-def opens_or_closes_quote(line: Column, separator: str) -> Column:
-    """Whether a line lacks just one quote, at its end or its start, to be well quoted."""
-    quote = F.lit('"')
-    opens, closes = (
-        _is_well_quoted(F.concat(*parts), separator) for parts in ((line, quote), (quote, line))
-    )
-    return line.contains(quote) & (opens | closes)
+def written_fields(line: Column, separator: str) -> Column:
+    """The fields of a line with their quotes, or null if a quote is unclosed or out of place."""
+    field = F.lit(f"({_field(separator)}){_in_regex(separator)}")
+    terminated = F.concat(line, F.lit(separator))
+    return F.when(_is_well_quoted(line, separator), F.regexp_extract_all(terminated, field))
+
+
+def count_fields(line: Column, separator: str) -> Column:
+    """The number of `written_fields`, or null."""
+    return F.array_size(written_fields(line, separator))
 
 
 def split_fields(line: Column, separator: str) -> Column:
     """The fields of a line, or null if a quote is unclosed or out of place."""
-    field, between = _field(separator), _in_regex(separator)
-    well_quoted = _is_well_quoted(line, separator)
-    terminated = F.concat(line, F.lit(separator))
-    raw_fields = F.regexp_extract_all(terminated, F.lit(f"({field}){between}"))
     without_quotes = F.when(~line.contains('"'), F.split(line, f"\\{separator}"))
-    return without_quotes.when(well_quoted, F.transform(raw_fields, _unquote))
+    return without_quotes.otherwise(F.transform(written_fields(line, separator), _unquote))
 
 
 def unless_missing(text: Column) -> Column:

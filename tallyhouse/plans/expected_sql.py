@@ -36,7 +36,7 @@ from tallyhouse.sources.expected_sql import (
     loaded_by_header_sql,
     loaded_sql,
     parsed_sql,
-    split_lines_sql,
+    undeclared_summary_sql,
 )
 
 LOADED_POSTINGS_SQL = loaded_sql(tables.DELIVERED_POSTINGS)
@@ -380,19 +380,4 @@ SELECT 1, 'dm_account_turnover_f', 'load data for', on_date FROM {_JANUARY}
 UNION ALL SELECT 2, 'dm_account_balance_f', 'load data', on_date FROM {_JANUARY}
 """)
 
-UNDECLARED_ACCOUNT_COLUMNS_SQL = rf"""
-WITH split AS MATERIALIZED (FROM ({split_lines_sql(tables.ACCOUNTS)}) WHERE fields IS NOT NULL),
-  header AS (SELECT DISTINCT fields AS names FROM split WHERE line_no = 1),
-  cells AS (
-    SELECT unnest((FROM header)) AS column_name, trim(unnest(fields), ' ') AS v
-    FROM split WHERE line_no > 1 AND len(fields) <= len((FROM header))),
-  ranks AS (
-    SELECT column_name,
-           CASE WHEN v IS NULL OR v IN ('', 'NA', 'NULL', 'NaN') THEN NULL
-                WHEN regexp_full_match(v, '-?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL THEN 1
-                WHEN regexp_full_match(v, '-?[0-9]+\.[0-9]+') THEN 2 ELSE 3 END AS width
-    FROM cells)
-SELECT column_name, ['bigint', 'double', 'string'][coalesce(max(width), 3)] AS stored_type,
-       count(*) AS row_count
-FROM ranks GROUP BY column_name
-"""
+UNDECLARED_ACCOUNT_COLUMNS_SQL = undeclared_summary_sql("account_csv", ";")

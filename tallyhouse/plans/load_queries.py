@@ -5,13 +5,13 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse import tables
 from tallyhouse.defaults import MONTH
 from tallyhouse.plans import loads
 from tallyhouse.plans.close import close_from_extracts
 from tallyhouse.sources.archive import unpack_inbox
+from tallyhouse.sources.inference import summarize_columns
 from tallyhouse.sources.ledger import Ledger
 from tallyhouse.tables import Table
 from tallyhouse.warehouse.store import Warehouse
@@ -70,18 +70,9 @@ def reload_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_undeclared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account extract loaded with no declared schema: the columns and rows it got."""
-    undeclared = replace(tables.ACCOUNTS, schema=tables.layout())
-    stored = _loaded(spark, data_dir, loads.Load(undeclared))
-    summaries = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(kind).alias("stored_type"),
-            F.count("*").alias("row_count"),
-        )
-        for name, kind in stored.dtypes
-    )
-    return stored.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
+    """The account extract loaded with no declared schema: each column's type and figures."""
+    undeclared = loads.Load.undeclared(tables.ACCOUNTS.schema_name, tables.ACCOUNTS.name)
+    return summarize_columns(_loaded(spark, data_dir, undeclared))
 
 
 def load_any_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import files, tables
-from tallyhouse.functions.delimited import decode_line
 from tallyhouse.scratch import materialize, scratch_path, scratch_scope
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.extracts import Layout, ParsedExtract, number_lines, scan_lines
-from tallyhouse.sources.inference import infer_schema
+from tallyhouse.sources.extracts import Layout, ParsedExtract, scan_lines
 from tallyhouse.tables import BIGINT, BINARY, TEXT, Table, layout
 from tallyhouse.warehouse import audit
 from tallyhouse.warehouse.store import Warehouse
@@ -56,6 +54,12 @@ class Load:
     layout: Layout = Layout()
     keep_places: bool = False
 
+    @classmethod
+    def undeclared(cls, schema_name: str, name: str, separator: str = ";") -> Load:
+        """A load that learns its columns from the headers and their types from the records."""
+        table = Table(schema_name, name, tables.layout())
+        return cls(table, separator, layout=Layout(by_header=True, multiline=True))
+
 
 POSTING_LOAD = Load(tables.DELIVERED_POSTINGS, stage=audit.LOAD)
 OPENING_BALANCE_LOAD = Load(tables.OPENING_BALANCES, separator=",")
@@ -75,15 +79,8 @@ STANDARD_LOADS = (
 
 def read_extract(spark: SparkSession, path: str, load: Load) -> ParsedExtract:
     """Parse the file or folder at `path` without storing anything."""
-    schema = load.table.schema
-    if not schema.fields:
-        if load.layout != Layout():
-            raise ValueError("types are inferred only for one record per line, in one field order")
-        lines = number_lines(scan_lines(spark, path))
-        decoded = lines.withColumn("line", decode_line(F.col("line"), load.encoding))
-        schema = infer_schema(decoded, load.separator)
     scanned = scan_lines(spark, path)
-    return ParsedExtract.of(scanned, schema, load.separator, load.encoding, load.layout)
+    return ParsedExtract.of(scanned, load.table.schema, load.separator, load.encoding, load.layout)
 
 
 def load_table(warehouse: Warehouse, path: str, load: Load) -> DataFrame:

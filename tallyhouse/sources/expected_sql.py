@@ -17,6 +17,18 @@ array_to_string([CASE WHEN b BETWEEN 128 AND 159 THEN substr('{_CP1252_BLOCK}',
 """
 
 
+def field_pattern(separator: str) -> str:
+    """A field as it is written, in group 1, and the separator after it."""
+    return f'("([^"]|"")*"|[^"{separator}]*){separator}'
+
+
+def _fields_sql(text: str, separator: str) -> str:
+    field = field_pattern(separator)
+    return f"""CASE WHEN regexp_full_match({text} || '{separator}', '({field})*') THEN
+      [CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END
+       FOR f IN regexp_extract_all({text} || '{separator}', '{field}', 1)] END"""
+
+
 def split_lines_sql(table: Table) -> str:
     """The table's non-empty lines with their `text` and `fields`, each null if unreadable."""
     separator = "," if table in (tables.OPENING_BALANCES, tables.FORM_101_COPY) else ";"
@@ -29,13 +41,7 @@ def split_lines_sql(table: Table) -> str:
             text = f"CASE WHEN NOT contains({_CP1252_TEXT}, chr(65533)) THEN {_CP1252_TEXT} END"
         lines = f"""SELECT file_name, line_no, {text} AS text FROM lookup_csv
                     WHERE file_name = '{table.name}.csv' AND octet_length(line) > 0"""
-    field = f'("([^"]|"")*"|[^"{separator}]*){separator}'
-    return f"""
-    SELECT *, CASE WHEN regexp_full_match(text || '{separator}', '({field})*') THEN
-      [CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END
-       FOR f IN regexp_extract_all(text || '{separator}', '{field}', 1)] END AS fields
-    FROM ({lines})
-    """
+    return f"SELECT *, {_fields_sql('text', separator)} AS fields FROM ({lines})"
 
 
 def value_sql(text: str, kind: str) -> str:
@@ -97,9 +103,78 @@ def loaded_by_header_sql(table: Table) -> str:
     return f"FROM ({parsed_sql(table, in_table_order)}) WHERE reason IS NULL"
 
 
+_WHOLE = "regexp_full_match(v, '-?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL"
+_INFERRED_TYPE = rf"""
+CASE WHEN bool_and({_WHOLE}) FILTER (v IS NOT NULL) THEN 'bigint'
+     WHEN bool_and({_WHOLE} OR regexp_full_match(v, '-?[0-9]+\.[0-9]+')) FILTER (v IS NOT NULL)
+     THEN 'double' ELSE 'string' END
+"""
+
+
+def undeclared_summary_sql(archive: str, separator: str) -> str:
+    """The control figures of the archived files, loaded by header, over lines, in inferred types.
+
+    Each line with an odd number of quotes is tried with the lines up to the next such line. Of
+    readable tries that follow one another and so share a line, every other one is a record.
+    """
+
+    def fields(text: str) -> str:
+        return _fields_sql(rf"regexp_replace({text}, '\r$', '')", separator)
+
+    return f"""
+    WITH files AS (
+      SELECT file_name, string_split(
+        string_agg(coalesce(line, '') || chr(13), chr(10) ORDER BY line_no), chr(10)) AS texts
+      FROM (SELECT file_name, unnest(range(1, max(line_no) + 1)) AS line_no
+            FROM {archive} GROUP BY file_name)
+      LEFT JOIN {archive} USING (file_name, line_no) GROUP BY file_name
+    ), lines AS MATERIALIZED (
+      SELECT file_name, unnest(texts) AS text, generate_subscripts(texts, 1) AS n FROM files
+    ), odd AS (
+      SELECT file_name, n, lead(n) OVER in_file AS last_n, row_number() OVER in_file AS turn
+      FROM lines WHERE len(string_split(text, '"')) % 2 = 0
+      WINDOW in_file AS (PARTITION BY file_name ORDER BY n)
+    ), tries AS MATERIALIZED (
+      SELECT *, {fields("joined")} AS fields FROM (
+        SELECT o.*, string_agg(l.text, chr(10) ORDER BY l.n) AS joined
+        FROM odd o JOIN lines l ON l.file_name = o.file_name AND l.n BETWEEN o.n AND last_n
+        GROUP BY ALL)
+    ), headers AS MATERIALIZED (
+      SELECT file_name, coalesce(fields, {fields("text")}) AS names
+      FROM lines LEFT JOIN tries USING (file_name, n)
+      WHERE n = 1 AND len(list_distinct(names)) = len(names) AND NOT list_contains(names, '')
+    ), spanning AS MATERIALIZED (
+      FROM (SELECT *, turn - row_number() OVER (PARTITION BY file_name ORDER BY n) AS run
+            FROM tries JOIN headers USING (file_name) WHERE len(fields) <= len(names))
+      QUALIFY row_number() OVER (PARTITION BY file_name, run ORDER BY n) % 2 = 1
+    ), records AS (
+      FROM (SELECT file_name, n, fields FROM spanning
+            UNION ALL
+            SELECT file_name, n, {fields("text")} FROM lines l
+            ANTI JOIN spanning s ON l.file_name = s.file_name AND l.n BETWEEN s.n AND last_n
+            WHERE text NOT IN ('', chr(13)))
+      JOIN headers USING (file_name) WHERE n > 1 AND len(fields) <= len(names)
+    ), cells AS (
+      SELECT column_name, n, fields[list_position(names, column_name)] AS field,
+             CASE WHEN field NOT IN {_MISSING} THEN field END AS text,
+             CASE WHEN trim(field, ' ') NOT IN {_MISSING} THEN trim(field, ' ') END AS v
+      FROM (SELECT DISTINCT unnest(names) AS column_name FROM headers) LEFT JOIN records ON true
+    ), figures AS (
+      SELECT column_name, {_INFERRED_TYPE} AS inferred_type, count(n) AS records,
+             count(text) AS texts, count(v) AS numbers, fsum(TRY_CAST(v AS DOUBLE)) AS total,
+             sum(length(text))::BIGINT AS code_points
+      FROM cells GROUP BY column_name)
+    SELECT column_name, inferred_type,
+           records - if(inferred_type = 'string', texts, numbers) AS null_count,
+           records - null_count AS value_count,
+           if(inferred_type = 'string', NULL, total) AS number_sum,
+           if(inferred_type = 'string', code_points, NULL) AS text_length
+    FROM figures
+    """
+
+
 def _profile(table: Table) -> str:
-    whole = "regexp_full_match(v, '-?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL"
-    return rf"""
+    return f"""
     WITH split AS (FROM ({split_lines_sql(table)}) WHERE fields IS NOT NULL),
       header AS (
         SELECT file_name, len(fields) AS width, unnest(fields) AS column_name,
@@ -112,10 +187,7 @@ def _profile(table: Table) -> str:
           ON d.file_name = h.file_name AND d.line_no > 1 AND len(d.fields) <= width)
     SELECT '{OWN_ARCHIVES[table.name]}' AS source_table, file_name, position::INT AS position,
            column_name,
-           CASE WHEN bool_and({whole}) FILTER (v IS NOT NULL) THEN 'bigint'
-                WHEN bool_and({whole} OR regexp_full_match(v, '-?[0-9]+\.[0-9]+'))
-                     FILTER (v IS NOT NULL) THEN 'double'
-                ELSE 'string' END AS inferred_type,
+           {_INFERRED_TYPE} AS inferred_type,
            count(line_no) - count(v) AS null_count, count(v) AS value_count
     FROM cells GROUP BY file_name, position, column_name
     """

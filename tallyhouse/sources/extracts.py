@@ -8,20 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.delimited import (
-    decode_line,
-    field_text,
-    field_value,
-    opens_or_closes_quote,
-    split_fields,
-)
+from tallyhouse.functions.delimited import decode_line, field_text, field_value, split_fields
 from tallyhouse.operators.lookup import Lookup
-from tallyhouse.operators.ordering import BEFORE, SO_FAR, Running, running
+from tallyhouse.operators.ordering import SO_FAR
 from tallyhouse.scratch import materialize
+from tallyhouse.sources import headers
+from tallyhouse.sources.inference import infer_types
+from tallyhouse.sources.records import RecordFinder
+from tallyhouse.tables import TEXT
 
 BAD_HEADER = "bad_header"
-# A quote that stays open for longer is taken for a mistake, and its line is rejected on its own.
-MAX_RECORD_LINES = 100_000
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _BLOCK = ["file_path", "block_start"]
@@ -36,7 +32,12 @@ class Layout:
 
     With `by_header`, each file's header must name every column once and gives their order; it may
     name others, which are passed over, only with `further_columns`. Otherwise the header is skipped
-    and fields go by position. With `multiline`, a line break inside quotes belongs to its field.
+    and fields go by position. If no columns are declared, they are all that the headers name, and
+    with `by_header` a file may lack some.
+
+    With `multiline`, a line break inside the quotes of a text field belongs to that field. A record
+    with a misplaced or unclosed quote, surplus fields or a line break in a date or number loses
+    only its first line, and reading resumes on the next. Any other faulty record is rejected whole.
     """
 
     by_header: bool = False
@@ -120,64 +121,59 @@ def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _joined_records(lines: DataFrame, blocks: Lookup, separator: str) -> DataFrame:
-    """The stored lines, with those that a quoted field spans joined into the first of them.
-
-    In each file, the lines that open or close a quote do so by turns. Only they and the lines
-    between them are shuffled, so a large file is still read by many tasks.
-    """
-    columns, place = lines.columns, ["_file", "line_no"]
-    numbered = _numbered(lines, blocks, *columns).withColumn("_file", _whole_file())
-    any_bytes = F.decode("line", "ISO-8859-1")
-    turns = running(
-        numbered.where(opens_or_closes_quote(any_bytes, separator)).select(*place),
-        ["_file"],
-        ["line_no"],
-        turn=Running(F.sum, F.lit(1)),
-        opened_at=Running(F.max, "line_no", BEFORE),
-    )
-    closes = (F.col("turn") % 2 == 0) & (F.col("line_no") - F.col("opened_at") < MAX_RECORD_LINES)
-    each_line = F.explode(F.sequence("opened_at", "line_no")).alias("line_no")
-    spanned = Lookup.of(turns.where(closes).select("_file", "opened_at", each_line))
-
-    def with_ending(part: Column, index: Column) -> Column:
-        ending = F.when(index == F.size("parts") - 1, "").when(part["_had_return"], "\r\n")
-        return F.concat(part["line"].cast("string"), ending.otherwise("\n"))
-
-    records = (
-        spanned.attach(numbered, place, "inner")
-        .groupBy("_file", "opened_at")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", *columns))).alias("parts"))
-        .select("parts", F.inline(F.slice("parts", 1, 1)))
-        .withColumn("line", F.array_join(F.transform("parts", with_ending), "").cast("binary"))
-    )
-    single = spanned.attach(numbered, place, "left_anti")
-    return single.select(*columns).union(records.select(*columns))
-
-
-def _with_field_order(
-    lines: DataFrame, schema: T.StructType, separator: str, encoding: str, further_columns: bool
-) -> DataFrame:
-    """Add each file's `_header`: its `width` and the `places` of the columns; null if it is bad."""
-    names, wanted = F.col("names"), F.lit(schema.fieldNames())
+def _header_names(lines: DataFrame, separator: str, encoding: str) -> DataFrame:
+    """The `names` in the header of each `_file`; null if it cannot be read."""
     # A file without parts, or its first part, starts with the header.
     starts_file = (F.col("block_start") == 0) & (F.coalesce(_part_start(), F.lit(1)) == 1)
-    places = F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
-    own_names = F.filter(names, lambda name: F.array_contains(wanted, name))
-    names_each_once = (F.array_min(places) >= 0) & (
-        F.size(own_names if further_columns else names) == len(schema)
-    )
-    header = F.struct(F.size(names).alias("width"), places.alias("places"))
-    lines = lines.withColumn("_file", _whole_file())
-    headers = Lookup.of(
+    names = split_fields(decode_line(F.col("line"), encoding), separator)
+    return (
         lines.where(starts_file)
         .withColumn("_rank", F.row_number().over(Window.partitionBy("_file").orderBy("_id")))
         .where(F.col("_rank") == 1)
-        .withColumn("names", split_fields(decode_line(F.col("line"), encoding), separator))
-        .where(names_each_once)
-        .select("_file", header.alias("_header"))
+        .select("_file", names.alias("names"))
     )
-    return headers.attach(lines, ["_file"]).drop("_file")
+
+
+def _matched_to_columns(
+    lines: DataFrame, declared: T.StructType, separator: str, encoding: str, layout: Layout
+) -> tuple[DataFrame, T.StructType]:
+    """The lines with what they need of their file's header, and the columns to read them into.
+
+    If none are `declared`, these are the headers' own, all as text.
+    """
+    if declared.fields and not layout.by_header:
+        return _by_position(lines, declared), declared
+    named, names = _header_names(lines, separator, encoding), F.col("names")
+    if declared.fields:
+        schema, columns = declared, declared.fieldNames()
+        is_good = headers.name_each_once(names, columns, layout.further_columns)
+    else:
+        named, is_good = materialize(named), headers.are_usable(names)
+        columns = headers.delivered_columns(named, layout.by_header)
+        stored = headers.storable_names(lines.sparkSession, columns)
+        schema = T.StructType([T.StructField(name, TEXT) for name in stored])
+    if layout.by_header:
+        order = headers.field_order(names, columns).alias("_header")
+        strict = [column.name for column in schema if column.dataType != TEXT]
+        breakable = F.transform(names, lambda name: ~name.isin(strict)).alias("_breakable")
+        files = Lookup.of(named.where(is_good).select("_file", order, breakable))
+        return files.attach(lines, ["_file"]), schema
+    return _by_position(lines, schema), schema
+
+
+def _by_position(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    return lines.withColumn("_breakable", F.lit([column.dataType == TEXT for column in schema]))
+
+
+def _with_inferred_types(parsed: DataFrame) -> DataFrame:
+    """Turn each `record` of texts into the types that the accepted records need."""
+    schema = infer_types(parsed.where(F.isnull("reason")).select("record.*"))
+
+    def typed(column: T.StructField) -> Column:
+        text = field_text(F.col("record")[column.name], column.dataType)
+        return field_value(text, column.dataType).alias(column.name)
+
+    return parsed.withColumn("record", F.struct(*map(typed, schema)))
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType, separator: str, encoding: str) -> DataFrame:
@@ -236,26 +232,30 @@ class ParsedExtract:
         encoding: str,
         layout: Layout = Layout(),
     ) -> ParsedExtract:
-        lines = _with_ids(scanned)
+        """Parse scanned lines. A `schema` without columns has them and their types inferred."""
+        lines = _with_ids(scanned).withColumn("_file", _whole_file())
+        finder = RecordFinder(separator, encoding)
         if layout.multiline:
             lines, blocks = _store(lines)
-            lines = _joined_records(lines, blocks, separator)
-        if layout.by_header:
-            lines = _with_field_order(lines, schema, separator, encoding, layout.further_columns)
+            lines = finder.join_headers(_numbered(lines, blocks, *lines.columns).drop("file_name"))
+        lines, columns = _matched_to_columns(lines, schema, separator, encoding, layout)
+        if layout.multiline:
+            lines = finder.join_records(lines)
         parsed = (
-            parse_lines(lines, schema, separator, encoding)
+            parse_lines(lines, columns, separator, encoding)
             .withColumn("_filled", F.length("line") > 0)
             .withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
-            .drop("_header", "_had_return")
+            .drop("_file", "line_no", "_header", "_breakable", "_had_return")
         )
         lines, blocks = (materialize(parsed), blocks) if layout.multiline else _store(parsed)
 
         # One number per file, which can be broadcast long after the blocks no longer can.
         firsts = blocks.where(F.col("_first_line_no") == 1)
-        headers = firsts.select(F.col("_first_id").alias("_id")).remeasured()
+        header_ids = firsts.select(F.col("_first_id").alias("_id")).remeasured()
         under_bad_header = lines.where(F.lit(layout.by_header) & (F.col("reason") == BAD_HEADER))
-        data = headers.attach(lines.where("_filled"), ["_id"], "left_anti")
-        return cls(data, blocks, headers.attach(under_bad_header, ["_id"], "left_semi"))
+        data = header_ids.attach(lines.where("_filled"), ["_id"], "left_anti")
+        bad_headers = header_ids.attach(under_bad_header, ["_id"], "left_semi")
+        return cls(data if schema.fields else _with_inferred_types(data), blocks, bad_headers)
 
     @property
     def records(self) -> DataFrame:

@@ -16,6 +16,7 @@ from tallyhouse.functions.delimited import (
     split_fields,
     unless_missing,
 )
+from tallyhouse.tables import quoted
 
 # From the narrowest to the widest. A column gets the widest type that any of its values needs.
 _TYPES = (T.LongType(), T.DoubleType(), T.StringType())
@@ -91,21 +92,34 @@ def profile_columns(lines: DataFrame, separator: str) -> DataFrame:
     )
 
 
-def infer_schema(lines: DataFrame, separator: str) -> T.StructType:
-    """One schema that fits the lines of all the files. Their readable headers must agree."""
-    names = (
-        _header_cells(lines, separator)
-        .groupBy("index")
-        .agg(F.min("field").alias("name"), F.max("field").alias("other_name"))
-        .collect()
-    )
-    if not names:
-        raise ValueError("no file has a readable header")
-    fitting = _data_cells(lines, separator).where(F.col("width") <= len(names))
-    ranks = dict(fitting.groupBy("index").agg(F.max("type_rank")).dropna().collect())
-    schema = T.StructType()
-    for index, name, other_name in sorted(names):
-        if name != other_name:
-            raise ValueError(f"one file's header has {name!r} where another's has {other_name!r}")
-        schema.add(name, _TYPES[ranks.get(index, _TEXT)])
-    return schema
+def infer_types(records: DataFrame) -> T.StructType:
+    """The narrowest type for each text column of `records`, from one pass over all rows."""
+    values = (unless_missing(F.trim(quoted(name))) for name in records.columns)
+    ranks = records.agg(*(F.coalesce(F.max(_type_rank(one)), F.lit(_TEXT)) for one in values))
+    kinds = (_TYPES[rank] for rank in ranks.first())
+    return T.StructType(list(map(T.StructField, records.columns, kinds)))
+
+
+def summarize_columns(stored: DataFrame) -> DataFrame:
+    """Control figures of a loaded table, for the sender to check, in one row per column.
+
+    Beside its type and its counts of nulls and values, a numeric column has its `number_sum` and a
+    text column its `text_length` in code points. Both are null if there are no values.
+    """
+
+    def summary(field: T.StructField) -> Column:
+        column, kind, absent = F.col(quoted(field.name)), field.dataType, F.lit(None)
+        exact = column.cast("decimal(38,0)") if isinstance(kind, T.IntegralType) else column
+        number_sum = F.sum(exact) if isinstance(kind, T.NumericType) else absent
+        text_length = F.sum(F.length(column)) if isinstance(kind, T.StringType) else absent
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(kind.simpleString()).alias("inferred_type"),
+            (F.count("*") - F.count(column)).alias("null_count"),
+            F.count(column).alias("value_count"),
+            number_sum.cast("double").alias("number_sum"),
+            text_length.cast("bigint").alias("text_length"),
+        )
+
+    summaries = stored.agg(F.array(*map(summary, stored.schema)).alias("columns"))
+    return summaries.select(F.inline("columns"))
