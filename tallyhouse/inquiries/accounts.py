@@ -13,7 +13,9 @@ from tallyhouse.functions.validity import VALID_FROM, VALID_TO, overlaps, valid_
 from tallyhouse.marts.form101 import PERIOD, agreed_chart, report_periods, versions_per_period
 from tallyhouse.operators.spans import by_day, version_spans
 from tallyhouse.periods import DateRange
+from tallyhouse.plans.trial import trial
 from tallyhouse.sources.ledger import Ledger
+from tallyhouse.tables import ACCOUNTS
 
 
 def distinct_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +24,9 @@ def distinct_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def versions_on_day(spark: SparkSession, data_dir: str, day: date = MONTH.last) -> DataFrame:
-    """The versions that get a balance on a day."""
-    return Ledger.in_folder(spark, data_dir).accounts.where(valid_on(day))
+    """The versions that get a balance on a day. Their stored order skips the closed ones."""
+    warehouse, _ = trial(spark, data_dir, ACCOUNTS)
+    return warehouse.read(ACCOUNTS).where(valid_on(day))
 
 
 def versions_in_period(spark: SparkSession, data_dir: str, days: DateRange = MONTH) -> DataFrame:

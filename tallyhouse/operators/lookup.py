@@ -68,6 +68,10 @@ class Lookup:
         """Check again whether a table that has lost rows or columns can be broadcast."""
         return self if self.is_small else Lookup.of(self.rows)
 
+    def matching(self, facts: DataFrame) -> DataFrame:
+        """The facts that agree with a row of this table in all its columns."""
+        return self.attach(facts, self.rows.columns, "left_semi")
+
     def attach(
         self,
         facts: DataFrame,

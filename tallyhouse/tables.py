@@ -39,6 +39,8 @@ class Table:
     partition_by: tuple[str, ...] = ()
     # Takes effect only in a warehouse that was given a number of buckets.
     bucket_by: str | None = None
+    # A table without partitions is stored in this order, so that Parquet's statistics skip rows.
+    cluster_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -110,10 +112,13 @@ ACCOUNTS = Table(
         data_actual_date=DATE,
         data_actual_end_date=DATE,
     ),
+    cluster_by=("data_actual_end_date", "data_actual_date", "account_rk"),
 )
 ACCOUNT_ATTRIBUTES = ("account_number", "char_type", "currency_rk", "currency_code")
 MERGED_ACCOUNTS = ACCOUNTS.with_columns(change_id=BIGINT)
-ACCOUNT_CHANGES = MERGED_ACCOUNTS.named("ds", "md_account_delta").with_columns(received_at=INSTANT)
+ACCOUNT_CHANGES = replace(
+    MERGED_ACCOUNTS.with_columns(received_at=INSTANT), name="md_account_delta", cluster_by=()
+)
 
 RATES = Table(
     "ds",

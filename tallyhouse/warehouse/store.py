@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse import files
-from tallyhouse.operators.compare import join_null_safe
+from tallyhouse.operators.compare import differences, join_null_safe
+from tallyhouse.operators.lookup import Lookup
 from tallyhouse.scratch import materialize, scratch_path
 from tallyhouse.session import configure
 from tallyhouse.tables import Table, quoted
@@ -40,6 +41,31 @@ def _partition_text(table: Table) -> list[Column]:
     return [F.col(name).cast("string").alias(name) for name in table.partition_by]
 
 
+def _partitions_of(table: Table, rows: DataFrame) -> list[Partition]:
+    return list(map(tuple, rows.select(*_partition_text(table)).distinct().collect()))
+
+
+def _lies_in(table: Table, partitions: Sequence[Partition]) -> Column:
+    """Whether a row is in one of the partitions. A metastore prunes by the single columns."""
+    listed = [F.lit(list(values)).cast("array<string>") for values in partitions]
+    condition = F.array(*_partition_text(table)).isin(listed)
+    for name, texts in zip(table.partition_by, map(set, zip(*partitions))):
+        kind = table.schema[name].dataType.simpleString()
+        among = F.col(name).isin([F.lit(text).cast(kind) for text in texts - {None}])
+        condition &= (among | F.isnull(name)) if None in texts else among
+    return condition
+
+
+def _clustered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort across files. The task of origin comes last, so that equal rows can be parted too."""
+    return (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .drop("_origin")
+        .sortWithinPartitions(*order)
+    )
+
+
 class Warehouse:
     """Managed tables under `root`, one catalog database per schema.
 
@@ -199,13 +225,24 @@ class Warehouse:
         kept = join_null_safe(touched, rows.select(*key).distinct(), key, "left_anti")
         self.replace_partitions(table, kept.unionByName(rows))
 
+    def replace_rows(self, table: Table, rows: DataFrame, keys: Lookup, within: Column) -> None:
+        """Put `rows` in place of the stored rows that match `keys`, in the partitions `within`.
+
+        Only the partitions in which the two differ are rewritten. Their other rows are copied by
+        the tasks that read them, without a shuffle.
+        """
+        self._make_writable(table)
+        rows, stored = materialize(self._in_stored_order(table, rows)), self.read(table)
+        differing = _partitions_of(table, differences(keys.matching(stored.where(within)), rows))
+        if differing:
+            due = _lies_in(table, differing)
+            kept = keys.attach(stored.where(due), keys.rows.columns, "left_anti")
+            added = rows.where(due).hint("rebalance", *table.partition_by)
+            self.replace_partitions(table, kept.unionByName(added), differing, regroup=False)
+
     def read_partitions_of(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall into."""
-        (column,) = table.partition_by
-        values = [value for (value,) in rows.select(*_partition_text(table)).distinct().collect()]
-        kind = table.schema[column].dataType.simpleString()
-        listed = F.col(column).isin([F.lit(text).cast(kind) for text in values if text is not None])
-        return self.read(table).where((listed | F.isnull(column)) if None in values else listed)
+        return self.read(table).where(_lies_in(table, _partitions_of(table, rows)))
 
     def truncate(self, table: Table) -> None:
         """Remove all rows and keep the definition."""
@@ -256,19 +293,30 @@ class Warehouse:
     ) -> None:
         """Set columns on the stored rows that match a row of `source`, which has one per key.
 
-        In the other rows these columns keep their values, unless `unmatched` gives new ones.
+        In the other rows these columns keep their values, unless `unmatched` gives new ones. If
+        they keep them and no row changes its partition, only the partitions with a match are
+        rewritten. Finding those reads just the keys.
         """
         counts = source.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
         if repeated := counts.where(F.col("_rows") > 1).select(*keys).first():
             raise ValueError(f"the update has several rows for {repeated.asDict()}")
-        stored = self.read(table)
+        changes = Lookup.of(source.withColumn("_matched", F.lit(True)))
         otherwise = {name: F.col(name) for name in matched} | dict(unmatched or {})
         assignments = {
             name: F.when(F.col("_matched"), value).otherwise(otherwise[name])
             for name, value in matched.items()
         }
-        joined = stored.join(source.withColumn("_matched", F.lit(True)), list(keys), "left")
-        self.replace(replace(table, schema=stored.schema), joined.withColumns(assignments))
+
+        def updated(rows: DataFrame) -> DataFrame:
+            return changes.attach(rows, keys).withColumns(assignments)
+
+        stored = self.read(table)
+        table = replace(table, schema=stored.schema)
+        if unmatched or set(matched) & set(table.partition_by) or not self._is_dynamic(table):
+            self.replace(table, updated(stored))
+        else:
+            touched = self.read_partitions_of(table, changes.select(*keys).matching(stored))
+            self.replace_partitions(table, updated(touched), regroup=not changes.is_small)
 
     def partitions(self, table: Table) -> list[Partition]:
         """The values of the stored partitions as text, from the catalog alone."""
@@ -365,12 +413,15 @@ class Warehouse:
         """`rows` in the stored column order, because `insertInto` goes by position."""
         return replace(table, schema=self.spark.table(self.sql_name(table)).schema).pad(rows)
 
-    def _require_dynamic_overwrite(self, table: Table) -> None:
-        """Refuse to replace partitions of a table where Spark would wipe the other ones."""
+    def _is_dynamic(self, table: Table) -> bool:
+        """Whether the stored table has these partitions, and an overwrite spares the other ones."""
         details = self._details(table)
         mode = details.get("storage_properties", {}).get(_OVERWRITE_MODE)
         partitioning = tuple(details.get("partition_columns", ()))
-        if mode != "dynamic" or not partitioning or partitioning != table.partition_by:
+        return mode == "dynamic" and partitioning == table.partition_by != ()
+
+    def _require_dynamic_overwrite(self, table: Table) -> None:
+        if not self._is_dynamic(table):
             raise ValueError(
                 f"{self.sql_name(table)} must be partitioned by {table.partition_by}"
                 f" and have the option {_OVERWRITE_MODE} 'dynamic'"
@@ -393,4 +444,6 @@ class Warehouse:
             return rows.repartition(buckets, table.bucket_by)
         if regroup and table.partition_by:
             return rows.hint("rebalance", *table.partition_by)
+        if order := [name for name in table.cluster_by if name in rows.columns]:
+            return _clustered(rows, order)
         return rows

@@ -2,6 +2,7 @@
 
 import os
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyhouse import Warehouse, scratch
+from tallyhouse.operators.lookup import Lookup
 from tallyhouse.tables import AUDIT_LOG, BIGINT, DATE, TEXT, Table, layout
 from tallyhouse.warehouse import audit
 from tests.support import assert_rows, failing, frame, rows_of
@@ -139,6 +141,45 @@ def test_update_from_keeps_unmatched_rows_and_writes_matched_nulls(spark, stored
     assert_rows(stored.read(DAYS), [("2018-01-01", 1, "x"), ("2018-01-02", 2, None), *ROWS[2:]])
 
 
+def rewritten_days(warehouse, write):
+    before = set(warehouse.read(DAYS).inputFiles())
+    write()
+    changed = before ^ set(warehouse.read(DAYS).inputFiles())
+    return {Path(file).parent.name.removeprefix("on_date=") for file in changed}
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_update_from_rewrites_only_the_partitions_with_a_match(spark, stored, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    stored.append(DAYS, frame(spark, DAYS, [("2018-01-02", 5, "e"), (None, 6, "f")]))
+
+    def update(*accounts):
+        source = frame(spark, "account_rk bigint, text string", [(n, "x") for n in accounts])
+        return lambda: stored.update_from(DAYS, source, ["account_rk"], {"note": F.col("text")})
+
+    assert rewritten_days(stored, update(9)) == set()
+    assert rewritten_days(stored, update(2, 6, 9)) == {"2018-01-02", "__HIVE_DEFAULT_PARTITION__"}
+    changed = [("2018-01-02", 2, "x"), ("2018-01-02", 5, "e"), (None, 6, "x")]
+    assert_rows(stored.read(DAYS), [ROWS[0], *changed, *ROWS[2:]])
+
+
+def test_update_from_can_move_rows_and_changes_nothing_if_it_fails(spark, stored):
+    source = frame(spark, "account_rk bigint, day date", [(1, "2018-01-02")])
+    with pytest.raises(Exception, match="planned failure"):
+        stored.update_from(DAYS, source, ["account_rk"], {"note": F.raise_error("planned failure")})
+    stored.update_from(DAYS, source, ["account_rk"], {"on_date": F.col("day")})
+    assert_rows(stored.read(DAYS), [("2018-01-02", 1, "a"), *ROWS[1:]])
+
+
+def test_replacing_rows_rewrites_only_the_partitions_that_differ(spark, stored):
+    keys = Lookup.of(frame(spark, "account_rk bigint", [(1,), (2,), (3,), (7,)]))
+    rows, within = [ROWS[0], ("2017-12-31", 7, "new")], F.expr("on_date < DATE '2018-01-03'")
+    write = partial(stored.replace_rows, DAYS, frame(spark, DAYS, rows), keys, within)
+    assert rewritten_days(stored, write) == {"2017-12-31", "2018-01-02"}
+    assert_rows(stored.read(DAYS), [*rows, *ROWS[2:]])
+
+
 def test_warehouse_at_another_root_cannot_take_over_the_tables(spark, stored, tmp_path):
     with pytest.raises(ValueError, match="belongs to the warehouse"):
         Warehouse(spark, str(tmp_path), stored.prefix).truncate(DAYS)
