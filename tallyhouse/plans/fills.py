@@ -6,7 +6,6 @@ harmless. It does not recompute later days. The data is stored first and logged
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 from datetime import date
 from functools import partial
@@ -21,10 +20,10 @@ from tallyhouse.functions.money import MONEY, convert
 from tallyhouse.marts import balances, form101
 from tallyhouse.marts.rates import seed_rates
 from tallyhouse.marts.turnover import daily_turnover
-from tallyhouse.operators.lookup import rows_per_task
-from tallyhouse.operators.spans import span_days
+from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.tiles import in_tiles
 from tallyhouse.periods import DateRange, days_in
-from tallyhouse.scratch import materialize, materialize_measured, scratch_scope
+from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.ledger import Ledger
 from tallyhouse.tables import BALANCES, DATE, FORM_101, TURNOVER, Table
@@ -111,13 +110,17 @@ def fill_balance_day(warehouse: Warehouse, ledger: Ledger, day: date) -> None:
         replace_days(warehouse, BALANCES, rows, [day])
 
 
-def still_rejected(warehouse: Warehouse, day: date) -> DataFrame | None:
+def still_rejected(
+    warehouse: Warehouse, day: date, among: Lookup | None = None
+) -> DataFrame | None:
     """The accounts that have no balance on `day` because a fill of that day rejected them."""
     if not warehouse.exists(REJECTED_ACCOUNTS):
         return None
     first, last = F.col("from_date"), F.col("to_date")
     rejected = warehouse.read(REJECTED_ACCOUNTS).where(date_lit(day).between(first, last))
     balanced = balances.rows_of_day(warehouse.read(BALANCES), day)
+    if among:
+        rejected, balanced = among.matching(rejected), among.matching(balanced)
     return rejected.join(balanced, "account_rk", "left_anti")
 
 
@@ -130,13 +133,20 @@ def replace_quarantine(warehouse: Warehouse, rejected: DataFrame, days: DateRang
     warehouse.replace_partitions(REJECTED_ACCOUNTS, rows, within, regroup=False)
 
 
+def store_spans(warehouse: Warehouse, spans: DataFrame, days: DateRange) -> None:
+    """Replace the balances of `days`. Each task expands and writes one tile, or else one bucket."""
+    if not warehouse.buckets_of(BALANCES):
+        spans = in_tiles(spans, "account_rk", days)
+    rows, partitions = balances.daily_balances(spans), [(day,) for day in days]
+    warehouse.replace_partitions(BALANCES, rows, partitions, regroup=False)
+
+
 def fill_balances(
     warehouse: Warehouse, ledger: Ledger, days: DateRange, held_back: DataFrame | None = None
 ) -> None:
     """Fill a range of days. Contradictory and `held_back` accounts go to `REJECTED_ACCOUNTS`.
 
-    The balances are worked out once, as spans. Only the tasks that write them expand them to days,
-    each taking enough accounts to give every day a file of a good size.
+    The balances are worked out once, as spans. Only the tasks that write them expand them to days.
     """
     marts = (warehouse.read(BALANCES), warehouse.read(TURNOVER))
     buckets = warehouse.buckets_of(TURNOVER)
@@ -146,16 +156,11 @@ def fill_balances(
             # They may come from the quarantine, which this fill is about to change.
             held_back = materialize(held_back.select("account_rk"))
         judged = balances.judged_spans(ledger.accounts, *marts, days, buckets, held_back)
-        spans = balances.accepted_spans(judged)
         # Storing the spans would cost bucketed marts their layout, and so add a shuffle.
         if not buckets:
-            balanced_days = F.sum(F.when(F.isnull("reason"), span_days()))
-            judged, measured = materialize_measured(judged, days=balanced_days)
-            files_per_day = (measured["days"] or 1) / len(days) / rows_per_task(warehouse.spark)
-            spans = balances.accepted_spans(judged).coalesce(math.ceil(files_per_day))
+            judged = materialize(judged)
         replace_quarantine(warehouse, balances.faults_of(judged), days)
-        rows, partitions = balances.daily_balances(spans), [(day,) for day in days]
-        warehouse.replace_partitions(BALANCES, rows, partitions, regroup=False)
+        store_spans(warehouse, balances.accepted_spans(judged), days)
 
 
 def fill_daily_marts(warehouse: Warehouse, ledger: Ledger, days: DateRange) -> None:

@@ -78,7 +78,7 @@ def refill_late_days(
         if closed.first < refilled.first:
             _match_accounts(warehouse, accepted, DateRange(closed.first, refilled.first - ONE_DAY))
         spans = balance_spans(accepted, warehouse.read(BALANCES), turnover, refilled)
-        fills.replace_days(warehouse, BALANCES, daily_balances(spans), refilled)
+        fills.store_spans(warehouse, materialize(spans), refilled)
 
 
 def _match_accounts(warehouse: Warehouse, accounts: DataFrame, days: DateRange) -> None:

@@ -1,8 +1,10 @@
 """The plans that a large ledger gets, and their results on a small but hostile one."""
 
 import re
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import DateRange, Ledger, Warehouse
 from tallyhouse.controls import queries as controls
@@ -14,11 +16,13 @@ from tallyhouse.marts.form101 import form_101
 from tallyhouse.marts.legs import Valuation
 from tallyhouse.models.queries import counter_account_suggestions
 from tallyhouse.network import queries as network
+from tallyhouse.operators.lookup import ROWS_PER_TASK
+from tallyhouse.operators.tiles import TILE_DAYS
 from tallyhouse.plans import exchange_queries, fill_queries, fills, load_queries
 from tallyhouse.reports import queries as reports
 from tallyhouse.tables import BALANCES, TURNOVER
 from tests import small_bank, test_analysis_queries, test_job_queries
-from tests.support import assert_matches_sql, assert_rows, plan_of
+from tests.support import OPEN, assert_matches_sql, assert_rows, plan_of, rows_of, settings
 
 EXPECTED = test_job_queries.EXPECTED | test_analysis_queries.EXPECTED
 
@@ -88,11 +92,36 @@ def test_balances_are_worked_out_once_and_expanded_without_a_shuffle(spark, ware
 
     monkeypatch.setattr(warehouse, "_in_even_files", note_plan)
     fills.fill_daily_marts(warehouse, small_bank.ledger(spark), MONTH)
-    assert not re.search("Exchange|Window", plans[BALANCES.name])
+    after_shuffle, _, before_shuffle = plans[BALANCES.name].partition("Exchange")
+    assert re.search(r"Generate explode.*\[on_date", after_shuffle)
+    assert not re.search("Exchange|Window|on_date", before_shuffle)
     assert "Window" not in plans[fills.REJECTED_ACCOUNTS.name]
     assert len(warehouse.read(BALANCES).where(MONTH.holds("on_date")).inputFiles()) == len(MONTH)
 
 
+@pytest.mark.parametrize("days", [MONTH, DateRange(MONTH.first, date(2018, 12, 31))], ids=len)
+def test_no_task_writes_more_than_a_tile_of_balances(spark, warehouse, days):
+    # Most accounts open only in the last days, which therefore need more slices than the others.
+    late = days.last - timedelta(days=9)
+    opened = {number: days.first if number < 150 else late for number in range(700)}
+    versions = [(number, "30102", "А", 1, 810, first, OPEN) for number, first in opened.items()]
+    postings = [(days.first + timedelta(days=5), 1, 2, 3, 3)]
+    ledger = small_bank.ledger(spark, postings, versions, opening=[(1, 1, 10, days.day_before)])
+    with settings(spark, {ROWS_PER_TASK: "200"}):
+        fills.fill_daily_marts(warehouse, ledger, days)
+
+    def balance(number, day):
+        return ({1: 7, 2: 3} if day >= postings[0][0] else {1: 10}).get(number, 0)
+
+    stored = warehouse.read(BALANCES).where(days.holds("on_date"))
+    expected = [(n, day, balance(n, day)) for n in opened for day in days if day >= opened[n]]
+    assert_rows(stored.select("account_rk", "on_date", "balance_out"), expected)
+    task = F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1)
+    written = [rows for _, rows in rows_of(stored.select(task.alias("t")).groupBy("t").count())]
+    assert len(written) > len(days) / TILE_DAYS and max(written) <= 1.1 * TILE_DAYS * 200
+    assert len(rows_of_day(stored, days.first).inputFiles()) == 1
+
+
 def test_routine_call_pushes_its_date_into_the_scan(spark, snapshot):
     called = marts.sql_routine_call(spark, snapshot)
     assert any("EqualTo(oper_date,2018-01-09)" in scan for scan in scans(called))
