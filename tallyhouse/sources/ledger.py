@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
 
@@ -52,6 +52,14 @@ class Ledger:
         """The postings received on `day` (UTC) or later."""
         return self.postings.where(_received_since(day))
 
+    def postings_cut_at(self, days: Iterable[date]) -> Iterator[DataFrame]:
+        """The postings received before the first of the days, between each two, and since."""
+        rest = self.postings
+        for day in sorted(days):
+            yield rest.where(~_received_since(day))
+            rest = rest.where(_received_since(day))
+        yield rest
+
     @property
     def postings(self) -> DataFrame:
         return self.read(tables.POSTINGS)

@@ -105,6 +105,10 @@ class Overlay:
     keys: tuple[str, ...]
     newest_by: str = "batch_id"
 
+    @property
+    def base(self) -> Table:
+        return self.table.named(self.table.schema_name, f"{self.table.name}_base")
+
     @property
     def changes(self) -> Journal:
         types = {field.name: field.dataType for field in self.table.schema}
@@ -119,7 +123,7 @@ class Overlay:
         if warehouse.is_view(self.table):
             return
         warehouse.create(self.table)
-        base = self.table.named(self.table.schema_name, f"{self.table.name}_base")
+        base = self.base
         warehouse.replace(base, base.pad(warehouse.read(self.table)))
         self.changes.create(warehouse)
         warehouse.truncate(self.changes.entries)

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import tables
-from tallyhouse.defaults import SEED_DATE
+from tallyhouse.defaults import HANDOVER_DAYS, SEED_DATE
+from tallyhouse.periods import days_in
+from tallyhouse.plans.fills import fill_turnover
 from tallyhouse.plans.trial import trial
+from tallyhouse.scratch import scratch_path
 from tallyhouse.sources.archive import archived_lines
 from tallyhouse.streaming import alerts, ingest, totals
 from tallyhouse.streaming.replay import replay_files, replay_rows
 from tallyhouse.tables import POSTINGS
+from tallyhouse.warehouse.store import Warehouse
 
 
 def stream_posting_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +45,28 @@ def stream_account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.TURNOVER)
 
 
+def turnover_handover(
+    spark: SparkSession, data_dir: str, cuts: Sequence[date] = HANDOVER_DAYS
+) -> DataFrame:
+    """The turnover mart after batch fills and the stream have taken in the postings by turns.
+
+    The turn changes with the postings received on each of the `cuts`, and a fill goes first. Each
+    turn opens the warehouse anew, as a job of its own would.
+    """
+    warehouse, ledger = trial(spark, data_dir)
+    landing = scratch_path(spark, "landing")
+    for turn, postings in enumerate(ledger.postings_cut_at(cuts)):
+        warehouse = Warehouse(spark, warehouse.root, warehouse.prefix)
+        warehouse.append(POSTINGS, postings)
+        if turn % 2:
+            job = partial(totals.maintain_turnover, warehouse, ledger)
+            replay_rows(postings, POSTINGS, job, landing=landing)
+        else:
+            stored = ledger.with_stored(warehouse, POSTINGS)
+            fill_turnover(warehouse, stored, days_in(postings, "oper_date"))
+    return warehouse.read(tables.TURNOVER)
+
+
 def stream_account_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's current balance after all postings have arrived."""
     warehouse, ledger = trial(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,13 +32,17 @@ def replay_rows(
     table: Table,
     job: Callable[[DataFrame], DataStreamWriter],
     delivery: Column | None = None,
+    landing: str | None = None,
 ) -> None:
-    """Stream all `rows` to a job in several deliveries, by default in their order of arrival."""
+    """Stream all `rows` to a job in several deliveries, by default in their order of arrival.
+
+    To feed one job in several calls, give them all the same `landing` folder.
+    """
     spark = rows.sparkSession
     waiting = scratch_path(spark, "deliveries")
     numbered = rows.withColumn("delivery", by_arrival(rows) if delivery is None else delivery)
     numbered.write.partitionBy("delivery").parquet(waiting)
-    _deliver(spark, waiting, lambda landing: job(stream_table(spark, landing, table)))
+    _deliver(spark, waiting, lambda folder: job(stream_table(spark, folder, table)), landing)
 
 
 def replay_files(
@@ -52,12 +57,17 @@ def replay_files(
     _deliver(spark, waiting, job)
 
 
-def _deliver(spark: SparkSession, waiting: str, job: Callable[[str], DataStreamWriter]) -> None:
+def _deliver(
+    spark: SparkSession,
+    waiting: str,
+    job: Callable[[str], DataStreamWriter],
+    landing: str | None = None,
+) -> None:
     """Land one delivery at a time. The job stops after each and resumes from its checkpoint."""
-    landing = scratch_path(spark, "landing")
+    landing = landing or scratch_path(spark, "landing")
     files.make_folder(spark, landing)
     writer = job(landing)
     for name in files.list_names(spark, waiting):
         if name.startswith("delivery="):
-            files.move(spark, f"{waiting}/{name}", f"{landing}/{name}")
+            files.move(spark, f"{waiting}/{name}", f"{landing}/{name}-{uuid.uuid4().hex}")
             catch_up(writer)

@@ -9,27 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.accounts import CREDIT, DEBIT, on_side
-from tallyhouse.functions.dates import utc_date, utc_hour_start
+from tallyhouse.functions.dates import is_one_of, utc_date, utc_hour_start
 from tallyhouse.functions.money import MONEY, or_zero, total
 from tallyhouse.marts import statements
 from tallyhouse.marts.legs import Valuation, account_timeline, lag_days, posting_legs, posting_range
 from tallyhouse.marts.rates import effective_rates
 from tallyhouse.marts.turnover import day_totals, value_totals
 from tallyhouse.operators.lookup import Lookup
-from tallyhouse.periods import DateRange
+from tallyhouse.periods import DateRange, days_in
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.ledger import Ledger
-from tallyhouse.streaming.journal import Journal, Overlay
+from tallyhouse.streaming import handover
+from tallyhouse.streaming.handover import STREAMED_TURNOVER
+from tallyhouse.streaming.journal import Journal
 from tallyhouse.streaming.runs import for_each_batch
 from tallyhouse.streaming.shares import DailyShares
 from tallyhouse.tables import BIGINT, DATE, INSTANT, INT, TURNOVER, Table, layout
 from tallyhouse.warehouse.store import Warehouse
 
-_TURNOVER_SHARES = DailyShares.of(
-    "turnover_shares", "on_date", account_rk=BIGINT, credit_amount=MONEY, debet_amount=MONEY
-)
-STREAMED_TURNOVER = Overlay(TURNOVER, ("on_date", "account_rk"))
-
 _HOURLY_COLUMNS = {
     "hour_start": INSTANT,
     "ledger_account": INT,
@@ -61,29 +58,27 @@ REFILL_QUEUE = Journal(
 )
 
 
-def _summed_turnover(shares: DataFrame) -> DataFrame:
-    sums = (total(side).alias(side) for side in ("credit_amount", "debet_amount"))
-    return shares.groupBy(*STREAMED_TURNOVER.keys).agg(*sums)
-
-
 def maintain_turnover(
     warehouse: Warehouse, ledger: Ledger, postings: DataFrame
 ) -> DataStreamWriter:
-    """Keep the turnover mart equal to a fill from all postings of the stream, however late.
+    """Add the stream's postings, however late, to the totals that the turnover mart holds.
 
-    A batch sums, values and stores only the account-days that it has postings for, so the stream
-    must be their only source. Roubles always come from the whole sums and are rounded once.
+    A batch sums, values and stores only the account-days that it has postings for. Roubles always
+    come from the whole sums and are rounded once. Batch jobs may fill the mart whenever the stream
+    is stopped. They must read all postings taken in so far, and none that it has yet to get.
     """
-    # Unlike the columns, their hash is never null. A collision would only refresh a further row.
-    account_day = F.xxhash64(*STREAMED_TURNOVER.keys).alias("account_day")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        STREAMED_TURNOVER.take_over(warehouse)
-        moved = Lookup.of(day_totals(batch))
-        days = _TURNOVER_SHARES.record(warehouse, batch_id, moved.rows, summed=_summed_turnover)
-        shares = _TURNOVER_SHARES.read(warehouse, days).select("*", account_day)
-        changed = moved.select(account_day).attach(shares, ["account_day"], "left_semi")
-        totals = _summed_turnover(changed)
+        handover.take_over(warehouse)
+        unsettled = batch.where(~is_one_of("oper_date", handover.settled_days(warehouse, batch_id)))
+        moved = Lookup.of(day_totals(unsettled))
+        days = days_in(moved.rows, "on_date")
+        totals = materialize(
+            handover.opening_totals(warehouse, batch_id, moved, days)
+            .unionByName(moved.rows)
+            .groupBy(*STREAMED_TURNOVER.keys)
+            .agg(*(total(side).alias(side) for side in handover.SIDES))
+        )
         accounts = moved.select("account_rk").attach(ledger.accounts, ["account_rk"], "left_semi")
         rows = value_totals(totals, accounts, ledger.rates, DateRange.spanning(days))
         STREAMED_TURNOVER.record(warehouse, batch_id, rows)

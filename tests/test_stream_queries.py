@@ -11,6 +11,7 @@ EXPECTED = {
     queries.stream_posting_files: expected_sql.STREAMED_POSTINGS_SQL,
     queries.stream_account_upsert: MERGED_ACCOUNTS_SQL,
     queries.stream_account_turnover: TURNOVER_SQL,
+    queries.turnover_handover: TURNOVER_SQL,
     queries.stream_account_balance: expected_sql.CURRENT_BALANCES_SQL,
     queries.stream_ledger_hourly: expected_sql.HOURLY_TURNOVER_SQL,
     queries.stream_refill_queue: expected_sql.REFILL_QUEUE_SQL,
