@@ -1,8 +1,9 @@
 """SQL scripts that fill one day of a mart from its stored routine, for users who have only SQL.
 
-A script takes the parameter `:day`. Like the fill jobs, it replaces exactly that day, even with
-nothing, and then logs the fill. `marts.routines.store_routines` must have run once. Spark
-calls table functions by their bare names, so a script makes the marts' database the current one.
+A script takes the parameter `:day`, and fails if that is null. Like the fill jobs, it replaces
+exactly that day, even with nothing, and then logs the fill. `marts.routines.store_routines` must
+have run once. Spark calls table functions by their bare names, so a script makes the marts'
+database the current one.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from tallyhouse.warehouse.store import Warehouse
 # The marts overwrite only the partitions that get rows, so a day without any is dropped instead.
 _SCRIPT = """BEGIN
   DECLARE started TIMESTAMP DEFAULT current_timestamp();
+  DECLARE given DATE DEFAULT coalesce(:day, raise_error('a fill needs a day'));
   USE {database};
   {refreshes}
   IF EXISTS (SELECT 1 FROM {rows_exist}) THEN

@@ -2,6 +2,9 @@
 
 from datetime import date
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 from tallyhouse import tables
 from tallyhouse.marts.balances import rows_of_day
 from tallyhouse.marts.routines import store_routines
@@ -41,3 +44,16 @@ def test_scripts_replace_one_day_and_log_it(spark, warehouse):
             (3, "dm", BALANCES.name, "load data", "date of report - 2018-01-09"),
         ],
     )
+
+
+def test_scripts_refuse_a_null_day_and_change_nothing(spark, warehouse):
+    ledger = small_bank.ledger(spark, opening=[(1, 1, 1000, None)])
+    for table in (tables.POSTINGS, tables.ACCOUNTS, tables.RATES):
+        warehouse.replace(table, ledger.read(table))
+    fills.create_balance_mart(warehouse, ledger, date(2018, 1, 8))
+    store_routines(warehouse)
+    for script in (sql_fills.turnover_script, sql_fills.balance_script):
+        with pytest.raises(SparkRuntimeException, match="a fill needs a day"):
+            spark.newSession().sql(script(warehouse), {"day": None})
+    assert_rows(warehouse.read(BALANCES), [(1, 1, 1000, None, 1000)])
+    assert_rows(warehouse.read(AUDIT_LOG), [])
