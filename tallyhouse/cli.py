@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.marts import routines
 from tallyhouse.periods import DateRange
 from tallyhouse.plans import accounts, close, exchange, fills, loads, refills, sql_fills
+from tallyhouse.plans.restatement import restate_for_account_changes
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.extracts import Layout
 from tallyhouse.sources.ledger import Ledger
@@ -215,7 +216,7 @@ def _run(options: argparse.Namespace, warehouse: Warehouse, ledger: Ledger) -> D
         case "restate":
             changes = warehouse.spark.read.schema(ACCOUNT_CHANGES.schema).parquet(options.path)
             closed = DateRange(options.months[0], DateRange.month_of(options.months[1]).last)
-            restated = close.restate_for_account_changes(warehouse, ledger, changes, closed)
+            restated = restate_for_account_changes(warehouse, ledger, changes, closed)
             warehouse.replace(_RESTATED.with_columns_of(restated), restated)
             return restated.groupBy("from_date").count().orderBy("from_date")
         case "store-routines":

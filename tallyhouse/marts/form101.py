@@ -32,6 +32,15 @@ def snapshot_days(periods: Iterable[DateRange]) -> set[date]:
     return {day for period in periods for day in (period.day_before, period.last)}
 
 
+def rows_used(
+    balances: DataFrame, turnover: DataFrame, periods: Sequence[DateRange]
+) -> tuple[DataFrame, DataFrame]:
+    """The days of the two marts that the reports for these periods may read."""
+    days = snapshot_days(periods)
+    between = DateRange.spanning(days).holds("on_date")
+    return balances.where(is_one_of("on_date", days)), turnover.where(between)
+
+
 def per_period(
     rows: DataFrame, periods: Sequence[DateRange], belongs: Callable[[DateRange], Column]
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from tallyhouse.marts.balances import rejected_accounts, rows_of_day
 from tallyhouse.marts.legs import lag_days
 from tallyhouse.periods import ONE_DAY, DateRange
 from tallyhouse.plans import accounts, close, fills, refills, sql_fills
+from tallyhouse.plans.restatement import restate_for_account_changes
 from tallyhouse.plans.trial import trial
 from tallyhouse.scratch import materialize
 from tallyhouse.session import configure, shuffle_tasks
@@ -290,7 +291,7 @@ def account_change_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, ledger = trial(spark, data_dir, tables.ACCOUNTS)
     for month in QUARTER.months():
         close.close_month(warehouse, ledger, month.first)
-    restated = close.restate_for_account_changes(warehouse, ledger, ledger.account_changes, QUARTER)
+    restated = restate_for_account_changes(warehouse, ledger, ledger.account_changes, QUARTER)
     return restated.drop("to_date")
 
 

@@ -9,6 +9,7 @@ from tallyhouse.marts import preview
 from tallyhouse.marts.balances import daily_balances
 from tallyhouse.marts.dimension import repaired_history
 from tallyhouse.plans import accounts, close, fills, refills
+from tallyhouse.plans.restatement import restate_for_account_changes
 from tallyhouse.tables import AUDIT_LOG, BALANCES, FORM_101, POSTINGS, TURNOVER
 from tallyhouse.warehouse import audit
 from tests import small_bank
@@ -157,7 +158,7 @@ def test_account_changes_release_and_reject_accounts_in_closed_months(spark, war
     changes = frame(spark, tables.ACCOUNT_CHANGES, [never_valid, new_overlap])
     closed = DateRange(JANUARY.first, FEBRUARY.last)
 
-    restated = close.restate_for_account_changes(warehouse, ledger, changes, closed)
+    restated = restate_for_account_changes(warehouse, ledger, changes, closed)
     assert_rows(
         restated.where("measure = 'balance_out_total'").drop("to_date", "measure"),
         [
@@ -168,7 +169,7 @@ def test_account_changes_release_and_reject_accounts_in_closed_months(spark, war
     )
     assert (balanced_days(warehouse, 3), balanced_days(warehouse, 2)) == (59, 31)
     assert_rows(warehouse.read(fills.REJECTED_ACCOUNTS).select("account_rk"), [(2,)])
-    assert_rows(close.restate_for_account_changes(warehouse, ledger, changes, closed), [])
+    assert_rows(restate_for_account_changes(warehouse, ledger, changes, closed), [])
 
 
 def test_late_postings_can_reject_an_account_and_bring_it_back(spark, warehouse):
