@@ -5,15 +5,19 @@ its shard into postings, lets each query scatter the weighted postings of its te
 array of scores, and selects the best by partitioning that array. The shards' shortlists are then
 merged. Nothing is broadcast, so both sides may be of any size.
 
-A vector is a row of `vec_id`, `terms` and `weights`, the last two being arrays of integers.
+A vector is a row of `vec_id`, `terms` and `weights`, the last two being arrays of whole numbers.
+Weights too large for a long are given as doubles.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -24,60 +28,70 @@ from tallyhouse.session import shuffle_tasks
 
 # With squared lengths below this, no inner product leaves the range of a long.
 _MAX_SQUARED_LENGTH = 2.0**62
+_LONGS = np.iinfo(np.int64)
 
 
 def quantize(embeddings: DataFrame, scale: int, vector: str = "embedding") -> DataFrame:
     """Turn dense vectors into sparse ones, with floor(scale * x) as the weight of each position.
 
-    A vector that is null, or holds a null, non-finite or unrepresentable component, is left out.
+    A vector that is null, or holds a null or non-finite component, is left out.
     """
 
-    def scaled(component: Column) -> Column:
-        return component.cast("double") * scale
+    def weight(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        # Every larger double is whole already, and `floor` could not return it.
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled)).otherwise(scaled).cast("double")
 
-    # Spark ranks NaN above every number, so this also turns down NaN and the infinities.
-    usable = F.forall(vector, lambda component: F.abs(scaled(component)) < 2.0**62)
-    return embeddings.where(usable).select(
+    return embeddings.where(F.forall(vector, _is_finite)).select(
         "vec_id",
         F.transform(vector, lambda _, position: position).alias("terms"),
-        F.transform(vector, lambda component: F.floor(scaled(component))).alias("weights"),
+        F.transform(vector, weight).alias("weights"),
     )
 
 
+def _is_finite(number: Column) -> Column:
+    # Spark ranks NaN above every number.
+    return F.abs(number.cast("double")) < math.inf
+
+
 def _stored(vectors: DataFrame, rows_per_part: int) -> tuple[DataFrame, int]:
-    """The usable vectors, and into how many parts they are dealt."""
+    """The usable vectors, whether each `is_long`, and into how many parts they are dealt."""
     squares = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + F.pow(weight, 2))
     usable = (
         (F.size("terms") == F.size("weights"))
         & (F.size("terms") == F.size(F.array_distinct(F.array_compact("terms"))))
-        & (squares < _MAX_SQUARED_LENGTH)
+        & F.forall("weights", _is_finite)
     )
     typed = vectors.select(
-        F.col("vec_id").cast("long"), *(F.col(c).cast("array<long>") for c in ("terms", "weights"))
+        F.col("vec_id").cast("long"),
+        F.col("terms").cast("array<long>"),
+        "weights",
+        (squares >= _MAX_SQUARED_LENGTH).alias("is_long"),
     )
     stored, measured = materialize_measured(typed.where(usable), count=F.count("*"))
     parts = max(1, math.ceil(measured["count"] / rows_per_part))
     return one_per_id(stored, "vec_id", "weights"), parts
 
 
-def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _entries(vectors: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, term and weight of each weight that is not zero, in row order."""
     terms, lengths = flattened(vectors["terms"].combine_chunks())
     weights = vectors["weights"].combine_chunks().flatten().to_numpy()
+    weights = np.frompyfunc(int, 1, 1)(weights) if kind is object else weights.astype(kind)
     present = weights != 0
     return rows_of(lengths)[present], terms.to_numpy()[present], weights[present]
 
 
-def _postings(shard: pa.Table) -> dict[int, tuple[np.ndarray | slice, np.ndarray]]:
+def _postings(shard: pa.Table, kind: type) -> dict[int, tuple[np.ndarray | slice, np.ndarray]]:
     """Each term's rows and weights. A list that covers much of the shard is laid out densely."""
-    rows, terms, weights = _entries(shard)
+    rows, terms, weights = _entries(shard, kind)
     by_term = np.argsort(terms, kind="stable")
     distinct, starts = np.unique(terms[by_term], return_index=True)
     postings = {}
     for term, own in zip(distinct.tolist(), np.split(by_term, starts[1:])):
         postings[term] = rows[own], weights[own]
         if 4 * len(own) > len(shard):
-            dense = np.zeros(len(shard), np.int64)
+            dense = np.zeros(len(shard), kind)
             dense[rows[own]] = weights[own]
             postings[term] = slice(None), dense
     return postings
@@ -91,23 +105,39 @@ def _best(scores: np.ndarray, k: int) -> np.ndarray:
     return np.concatenate((np.flatnonzero(scores > bar), np.flatnonzero(scores == bar)))[:k]
 
 
-def _shortlists(block: pa.Table, shard: pa.Table, k: int, skip_self: bool) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
+def _shortlists(block: pa.Table, shard: pa.Table, k: int, skip_self: bool) -> Iterator[np.ndarray]:
+    """Per query: its id, its best ids, their scores cut to a long, and the sign of what was cut."""
+    # Python's own integers are slow but never overflow.
+    kind = object if block["is_long"][0].as_py() or shard["is_long"][0].as_py() else np.int64
+    shard = shard.sort_by("vec_id")
+    ids, postings = shard["vec_id"].to_numpy(), _postings(shard, kind)
+    rows, terms, weights = _entries(block, kind)
+    cuts = offsets_of(np.bincount(rows, minlength=len(block)))
+    for query, start, stop in zip(block["vec_id"].to_numpy(), cuts, cuts[1:]):
+        scores = np.zeros(len(ids), kind)
+        for term, weight in zip(terms[start:stop].tolist(), weights[start:stop]):
+            if posting := postings.get(term):
+                scores[posting[0]] += weight * posting[1]
+        best = _best(scores, k + skip_self)
+        if skip_self:
+            best = best[ids[best] != query]
+        fitting = scores[best].clip(_LONGS.min, _LONGS.max)
+        columns = np.full(len(best), query), ids[best], fitting, np.sign(scores[best] - fitting)
+        yield np.array(columns, np.int64)
+
+
+def _search_tile(block: pa.Table, shard: pa.Table, k: int, skip_self: bool) -> pa.Table:
+    """Long vectors are searched apart, so that only their own pairs pay for wide arithmetic."""
+
+    def by_length(vectors: pa.Table) -> Iterator[pa.Table]:
+        parts = (vectors.filter(pc.equal(vectors["is_long"], one)) for one in (False, True))
+        return filter(len, parts)
+
+    found = [np.empty((4, 0), np.int64)]
     if len(block) and len(shard):
-        shard = shard.sort_by("vec_id")
-        ids, postings = shard["vec_id"].to_numpy(), _postings(shard)
-        rows, terms, weights = _entries(block)
-        cuts = offsets_of(np.bincount(rows, minlength=len(block)))
-        for query, start, stop in zip(block["vec_id"].to_numpy(), cuts, cuts[1:]):
-            scores = np.zeros(len(ids), np.int64)
-            for term, weight in zip(terms[start:stop].tolist(), weights[start:stop]):
-                if posting := postings.get(term):
-                    scores[posting[0]] += weight * posting[1]
-            best = _best(scores, k + skip_self)
-            if skip_self:
-                best = best[ids[best] != query]
-            found.append(np.stack((np.full(len(best), query), ids[best], scores[best])))
-    return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
+        for sides in product(by_length(block), by_length(shard)):
+            found += _shortlists(*sides, k, skip_self)
+    return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score", "excess"])
 
 
 def top_k(
@@ -121,10 +151,11 @@ def top_k(
     """Each query's `k` best candidates as `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Ties go to the smaller id. With `skip_self`, a query is not its own candidate. A vector with no
-    terms scores 0 against all. One that is null, holds a null, repeats a term or is so long that a
-    score could overflow takes no part, nor does a row without an id. Of rows that share an id, the
-    greatest weights count. Other columns are ignored, and an empty side gives no rows. The last
-    two arguments size the work of one task and do not change the result.
+    terms scores 0 against all. One that is null, holds a null or a non-finite weight, or repeats
+    a term takes no part, nor does a row without an id. Vectors of any length are scored exactly,
+    and the search fails only if a score that it must return does not fit a long. Of rows that
+    share an id, the greatest weights count. Other columns are ignored, and an empty side gives no
+    rows. The last two arguments size the work of one task and do not change the result.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -145,13 +176,16 @@ def top_k(
         return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _shortlists(block, shard, k, skip_self)
+        return _search_tile(block, shard, k, skip_self)
 
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("excess"), "vec_id")
+    overflow = F.raise_error(F.format_string("a score of query %d does not fit a long", "query_id"))
     return (
         in_tiles(queries, part(blocks) * shards, shards, 1)
         .cogroup(in_tiles(candidates, part(shards), blocks, shards))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+        .applyInArrow(search, "query_id long, vec_id long, score long, excess long")
+        .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= k)
+        .withColumn("score", F.when(F.col("excess") == 0, F.col("score")).otherwise(overflow))
+        .select("query_id", "rank", "vec_id", "score")
     )

@@ -39,7 +39,7 @@ def test_many_tiles_and_ties_equal_brute_force(spark, skip_self):
 
 
 def test_odd_rows(spark):
-    unusable = [None, [1.0, None], [float("nan")], [float("-inf")], [3e38], [1e9]]
+    unusable = [None, [1.0, None], [float("nan")], [float("-inf")]]
     rows = [(0, [0.5, -0.001]), (1, [1.0]), (1, [1.0]), (2, []), (3, [1.0] * 20_000), (None, [1.0])]
     rows += enumerate(unusable, 4)
     embeddings = frame(spark, "vec_id long, embedding array<float>", rows)
@@ -48,6 +48,16 @@ def test_odd_rows(spark):
     assert_rows(found, [(0, 1, 1, 128 * 256), (0, 2, 3, 127 * 256), (0, 3, 2, 0)])
 
 
+def test_every_finite_vector_is_a_candidate(spark):
+    huge = 2.0**120
+    rows = [(0, [1.0, 1.0]), (1, [1e7]), (2, [0.5]), (3, [huge, -huge]), (4, [-huge]), (5, [-1.0])]
+    vectors = quantize(frame(spark, "vec_id long, embedding array<float>", rows), 256)
+    best = [(0, 1, 1, 655_360_000_000), (0, 2, 2, 128 * 256), (0, 3, 3, 0), (0, 4, 5, -256 * 256)]
+    assert_rows(top_k(vectors.where("vec_id = 0"), vectors, 4), best)
+    with pytest.raises(Exception, match="query 0 does not fit a long"):
+        top_k(vectors.where("vec_id = 0"), vectors, 5).collect()
+
+
 def test_empty_tables(spark):
     one, none = sparse(spark, {1: {1: 1}}), sparse(spark, {})
     for sides in ((one, none), (none, one), (one, one)):
