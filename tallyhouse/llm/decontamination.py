@@ -12,6 +12,8 @@ verified on the shingles themselves.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +26,17 @@ _SPARE_HITS = 3
 # Otherwise every document that has it would be paired with all those items.
 _STOCK_ITEMS = 8
 
+# Code points of the scripts without spaces: Thai, Lao, Myanmar, Khmer, kana and Han.
+UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}"
+    r"\x{3005}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
+_LETTER = r"\p{L}\p{M}\p{N}"
+_WORD = rf"[a-z[{_LETTER}&&[^{UNSPACED}]]]+|[{_LETTER}]"
+
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0).alias("words")
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0).alias("words")
 
 
 def _shingles(width: int) -> Column:
@@ -71,18 +81,18 @@ def _sketches(items: DataFrame, width: int, min_percent: int) -> DataFrame:
     )
 
 
-def _candidates(documents: DataFrame, sketches: Lookup, width: int) -> DataFrame:
-    """The pairs of `doc_id` and `item_id` with enough sketch hits."""
+def _candidates(documents: DataFrame, sketches: Lookup, widths: Sequence[int]) -> DataFrame:
+    """The pairs of `doc_id` and `item_id` with enough sketch hits, for items of these `widths`."""
     (ceiling,) = sketches.rows.agg(F.max("minhash")).first()
-    words = F.col("words")
+    words, start, width = F.col("words"), F.col("start"), F.col("width")
+    # Nulls leave a hash as it is, so one expression serves the shingles of all widths.
+    run = enumerate(gram_words(words, start, max(widths)))
+    minhash = F.xxhash64(*(F.when(place < width, word) for place, word in run))
     hashes = (
         documents.select("doc_id", _words("text"))
-        .select("doc_id", words, F.explode(gram_starts(words, width)).alias("start"))
-        .select(
-            "doc_id",
-            (F.size(words) - width + 1).alias("places"),
-            F.xxhash64(*gram_words(words, F.col("start"), width)).alias("minhash"),
-        )
+        .withColumn("start", F.explode(gram_starts(words, min(widths))))
+        .withColumn("width", F.explode(F.lit(widths)) if len(widths) > 1 else F.lit(widths[0]))
+        .select("doc_id", (F.size(words) - width + 1).alias("places"), minhash.alias("minhash"))
         .where(F.col("minhash") <= F.lit(ceiling))
     )
     large_enough = F.col("places") >= F.col("min_shingles")
@@ -98,23 +108,28 @@ def _candidates(documents: DataFrame, sketches: Lookup, width: int) -> DataFrame
 def _matches(documents: DataFrame, benchmark: DataFrame, width: int, min_percent: int) -> DataFrame:
     if width < 1 or not 0 < min_percent <= 100:
         raise ValueError("width must be positive and min_percent between 1 and 100")
+    whole = F.array_join("words", " ")
     items = Lookup.of(
         one_per_id(benchmark.select("item_id", "text"), "item_id", "text")
         .select("item_id", _words("text"))
-        .where(F.size("words") >= width)
-        .select("item_id", _shingles(width).alias("item_shingles"))
+        .withColumn("width", F.least(F.size("words"), F.lit(width)))
+        .withColumn("item_shingles", F.coalesce(_shingles(width), F.array(whole)))
+        .where(F.size("words") > 0)
+        .drop("words")
     )
+    widths = sorted(row.width for row in items.rows.select("width").distinct().collect()) or [width]
+    shingles = F.flatten(F.array_compact(F.array(*map(_shingles, widths))))
     sketches = Lookup.of(_sketches(items.rows, width, min_percent))
     # A document's list is no longer than the benchmark.
     suspected = Lookup.of(
-        _candidates(documents, sketches, width)
+        _candidates(documents, sketches, widths)
         .groupBy("doc_id")
         .agg(F.collect_list("item_id").alias("item_ids"))
     )
     pairs = (
         suspected.attach(documents.select("doc_id", "text"), ["doc_id"], "inner")
         .select("doc_id", "item_ids", _words("text"))
-        .select("doc_id", "item_ids", _shingles(width).alias("shingles"))
+        .select("doc_id", "item_ids", shingles.alias("shingles"))
         .select("doc_id", "shingles", F.explode("item_ids").alias("item_id"))
     )
     wanted_items = suspected.rows.select(F.explode("item_ids").alias("item_id"))
@@ -140,9 +155,11 @@ def find_contamination(
     Reads `doc_id` and `text` of the documents, `item_id` and `text` of the benchmark, and no other
     column. Returns both ids, `shared_shingles`, `item_shingles` and their ratio `containment`.
     Words are runs of letters and digits in lower case, so punctuation and layout do not hide a
-    quotation. Texts are searched whole; one that is null or has fewer than `width` words has no
-    shingle and matches nothing. Rows without an id take no part, and of rows that share an id the
-    greatest text counts. If either table is empty, so is the result.
+    quotation; in scripts without spaces, each character is a word. An item of fewer than `width`
+    words is one shingle, and is found wherever its words stand together. Texts of any length are
+    searched whole; one that is null or has no word matches nothing. A containment exactly at the
+    threshold counts. Rows without an id take no part, and of rows that share an id the greatest
+    text counts. If either table is empty, so is the result.
     """
     documents = one_per_id(documents.select("doc_id", "text"), "doc_id", "text")
     return _matches(documents, benchmark, width, min_percent)

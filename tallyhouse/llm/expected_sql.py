@@ -1,14 +1,18 @@
 """The corpus results in DuckDB SQL, which the tests compare the Spark results with."""
 
-BENCHMARK_LEAKS_SQL = r"""
-WITH words AS (
-  SELECT true AS is_item, item_id AS id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS w
-  FROM benchmark
-  UNION ALL SELECT false, doc_id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') FROM documents
+from tallyhouse.llm.decontamination import UNSPACED
+
+BENCHMARK_LEAKS_SQL = rf"""
+WITH words AS MATERIALIZED (
+  SELECT is_item, id, regexp_extract_all(
+    regexp_replace(lower(text), '[{UNSPACED}]', ' \0 ', 'g'), '[\pL\pM\pN]+') AS w
+  FROM (SELECT true AS is_item, item_id AS id, text FROM benchmark
+        UNION ALL SELECT false, doc_id, text FROM documents)
 ), shingles AS MATERIALIZED (
   SELECT DISTINCT is_item, id,
-         unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, len(w) - 3)]) AS shingle
-  FROM words
+         unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, len(w) - n + 2)]) AS shingle
+  FROM words, (SELECT DISTINCT least(len(w), 5) AS n FROM words WHERE is_item AND len(w) > 0)
+  WHERE NOT is_item OR n = least(len(w), 5)
 ), items AS (
   SELECT id, shingle, count(*) OVER (PARTITION BY id) AS item_shingles FROM shingles WHERE is_item
 )

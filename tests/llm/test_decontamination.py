@@ -4,11 +4,11 @@ import random
 
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import decontamination, queries
 from tallyhouse.llm.decontamination import decontaminate, find_contamination
 from tallyhouse.llm.expected_sql import BENCHMARK_LEAKS_SQL
 from tests.llm.support import DOCUMENTS, assert_no_python, documents, prose, with_clutter
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame, shuffled_rows
 
 ITEMS = "item_id bigint, text string"
 
@@ -48,13 +48,48 @@ def test_items_made_mostly_of_one_stock_phrase_are_still_told_apart(spark):
     assert_rows(found.select("doc_id", "item_id"), [(0, item) for item in (0, 1, 2, 3, 4, 11)])
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = ["Who painted Guernica?", "中国最长的河流是什么？", "Zugzwang", "who painted it all red", "?"]
+    texts = [
+        "A quiz asks: who painted GUERNICA, and when?",
+        "Guernica: who painted it?",
+        "老师问道：请问中国最长的河流是什么呢。",
+        "中国最长的城墙是什么",
+        "zugzwang",
+        "问zugzwang答",
+    ]
+    benchmark = documents(spark, items).toDF("item_id", "text")
+    found = find_contamination(documents(spark, texts), benchmark).drop("containment")
+    assert_rows(found, [(0, 0, 1, 1), (2, 1, 6, 6), (4, 2, 1, 1), (5, 2, 1, 1)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_large_benchmark_shuffles_little_more_than_the_hits(spark, monkeypatch):
+    items = [prose(f"item{number}", 12) for number in range(100)]
+    texts = [prose(number, 1000) + items[number] * (number < 10) for number in range(100)]
+    shuffled, candidates = [], decontamination._candidates
+
+    def measuring(*arguments):
+        pairs = candidates(*arguments)
+        assert_no_python(pairs)
+        shuffled.append(shuffled_rows(pairs))
+        return pairs
+
+    monkeypatch.setattr(decontamination, "_candidates", measuring)
+    benchmark = documents(spark, items).toDF("item_id", "text")
+    found = find_contamination(documents(spark, texts), benchmark)
+    assert_rows(found.select("doc_id", "item_id"), [(number, number) for number in range(10)])
+    # Of 100,000 shingles, 40 hit one of the 400 values in the sketches.
+    assert 440 <= shuffled[0] < 800
+
+
 def test_odd_rows(spark):
     item = "Which river flows through the old town?"
     disguised = "WHICH river,\nflows -- through the (old) town"
     long_text = " ".join([*prose(0, 100_000), item])
     rows = [(1, None), (2, ""), (3, disguised), (3, disguised), (4, long_text), (None, item)]
     rows += [(5, "too short"), (6, item), (6, "the greater text counts")]
-    items = [(1, item), (1, item), (2, None), (3, ""), (4, "too short"), (None, item), (5, item)]
+    items = [(1, item), (1, item), (2, None), (3, ""), (4, "too brief"), (None, item), (5, item)]
     corpus = with_clutter(frame(spark, DOCUMENTS, rows), "item_id", "words", "count")
     benchmark = with_clutter(frame(spark, ITEMS, items), "doc_id", "minhash")
     pairs = [(doc_id, item_id, 3, 3, 1.0) for doc_id in (3, 4) for item_id in (1, 5)]
