@@ -6,7 +6,10 @@ Sorting all queues together by that time interleaves the sources so that every s
 stream has the wanted shares, and the stream is cut at the budget. See Demers, Keshav and Shenker,
 "Analysis and simulation of a fair queueing algorithm" (1989).
 
-Both running totals are taken over range partitions, so no task sorts a whole source.
+A large document that straddles its source's target would hold up all behind it until after the
+cut. So the next smaller ones that still fit go before it.
+
+All running totals are taken over range partitions, so no task sorts a whole source.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import join_by_id, one_per_id, word_count
@@ -25,6 +28,9 @@ from tallyhouse.scratch import materialize, materialize_outcome
 # Adds a `weight` to a table that has one row per `source`.
 Weighting = Callable[[DataFrame], DataFrame]
 
+# This many of the documents that are small enough for the gap before a target are offered it.
+GAP_OFFERS = 256
+
 
 def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weighting:
     """Weights by the source's name. All other sources, and the null source, weigh `others`."""
@@ -85,6 +91,35 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     return sources.withColumn("target", F.least(supply.cast("double"), fair_share))
 
 
+def _queued(waiting: DataFrame, seed: int) -> DataFrame:
+    """Add `queued`: the words of a document's `queue` up to and including it."""
+    size, queued, order = F.col("size"), F.col("queued"), ["lot", "doc_id"]
+    drawn = waiting.withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
+    shuffled = materialize(running(drawn, ["queue"], order, queued=Running(F.sum, size)))
+
+    last_epoch_words = F.floor("target") % F.col("source_size")
+    behind, gap = queued > last_epoch_words, last_epoch_words - (queued - size)
+    gaps = Lookup.of(shuffled.where(behind & (gap > 0)).select("queue", gap.alias("gap")))
+
+    def first_fit(so_far: Column, offer: Column) -> Column:
+        room, chosen = so_far["room"] - offer["size"], F.array_append(so_far["at"], offer["queued"])
+        return F.when(room >= 0, F.struct(room.alias("room"), chosen.alias("at"))).otherwise(so_far)
+
+    empty = F.struct(F.col("gap").alias("room"), F.array().cast("array<long>").alias("at"))
+    offers = F.sort_array(F.collect_list(F.struct(queued, size)))
+    fillers = Lookup.of(
+        gaps.attach(shuffled.where(behind), ["queue"], "inner", where=size <= F.col("gap"))
+        .withColumn("turn", F.row_number().over(Window.partitionBy("queue").orderBy(queued)))
+        .where(F.col("turn") <= GAP_OFFERS)
+        .groupBy("queue", "gap")
+        .agg(F.aggregate(offers, empty, first_fit).alias("filling"))
+        .select("queue", F.explode("filling.at").alias("queued"), F.lit(True).alias("fills_gap"))
+    )
+    marked = fillers.attach(shuffled, ["queue", "queued"])
+    tiered = marked.withColumn("waits", behind & F.isnull("fills_gap")).drop("queued", "fills_gap")
+    return running(tiered, ["queue"], ["waits", *order], queued=Running(F.sum, size))
+
+
 def _plan(documents: DataFrame, recipe: Recipe) -> DataFrame:
     # The prefix gives the null source a queue that no named source shares.
     queue = F.coalesce(F.concat(F.lit("+"), "source"), F.lit("-")).alias("queue")
@@ -95,13 +130,12 @@ def _plan(documents: DataFrame, recipe: Recipe) -> DataFrame:
     budget = recipe.budget_share * (totals.agg(F.sum("source_size")).first()[0] or 0)
     sources = _targets(recipe.weighting(totals), budget, recipe.max_epochs)
     targets = Lookup.of(sources.select(queue, "source_size", "target"))
-    sized = targets.attach(sizes.select("*", queue), ["queue"]).drop("queue")
+    sized = targets.attach(sizes.select("*", queue), ["queue"])
 
-    shuffled = [F.xxhash64("doc_id", F.lit(recipe.seed)), "doc_id"]
     waiting = sized.where((size > 0) & (F.col("target") > 0))
     sent = F.col("epoch") * F.col("source_size") + F.col("queued")
     copies = (
-        running(waiting, ["source"], shuffled, queued=Running(F.sum, size))
+        _queued(waiting, recipe.seed)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
         .select("doc_id", size, (sent / F.col("target")).alias("finish"))
     )
@@ -112,15 +146,16 @@ def _plan(documents: DataFrame, recipe: Recipe) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.col("end") - size)).alias("offsets"))
     )
     offsets = F.coalesce("offsets", F.array())
-    return sized.join(taken, "doc_id", "left").withColumn("offsets", offsets)
+    return sized.drop("queue").join(taken, "doc_id", "left").withColumn("offsets", offsets)
 
 
 def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """Decide how often and where each document stands in the mixed stream.
 
-    Reads `doc_id`, `source` and the whole `text`, and no other column. Returns per document its
-    `doc_id`, `source` and `size` in words, its source's `source_size` and `target`, and `offsets`:
-    the word at which each of its copies starts, none if it is left out.
+    Reads `doc_id`, `source` and the whole `text`, however long, and no other column. Returns per
+    document its `doc_id`, `source` and `size` in words, its source's `source_size` and `target`,
+    and `offsets`: the word at which each of its copies starts, none if it is left out. An empty
+    table gives no rows.
 
     The null source is a source like any other. Documents without words and sources without weight
     are never taken. Equal finish times go by id, so reruns agree however the rows are partitioned.

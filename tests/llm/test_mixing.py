@@ -1,11 +1,21 @@
 """Mixing sources by weighted fair queueing."""
 
+import math
+import random
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.mixing import Recipe, mix_sources, named_weights, plan_mix, repeating_weights
+from tallyhouse.llm.mixing import (
+    GAP_OFFERS,
+    Recipe,
+    mix_sources,
+    named_weights,
+    plan_mix,
+    repeating_weights,
+)
 from tests.llm.support import stored_rows, with_clutter
 from tests.support import assert_rows, frame, rows_of
 from tests.test_lost_executors import shuffle_output_lost_once
@@ -38,7 +48,7 @@ def assert_near_targets(mixed, sizes):
         taken[row.source] += row.taken
     for source, target in targets.items():
         largest = max(row.size for row in mixed if row.source == source)
-        assert abs(taken[source] - target) <= largest + 0.05 * target
+        assert abs(taken[source] - target) <= min(largest + 0.05 * target, 0.1 * target)
     assert 0 <= sizes.total() - taken.total() < max(row.size for row in mixed)
 
 
@@ -68,6 +78,44 @@ def test_mix_is_the_same_when_shuffle_output_is_lost(spark):
     assert sorted(rows_of(disturbed)) == sorted(undisturbed)
 
 
+def replayed_offsets(rows):
+    """Each document's offsets in the standard mix, from rows of id, source, size and lot."""
+    sizes, copies = Counter(), []
+    for _, source, size, _ in rows:
+        sizes[source] += size
+    for source, target in reshared_targets(sizes).items():
+        waiting = sorted((lot, n, size) for n, own, size, lot in rows if own == source and size)
+        room, ahead = math.floor(target) % sizes[source], []
+        while waiting[0][2] <= room:
+            room -= waiting[0][2]
+            ahead.append(waiting.pop(0))
+        for offer in [entry for entry in waiting if entry[2] <= room][:GAP_OFFERS]:
+            if offer[2] <= room:
+                room -= offer[2]
+                ahead.append(waiting.pop(waiting.index(offer)))
+        queue = (ahead + waiting) * 3
+        sent = accumulate(size for _, _, size in queue)
+        copies += [(words / target, n, size) for words, (_, n, size) in zip(sent, queue)]
+    offsets, start = {row[0]: [] for row in rows}, 0
+    for _, doc_id, size in sorted(copies):
+        if start + size > sizes.total():
+            break
+        offsets[doc_id].append(start)
+        start += size
+    return offsets
+
+
+def test_offsets_are_those_of_a_plain_queue(spark):
+    generator = random.Random(0)
+    sources = generator.choices(["a", "b", "c", "d", None], [30, 5, 3, 1, 2], k=900)
+    sizes = generator.choices([0, 1, 7, 40, 55, 3000], [1, 1, 5, 5, 5, 1], k=900)
+    rows = [(n, source, "word " * size) for n, (source, size) in enumerate(zip(sources, sizes))]
+    plan = plan_mix(frame(spark, SOURCED, rows), queries.STANDARD_MIX)
+    lots = dict(rows_of(plan.selectExpr("doc_id", "xxhash64(doc_id, 0)")))
+    drawn = [(n, sources[n], sizes[n], lots[n]) for n in range(900)]
+    assert dict(rows_of(plan.select("doc_id", "offsets"))) == replayed_offsets(drawn)
+
+
 def test_every_stretch_of_the_stream_has_the_wanted_shares(spark):
     rows = [(number, "abc"[number % 3], "two words") for number in range(300)]
     recipe = Recipe(named_weights({"a": 3, "b": 1}), budget_share=0.8)
