@@ -1,21 +1,26 @@
 """Language identification with one interpolated Kneser-Ney character model per language.
 
 Spark counts the character n-grams of all labelled texts and turns them into discounted
-probabilities. Each model then travels to the tasks as sorted arrays of n-gram hashes; models too
-large for that stay in a table and are joined to the texts' n-grams. A text gets the language whose
-model spends the fewest bits per character on it, and is rejected if even that is more than texts
-of the language were seen to cost. See Chen and Goodman, "An empirical study of smoothing
-techniques for language modeling" (1998).
+probabilities. Each model then travels to the tasks as sorted arrays of n-gram hashes. A text gets
+the language whose model spends the fewest bits per character on it, and is rejected if even that
+is more than texts of the language were seen to cost. See Chen and Goodman, "An empirical study of
+smoothing techniques for language modeling" (1998).
+
+Models too large for one broadcast travel in shards, one pass over the texts each. A shard holds
+several languages, or a part of one. All the n-grams that predict a character, bar the single
+letter, have the same character before it: their pivot. A model is therefore cut by pivot, with its
+single letters in every part, and a text's costs under the parts add up.
 """
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import look_up, offsets_of, row_sums, rows_of, slices
+from tallyhouse.llm.batches import look_up, offsets_of, row_sums, slices
 from tallyhouse.llm.corpus import join_by_id, prefer_small_batches, readable
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.scratch import materialize, materialize_outcome, scratch_path, scratch_scope
@@ -47,9 +52,10 @@ class Training:
     """How the models are built.
 
     All labelled texts are counted and all their n-grams kept. Models of up to `broadcast_grams`
-    n-grams over all languages are broadcast and larger ones joined, with the same results. A caller
-    who prefers speed can set `max_grams`: only the n-grams that make up the largest share of their
-    language's text then stay, and the probability of the others passes to shorter n-grams.
+    n-grams over all languages, some 20 bytes each, are broadcast at once and larger ones in shards
+    of that size, with the same results. A caller who prefers speed can set `max_grams`: only the
+    n-grams that make up the largest share of their language's text then stay, and the probability
+    of the others passes to shorter n-grams.
 
     The rejection limit is what all but `false_rejections` of a language's held-back texts stay
     under, and at least a margin over their median. That margin is calibrated on what other
@@ -61,7 +67,7 @@ class Training:
     max_grams: int | None = None
     false_rejections: float = 0.001
     max_margin: float = 2.0
-    broadcast_grams: int = 1_000_000
+    broadcast_grams: int = 3_000_000
 
 
 @dataclass(frozen=True)
@@ -69,8 +75,9 @@ class LanguageModels:
     """Per language: sorted n-gram hashes, their probabilities, sorted context hashes, their
     interpolation weights; and the bits per character above which a text is rejected.
 
-    Models too large to broadcast have a `table` of `lang`, `gram` and `probability` instead of
-    arrays. It lasts until the `scratch_scope` around their training, or the application, ends.
+    Models too large for one broadcast have a `table` of `lang`, `gram` and `probability`, from
+    which the arrays of one of their `shards` are made at a time. A shard gives the pivots of each
+    of its languages. The table lasts as long as the `scratch_scope` around the training.
     """
 
     order: int
@@ -78,6 +85,7 @@ class LanguageModels:
     arrays: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
     limits: dict[str, float] = field(default_factory=dict)
     table: DataFrame | None = None
+    shards: Sequence[dict[str, range]] = ()
 
 
 def _hashes(grams: np.ndarray) -> np.ndarray:
@@ -213,31 +221,65 @@ def _sorted_arrays(entries: pa.Table, order: int) -> LanguageModels:
     return LanguageModels(order, list(arrays), arrays)
 
 
+def _pivot() -> Column:
+    """The code point before the last character of a `gram`; 0 for a single letter."""
+    return F.ascii(F.right(_context("gram"), F.lit(1)))
+
+
+def _parts(sizes: Sequence[tuple[int, int]], budget: int) -> Iterator[tuple[range, int]]:
+    """Cut one model into ranges of pivots with their n-grams. One pivot is never cut."""
+    letters = dict(sizes).get(0, 0)
+    first, size = 0, 0
+    for pivot, count in sizes:
+        if size + count > budget and size > letters:
+            yield range(first, pivot), size
+            first, size = pivot, letters
+        size += count
+    yield range(first, sys.maxunicode + 1), size
+
+
 def _models(entries: DataFrame, training: Training) -> LanguageModels:
-    sizes = dict(entries.groupBy("lang").count().collect())
-    if sum(sizes.values()) <= training.broadcast_grams:
+    # One row per language and letter of its alphabet.
+    sizes = sorted(entries.groupBy("lang", _pivot()).count().collect())
+    shards, room = [], 0
+    for language, own in groupby(sizes, lambda row: row.lang):
+        for pivots, size in _parts([row[1:] for row in own], training.broadcast_grams):
+            if size > room or language in shards[-1]:
+                shards, room = [*shards, {}], training.broadcast_grams
+            shards[-1][language], room = pivots, room - size
+    if len(shards) <= 1:
         return _sorted_arrays(entries.toArrow(), training.order)
-    return LanguageModels(training.order, sorted(sizes), {}, table=entries.drop("trial"))
+    languages = sorted({row.lang for row in sizes})
+    return LanguageModels(training.order, languages, {}, table=entries.drop("trial"), shards=shards)
 
 
-def _bits(texts: pa.Array, arrays: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """What each text costs under each model, and its number of characters."""
+def _bits(
+    texts: pa.Array, arrays: dict, order: int, shard: dict[str, range] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """What each text costs under each model or its part in a `shard`, and its characters."""
     grams, which, lengths = _grams(texts, order)
+    pivots = grams[:, -2] if order > 1 else np.zeros(len(grams))
     levels = []
     for length in range(1, order + 1):
         suffixes = grams[:, -length:]
         hashes, first, back = np.unique(_hashes(suffixes), return_index=True, return_inverse=True)
         levels.append((hashes, _hashes(suffixes[first, :-1]), back))
     bits = np.empty((len(texts), len(arrays)))
-    for column, (known, probabilities, contexts, weights) in enumerate(arrays.values()):
+    for column, (language, (known, probabilities, contexts, weights)) in enumerate(arrays.items()):
         probability = np.full(len(grams), _UNSEEN_LETTER)
         for gram, context, back in levels:
             probability *= look_up(contexts, weights, context, 1.0)[back]
             probability += look_up(known, probabilities, gram, 0.0)[back]
+        if shard:
+            probability[(pivots < shard[language].start) | (pivots >= shard[language].stop)] = 1
         bits[:, column] = row_sums((-np.log2(probability))[which], lengths)
     return bits, lengths
 
 
+def _rows_as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def _best_fit(spark: SparkSession, models: LanguageModels, text: str) -> Column:
     """The cheapest `lang`, its `bits` and posterior `score`, the text's `characters`, and its
     `costs` under all models in the order of their names."""
@@ -249,13 +291,12 @@ def _best_fit(spark: SparkSession, models: LanguageModels, text: str) -> Column:
             bits = np.zeros((len(texts), 1))
         fewest, unknown = bits.min(axis=1), (lengths == 0) | (not shared.value)
         best = pa.array(bits.argmin(axis=1), mask=unknown)
-        offsets = np.arange(len(texts) + 1) * bits.shape[1]
         columns = {
             "lang": pa.array(list(shared.value), pa.string()).take(best),
             "bits": pa.array(fewest, mask=unknown),
             "score": np.where(unknown, 0.0, 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)),
             "characters": lengths,
-            "costs": pa.ListArray.from_arrays(offsets, bits.ravel()),
+            "costs": _rows_as_lists(bits),
         }
         return pa.record_batch(columns).to_struct_array()
 
@@ -266,59 +307,51 @@ def _best_fit(spark: SparkSession, models: LanguageModels, text: str) -> Column:
     return best_fit(readable(text))
 
 
-def _gram_costs(grams: DataFrame, models: LanguageModels) -> Lookup:
-    """The `costs` in bits of each distinct `gram` under all models of a table."""
-    known = Lookup.of(models.table.withColumnRenamed("gram", "suffix"))
-    # Added in a fixed order, so that equal models tie. There is at most one term for each letter.
-    spent = F.aggregate(F.sort_array(F.collect_list("probability")), F.lit(0.0), lambda a, b: a + b)
-    left_over = F.greatest(1 - spent, F.lit(_LEAST_WEIGHT)).alias("weight")
-    weights = Lookup.of(models.table.groupBy("lang", _context("gram")).agg(left_over))
-
-    rated = materialize(
-        grams.select("gram")
-        .distinct()
-        .withColumn("lang", F.explode(F.lit(models.languages)))
-        .withColumn("so_far", F.lit(_UNSEEN_LETTER))
+def _store_costs(texts: DataFrame, models: LanguageModels, number: int, folder: str) -> None:
+    """Write each `key` with its text's `characters` and `costs` under the languages of a shard."""
+    shard, order, pivot = models.shards[number], models.order, _pivot()
+    held = (
+        (F.col("lang") == language) & ((pivot == 0) | pivot.between(pivots[0], pivots[-1]))
+        for language, pivots in shard.items()
     )
-    interpolated = (F.col("so_far") * F.col("weight") + F.col("probability")).alias("so_far")
-    for length in range(1, models.order + 1):
-        keyed = rated.withColumn("suffix", F.right("gram", F.lit(length)))
-        keyed = keyed.select("*", _context("suffix"))
-        found = known.attach(keyed, ["lang", "suffix"])
-        found = weights.attach(found, ["lang", "context"], sized_by=keyed)
-        found = found.fillna({"weight": 1.0, "probability": 0.0})
-        rated = materialize(found.select("gram", "lang", interpolated))
-    by_name = F.sort_array(F.collect_list(F.struct("lang", (-F.log2("so_far")).alias("bits"))))
-    return Lookup.of(rated.groupBy("gram").agg(by_name["bits"].alias("costs")))
-
-
-def _joined_fits(texts: DataFrame, models: LanguageModels) -> DataFrame:
-    """For each `key` of a `text`, the `fit` that `_best_fit` gives, from models in a table."""
-    order = models.order
+    entries = models.table.where(F.array_contains(F.array(*held), True)).toArrow()
+    shared = texts.sparkSession.sparkContext.broadcast(_sorted_arrays(entries, order).arrays)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
-                grams, which, lengths = _grams(batch["text"][part], order)
-                pairs, seen = np.unique(rows_of(lengths) * len(grams) + which, return_counts=True)
-                row, gram = np.divmod(pairs, len(grams))
-                columns = {
-                    "key": batch["key"][part].take(row),
-                    "gram": _spelled(grams).take(gram),
-                    "seen": seen,
-                }
-                yield from pa.table(columns).to_batches()
-
-    texts = materialize(texts.dropDuplicates(["key"]))
-    counts = texts.mapInArrow(count, "key binary, gram string, seen long")
-    costs = F.col("costs")
-    sums = (F.sum(F.col("seen") * costs[place]) for place in range(len(models.languages)))
+                bits, lengths = _bits(batch["text"][part], shared.value, order, shard)
+                columns = [batch["key"][part], lengths, _rows_as_lists(bits)]
+                yield pa.record_batch(columns, ["key", "characters", "costs"])
+
+    costs = texts.mapInArrow(score, "key binary, characters long, costs array<double>")
+    costs.write.parquet(f"{folder}/shard={number}")
+    shared.destroy()
+
+
+def _sharded_fits(texts: DataFrame, models: LanguageModels) -> DataFrame:
+    """For each `key` of a `text`, the `fit` that `_best_fit` gives. A row per shard is shuffled."""
+    folder = scratch_path(texts.sparkSession, "costs")
+    for number in range(len(models.shards)):
+        _store_costs(texts, models, number, folder)
+
+    # End to end, the shards' costs have the parts of each model side by side.
+    parts = [language for shard in models.shards for language in shard]
+    firsts = F.lit([parts.index(language) + 1 for language in models.languages])
+    counts = F.lit([parts.count(language) for language in models.languages])
+
+    def summed(first: Column, count: Column) -> Column:
+        return F.aggregate(F.slice("parts", first, count), F.lit(0.0), lambda a, b: a + b)
+
+    costs, by_shard = F.col("costs"), F.sort_array(F.collect_list(F.struct("shard", "costs")))
     totals = (
-        _gram_costs(counts, models)
-        .attach(counts, ["gram"], "inner")
-        .groupBy("key")
-        .agg(F.sum("seen").alias("characters"), F.array(*sums).alias("costs"))
+        texts.sparkSession.read.parquet(folder)
+        .dropDuplicates(["key", "shard"])
+        .groupBy("key", "characters")
+        .agg(F.flatten(by_shard["costs"]).alias("parts"))
+        .withColumn("costs", F.zip_with(firsts, counts, summed))
         .withColumn("bits", F.array_min(costs))
+        .where(F.col("characters") > 0)
     )
     fewest = F.col("bits")
     best = F.lit(models.languages)[F.array_position(costs, fewest) - 1]
@@ -334,7 +367,7 @@ def _fitted(rows: DataFrame, models: LanguageModels, text: str) -> tuple[DataFra
         return rows.withColumn(name, _best_fit(spark, models, text)), F.col(name)
     key, digest = f"{name}_key", F.unhex(F.sha2(readable(text), 256))
     texts = rows.select(digest.alias("key"), readable(text).alias("text"))
-    fits = materialize_outcome(spark, lambda: _joined_fits(texts, models).toDF(key, name))
+    fits = materialize_outcome(spark, lambda: _sharded_fits(texts, models).toDF(key, name))
     joined = join_by_id(rows.withColumn(key, digest), Lookup.of(fits), key, "left").drop(key)
     empty = {"lang": None, "bits": None, "score": 0.0, "characters": 0, "costs": None}
     no_letters = F.struct(*(F.lit(value).alias(part) for part, value in empty.items()))
@@ -440,10 +473,11 @@ def train_language_models(
 def identify_language(rows: DataFrame, models: LanguageModels, text: str = "text") -> DataFrame:
     """Add `lang_pred`, its posterior probability `score`, `cross_entropy` and `rejected`.
 
-    Only the text is read, whole and row by row, so repeated rows stay repeated. Of languages that
-    tie, the first by name wins. A rejected text still names its closest language. A text that is
-    null or has no letter is `und` with score 0 and is rejected. Without any model every text is
-    `und`, but those with letters are not rejected. Columns of these four names are replaced.
+    Only the text is read, whole and row by row, so repeated rows stay repeated and an empty table
+    stays empty. Of languages that tie, the first by name wins. A rejected text still names its
+    closest language. A text that is null or has no letter is `und` with score 0 and is rejected.
+    Without any model every text is `und`, but those with letters are not rejected. Columns of these
+    four names are replaced.
     """
     fitted, fit = _fitted(rows, models, text)
     return fitted.withColumns(

@@ -106,17 +106,30 @@ def test_pruned_models_stay_small_and_still_tell_the_languages_apart(spark):
     assert found.where("lang_pred <> lang OR rejected").isEmpty()
 
 
-def test_models_too_large_to_broadcast_stay_whole_and_score_alike(spark, models, as_if_large):
-    training = Training(broadcast_grams=30)
-    joined = train_language_models(frame(spark, LABELLED, TRAINING), training=training)
-    assert not joined.arrays
-    assert joined.table.count() == sum(len(arrays[0]) for arrays in models.arrays.values())
-    assert joined.limits == pytest.approx(models.limits)
+@pytest.mark.parametrize(("share", "cuts_models"), [(0.8, False), (0.3, True)])
+def test_models_too_large_to_broadcast_stay_whole_and_score_alike(
+    spark, models, as_if_large, monkeypatch, share, cuts_models
+):
+    size, broadcasts = sum(len(arrays[0]) for arrays in models.arrays.values()), []
+    broadcast = spark.sparkContext.broadcast
+
+    def measuring(shard):
+        broadcasts.append(sum(len(arrays[0]) for arrays in shard.values()))
+        return broadcast(shard)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measuring)
+    training = Training(broadcast_grams=int(share * size))
+    sharded = train_language_models(frame(spark, LABELLED, TRAINING), training=training)
+    assert not sharded.arrays and sharded.table.count() == size
+    assert max(broadcasts) <= training.broadcast_grams
+    assert (sum(map(len, sharded.shards)) > len(SYLLABLES)) == cuts_models
+    assert sharded.limits == pytest.approx(models.limits)
     texts = [None, "", "12", "é", *["KATO, mi!"] * 2, utterance("zh", 999), "kato совсем другой"]
     rows = with_clutter(documents(spark, texts), "key", "fit", "score", "row")
-    found, expected = (identify_language(rows, either) for either in (joined, models))
+    found, expected = (identify_language(rows, either) for either in (sharded, models))
     assert found.dtypes == expected.dtypes
     assert_rows(found, rows_of(expected))
+    assert identify_language(documents(spark, []), sharded).isEmpty()
 
 
 def test_empty_tables(spark, models):
