@@ -3,14 +3,18 @@
 The first pass labels each block by its length, stop-word density and link density. The second lets
 the blocks that are too short to tell follow their nearest decided neighbours. See Pomikálek,
 "Removing boilerplate and duplicate content from web corpora" (2011).
+
+A form, or an element named like page furniture, is only suspected. The labels of the first pass
+clear it if they show that it holds the article, or that it is a chapter of it.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from html import unescape
 from itertools import accumulate, count
 from typing import NamedTuple
@@ -57,6 +61,10 @@ _FURNITURE_WORDS = frozenset(
     promo related replies reply search share sharing sidebar social sponsor sponsored subscribe
     toolbar topbar widget""".split()
 )
+# With one of these, a name may as well describe a layout that has the furniture beside the article.
+_LAYOUT_WORDS = frozenset("container content layout left main page right site wrap wrapper".split())
+# Those furniture words that can also be what a chapter is about, as in "related work".
+_TOPIC_WORDS = frozenset("advertising copyright navigation related search sharing social".split())
 _ARTICLE_NAME = re.compile(r"article|post|story|(article|entry|post|story)[-_]?(body|content|text)")
 # A class such as "has-sidebar" or "tag-cookies" says nothing about the element that bears it.
 _MODIFIER = re.compile(r"(category|has|no|tag|with|without)[-_]")
@@ -93,6 +101,8 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Marks are bits, since an article may lie inside or outside the main part.
 _UNMARKED, _MAIN, _ARTICLE = range(3)
+# A suspected element is named as nothing but furniture, or may be a layout, or may be a chapter.
+_PLAIN, _LAYOUT, _CHAPTER = range(3)
 # A block is likely if it reads like prose but is not long, and odd if it is long but does not.
 _GOOD, _LIKELY, _SHORT, _ODD, _BAD = "good", "likely", "short", "odd", "bad"
 
@@ -109,12 +119,24 @@ class BlockRules:
     max_link_density: float = 0.33
     max_article_link_density: float = 0.8
 
+    @cached_property
+    def alphabet(self) -> frozenset[str]:
+        return frozenset("".join(self.stop_words))
+
+
+def _grounds(tag: str, words: set[str]) -> int:
+    if tag == "form" or words & _LAYOUT_WORDS:
+        return _LAYOUT
+    names_topic = words & _FURNITURE_WORDS <= _TOPIC_WORDS and words - _FURNITURE_WORDS
+    return _CHAPTER if names_topic and (tag == "section" or tag in _HEADINGS) else _PLAIN
+
 
 class _Place(NamedTuple):
     """What the open elements say about the text inside them.
 
     `mark` is whether they call it the main part or an article. Running text has the number of the
-    `container` that it shares with its fellow paragraphs.
+    `container` that it shares with its fellow paragraphs, and that of the innermost `suspect`
+    element, which is suspected on these `grounds`.
     """
 
     tag: str = ""
@@ -122,7 +144,8 @@ class _Place(NamedTuple):
     furniture: bool = False
     mark: int = _UNMARKED
     header: bool = False
-    form: bool = False
+    suspect: int = 0
+    grounds: int = _LAYOUT
     link: bool = False
     block: str = ""
     container: int = 0
@@ -134,19 +157,19 @@ class _Place(NamedTuple):
             names = [name for name in given.split() if not _MODIFIER.match(name)]
             hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
         words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
-        furniture = self.furniture or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
         mark = _MAIN if tag == "main" or "main" in names else _UNMARKED
         if tag == "article" or any(_ARTICLE_NAME.fullmatch(name.lower()) for name in names):
             mark |= _ARTICLE
+        suspicion = self.suspect, self.grounds
+        if tag == "form" or words & _FURNITURE_WORDS:
+            suspicion = number, _LAYOUT if mark else _grounds(tag, words)
         return _Place(
             tag,
             self.unread or tag in _UNREAD or bool(hidden),
-            # A wrapper may be named after the sidebar that it holds beside the main part.
-            furniture and tag != "main",
+            (self.furniture or tag in _FURNITURE_TAGS) and tag != "main",
             self.mark | mark,
             not mark and (self.header or tag == "header" or "header" in words),
-            # Some sites wrap the whole page in a form, so an article inside one still counts.
-            not mark and (self.form or tag == "form"),
+            *((0, _LAYOUT) if tag == "main" else suspicion),
             self.link or (tag == "a" and "href" in attributes),
             tag if tag in _BLOCKS else self.block,
             number if tag in _BLOCKS and tag not in _RUNNING_TEXT else self.container,
@@ -162,12 +185,14 @@ class _Block(NamedTuple):
 class _BlockCutter:
     """Cuts a page at block elements and double line breaks, forgiving unclosed and stray tags.
 
-    `extents` says which of the `blocks` lie within each container, at any depth.
+    `extents` says which of the `blocks` lie within each container, at any depth. `suspects` has
+    for each suspected element the places just outside and just inside it, outer elements first.
     """
 
     def __init__(self, html: str) -> None:
         self.blocks: list[_Block] = []
         self.extents = {0: slice(0, None)}
+        self.suspects: dict[int, tuple[_Place, _Place]] = {}
         self._open, self._open_tags = [_Place()], Counter()
         self._pieces: list[tuple[str, _Place]] = []
         self._after_break, self._numbers = False, count(1)
@@ -197,6 +222,8 @@ class _BlockCutter:
             pairs = _ATTRIBUTE.findall(attributes)
             given = {name.lower(): value.strip("\"'") for name, value in pairs}
             place = self._open[-1].enter(tag, given, next(self._numbers))
+            if place.suspect:
+                self.suspects.setdefault(place.suspect, (self._open[-1], place))
             # By the HTML standard, an article within an article is a comment on it or the like.
             is_comment = tag == "article" and self._open_tags[tag] > 0
             self._open.append(place._replace(furniture=True) if is_comment else place)
@@ -234,13 +261,17 @@ def _lies_outside(place: _Place, page_mark: int) -> bool:
     """Whether the markup itself sets a block apart from the article."""
     is_title = place.mark and place.block in _HEADINGS and (place.header or place.block == "h1")
     beside_article = place.header or place.mark < page_mark
-    return place.furniture or place.form or (beside_article and not is_title)
+    return place.furniture or (beside_article and not is_title)
 
 
 def _is_notice(text: str, rules: BlockRules) -> bool:
     return len(text) < 2 * rules.long_length and bool(_NOTICE.search(text.lower()))
 
 
+def _by_length(block: _Block, rules: BlockRules) -> str:
+    return _GOOD if len(block.text) >= rules.long_length else _LIKELY
+
+
 def _first_label(block: _Block, rules: BlockRules) -> str:
     link_limit = rules.max_article_link_density if block.place.mark else rules.max_link_density
     if _lies_outside(block.place, _UNMARKED) or block.link_density > link_limit:
@@ -254,7 +285,65 @@ def _first_label(block: _Block, rules: BlockRules) -> str:
     stop_density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
         return _GOOD
-    return _LIKELY if stop_density >= rules.low_stop_density else _ODD
+    if stop_density >= rules.low_stop_density:
+        return _LIKELY
+    # The stop words say nothing about a script in which none of them is written.
+    foreign = sum(word.isalpha() and rules.alphabet.isdisjoint(word) for word in words)
+    return _by_length(block, rules) if 2 * foreign > len(words) else _ODD
+
+
+def _first_labels(page: _BlockCutter, rules: BlockRules) -> list[str]:
+    """The first pass. A page without any known prose is taken to be in another language."""
+    appendices = _appendices(page)
+    labels = [
+        _BAD if number in appendices else _first_label(block, rules)
+        for number, block in enumerate(page.blocks)
+    ]
+    if _GOOD in labels or _LIKELY in labels:
+        return labels
+    return [_by_length(b, rules) if own == _ODD else own for b, own in zip(page.blocks, labels)]
+
+
+def _cleared(page: _BlockCutter, labels: Sequence[str]) -> set[int]:
+    """The suspects that are no furniture: the article's home, those around it, and its chapters.
+
+    The home has the most signs of an article, which are a headline and a mark, and then the most
+    prose. Short of both signs it must outweigh the unsuspected text, and without a headline it must
+    lie in nothing that is plainly named as furniture.
+    """
+    held, headed, marked, has = Counter(), set(), set(), defaultdict(set)
+    for (text, _, place), label in zip(page.blocks, labels):
+        has[label].add(place.suspect)
+        if label != _BAD and place.block == "h1":
+            headed.add(place.suspect)
+        elif label != _BAD and (label != _SHORT or place.mark):
+            held[place.suspect] += len(text)
+            if place.mark > (page.suspects[place.suspect][0].mark if place.suspect else _UNMARKED):
+                marked.add(place.suspect)
+
+    def claim(suspect: int) -> tuple[int, bool, int]:
+        return (suspect in headed) + (suspect in marked), suspect in layouts, held[suspect]
+
+    home, layouts = 0, {0}
+    for suspect, (outside, inside) in page.suspects.items():
+        if inside.grounds == _LAYOUT and outside.suspect in layouts:
+            layouts.add(suspect)
+        signs, is_layout, size = claim(suspect)
+        is_fit = suspect in headed or (is_layout and (signs or suspect in has[_GOOD]))
+        is_better = claim(suspect) > claim(home) or not (home or held[0])
+        if is_fit and is_better and (signs == 2 or size > held[0]):
+            home = suspect
+
+    cleared = {home}
+    for suspect, (outside, inside) in page.suspects.items():
+        is_prose = (suspect in has[_GOOD] or suspect in has[_LIKELY]) and suspect not in has[_BAD]
+        is_chapter = inside.grounds == _CHAPTER and (is_prose or inside.tag in _HEADINGS)
+        if is_chapter and outside.suspect in cleared:
+            cleared.add(suspect)
+    while home:
+        home = page.suspects[home][0].suspect
+        cleared.add(home)
+    return cleared
 
 
 def _appendices(page: _BlockCutter) -> set[int]:
@@ -413,11 +502,9 @@ def _final_labels(blocks: Sequence[_Block], labels: Sequence[str], rules: BlockR
 def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
     """The blocks of one page that the rules keep, in page order, one per line."""
     page = _BlockCutter(html or "")
-    appendices = _appendices(page)
-    labels = [
-        _BAD if number in appendices else _first_label(block, rules)
-        for number, block in enumerate(page.blocks)
-    ]
+    labels = _first_labels(page, rules)
+    cleared = _cleared(page, labels)
+    labels = [own if b.place.suspect in cleared else _BAD for b, own in zip(page.blocks, labels)]
     blocks, mark = _trusted_marks(page.blocks, labels)
     if any(block.place.mark for block in blocks):
         labels = [_BAD if _lies_outside(b.place, mark) else own for b, own in zip(blocks, labels)]
@@ -434,8 +521,8 @@ def extract_main_text(
 
     Character references are decoded and white space inside a block becomes one space. Every row
     is read whole and on its own, so repeated rows stay repeated and nothing is shuffled. A page
-    that is null, empty or all furniture gives the empty text. A column `text` is replaced; all
-    other columns pass through.
+    that is null, empty or all furniture gives the empty text, and an empty table stays empty. A
+    column `text` is replaced; all other columns pass through.
     """
 
     @F.arrow_udf("string")

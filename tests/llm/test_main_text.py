@@ -1,7 +1,9 @@
 """Main text extraction. All pages here are made up."""
 
 import html
+import random
 import re
+from itertools import compress
 
 import pytest
 
@@ -138,6 +140,90 @@ def test_block_rules_also_decide_on_marked_pages(page, blocks):
     assert main_text(page).split("\n") == blocks
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="content-sidebar-wrap"><article>{story}</article>{beside}</div>',
+        '<div class="site right-sidebar"><article>{story}</article>{beside}</div>',
+        '<article class="post comments-open">{story}</article>{beside}',
+        "<form><div>{story}</div>{beside}</form>",
+        '<form><div class="page search-enabled"><div>{story}</div></div></form>{beside}',
+    ],
+)
+def test_element_that_holds_the_article_is_no_furniture_whatever_its_name(layout):
+    beside = (
+        f'<div class="sidebar">{MENU}<p>About us. {LONG}</div><form><p>Write to us. {MEDIUM}</form>'
+        f'<div id="comments">{f"<div class=comment-content><p>I agree. {LONG}</div>" * 9}</div>'
+    )
+    for title, paragraphs in ((["Log"], [LONG, "Yes.", LONG]), (["Log"], [MEDIUM]), ([], [LONG])):
+        story = "<p>".join([f"<h1>{title[0]}</h1>" if title else "", *paragraphs])
+        text = main_text(MENU + layout.format(story=story, beside=beside))
+        assert text.split("\n") == [*title, *paragraphs]
+
+
+@pytest.mark.parametrize(
+    ("part", "blocks"),
+    [
+        (f'<section id="related-work"><h2>Others</h2><p>{MEDIUM}</section>', ["Others", MEDIUM]),
+        (f'<h2 id="social-life">On shore</h2><p>{MEDIUM}', ["On shore", MEDIUM]),
+        (f'<section id="related-items"><h2><a href="/x">Storm</a></h2><p>{MEDIUM}</section>', []),
+        (f'<section class="related"><p>{LONG}</section>', []),
+    ],
+)
+def test_chapter_may_be_named_like_furniture(part, blocks):
+    text = main_text(f"<article><h1>Log</h1><p>{LONG}{part}</article>")
+    assert text.split("\n") == ["Log", LONG, *blocks]
+
+
+@pytest.mark.parametrize(
+    "sentence", ["Смотритель маяка записал, что ночь тиха.", "Majakanvartija kirjoitti yöstä."]
+)
+def test_language_without_known_stop_words_is_judged_by_length_and_links(sentence):
+    paragraph = " ".join([sentence] * 8)
+    page = f'{MENU}<div><h2>7</h2><p>{paragraph}<p>{paragraph}</div><p><a href="/">{paragraph}</a>'
+    assert main_text(page).split("\n") == ["7", paragraph, paragraph]
+
+
+def two_passes(labels):
+    """Which blocks stay, given their first labels, by looking left and right from each."""
+
+    def nearest(labels, place, step, passed):
+        while 0 <= (place := place + step) < len(labels):
+            if labels[place] not in passed:
+                return labels[place]
+        return "bad"
+
+    def settled(labels, doubtful, passed, enough):
+        sides = ([nearest(labels, n, step, passed) for step in (-1, 1)] for n in range(len(labels)))
+        return [
+            "good" if label == doubtful and around.count("good") >= enough else label
+            for label, around in zip(labels, sides)
+        ]
+
+    labels = settled(labels, "likely", ("likely", "short"), 1 if "good" in labels else 0)
+    return [label == "good" for label in settled(labels, "short", ("short",), 2)]
+
+
+def test_random_pages_without_marks_follow_the_two_passes():
+    generator, odd = random.Random(0), "cheap widgets gadgets " * 5 + "here"
+    texts = {"good": LONG, "likely": MEDIUM, "short": "Yes.", "odd": odd, "bad": MEDIUM}
+    for _ in range(1000):
+        labels = ["likely", *generator.choices(list(texts), k=generator.randrange(12))]
+        generator.shuffle(labels)
+        blocks = [f"{texts[label]} {number}" for number, label in enumerate(labels)]
+        page = "".join(
+            f'<p><a href="/">{block}</a>' if label == "bad" else f"<p>{block}"
+            for block, label in zip(blocks, labels)
+        )
+        assert main_text(page).split("\n") == list(compress(blocks, two_passes(labels)))
+
+
+def test_stored_pages_give_the_same_text_inside_a_wrapper_named_after_its_sidebar(snapshot):
+    for page in (row["html"] or "" for row in stored_rows(snapshot, "pages")):
+        wrapped = page.replace("<article>", '<div class="content-sidebar-wrap"><article>')
+        assert main_text(wrapped.replace("</article>", "</article></div>")) == main_text(page)
+
+
 def test_deep_nesting_and_absurd_references_are_survived():
     page = "<main>" + "<div><b>" * 20_000 + "deep &#" + "9" * 5000 + ";<![bad " + "</i>" * 20_000
     assert main_text(page) == "deep �"
