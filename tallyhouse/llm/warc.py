@@ -193,7 +193,7 @@ def convert_arc_to_warc(
 
     Reads `path` and `content` and no other column. A file with null or empty content has no
     captures, and one that is given twice is converted twice. What cannot be read is left out and
-    returned with its `path`, `offset` and `fault`.
+    returned with its `path`, `offset` and `fault`. An empty table gives no captures and no faults.
     """
     arc_files = arc_files.select("path", "content")
     readable = F.col("fault").isNull()
@@ -271,3 +271,26 @@ def read_warc(warc_files: DataFrame, payloads: bool = True) -> DataFrame:
     """
     columns = _RECORD_FACTS + (", payload binary" if payloads else "")
     return _map_rows(warc_files.select("path", "content"), _records, columns)
+
+
+def resolve_revisits(records: DataFrame, *carried: str) -> DataFrame:
+    """Give each revisit among the records of `read_warc` the `payload_bytes` of its original.
+
+    Each `carried` column of the original is added as `original_<name>`, in place of any column of
+    that name. It is null in other records, and where the original is missing. Of originals that
+    share an id, the smallest values count. Every record stays, and no records give none. They are
+    read three times, so store them first.
+    """
+    revisited = records.select(F.col("refers_to").alias("record_id")).distinct()
+    originals = Lookup.of(
+        records.join(revisited, "record_id")
+        .groupBy(F.col("record_id").alias("refers_to"))
+        .agg(F.min(F.struct("payload_bytes", *carried)).alias("original"))
+    )
+    own = F.struct("*").alias("record")
+    size = F.coalesce("record.payload_bytes", "original.payload_bytes")
+    resolved = F.col("record").withField("payload_bytes", size)
+    for name in carried:
+        resolved = resolved.withField(f"original_{name}", F.col("original")[name])
+    joined = originals.attach(records.select("refers_to", own), ["refers_to"])
+    return joined.select(resolved.alias("record")).select("record.*")

@@ -10,7 +10,7 @@ import zlib
 import pytest
 
 from tallyhouse.llm.arc import STREAM_ERRORS, Fault, opened, parse_arc
-from tallyhouse.llm.warc import archive_files, convert_arc_to_warc, read_warc
+from tallyhouse.llm.warc import archive_files, convert_arc_to_warc, read_warc, resolve_revisits
 from tests.llm.support import with_clutter
 from tests.support import assert_rows, frame
 
@@ -142,3 +142,12 @@ def test_reader_marks_damage(spark):
     faults = [None, "wrong payload digest", "cut off or damaged", "unreadable header"]
     records = read_warc(frame(spark, FILES, [*warc_files, ("e", None)]))
     assert_rows(records.select("path", "fault"), zip("abcd", faults))
+
+
+def test_revisits_get_the_size_and_columns_of_their_originals(spark):
+    schema = "record_id string, refers_to string, payload_bytes long, url string"
+    rows = [*[("a", None, 5, "first")] * 2, ("b", "a", None, "again"), ("c", "gone"), (None,)]
+    records = with_clutter(frame(spark, schema, rows), "original", "original_url")
+    resolved = resolve_revisits(records, "url").select("record_id", "payload_bytes", "original_url")
+    assert_rows(resolved, [("a", 5), ("a", 5), ("b", 5, "first"), ("c",), (None,)])
+    assert_rows(resolve_revisits(frame(spark, schema, [])), [])
