@@ -22,7 +22,8 @@ from tallyhouse.scratch import materialize_outcome
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop texts that are in none of them or have no letter.
 
-    Documents without a label are judged like the others, and repeated rows each on their own.
+    Documents without a label are judged like the others, and repeated rows each on their own. A
+    very long text is scored whole. Of languages that tie, the first by name sets the limit.
     """
     return drop_rejected(docs, train_language_models(docs))
 
@@ -30,20 +31,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact or near copies, keep the smallest id. Texts without words all stay.
 
+    Very long texts are compared whole, and a similarity exactly at the threshold makes a copy.
     Here and in the later stages, rows without an id go and rows that share one count once.
     """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item. Null and empty texts quote none."""
+    """Drop the documents that quote a benchmark item. Null and empty texts quote none.
+
+    A very long text is searched whole, and a containment exactly at the threshold counts.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per copy that the mix takes, with its `epoch` and its place as `mix_offset`.
 
-    The null source has a weight like any other, and texts without words are not taken.
+    The null source has a weight like any other, and texts without words are not taken. A very long
+    text is taken whole or not at all, and equal finish times go by id. Columns of the documents
+    that bear one of the two added names are replaced.
     """
     return mix_sources(docs, STANDARD_MIX)
 
@@ -57,8 +64,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Further columns pass through; no rows give none.
+    """Apply all stages to the table `documents`. No rows give none.
 
+    Further columns pass through, except `epoch` and `mix_offset`, which the last stage sets.
     Each stage's result is written as Parquet to the shared folder and read again by the next.
     """
     docs = read_table(spark, sf_dir, "documents")

@@ -244,7 +244,12 @@ def format_segments(
 
 
 def digest_conversations(formatted: DataFrame) -> DataFrame:
-    """Read the turns and the masked text back from formatted conversations and fingerprint them."""
+    """Read the turns and the masked text back from formatted conversations and fingerprint them.
+
+    Each row is read whole and on its own: repeated rows stay repeated, and an empty table stays
+    empty. A conversation without assistant text has the digest of the empty text as its loss. Only
+    `conv_id`, `formatted` and `loss_spans` are read, as `format_conversations` returns them.
+    """
     turns, loss = F.col("turns"), F.col("loss")
     line_end = F.lit("\n")
     lines = F.transform(turns, lambda it: F.concat(it["role"], line_end, it["text"], line_end))

@@ -200,7 +200,8 @@ def scan_licenses(
     matter. Spans are in text order and may overlap.
 
     Reads `doc_id` and the whole `text` and no other column. A null or empty text has no words and
-    no spans. Rows equal in id and text count as one; a null id is an id like any other.
+    no spans. Rows equal in id and text count as one; a null id is an id like any other. An empty
+    table gives no rows.
     """
     positions = _template_positions(documents.sparkSession, templates)
     aligned = F.col("aligned")

@@ -153,9 +153,9 @@ def count_tokens(rows: DataFrame, vocabulary_file: str, text: str = "text") -> D
     """Add `n_tokens`: the length of each whole text under a byte-level BPE `tokenizers` file.
 
     Nothing is added, cut or padded. A special string inside a text is one token, and a null or
-    empty text has none. Rows are counted on their own, so repeated rows stay repeated and nothing
-    is shuffled. A column `n_tokens` is replaced. Only the application reads the file; its merges,
-    of a fixed size, are broadcast.
+    empty text has none. Rows are counted on their own, so repeated rows stay repeated, an empty
+    table stays empty and nothing is shuffled. A column `n_tokens` is replaced. Only the application
+    reads the file; its merges, of a fixed size, are broadcast.
     """
     vocabulary = rows.sparkSession.sparkContext.broadcast(_load(vocabulary_file))
 

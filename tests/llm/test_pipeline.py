@@ -29,7 +29,8 @@ def test_each_stage_drops_its_own_cases_and_keeps_clean_documents(spark, snapsho
     }
     extra = [{"doc_id": doc_id, "text": text} for doc_id, text in planted.items()]
     table = pa.Table.from_pylist([*stored, *extra, extra[0], {"text": planted[-9]}])
-    docs = with_clutter(spark.createDataFrame(table), "rejected", "size", "row", "_lookup_doc_id")
+    clutter = ("rejected", "size", "row", "_lookup_doc_id", "epoch", "mix_offset")
+    docs = with_clutter(spark.createDataFrame(table), *clutter)
     columns, kept = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
@@ -45,7 +46,8 @@ def test_each_stage_drops_its_own_cases_and_keeps_clean_documents(spark, snapsho
     assert planted_in("decontamination") == [-9, -8, -7]
     assert set(kept["source_mixing"]) < set(kept["decontamination"])
     assert len(kept["source_mixing"]) > len(set(kept["source_mixing"]))
-    assert docs.columns == [*columns, "epoch", "mix_offset"]
+    assert docs.columns == columns
+    assert docs.dtypes[-2:] == [("epoch", "int"), ("mix_offset", "bigint")]
 
 
 def test_empty_corpus_gives_an_empty_mix(spark, snapshot, tmp_path):
