@@ -20,7 +20,7 @@ from tallyhouse.sources.extracts import Layout
 from tallyhouse.sources.ledger import Ledger
 from tallyhouse.streaming import alerts, ingest, totals
 from tallyhouse.streaming.runs import catch_up, stream_table
-from tallyhouse.tables import ACCOUNT_CHANGES, POSTINGS, Table, layout
+from tallyhouse.tables import ACCOUNT_CHANGES, MERGED_ACCOUNTS, POSTINGS, TURNOVER, Table, layout
 from tallyhouse.warehouse import audit
 from tallyhouse.warehouse.store import Warehouse
 
@@ -48,6 +48,12 @@ def _table(text: str) -> Table:
     return Table(schema_name, name, layout())
 
 
+def _declared(named: Table) -> Table:
+    """The definition of a table that streams keep, which says how its rows are laid out."""
+    known = {(table.schema_name, table.name): table for table in (TURNOVER, MERGED_ACCOUNTS)}
+    return known.get((named.schema_name, named.name), named)
+
+
 def _properties(path: str) -> dict[str, str]:
     """Connection settings come from a file, which keeps passwords off the command line."""
     return dict(line.split("=", 1) for line in Path(path).read_text().splitlines() if line)
@@ -132,6 +138,8 @@ def _parser() -> argparse.ArgumentParser:
 
     jobs.add_parser("compact-log", help="merge the audit log's small files")
     jobs.add_parser("compact-postings", help="merge the batches of the streamed posting table")
+    job = jobs.add_parser("settle", help="make a table that a stream keeps a plain table again")
+    job.add_argument("table", type=_table)
     jobs.add_parser("truncate", help="remove a table's rows").add_argument("table", type=_table)
     jobs.add_parser("show", help="print a table's first rows").add_argument("table", type=_table)
     return parser
@@ -229,6 +237,8 @@ def _run(options: argparse.Namespace, warehouse: Warehouse, ledger: Ledger) -> D
             audit.compact(warehouse)
         case "compact-postings":
             ingest.compact_postings(warehouse)
+        case "settle":
+            warehouse.settle(_declared(options.table))
         case "truncate":
             warehouse.truncate(options.table)
         case "show":

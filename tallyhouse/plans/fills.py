@@ -26,6 +26,7 @@ from tallyhouse.periods import DateRange, days_in
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.ledger import Ledger
+from tallyhouse.streaming import handover
 from tallyhouse.tables import BALANCES, DATE, FORM_101, TURNOVER, Table
 from tallyhouse.warehouse import audit
 from tallyhouse.warehouse.store import Warehouse
@@ -66,7 +67,8 @@ def fill_turnover(warehouse: Warehouse, ledger: Ledger, days: Iterable[date] | N
         postings = postings.where(is_one_of("oper_date", days))
     with audit.logged(warehouse, TURNOVER, audit.LOAD_FOR_DAY, audit.fill_notes(days)):
         rows = daily_turnover(postings, ledger.accounts, ledger.rates, span)
-        replace_days(warehouse, TURNOVER, rows, days)
+        with handover.refilling(warehouse, days) as mart:
+            replace_days(warehouse, mart, rows, days)
 
 
 def copy_opening_balances(warehouse: Warehouse, ledger: Ledger) -> None:

@@ -1,16 +1,18 @@
 """Passing the turnover mart between batch fills and the posting stream.
 
 The stream keeps no sums of its own. A batch adds to what the mart held before it: the totals that
-the fills left at the last handover, or those of the newest earlier batch that moved them since. A
-refill therefore replaces the stream's share of its days, and the stream goes on from the refill.
+the fills left in its base, or those of the newest earlier batch that moved them since. A refill
+replaces its days in the base and drops the stream's entries for them. It touches no other day, and
+the stream goes on from the refill.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import is_one_of
@@ -30,15 +32,32 @@ SETTLED_DAYS = Table("streams", "turnover_settled", layout(on_date=DATE, batch_i
 
 
 def take_over(warehouse: Warehouse) -> None:
-    """If a batch job has written the mart, make its rows the totals that the stream opens with."""
-    if warehouse.is_view(TURNOVER):
+    """If the mart is a plain table, make its rows the totals that the stream opens with."""
+    if not warehouse.is_view(TURNOVER):
+        _note_settled(warehouse, F.lit(True))
+        STREAMED_TURNOVER.take_over(warehouse)
+
+
+@contextmanager
+def refilling(warehouse: Warehouse, days: Collection[date]) -> Iterator[Table]:
+    """Yield the table in which a fill replaces `days`, and then take these back from the stream."""
+    if not warehouse.is_view(TURNOVER):
+        yield TURNOVER
         return
+    _note_settled(warehouse, is_one_of("on_date", days))
+    yield STREAMED_TURNOVER.base
+    entries, refilled = STREAMED_TURNOVER.changes.entries, set(map(str, days))
+    superseded = [values for values in warehouse.partitions(entries) if values[0] in refilled]
+    warehouse.drop_partitions(entries, superseded)
+
+
+def _note_settled(warehouse: Warehouse, going: Column) -> None:
+    """Before entries go, note the days among them that the newest batch has stored."""
     entries = STREAMED_TURNOVER.changes.entries
     if warehouse.exists(entries) and (stored := warehouse.partitions(entries)):
         newest = F.col("batch_id") == max(int(batch) for _, batch in stored)
-        settled = SETTLED_DAYS.conform(warehouse.read(entries).where(newest))
+        settled = SETTLED_DAYS.conform(warehouse.read(entries).where(newest & going))
         warehouse.append(SETTLED_DAYS, settled.distinct())
-    STREAMED_TURNOVER.take_over(warehouse)
 
 
 def settled_days(warehouse: Warehouse, batch_id: int) -> list[date]:

@@ -98,7 +98,7 @@ class Overlay:
     """A table that batch jobs also write, kept by a stream as a base and a journal of changes.
 
     A key may have several rows, and its newest change replaces them all. The table's name stands
-    for a view of the result until a batch job writes to it, which makes it a plain table again.
+    for a view of the result until a job writes to that name, which makes it a plain table again.
     """
 
     table: Table

@@ -246,9 +246,7 @@ class Warehouse:
 
     def truncate(self, table: Table) -> None:
         """Remove all rows and keep the definition."""
-        self._complete_switch(table)
-        if self.is_view(table):
-            self.settle(table)
+        self.settle(table)
         self.spark.sql(f"TRUNCATE TABLE {self.sql_name(table)}")
 
     def drop(self, table: Table) -> None:
@@ -265,8 +263,10 @@ class Warehouse:
         self._switch(successor, table)
 
     def settle(self, table: Table) -> None:
-        """Undo `replace_by_view`: store the view's rows as a table that batch jobs can change."""
+        """Undo any `replace_by_view`: store the view's rows as a table that any job can change."""
         self._complete_switch(table)
+        if not self.is_view(table):
+            return
         partition_by = json.loads(self._details(table)["table_properties"]["partition_by"])
         rows = self.read(table)
         self.replace(table.with_columns_of(rows).partitioned(*partition_by), rows)

@@ -1,6 +1,8 @@
 """Batch fills and the posting stream taking turns at the turnover mart."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -80,8 +82,22 @@ def test_stream_does_not_bring_back_what_a_refill_withdrew(bank):
     bank.assert_equals_one_fill()
 
 
+def test_refill_and_resumed_stream_keep_the_files_of_other_days(bank, warehouse):
+    def files():
+        root = Path(urlparse(warehouse.root).path)
+        return {file for file in root.glob("dm/**/*.parquet") if str(NINTH) not in str(file)}
+
+    bank.stream([(NINTH, 3, 1, 1, 1), (TENTH, 3, 1, 2, 2)])
+    before = files()
+    bank.fill([NINTH], [(NINTH, 3, 1, 4, 4)])
+    bank.stream([(NINTH, 3, 1, 8, 8)])
+    assert files() == before and len(before) == 3
+    bank.assert_equals_one_fill()
+
+
+@pytest.mark.parametrize("settled", [False, True])
 @pytest.mark.parametrize("stored_days", ["TRUE", f"on_date = '{NINTH}'"])
-def test_batch_that_is_repeated_after_a_fill_counts_once(bank, monkeypatch, stored_days):
+def test_batch_that_is_repeated_after_a_fill_counts_once(bank, monkeypatch, stored_days, settled):
     record = Overlay.record
 
     def record_and_crash(overlay, warehouse, batch_id, rows):
@@ -91,7 +107,9 @@ def test_batch_that_is_repeated_after_a_fill_counts_once(bank, monkeypatch, stor
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned"):
         patch.setattr(Overlay, "record", record_and_crash)
         bank.stream([(NINTH, 3, 1, 1, 1), (TENTH, 3, 1, 2, 2)])
-    bank.fill([JANUARY.last], [(JANUARY.last, 3, 1, 4, 4)])
+    if settled:
+        bank.reopened().settle(TURNOVER)
+    bank.fill([NINTH], [(NINTH, 3, 1, 4, 4)])
     bank.stream()
     bank.assert_equals_one_fill()
 

@@ -155,7 +155,7 @@ def test_shares_count_once_although_their_folding_was_interrupted(spark, warehou
     assert warehouse.partitions(shares.table) == [("2018-01-01", "-4"), ("2018-01-01", "4")]
 
 
-def test_one_posting_stores_two_rows_and_a_fill_takes_the_mart_back(spark, warehouse, tmp_path):
+def test_one_posting_stores_two_rows_which_a_later_fill_keeps(spark, warehouse, tmp_path):
     ledger, changes = small_bank.ledger(spark), totals.STREAMED_TURNOVER.changes
     crowd = [("2018-01-09", number, 1, 1, 1) for number in range(100, 600)]
     fills.fill_turnover(warehouse, ledger, [date(2018, 1, 31)])
