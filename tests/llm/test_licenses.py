@@ -1,5 +1,8 @@
 """License scans. The texts around the notices are made up."""
 
+import random
+from difflib import SequenceMatcher
+
 import pytest
 
 from tallyhouse.llm import queries
@@ -34,6 +37,30 @@ def test_edited_notices_are_found_across_neighbouring_diagonals(spark):
     assert_rows(spans(found).drop("label"), expected)
 
 
+def aligned_plainly(words, notice):
+    """The span and score of the common stretches of three words or more."""
+    matches = SequenceMatcher(None, words, notice, autojunk=False).get_matching_blocks()
+    common = [match for match in matches if match.size >= 3]
+    first, stop = common[0].a, common[-1].a + common[-1].size
+    return first, stop - 1, sum(match.size for match in common) / max(len(notice), stop - first)
+
+
+def test_merged_spans_equal_a_plain_alignment(spark):
+    generator, notice, texts = random.Random(0), prose("notice", 40), []
+    for number in range(300):
+        words = list(notice)
+        for _ in range(number % 5):
+            place = generator.randrange(len(words))
+            put_in = ["other"] * generator.randrange(2)
+            words[place : place + generator.randrange(2)] = put_in
+        texts.append(prose(number, number % 7) + words + prose(-number - 1, 3))
+    aligned = [(number, *aligned_plainly(words, notice)) for number, words in enumerate(texts)]
+    expected = [row for row in aligned if row[-1] >= 0.92]
+    assert 200 < len(expected) < 290
+    found = scan_licenses(documents(spark, texts), [Template("x", " ".join(notice), 0.92)])
+    assert_rows(spans(found).drop("label"), expected)
+
+
 def test_base_phrases_count_every_exact_place_and_no_other(spark, tmp_path):
     texts = [
         "CC BY-NC cc by nc,cc_by_nc",
