@@ -61,7 +61,8 @@ _FURNITURE_WORDS = frozenset(
     promo related replies reply search share sharing sidebar social sponsor sponsored subscribe
     toolbar topbar widget""".split()
 )
-# With one of these, a name may as well describe a layout that has the furniture beside the article.
+# A name made of both kinds, as "content-sidebar-wrap" is, may describe the whole page's layout.
+_BESIDE_WORDS = frozenset("ads menu nav navbar navigation search sidebar toolbar topbar".split())
 _LAYOUT_WORDS = frozenset("container content layout left main page right site wrap wrapper".split())
 # Those furniture words that can also be what a chapter is about, as in "related work".
 _TOPIC_WORDS = frozenset("advertising copyright navigation related search sharing social".split())
@@ -125,9 +126,10 @@ class BlockRules:
 
 
 def _grounds(tag: str, words: set[str]) -> int:
-    if tag == "form" or words & _LAYOUT_WORDS:
+    furniture = words & _FURNITURE_WORDS
+    if furniture <= _BESIDE_WORDS and (tag == "form" or words & _LAYOUT_WORDS):
         return _LAYOUT
-    names_topic = words & _FURNITURE_WORDS <= _TOPIC_WORDS and words - _FURNITURE_WORDS
+    names_topic = furniture <= _TOPIC_WORDS and words - furniture
     return _CHAPTER if names_topic and (tag == "section" or tag in _HEADINGS) else _PLAIN
 
 

@@ -161,6 +161,11 @@ def test_element_that_holds_the_article_is_no_furniture_whatever_its_name(layout
         assert text.split("\n") == [*title, *paragraphs]
 
 
+@pytest.mark.parametrize("name", ["footer-content", "cookie-container", "comment-content"])
+def test_long_furniture_does_not_displace_a_very_short_story(name):
+    assert main_text(f"<div><h1>Log</h1><p>Calm.</div><div class={name}><p>{LONG}") == "Log\nCalm."
+
+
 @pytest.mark.parametrize(
     ("part", "blocks"),
     [
