@@ -61,9 +61,12 @@ def read_model(path: str) -> PieceModel:
 
     trainer, normalizer = settings("trainer", _TRAINER), settings("normalizer", _NORMALIZER)
     kinds = [piece.get("kind", NORMAL) for piece in pieces]
+    texts = [piece["text"].decode() for piece in pieces]
+    normal = {text for text, kind in zip(texts, kinds) if kind == NORMAL}
     unsupported = {
         "is not a byte-pair model": trainer.get("model_type", _UNIGRAM) != _BPE,
         "has user-defined or unused pieces": set(kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE},
+        "merges characters that are no pieces": set("".join(normal)) - normal,
         "marks the ends of words": trainer.get("space_as_suffix"),
         "leaves spaces unmarked": not normalizer.get("escapes_spaces", True),
         "rewrites decoded text": settings("denormalizer", _NORMALIZER).get("character_map"),
@@ -71,7 +74,7 @@ def read_model(path: str) -> PieceModel:
     if faults := [fault for fault, applies in unsupported.items() if applies]:
         raise ValueError(f"{path} {' and '.join(faults)}")
     return PieceModel(
-        texts=[piece["text"].decode() for piece in pieces],
+        texts=texts,
         scores=[struct.unpack("<f", piece.get("score", bytes(4)))[0] for piece in pieces],
         kinds=kinds,
         byte_fallback=bool(trainer.get("byte_fallback")),

@@ -1,38 +1,27 @@
 """SentencePiece encoding that keeps each piece's place in the original text, and decoding.
 
-A task normalises a batch of texts with their alignment and cuts it wherever no piece could bridge
-two characters. Each distinct chunk is merged once. The start of every piece is then looked up in
-the alignment, which gives its bytes in the text as it was before normalisation.
+A task normalises a batch of texts with their alignment and merges the characters into pieces. The
+start of every piece is then looked up in the alignment, which gives its bytes in the text as it was
+before normalisation.
 """
 
 from __future__ import annotations
 
-import heapq
 import re
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.alignment import SPACE_MARK, Normalizer, code_points
+from tallyhouse.llm.alignment import SPACE_MARK, Normalizer
 from tallyhouse.llm.batches import bytes_of, cut_bytes, flattened, offsets_of, ranges, slices
 from tallyhouse.llm.corpus import prefer_small_batches, readable
-from tallyhouse.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel, read_model
+from tallyhouse.llm.piece_merges import Merger
+from tallyhouse.llm.piece_model import BYTE, CONTROL, UNKNOWN, PieceModel, read_model
 
 _TEXT_BYTES = 1 << 20
-_PAIR_BITS = 22
-# A task remembers the pieces of this many chunks, each of at most this many bytes.
-_CACHED_CHUNKS, _CACHED_CHUNK_BYTES = 1 << 17, 128
-
-
-def _pair_slots(points: np.ndarray) -> np.ndarray:
-    """A hash of each two neighbouring code points."""
-    mixed = (points[:-1] * np.uint32(0x9E3779B1) + points[1:]) * np.uint32(0x85EBCA6B)
-    return mixed >> (32 - _PAIR_BITS)
 
 
 def _byte_value(piece: str) -> int:
@@ -46,24 +35,19 @@ def _int_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 class _Encoder:
     def __init__(self, model: PieceModel) -> None:
-        pieces = list(enumerate(zip(model["texts"], model["kinds"])))
-        self._normalizer, self._scores = Normalizer(model), model["scores"]
-        self._ids = {text: id for id, (text, kind) in pieces if kind == NORMAL}
-        self._byte_ids = {_byte_value(text): id for id, (text, kind) in pieces if kind == BYTE}
+        self._normalizer, self._merger = Normalizer(model), Merger(model)
         self._unknown, self._byte_fallback = model["kinds"].index(UNKNOWN), model["byte_fallback"]
-        self._remembered = lru_cache(_CACHED_CHUNKS)(self._chunk_pieces)
-
-        # A collision in this table only leaves a chunk longer than it had to be.
-        self._bridged = np.zeros(1 << _PAIR_BITS, bool)
-        seams = np.cumsum([len(text) for text in self._ids])[:-1] - 1
-        self._bridged[np.delete(_pair_slots(code_points("".join(self._ids))), seams)] = True
+        byte_ids = (id for id, kind in enumerate(model["kinds"]) if kind == BYTE)
+        self._byte_ids = np.array(sorted(byte_ids, key=lambda id: _byte_value(model["texts"][id])))
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         data, offsets = bytes_of(texts.fill_null(""))
         text = self._normalizer.normalize(data, offsets)
-        ids, starts = self._pieces(text.points, text.bounds)
-        if not self._byte_fallback:
-            unknown = ids == self._unknown
+        ids, starts = self._merger.merge(text.points, text.bounds)
+        unknown = ids == self._unknown
+        if self._byte_fallback:
+            ids, starts = self._spelled_out(ids, starts, unknown, text.points[starts[unknown]])
+        else:
             goes_on = unknown & np.roll(unknown, 1) & ~np.isin(starts, text.bounds)
             ids, starts = ids[~goes_on], starts[~goes_on]
 
@@ -73,55 +57,16 @@ class _Encoder:
         columns = _int_lists(ids, bounds), _int_lists(places, bounds + np.arange(len(bounds)))
         return pa.StructArray.from_arrays(columns, ["ids", "offsets"])
 
-    def _pieces(self, points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The id of each piece of the normalised texts, and the code point at which it starts."""
-        is_cut = np.ones(len(points) + 1, bool)
-        is_cut[1:-1] = ~self._bridged[_pair_slots(points)]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = cut_bytes(points, cuts).dictionary_encode()
-        merged = [
-            (self._remembered if len(chunk) <= _CACHED_CHUNK_BYTES else self._chunk_pieces)(chunk)
-            for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids, starts = np.frombuffer(b"".join(merged), np.int32).reshape(-1, 2).T
-        counts, chosen = np.fromiter(map(len, merged), np.int64) // 2, chunks.indices.to_numpy()
-        taken = ranges(offsets_of(counts)[chosen], counts[chosen])
-        return ids[taken], starts[taken] + np.repeat(cuts[:-1], counts[chosen])
-
-    def _chunk_pieces(self, chunk: bytes) -> array:
-        """Ids and starts by turns. All bytes of an unknown character start where it does."""
-        text, pieces = chunk.decode("utf-32-le"), array("i")
-        for start, stop in enumerate(self._symbol_stops(text)):
-            symbol = text[start:stop]
-            if symbol in self._ids or (symbol and not self._byte_fallback):
-                pieces.extend((self._ids.get(symbol, self._unknown), start))
-            else:
-                for byte in symbol.encode():
-                    pieces.extend((self._byte_ids[byte], start))
-        return pieces
-
-    def _symbol_stops(self, text: str) -> list[int]:
-        """Merge neighbours, best score first and leftmost among equals. 0 marks a merged start."""
-        size, ids, scores, offers = len(text), self._ids, self._scores, []
-        stops, previous = list(range(1, size + 1)), list(range(-1, size))
-
-        def offer(start: int, stop: int) -> None:
-            if (id := ids.get(text[start:stop])) is not None:
-                heapq.heappush(offers, (-scores[id], start, stop))
-
-        for start in range(size - 1):
-            offer(start, start + 2)
-        while offers:
-            _, start, stop = heapq.heappop(offers)
-            middle = stops[start]
-            if start < middle < stop and stops[middle] == stop:
-                stops[start], stops[middle], previous[stop] = stop, 0, start
-                if start > 0:
-                    offer(previous[start], stop)
-                if stop < size:
-                    offer(start, stops[stop])
-        return stops
+    def _spelled_out(
+        self, ids: np.ndarray, starts: np.ndarray, unknown: np.ndarray, points: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Replace each unknown character by its bytes, which all start where it does."""
+        spelled = np.frombuffer(str(points, "utf-32-le").encode(), np.uint8)
+        copies = np.ones(len(ids), np.int64)
+        copies[unknown] = np.diff(np.flatnonzero(spelled & 0xC0 != 0x80), append=len(spelled))
+        ids = np.repeat(ids, copies)
+        ids[np.repeat(unknown, copies)] = self._byte_ids[spelled]
+        return ids, np.repeat(starts, copies)
 
 
 class _Decoder:
