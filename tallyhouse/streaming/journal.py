@@ -131,7 +131,9 @@ class Overlay:
             self.record(warehouse, -1, warehouse.read(base).where(changed_before))
 
         columns, changes = ", ".join(self.table.columns), warehouse.sql_name(self.changes.table)
-        same_key = " AND ".join(f"b.{name} <=> c.{name}" for name in self.keys)
+        # A change always has a day. Plain equality lets a reader's days prune the journal too.
+        equals = {name: "=" if name in self.table.partition_by else "<=>" for name in self.keys}
+        same_key = " AND ".join(f"b.{name} {sign} c.{name}" for name, sign in equals.items())
         warehouse.replace_by_view(
             self.table,
             f"SELECT {columns} FROM {warehouse.sql_name(base)} b"

@@ -297,10 +297,10 @@ class Warehouse:
         they keep them and no row changes its partition, only the partitions with a match are
         rewritten. Finding those reads just the keys.
         """
-        counts = source.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
+        changes = Lookup.of(source.dropna(subset=list(keys)).withColumn("_matched", F.lit(True)))
+        counts = changes.rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
         if repeated := counts.where(F.col("_rows") > 1).select(*keys).first():
             raise ValueError(f"the update has several rows for {repeated.asDict()}")
-        changes = Lookup.of(source.withColumn("_matched", F.lit(True)))
         otherwise = {name: F.col(name) for name in matched} | dict(unmatched or {})
         assignments = {
             name: F.when(F.col("_matched"), value).otherwise(otherwise[name])

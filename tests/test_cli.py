@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyhouse import cli, tables
+from tallyhouse import Warehouse, cli, tables
 from tallyhouse.marts.balances import rows_of_day
 from tallyhouse.plans.loads import LOADED_FILES
 from tallyhouse.sources.database import Database
@@ -62,6 +62,32 @@ def test_each_run_of_a_stream_takes_only_the_new_files(spark, run, warehouse, tm
     assert_rows(warehouse.read(TURNOVER), small_bank.TURNOVER)
 
 
+def test_stream_adds_to_a_closed_month_which_can_be_closed_again(spark, run, warehouse, tmp_path):
+    run("run", small_bank.write_inbox(tmp_path), "2018-01", str(tmp_path / "f101.csv"))
+    late = frame(spark, tables.POSTINGS, [("2018-01-31", 1, 9, 1000, 1000, "2018-02-05")])
+    late.write.parquet(str(tmp_path / "landing"))
+    run("stream", "turnover", str(tmp_path / "landing"))
+    last_day = [("2018-01-31", 1, 1007, 1007), ("2018-01-31", 9, None, None, 1007, 1007)]
+    assert_rows(warehouse.read(TURNOVER), [*small_bank.TURNOVER[:7], *last_day])
+
+    warehouse.append(tables.POSTINGS, late)
+    run("close", "2018-01")
+    run("settle", "dm.dm_account_turnover_f")
+    reopened = Warehouse(spark, warehouse.root, warehouse.prefix)
+    assert not reopened.is_view(TURNOVER)
+    assert_rows(reopened.read(TURNOVER), [*small_bank.TURNOVER[:7], *last_day])
+    closing = rows_of_day(reopened.read(BALANCES), JANUARY.last).where("account_rk = 1")
+    assert_rows(closing.select("balance_out"), [(77.8,)])
+
+
+def test_unknown_table_is_loaded_by_header_and_over_lines(run, warehouse, tmp_path):
+    (tmp_path / "a.csv").write_text('id;note\n1;"two\nlines"\n')
+    (tmp_path / "b.csv").write_text("note;id\nshort;2\n")
+    run("load", "ds.unknown", str(tmp_path), "--by-header", "--multiline")
+    stored = warehouse.read(tables.Table("ds", "unknown", tables.layout()))
+    assert_rows(stored, [(1, "two\nlines"), (2, "short")])
+
+
 def test_late_postings_reach_the_export(spark, run, tmp_path, capsys):
     run("run", small_bank.write_inbox(tmp_path), "2018-01", str(tmp_path / "f101.csv"))
     late = frame(spark, tables.POSTINGS, [("2018-01-31", 3, 1, 1000, 1000, "2018-02-05")])

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse import Warehouse
 from tallyhouse.marts import preview
+from tallyhouse.marts.balances import rows_of_day
 from tallyhouse.plans import fills
 from tallyhouse.streaming import runs, totals
 from tallyhouse.streaming.journal import Journal, Overlay
@@ -92,6 +93,8 @@ def test_refill_and_resumed_stream_keep_the_files_of_other_days(bank, warehouse)
     bank.fill([NINTH], [(NINTH, 3, 1, 4, 4)])
     bank.stream([(NINTH, 3, 1, 8, 8)])
     assert files() == before and len(before) == 3
+    one_day = rows_of_day(bank.reopened().read(TURNOVER), TENTH)
+    assert all(str(TENTH) in file for file in one_day.inputFiles())
     bank.assert_equals_one_fill()
 
 
