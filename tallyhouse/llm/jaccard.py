@@ -18,7 +18,8 @@ The work is ordered so that each step sees fewer documents than the last, and no
    too many edits of its own thus reaches few of its crowd, or none.
 6. The rest are indexed with their one-deletion neighbourhoods. Lists hold families, not texts, so
    a great crowd of near copies is one entry. Each text visits the families that its allocation
-   finds, and is verified against their members within its reach, in tiles of bounded size.
+   finds, and is verified against their members within its reach, in tiles of bounded size. A
+   crowded family is met in rounds, and texts that earlier rounds have connected skip each other.
 """
 
 from __future__ import annotations
@@ -48,7 +49,11 @@ _SLICE_BYTES = 2 << 20
 # Each side of a tile holds about `tile_shingles`, in at most about this many texts.
 _TILE_TEXTS = 500
 _FAMILY = ["close", "anchor"]
-_TILE = [*_FAMILY, "visitor_part", "host_part"]
+# A family's hosts are met in two groups: its core, which is known to be connected, and the others.
+_GROUP = [*_FAMILY, "core"]
+_TILE = [*_GROUP, "visitor_part", "host_part"]
+# A crowded family shows this many hosts in the first round, and so many times more in each next.
+_FIRST_HOSTS, _ROUND_GROWTH = 32, 8
 
 
 def _signed(texts: DataFrame, similarity: Similarity, neighbours: bool) -> DataFrame:
@@ -148,7 +153,7 @@ def _tiled(visitors: DataFrame, hosts: DataFrame, tile: int) -> DataFrame:
 
     def line(side: Column, direction: Callable[[str], Column]) -> Column:
         # A family has a row for each size here, however many texts it has.
-        levels = Window.partitionBy(*_FAMILY).orderBy(direction("level"), direction("visits"))
+        levels = Window.partitionBy(*_GROUP).orderBy(direction("level"), direction("visits"))
         return F.sum(F.when(side, load)).over(levels)
 
     def part(own_side: Column, end: str) -> Column:
@@ -158,13 +163,13 @@ def _tiled(visitors: DataFrame, hosts: DataFrame, tile: int) -> DataFrame:
         return F.explode(F.when(own_side, own).otherwise(leading))
 
     lines = (
-        sides.groupBy(*_FAMILY, "level", "visits")
+        sides.groupBy(*_GROUP, "level", "visits")
         .agg(F.sum(F.greatest("size", F.lit(tile // _TILE_TEXTS))).alias("load"))
         .withColumns({"visitors_end": line(visits, F.desc), "hosts_end": line(~visits, F.asc)})
     )
     return (
         Lookup.of(lines.dropna())
-        .attach(sides, [*_FAMILY, "level", "visits"], "inner")
+        .attach(sides, [*_GROUP, "level", "visits"], "inner")
         .withColumn("visitor_part", part(visits, "visitors_end"))
         .withColumn("host_part", part(~visits, "hosts_end"))
         .select(*_TILE, "visits", "doc_id")
@@ -174,7 +179,7 @@ def _tiled(visitors: DataFrame, hosts: DataFrame, tile: int) -> DataFrame:
 def _verified(
     visitors: DataFrame, hosts: DataFrame, texts: DataFrame, similarity: Similarity, tile: int
 ) -> DataFrame:
-    """Compare each family's visitors with its hosts; both have `doc_id`, `size` and `reach`.
+    """Compare each group's visitors with its hosts; both have `doc_id`, `size` and `reach`.
 
     Each tile gives edges from `source` to `target` that connect what is linked, at most one per
     text.
@@ -196,6 +201,70 @@ def _verified(
     )
 
 
+def _unconnected(
+    visitors: DataFrame, hosts: DataFrame, edges: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Make the commonest component among a family's hosts its core, which its own texts skip."""
+    components = connected_components(edges).withColumnRenamed("node", "doc_id")
+    visitors, hosts = (
+        side.join(components, "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id")
+        )
+        for side in (visitors, hosts)
+    )
+    cores = Lookup.of(
+        hosts.groupBy(*_FAMILY, "component")
+        .count()
+        .groupBy(*_FAMILY)
+        .agg(F.max_by("component", "count").alias("commonest"))
+    )
+    in_core = F.col("component") == F.col("commonest")
+    visited = F.explode(F.when(in_core, F.lit([False])).otherwise(F.lit([False, True])))
+    return (
+        materialize(cores.attach(visitors, _FAMILY, "inner").withColumn("core", visited)),
+        materialize(cores.attach(hosts, _FAMILY, "inner").withColumn("core", in_core)),
+    )
+
+
+def _head_counts(visitors: DataFrame, hosts: DataFrame, keys: list[str]) -> DataFrame:
+    def counted(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*keys).agg(F.count("*").cast("double").alias(name))
+
+    return counted(visitors, "visitors").join(counted(hosts, "hosts"), keys)
+
+
+def _verified_in_rounds(
+    visitors: DataFrame,
+    hosts: DataFrame,
+    edges: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    tile: int,
+) -> DataFrame:
+    """Add to `edges` until each visitor has been compared with each host or is connected to it."""
+    pairs, turn = F.col("visitors") * F.col("hosts"), F.col("turn")
+    is_crowded = F.least("hosts", "visitors") > 2 * _FIRST_HOSTS
+    crowds = Lookup.of(_head_counts(visitors, hosts, _FAMILY).where(is_crowded))
+    drawn = F.zeroifnull(F.pmod(F.hash("doc_id"), F.col("hosts").cast("long")))
+    hosts = crowds.attach(hosts, _FAMILY).select(*hosts.columns, drawn.alias("turn"))
+
+    def with_round(edges: DataFrame, visitors: DataFrame, due: DataFrame) -> DataFrame:
+        return edges.union(_verified(visitors, due.drop("turn"), texts, similarity, tile))
+
+    met = _FIRST_HOSTS
+    sides = (side.withColumn("core", F.lit(False)) for side in (visitors, hosts.where(turn < met)))
+    edges = with_round(edges, *sides)
+    largest, crowd_visits = crowds.rows.agg(F.max("hosts"), F.sum("visitors")).first()
+    while met < (largest or 0):
+        edges = materialize(edges)
+        strangers, unmet = _unconnected(visitors, hosts.where(turn >= met), edges)
+        (left,) = _head_counts(strangers, unmet, _GROUP).agg(F.sum(pairs)).first()
+        # Once all that is left costs no more than the rounds so far, it is done in one.
+        met = largest if (left or 0) <= crowd_visits * met else met * _ROUND_GROWTH
+        edges = with_round(edges, strangers, unmet.where(turn < met))
+    return edges
+
+
 def _with_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that could link with another, each with the largest size that one could have.
 
@@ -328,7 +397,7 @@ def _edges(texts: DataFrame, signed: DataFrame, similarity: Similarity, tile: in
         .select("doc_id", "size")
         .join(_anchors(subsets), "doc_id", "left")
         .withColumn("anchor", F.coalesce("anchor", "doc_id"))
-        .withColumn("close", F.lit(True))
+        .withColumns({"close": F.lit(True), "core": F.lit(False)})
         .withColumn("reach", F.floor(F.col("size") * 100 / similarity.percent))
     )
     followers = anchored.where(F.col("anchor") != F.col("doc_id"))
@@ -352,7 +421,7 @@ def _edges(texts: DataFrame, signed: DataFrame, similarity: Similarity, tile: in
         return _allocated_visits(with_neighbours, similarity.percent)
 
     visitors = materialize_outcome(spark, visits).join(reaching.select("doc_id", "reach"), "doc_id")
-    return to_anchors.union(_verified(visitors, reaching, texts, similarity, tile))
+    return _verified_in_rounds(visitors, reaching, to_anchors, texts, similarity, tile)
 
 
 def _classes(documents: DataFrame, similarity: Similarity, tile: int) -> DataFrame:
@@ -399,7 +468,8 @@ def similarity_classes(
     Reads the integer `doc_id` and the whole `text`, and no other column. A text that is null or
     has no words has no shingles and links with nothing, not even its like. A pair exactly at the
     threshold links. Rows without an id take no part, and of rows that share an id the greatest
-    text counts. `tile_shingles` sizes the work of one task and does not change the result.
+    text counts. An empty table gives no rows. `tile_shingles` sizes the work of one task and does
+    not change the result.
     """
     spark = configure(documents.sparkSession)
     prefer_small_batches(spark)

@@ -67,19 +67,42 @@ def test_small_tiles_and_shuffled_lookups_lose_no_link(spark):
     assert_rows(classes, brute_force(texts, Similarity()))
 
 
-def test_copies_just_short_of_the_threshold_do_not_meet_their_whole_crowd(spark, monkeypatch):
-    generator, original = random.Random(0), prose("original", 100)
-    texts = [original, original[:84]]
-    for copy in range(800):
-        changed = generator.sample(range(len(original)), generator.randint(1, 4))
-        texts.append([f"x{copy}" if n in changed else word for n, word in enumerate(original)])
-    compared = spark.sparkContext.accumulator(0)
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """Counts the pairs of texts that are verified."""
+    pairs = spark.sparkContext.accumulator(0)
 
     def counting(tile, split, similarity):
-        compared.add(int(split * (len(tile) - split)))
+        pairs.add(int(split * (len(tile) - split)))
         return links_between(tile, split, similarity)
 
     monkeypatch.setattr(jaccard, "links_between", counting)
+    return pairs
+
+
+def crowd_with_shared_edits(size):
+    """Copies of a template with seven of 22 edits each, and a few that link with fewer or none."""
+    generator, template, texts = random.Random(size), prose("template", 400), []
+    for copy in range(size):
+        edits = generator.sample(range(10, 400, 18), 7 if copy > 3 else 14 + 2 * copy)
+        texts.append([f"edit{n}" if n in edits else word for n, word in enumerate(template)])
+    return texts
+
+
+def test_crowd_that_shares_its_edits_costs_linear_work(spark, compared):
+    texts = crowd_with_shared_edits(1000)
+    assert_rows(similarity_classes(documents(spark, texts)), brute_force(texts, Similarity()))
+    small = compared.value
+    similarity_classes(documents(spark, crowd_with_shared_edits(4000)))
+    assert small < 150 * len(texts) and compared.value - small <= 6 * small
+
+
+def test_copies_just_short_of_the_threshold_do_not_meet_their_whole_crowd(spark, compared):
+    generator, original = random.Random(0), prose("original", 100)
+    texts = [original, original[:84]]
+    for copy in range(800):
+        changed = generator.sample(range(len(original)), generator.randint(1, 4))
+        texts.append([f"x{copy}" if n in changed else word for n, word in enumerate(original)])
     classes = similarity_classes(documents(spark, texts), tile_shingles=2000)
     assert_rows(classes, brute_force(texts, Similarity()))
     assert compared.value < 15 * len(texts)
