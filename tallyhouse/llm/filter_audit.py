@@ -7,8 +7,9 @@ twice, however many orders there are: once for the masks, and once for the possi
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import permutations
+import json
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate, permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tallyhouse.scratch import materialize_measured
 
 # The report has a row for every step of every order: 35,280 for each part at this many filters.
 MAX_FILTERS = 7
+_STEPS = "array<struct<filter_order: string, step: int, own: long, applied: long>>"
 
 
 def _text() -> Column:
@@ -86,6 +88,14 @@ def mask_counts(flagged: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _steps(letters: Sequence[str]) -> Iterator[dict]:
+    """Each step of each order, with the bit of its `own` filter and of all `applied` so far."""
+    for order in map("".join, permutations(letters)):
+        bits = [1 << letters.index(letter) for letter in order]
+        for step, (own, applied) in enumerate(zip(bits, accumulate(bits)), 1):
+            yield {"filter_order": order, "step": step, "own": own, "applied": applied}
+
+
 def order_report(counts: DataFrame, letters: Sequence[str]) -> DataFrame:
     """From `mask_counts`, one row per `part`, `filter_order` and `step`, zeros included.
 
@@ -94,27 +104,18 @@ def order_report(counts: DataFrame, letters: Sequence[str]) -> DataFrame:
     its `unique_fails`, and the `good_lost` and `toxic_lost` among the removed. `shapley` is what
     the filter removes summed over all orders: its Shapley value times the number of orders.
     """
-    alphabet = "".join(letters)
-    if not len(set(alphabet)) == len(alphabet) == len(letters) <= MAX_FILTERS:
+    if len(letters) > MAX_FILTERS or sorted(letters) != sorted(set("".join(letters))):
         raise ValueError(f"name up to {MAX_FILTERS} filters, each by a letter of its own")
-    orders = F.split(F.lit("\0".join(map("".join, permutations(letters)))), "\0")
-
-    def letter(step: Column) -> Column:
-        return F.substring("filter_order", step, 1)
-
-    def bit(step: Column) -> Column:
-        return F.pow(2, F.instr(F.lit(alphabet), letter(step)) - 1).cast("long")
+    steps = F.from_json(F.lit(json.dumps(list(_steps(letters)))), _STEPS)
 
     def total(condition: Column, count: str = "documents") -> Column:
         return F.sum(F.when(condition, F.col(count)).otherwise(0))
 
-    step, mask, own, applied = map(F.col, ("step", "mask", "own", "applied"))
-    so_far = F.aggregate(F.sequence(F.lit(1), step), F.expr("0L"), lambda bits, n: bits + bit(n))
+    letter = F.substring("filter_order", F.col("step"), 1)
+    mask, own, applied = map(F.col, ("mask", "own", "applied"))
     fails, removed = mask.bitwiseAND(own) != 0, mask.bitwiseAND(applied) == own
     return (
-        counts.withColumn("filter_order", F.explode(orders))
-        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(len(letters)))))
-        .withColumns({"own": bit(step), "applied": so_far})
+        counts.select("*", F.inline(steps))
         .groupBy("part", "filter_order", "step")
         .agg(
             total(mask.bitwiseAND(applied) == 0).alias("kept"),
@@ -124,8 +125,8 @@ def order_report(counts: DataFrame, letters: Sequence[str]) -> DataFrame:
             total(removed, "good").alias("good_lost"),
             total(removed, "toxic").alias("toxic_lost"),
         )
-        .withColumn("shapley", F.sum("removed").over(Window.partitionBy("part", letter(step))))
-        .withColumn("filter", letter(step))
+        .withColumn("shapley", F.sum("removed").over(Window.partitionBy("part", letter)))
+        .withColumn("filter", letter)
     )
 
 
