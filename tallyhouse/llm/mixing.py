@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import join_by_id, one_per_id, word_count
@@ -28,7 +28,7 @@ from tallyhouse.scratch import materialize, materialize_outcome
 # Adds a `weight` to a table that has one row per `source`.
 Weighting = Callable[[DataFrame], DataFrame]
 
-# This many of the documents that are small enough for the gap before a target are offered it.
+# The gap before a target is offered to this many documents behind the one that straddles it.
 GAP_OFFERS = 256
 
 
@@ -95,11 +95,13 @@ def _queued(waiting: DataFrame, seed: int) -> DataFrame:
     """Add `queued`: the words of a document's `queue` up to and including it."""
     size, queued, order = F.col("size"), F.col("queued"), ["lot", "doc_id"]
     drawn = waiting.withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
-    shuffled = materialize(running(drawn, ["queue"], order, queued=Running(F.sum, size)))
+    words, documents = Running(F.sum, size), Running(F.sum, F.lit(1))
+    shuffled = materialize(running(drawn, ["queue"], order, queued=words, place=documents))
 
     last_epoch_words = F.floor("target") % F.col("source_size")
     behind, gap = queued > last_epoch_words, last_epoch_words - (queued - size)
-    gaps = Lookup.of(shuffled.where(behind & (gap > 0)).select("queue", gap.alias("gap")))
+    reach = (F.col("place") + GAP_OFFERS).alias("reach")
+    gaps = Lookup.of(shuffled.where(behind & (gap > 0)).select("queue", gap.alias("gap"), reach))
 
     def first_fit(so_far: Column, offer: Column) -> Column:
         room, chosen = so_far["room"] - offer["size"], F.array_append(so_far["at"], offer["queued"])
@@ -108,16 +110,14 @@ def _queued(waiting: DataFrame, seed: int) -> DataFrame:
     empty = F.struct(F.col("gap").alias("room"), F.array().cast("array<long>").alias("at"))
     offers = F.sort_array(F.collect_list(F.struct(queued, size)))
     fillers = Lookup.of(
-        gaps.attach(shuffled.where(behind), ["queue"], "inner", where=size <= F.col("gap"))
-        .withColumn("turn", F.row_number().over(Window.partitionBy("queue").orderBy(queued)))
-        .where(F.col("turn") <= GAP_OFFERS)
+        gaps.attach(shuffled.where(behind), ["queue"], "inner", where=F.expr("place <= reach"))
         .groupBy("queue", "gap")
         .agg(F.aggregate(offers, empty, first_fit).alias("filling"))
         .select("queue", F.explode("filling.at").alias("queued"), F.lit(True).alias("fills_gap"))
     )
     marked = fillers.attach(shuffled, ["queue", "queued"])
     tiered = marked.withColumn("waits", behind & F.isnull("fills_gap")).drop("queued", "fills_gap")
-    return running(tiered, ["queue"], ["waits", *order], queued=Running(F.sum, size))
+    return running(tiered, ["queue"], ["waits", *order], queued=words)
 
 
 def _plan(documents: DataFrame, recipe: Recipe) -> DataFrame:

@@ -89,7 +89,7 @@ def replayed_offsets(rows):
         while waiting[0][2] <= room:
             room -= waiting[0][2]
             ahead.append(waiting.pop(0))
-        for offer in [entry for entry in waiting if entry[2] <= room][:GAP_OFFERS]:
+        for offer in waiting[1 : 1 + GAP_OFFERS]:
             if offer[2] <= room:
                 room -= offer[2]
                 ahead.append(waiting.pop(waiting.index(offer)))
