@@ -25,6 +25,7 @@ The work is ordered so that each step sees fewer documents than the last, and no
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -201,16 +202,27 @@ def _verified(
     )
 
 
+def _with_component(rows: DataFrame, components: Lookup, node: str, name: str) -> DataFrame:
+    """Set the column `name` to the component of `node`. A node without edges is its own."""
+    labels = components.select(F.col("node").alias(node), F.col("component").alias("label"))
+    return labels.attach(rows, [node]).withColumn(name, F.coalesce("label", node)).drop("label")
+
+
+def _merged(components: Lookup, edges: DataFrame) -> Lookup:
+    """The components after further edges. The search sees each known component as one node."""
+    for end in ("source", "target"):
+        edges = _with_component(edges, components, end, end)
+    joined = Lookup.of(connected_components(edges.where("source <> target").distinct()))
+    known = _with_component(components.rows, joined, "component", "component")
+    return Lookup.of(known.union(components.attach(joined.rows, ["node"], "left_anti")))
+
+
 def _unconnected(
-    visitors: DataFrame, hosts: DataFrame, edges: DataFrame
+    visitors: DataFrame, hosts: DataFrame, components: Lookup
 ) -> tuple[DataFrame, DataFrame]:
     """Make the commonest component among a family's hosts its core, which its own texts skip."""
-    components = connected_components(edges).withColumnRenamed("node", "doc_id")
     visitors, hosts = (
-        side.join(components, "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id")
-        )
-        for side in (visitors, hosts)
+        _with_component(side, components, "doc_id", "component") for side in (visitors, hosts)
     )
     cores = Lookup.of(
         hosts.groupBy(*_FAMILY, "component")
@@ -241,28 +253,32 @@ def _verified_in_rounds(
     similarity: Similarity,
     tile: int,
 ) -> DataFrame:
-    """Add to `edges` until each visitor has been compared with each host or is connected to it."""
+    """The components, once `edges` or new links connect each visitor with all hosts they can."""
     pairs, turn = F.col("visitors") * F.col("hosts"), F.col("turn")
     is_crowded = F.least("hosts", "visitors") > 2 * _FIRST_HOSTS
     crowds = Lookup.of(_head_counts(visitors, hosts, _FAMILY).where(is_crowded))
     drawn = F.zeroifnull(F.pmod(F.hash("doc_id"), F.col("hosts").cast("long")))
     hosts = crowds.attach(hosts, _FAMILY).select(*hosts.columns, drawn.alias("turn"))
-
-    def with_round(edges: DataFrame, visitors: DataFrame, due: DataFrame) -> DataFrame:
-        return edges.union(_verified(visitors, due.drop("turn"), texts, similarity, tile))
+    verified = partial(_verified, texts=texts, similarity=similarity, tile=tile)
 
     met = _FIRST_HOSTS
-    sides = (side.withColumn("core", F.lit(False)) for side in (visitors, hosts.where(turn < met)))
-    edges = with_round(edges, *sides)
+    sides = (visitors, hosts.where(turn < met).drop("turn"))
+    edges = edges.union(verified(*(side.withColumn("core", F.lit(False)) for side in sides)))
+    if crowds.was_empty:
+        return connected_components(edges)
+    components = Lookup.of(connected_components(edges))
     largest, crowd_visits = crowds.rows.agg(F.max("hosts"), F.sum("visitors")).first()
-    while met < (largest or 0):
-        edges = materialize(edges)
-        strangers, unmet = _unconnected(visitors, hosts.where(turn >= met), edges)
+    while met < largest:
+        strangers, unmet = _unconnected(visitors, hosts.where(turn >= met), components)
         (left,) = _head_counts(strangers, unmet, _GROUP).agg(F.sum(pairs)).first()
+        if not left:
+            break
         # Once all that is left costs no more than the rounds so far, it is done in one.
-        met = largest if (left or 0) <= crowd_visits * met else met * _ROUND_GROWTH
-        edges = with_round(edges, strangers, unmet.where(turn < met))
-    return edges
+        met = largest if left <= crowd_visits * met else met * _ROUND_GROWTH
+        found = materialize(verified(strangers, unmet.where(turn < met).drop("turn")))
+        if not found.isEmpty():
+            components = _merged(components, found)
+    return components.rows
 
 
 def _with_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -387,8 +403,8 @@ def _allocated_visits(signed: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _edges(texts: DataFrame, signed: DataFrame, similarity: Similarity, tile: int) -> DataFrame:
-    """Edges between different texts that connect exactly those that a chain of links does."""
+def _linked(texts: DataFrame, signed: DataFrame, similarity: Similarity, tile: int) -> DataFrame:
+    """A `component` for each text with a link, as `node`: the same along any chain of links."""
     spark = texts.sparkSession
     oddness = (F.col("oddness") / F.col("size")).alias("oddness")
     subsets = signed.select("doc_id", oddness, F.explode("signatures").alias("signature"))
@@ -444,7 +460,7 @@ def _classes(documents: DataFrame, similarity: Similarity, tile: int) -> DataFra
         )
     )
     signed = materialize(_signed(texts, similarity, neighbours=False))
-    components = connected_components(_edges(texts, signed, similarity, tile))
+    components = _linked(texts, signed, similarity, tile)
     smallest = Lookup.of(components.groupBy("component").agg(F.min("node").alias("smallest")))
     labels = smallest.attach(components, ["component"]).withColumnRenamed("node", "doc_id")
     per_text = Lookup.of(

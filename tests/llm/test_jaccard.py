@@ -67,6 +67,19 @@ def test_small_tiles_and_shuffled_lookups_lose_no_link(spark):
     assert_rows(classes, brute_force(texts, Similarity()))
 
 
+def test_links_that_only_later_rounds_find_join_their_components(spark, monkeypatch):
+    texts, merges, merged = awkward_corpus(3), [], jaccard._merged
+
+    def counting(components, edges):
+        merges.append(edges.count())
+        return merged(components, edges)
+
+    monkeypatch.setattr(jaccard, "_FIRST_HOSTS", 1)
+    monkeypatch.setattr(jaccard, "_merged", counting)
+    assert_rows(similarity_classes(documents(spark, texts)), brute_force(texts, Similarity()))
+    assert merges
+
+
 @pytest.fixture
 def compared(spark, monkeypatch):
     """Counts the pairs of texts that are verified."""
