@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, materialize_measured, scratch_path, scratch_scope
 
 MAX_FILTER_BYTES = "spark.tallyhouse.maxFilterBytes"
 
@@ -28,6 +28,10 @@ _BLOCK_BYTES = 8 * len(_WORDS) + 40
 _BITS_PER_KEY, _FEWEST_BITS_PER_KEY = 16, 4
 
 
+def _most_blocks(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_FILTER_BYTES, str(64 << 20))) // _BLOCK_BYTES
+
+
 def _block(keys: Sequence[str], blocks: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(blocks))
 
@@ -52,9 +56,8 @@ class KeyFilter:
     @classmethod
     def of(cls, keys: DataFrame, count: int) -> KeyFilter | None:
         """A filter of up to `count` keys; None if it would be too full within its size limit."""
-        limit = int(keys.sparkSession.conf.get(MAX_FILTER_BYTES, str(64 << 20)))
-        count = max(count, 1)
-        blocks = min(math.ceil(count * _BITS_PER_KEY / _BLOCK_BITS), limit // _BLOCK_BYTES)
+        count, most = max(count, 1), _most_blocks(keys.sparkSession)
+        blocks = min(math.ceil(count * _BITS_PER_KEY / _BLOCK_BITS), most)
         if blocks * _BLOCK_BITS < count * _FEWEST_BITS_PER_KEY:
             return None
         words = keys.groupBy(_block(keys.columns, blocks).alias("_filter_block")).agg(
@@ -74,3 +77,35 @@ class KeyFilter:
         own_block = _block(keys, self.blocks) == F.col("_filter_block")
         all_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(keys).items())
         return rows.join(F.broadcast(self.words), reduce(and_, all_set, own_block), how)
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key may be in the one column of `keys`, stored. Here null matches null.
+
+    `rows` are never shuffled, however many keys there are. The keys are cut into ranges that each
+    fit one filter, and the filters are applied one after the other. A pass asks only for its own
+    range, so Parquet files stored in the order of the key are read about once in all; others once
+    per pass. One row per range is collected.
+    """
+    spark, (name,) = rows.sparkSession, keys.columns
+    key, path = F.col(name), scratch_path(spark, "sifted")
+    capacity = _most_blocks(spark) * _BLOCK_BITS // _BITS_PER_KEY
+    if not capacity:
+        raise ValueError(f"{MAX_FILTER_BYTES} leaves no room for a filter")
+    typed = keys.select(key.try_cast(rows.schema[name].dataType).alias(name))
+    with scratch_scope(spark):
+        distinct, measured = materialize_measured(typed.distinct(), count=F.count("*"))
+        if not measured["count"]:
+            return rows.limit(0)
+        passes = math.ceil(measured["count"] / capacity)
+        ranged = materialize(
+            distinct.repartitionByRange(passes, key).withColumn("_pass", F.spark_partition_id())
+        )
+        extents = ranged.groupBy("_pass").agg(
+            F.min(key), F.max(key), F.bool_or(key.isNull()), F.count("*")
+        )
+        for number, low, high, has_null, count in extents.collect():
+            within = rows.where(key.between(low, high) | (key.isNull() & has_null))
+            sieve = KeyFilter.of(ranged.where(F.col("_pass") == number).select(key), count)
+            materialize(sieve.passing(within, [name]) if sieve else within, f"{path}/{number}")
+    return spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)

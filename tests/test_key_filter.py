@@ -2,9 +2,10 @@
 
 import pytest
 
-from tallyhouse.operators.bloom import MAX_FILTER_BYTES, KeyFilter
+from tallyhouse.operators.bloom import MAX_FILTER_BYTES, KeyFilter, sift
 from tallyhouse.operators.lookup import Lookup
-from tests.support import assert_same, rows_of, settings, shuffled_rows
+from tallyhouse.scratch import materialize
+from tests.support import assert_same, plan_metrics, rows_of, settings, shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -53,3 +54,39 @@ def test_filter_keeps_to_its_size_limit_or_is_left_out(spark):
 
 def test_filter_of_no_keys_passes_nothing(spark):
     assert KeyFilter.of(spark.range(0), 0).passing(spark.range(9), ["id"]).count() == 0
+
+
+def test_keys_beyond_one_filter_are_sifted_in_passes_that_share_one_read(spark, monkeypatch):
+    rows = materialize(spark.range(0, FACTS, 1, 30).selectExpr("id", "id % 7 AS amount"))
+    passing, read, shuffled = KeyFilter.passing, [], []
+
+    def watched(sieve, within, keys):
+        passed = passing(sieve, within, keys)
+        read.append(sum(plan_metrics(within, "Scan", "numOutputRows")))
+        shuffled.append(shuffled_rows(passed))
+        return passed
+
+    monkeypatch.setattr(KeyFilter, "passing", watched)
+    with settings(spark, {MAX_FILTER_BYTES: "4000"}):
+        assert KeyFilter.of(spark.range(0, FACTS, 10), FACTS // 10) is None
+        found = rows_of(sift(rows, spark.range(0, FACTS, 10)))
+    assert_same([row for row in found if row[0] % 10 == 0], rows_of(rows.where("id % 10 = 0")))
+    assert len(found) < FACTS // 10 + FACTS // 200
+    assert shuffled == [0] * 5 and FACTS <= sum(read) < 1.2 * FACTS
+
+
+@pytest.mark.parametrize("kind", ["BIGINT", "STRING"])
+def test_sifting_keeps_null_busy_and_differently_typed_keys(spark, kind):
+    facts = facts_and_table(spark)[0].selectExpr(f"CAST(account AS {kind}) AS account", "amount")
+    wanted = "account IS NULL OR CAST(account AS INT) % 20 IN (0, -1)"
+    keys = facts.where(wanted).selectExpr("CAST(account AS INT) AS account")
+    with settings(spark, {MAX_FILTER_BYTES: "4000"}):
+        assert_same(rows_of(sift(facts, keys).where(wanted)), rows_of(facts.where(wanted)))
+
+
+def test_sifting_by_no_keys_or_only_null(spark):
+    rows = spark.range(3).selectExpr("nullif(id, 1) AS id")
+    assert rows_of(sift(rows, spark.range(0))) == []
+    assert rows_of(sift(rows, rows.where("id IS NULL"))) == [(None,)]
+    with settings(spark, {MAX_FILTER_BYTES: "0"}), pytest.raises(ValueError, match="no room"):
+        sift(rows, rows)
