@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.bloom import sift
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.ordering import BEFORE
 
@@ -66,16 +67,18 @@ def possible_repeats(
 ) -> DataFrame:
     """The rows that the filter cannot clear. All rows whose text occurs again are among them.
 
-    Both tables have the same `count` rows and their `fingerprint`; the second is the cheaper one to
-    read. Fewer `counters_per_text` make the filter smaller and let more unique texts through.
+    Both tables have the same `count` rows with their `doc_id` and `fingerprint`; the second is the
+    cheaper one to read. Fewer `counters_per_text` make the filter smaller and let more unique texts
+    through. A filter too large to broadcast is probed by the fingerprints alone, and the texts are
+    then sifted by the suspects' ids, so that no text is shuffled here at any size.
     """
     counters = _counters(max(1, math.ceil(count * counters_per_text / _BLOCK_COUNTERS)))
     raised = fingerprints.withColumns(counters).select(*counters)
     crowded = Lookup.of(_merged(raised.mapInArrow(_sketch, "block long, once long, twice long")))
     all_at_two = F.col("twice").bitwiseAND(F.col("pattern")) == F.col("pattern")
-    probing = texts.withColumns(counters)
+    probing = (texts if crowded.is_small else fingerprints).withColumns(counters)
     suspects = crowded.attach(probing, ["block"], "left_semi", where=all_at_two, sized_by=raised)
-    return suspects.drop(*counters)
+    return suspects.drop(*counters) if crowded.is_small else sift(texts, suspects.select("doc_id"))
 
 
 def first_ids(suspects: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ from tallyhouse.llm import filter_audit, queries
 from tallyhouse.llm.expected_sql import FILTER_INTERACTIONS_SQL
 from tallyhouse.llm.filter_audit import audit_filters, flag_documents, standard_filters
 from tallyhouse.llm.repeats import fingerprint, possible_repeats
+from tallyhouse.operators import bloom
+from tallyhouse.scratch import materialize
 from tests.llm.support import prose, with_clutter
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of, settings, shuffled_rows
 
 DOCUMENTS = "doc_id long, text string, lang string"
 LABELS = "doc_id long, quality int, toxic int"
@@ -103,6 +105,25 @@ def test_merged_sketches_keep_all_repeats_and_clear_nearly_all_else(spark):
     assert len(suspects) < 300 + 0.005 * 20_000
 
 
+def test_no_text_is_shuffled_when_the_filter_outgrows_a_broadcast(spark, as_if_large, monkeypatch):
+    content = "CAST(CASE WHEN id % 3 = 0 THEN -1 ELSE id % 8700 END AS STRING) AS text"
+    texts = spark.range(0, 9_000, 1, 7).selectExpr("nullif(id, 1) AS doc_id", content)
+    texts, shuffled = texts.withColumn("fingerprint", fingerprint(F.col("text"))), []
+
+    def watched(rows, path=None):
+        if "text" in rows.columns:
+            shuffled.append(shuffled_rows(rows))
+        return materialize(rows, path)
+
+    monkeypatch.setattr(bloom, "materialize", watched)
+    with settings(spark, {bloom.MAX_FILTER_BYTES: "4000"}):
+        suspects = possible_repeats(texts, texts.drop("text"), 9_000)
+    copies = Counter(text for _, text, _ in rows_of(texts))
+    repeated = {row for row in rows_of(texts) if copies[row[1]] > 1}
+    assert repeated <= set(rows_of(suspects)) and suspects.count() < len(repeated) + 0.01 * 9_000
+    assert shuffled == [0, 0, 0] and shuffled_rows(suspects) == 0
+
+
 def test_empty_tables(spark):
     no_labels, row = frame(spark, LABELS, []), (1, "short", "en")
     for rows in ([], [row]):
