@@ -2,7 +2,8 @@
 
 A model's compiled character map is a double-array trie over UTF-8, followed by the replacements.
 All characters of the batch walk the trie at once. From left to right the longest rule that matches
-is applied, and a character that starts no rule stands for itself.
+is applied, and a character that starts no rule stands for itself. So does a user-defined piece,
+which goes before any rule.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import numpy as np
 
 from tallyhouse.llm.batches import offsets_of, ranges, rows_of
 from tallyhouse.llm.piece_model import PieceModel
+from tallyhouse.llm.reserved_pieces import ReservedPieces, leftmost
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _SPACE, _MARK = ord(" "), ord(SPACE_MARK)
@@ -51,19 +53,10 @@ def _child_offsets(units: np.ndarray) -> np.ndarray:
     return units >> 10 << np.where(units & _WIDE, 8, 0)
 
 
-def _leftmost(firsts: np.ndarray, stops: np.ndarray, characters: int) -> np.ndarray:
-    """Whether a scan from the left stops at each character, given the rules' extents."""
-    visited, reached = np.ones(characters, bool), 0
-    several = stops - firsts > 1
-    for first, stop in zip(firsts[several].tolist(), stops[several].tolist()):
-        if first >= reached:
-            visited[first + 1 : stop], reached = False, stop
-    return visited
-
-
 class Normalizer:
     def __init__(self, model: PieceModel) -> None:
         self._adds_space, self._trims_spaces = model["adds_space"], model["trims_spaces"]
+        self._reserved = ReservedPieces(model)
         compiled = model["character_map"]
         trie_end = 4 + int.from_bytes(compiled[:4], "little")
         trie = np.frombuffer(compiled[4:trie_end], "<u4").astype(np.int64)
@@ -112,17 +105,22 @@ class Normalizer:
         tried = np.flatnonzero(self._opens_rule[data[starts]])
         limits = offsets[np.searchsorted(bounds, tried, "right")]
         sizes, outputs = self._longest_rules(data, starts[tried], limits)
-        if not sizes.any():
+        kept = self._reserved.longest(points, bounds)
+        if not sizes.any() and not len(kept.ids):
             return Aligned(points, starts, bounds, offsets[1:]), starts, starts[points != _SPACE]
 
         ruled, sizes, outputs = tried[sizes > 0], sizes[sizes > 0], outputs[sizes > 0]
-        visited = _leftmost(ruled, np.searchsorted(starts, starts[ruled] + sizes), len(points))
+        stops = np.arange(len(points)) + 1
+        stops[ruled] = np.searchsorted(starts, starts[ruled] + sizes)
+        stops[kept.firsts] = kept.stops
+        visited = leftmost(np.arange(len(points)), stops, len(points))
         firsts = np.searchsorted(self._output_starts, outputs)
         # Each character becomes a run of this pool: itself, or the output of its rule.
         pool = np.concatenate((points, self._outputs))
         sources, lengths = np.arange(len(points)), np.ones(len(points), np.int64)
         sources[ruled] = len(points) + firsts
         lengths[ruled] = self._output_ends[np.searchsorted(self._output_ends, firsts)] - firsts
+        sources[kept.firsts], lengths[kept.firsts] = kept.firsts, kept.stops - kept.firsts
         lengths *= visited
         mapped, origins = pool[ranges(sources, lengths)], np.repeat(starts, lengths)
         text = Aligned(mapped, origins, offsets_of(lengths)[bounds], offsets[1:])

@@ -2,7 +2,7 @@
 
 Neighbours are merged one pair at a time, best score first and leftmost among equals. No piece can
 bridge two characters that stand side by side in none, so texts are cut there, and each distinct
-chunk is merged once.
+chunk is merged once. A user-defined piece is cut out whole and merges with nothing.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import numpy as np
 from tallyhouse.llm.alignment import code_points
 from tallyhouse.llm.batches import bytes_of, cut_bytes, look_up, ranges
 from tallyhouse.llm.piece_model import NORMAL, UNKNOWN, PieceModel
+from tallyhouse.llm.reserved_pieces import ReservedPieces
 
 # Stands for a character that has been merged into the piece before it, and for no piece at all.
 _NONE = -1
@@ -45,6 +46,7 @@ class Merger:
         self._pairs = np.sort(np.fromiter(self._merges, np.int64))
         self._merged = np.fromiter(map(self._merges.get, self._pairs.tolist()), np.int32)
         self._scores = np.array([*model["scores"], -np.inf], np.float32)
+        self._reserved = ReservedPieces(model)
 
         # A collision in this table only leaves a chunk longer than it had to be.
         self._bridged = np.zeros(1 << _PAIR_BITS, bool)
@@ -55,7 +57,8 @@ class Merger:
         """The id of each piece of the texts between `bounds`, and the place where it starts."""
         is_cut = np.ones(len(points) + 1, bool)
         is_cut[1:-1] = ~self._bridged[_pair_slots(points)]
-        is_cut[bounds] = True
+        reserved = self._reserved.taken(points, bounds)
+        is_cut[bounds] = is_cut[reserved.firsts] = is_cut[reserved.stops] = True
         chunks = cut_bytes(points, np.flatnonzero(is_cut)).dictionary_encode()
         data, offsets = bytes_of(chunks.dictionary)
         firsts, lengths = offsets[:-1] // points.itemsize, np.diff(offsets) // points.itemsize
@@ -66,6 +69,8 @@ class Merger:
             symbols[first:stop] = self._merged_long(symbols[first:stop].tolist())
         chosen = chunks.indices.to_numpy()
         symbols = symbols[ranges(firsts[chosen], lengths[chosen])]
+        symbols[ranges(reserved.firsts, reserved.stops - reserved.firsts)] = _NONE
+        symbols[reserved.firsts] = reserved.ids
         starts = np.flatnonzero(symbols != _NONE)
         return symbols[starts], starts
 

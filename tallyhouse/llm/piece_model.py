@@ -9,7 +9,7 @@ from pathlib import Path
 from typing import TypedDict
 
 # Kinds of pieces and of models, as the file format numbers them.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 _UNIGRAM, _BPE = 1, 2
 
 # The format's field numbers, by message.
@@ -63,10 +63,11 @@ def read_model(path: str) -> PieceModel:
     kinds = [piece.get("kind", NORMAL) for piece in pieces]
     texts = [piece["text"].decode() for piece in pieces]
     normal = {text for text, kind in zip(texts, kinds) if kind == NORMAL}
+    reserved = {text for text, kind in zip(texts, kinds) if kind == USER_DEFINED}
     unsupported = {
         "is not a byte-pair model": trainer.get("model_type", _UNIGRAM) != _BPE,
-        "has user-defined or unused pieces": set(kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE},
-        "merges characters that are no pieces": set("".join(normal)) - normal,
+        "has unused pieces": set(kinds) - {NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE},
+        "merges characters that are no pieces": set("".join(normal)) - normal - reserved,
         "marks the ends of words": trainer.get("space_as_suffix"),
         "leaves spaces unmarked": not normalizer.get("escapes_spaces", True),
         "rewrites decoded text": settings("denormalizer", _NORMALIZER).get("character_map"),

@@ -119,7 +119,8 @@ def encode_pieces(rows: DataFrame, model_file: str, text: str = "text") -> DataF
 
     Piece i stands for the bytes from `offsets[i]` up to `offsets[i + 1]` of the original text in
     UTF-8. Where several pieces come from one character, the last has its bytes and the others none.
-    No begin or end id is added, and a special string inside a text is ordinary text.
+    No begin or end id is added, and a control string inside a text is ordinary text. A piece that
+    the model lists as user-defined always stays whole: the leftmost, and of those the longest.
 
     A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. A very long text
     is encoded whole, in a batch of its own. Merges of equal score go from left to right. Rows are

@@ -79,6 +79,28 @@ def test_any_ids_decode_as_in_the_package(spark, tmp_path, settings):
     assert [text for _, text in rows_of(found)] == [processor.decode(ids) for ids in lists]
 
 
+# Made-up user-defined pieces: nested, overlapping, with spaces, and some that a rule would map.
+RESERVED = ["<P>", "<P>>", "P><", "<M>", "<|ﬁll|>", "▁<S>", "a b", " <x", "\n", "e", "▁the", "ｶ"]
+
+
+def with_reserved_pieces(path):
+    model = ModelProto.FromString(Path(path).read_bytes())
+    known = {piece.piece: piece for piece in model.pieces}
+    for text in RESERVED:
+        piece = known[text] if text in known else model.pieces.add(piece=text)
+        piece.type = ModelProto.SentencePiece.USER_DEFINED
+    Path(path).write_bytes(model.SerializeToString())
+    return path
+
+
+@pytest.mark.parametrize("settings", SETTINGS, ids=str)
+def test_user_defined_pieces_stay_whole_as_in_the_package(spark, tmp_path, settings):
+    generator, pool = random.Random(2), [*FRAGMENTS, *RESERVED * 2, "<", "P", ">", "<P", "<S>"]
+    texts = ["".join(generator.choices(pool, k=n % 12)) for n in range(4000)]
+    model = with_reserved_pieces(edited_model(tmp_path, **settings))
+    assert_encodes_like_the_package(spark, model, [*texts, None, "<P", ">", "<P>" * 20_000])
+
+
 def test_spans_point_into_the_text_before_normalisation(spark, tmp_path):
     model, text = edited_model(tmp_path, "nmt_nfkc", trims_spaces=True), "  ﬁve   ｃａｔｓ "
     ((_, _, pieces),) = rows_of(encode_pieces(documents(spark, [text]), model))
