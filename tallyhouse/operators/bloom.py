@@ -16,6 +16,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.compare import join_null_safe
 from tallyhouse.scratch import materialize, materialize_measured, scratch_path, scratch_scope
 
 MAX_FILTER_BYTES = "spark.tallyhouse.maxFilterBytes"
@@ -26,6 +27,8 @@ _BLOCK_BITS = 64 * len(_WORDS)
 _BLOCK_BYTES = 8 * len(_WORDS) + 40
 # These let through about one in a thousand and one in three of the keys that were never added.
 _BITS_PER_KEY, _FEWEST_BITS_PER_KEY = 16, 4
+# The steps of a plan that never make one row out of several.
+_ROW_BY_ROW = {"Project", "Filter", "SubqueryAlias", "Repartition", "RepartitionByExpression"}
 
 
 def _most_blocks(spark: SparkSession) -> int:
@@ -79,33 +82,47 @@ class KeyFilter:
         return rows.join(F.broadcast(self.words), reduce(and_, all_set, own_block), how)
 
 
+def _comes_from_files(rows: DataFrame) -> bool:
+    """Whether each row stems from one file, and from the same one whenever it is computed."""
+    plan = source = rows._jdf.queryExecution().analyzed()
+    while source.nodeName() in _ROW_BY_ROW:
+        source = source.child()
+    is_scan = source.nodeName() == "LogicalRelation" and plan.metadataOutput().nonEmpty()
+    return is_scan and plan.deterministic()
+
+
 def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key may be in the one column of `keys`, stored. Here null matches null.
 
-    `rows` are never shuffled, however many keys there are. The keys are cut into ranges that each
-    fit one filter, and the filters are applied one after the other. A pass asks only for its own
-    range, so Parquet files stored in the order of the key are read about once in all; others once
-    per pass. One row per range is collected.
+    However many keys there are and in whatever order they lie, whole rows are read once and never
+    shuffled. The key column alone tells which wanted keys each file holds. The files are then dealt
+    into passes whose keys fit one filter, and a pass opens only its own files. A file with more
+    wanted keys than any filter holds is let through whole.
+
+    Rows that do not come straight from files are stored first. One row per pass is collected.
     """
     spark, (name,) = rows.sparkSession, keys.columns
     key, path = F.col(name), scratch_path(spark, "sifted")
     capacity = _most_blocks(spark) * _BLOCK_BITS // _BITS_PER_KEY
     if not capacity:
         raise ValueError(f"{MAX_FILTER_BYTES} leaves no room for a filter")
-    typed = keys.select(key.try_cast(rows.schema[name].dataType).alias(name))
+    typed = keys.select(key.try_cast(rows.schema[name].dataType).alias(name)).distinct()
     with scratch_scope(spark):
-        distinct, measured = materialize_measured(typed.distinct(), count=F.count("*"))
+        stored = rows if _comes_from_files(rows) else materialize(rows)
+        file = F.xxhash64(stored.metadataColumn("_metadata")["file_path"])
+        held = stored.select(file.alias("_file"), key).distinct()
+        wanted, measured = materialize_measured(
+            join_null_safe(held, typed, [name], "left_semi"), count=F.count("*")
+        )
         if not measured["count"]:
             return rows.limit(0)
         passes = math.ceil(measured["count"] / capacity)
-        ranged = materialize(
-            distinct.repartitionByRange(passes, key).withColumn("_pass", F.spark_partition_id())
-        )
-        extents = ranged.groupBy("_pass").agg(
-            F.min(key), F.max(key), F.bool_or(key.isNull()), F.count("*")
+        dealt = materialize(
+            wanted.repartitionByRange(passes, "_file").withColumn("_pass", F.spark_partition_id())
         )
-        for number, low, high, has_null, count in extents.collect():
-            within = rows.where(key.between(low, high) | (key.isNull() & has_null))
-            sieve = KeyFilter.of(ranged.where(F.col("_pass") == number).select(key), count)
+        extents = dealt.groupBy("_pass").agg(F.min("_file"), F.max("_file"), F.count("*"))
+        for number, low, high, count in extents.collect():
+            within = stored.where(file.between(low, high))
+            sieve = KeyFilter.of(dealt.where(F.col("_pass") == number).select(key), count)
             materialize(sieve.passing(within, [name]) if sieve else within, f"{path}/{number}")
     return spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)

@@ -102,6 +102,17 @@ class Lookup:
         joined = self._shuffled(sieve.passing(facts, keys), keys, how, where, sized_by)
         return joined.union(sieve.failing(facts, keys)) if how == "left_anti" else joined
 
+    def screen(self, facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Part `facts` into those to `attach` and others that are certain to have no match.
+
+        Where matches are rare, this spares a left join most of its shuffle, for one more read of
+        `facts`. Nothing is set aside for a table that is broadcast or has no Bloom filter.
+        """
+        sieve = None if self.is_small else self._key_filter(facts, keys)
+        if sieve is None:
+            return facts, facts.limit(0)
+        return sieve.passing(facts, keys), sieve.failing(facts, keys)
+
     def _key_filter(self, facts: DataFrame, keys: Sequence[str]) -> KeyFilter | None:
         own_keys = self.rows.select(*keys)
         # Equal values of different types hash differently.

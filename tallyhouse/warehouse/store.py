@@ -295,7 +295,8 @@ class Warehouse:
 
         In the other rows these columns keep their values, unless `unmatched` gives new ones. If
         they keep them and no row changes its partition, only the partitions with a match are
-        rewritten. Finding those reads just the keys.
+        rewritten. Finding those reads just the keys, and their rows that cannot match are copied by
+        the tasks that read them, without a shuffle.
         """
         changes = Lookup.of(source.dropna(subset=list(keys)).withColumn("_matched", F.lit(True)))
         counts = changes.rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
@@ -316,7 +317,11 @@ class Warehouse:
             self.replace(table, updated(stored))
         else:
             touched = self.read_partitions_of(table, changes.select(*keys).matching(stored))
-            self.replace_partitions(table, updated(touched), regroup=not changes.is_small)
+            candidates, kept = changes.screen(touched, keys)
+            changed = table.conform(updated(candidates))
+            if not changes.is_small:
+                changed = changed.hint("rebalance", *table.partition_by)
+            self.replace_partitions(table, kept.unionByName(changed), regroup=False)
 
     def partitions(self, table: Table) -> list[Partition]:
         """The values of the stored partitions as text, from the catalog alone."""

@@ -1,10 +1,12 @@
 """The Bloom filter before large lookups: the same rows, and few of them shuffled."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.bloom import MAX_FILTER_BYTES, KeyFilter, sift
-from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.lookup import MAX_BROADCAST_BYTES, Lookup
 from tallyhouse.scratch import materialize
+from tallyhouse.tables import BIGINT, Table, layout
 from tests.support import assert_same, plan_metrics, rows_of, settings, shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -56,8 +58,43 @@ def test_filter_of_no_keys_passes_nothing(spark):
     assert KeyFilter.of(spark.range(0), 0).passing(spark.range(9), ["id"]).count() == 0
 
 
-def test_keys_beyond_one_filter_are_sifted_in_passes_that_share_one_read(spark, monkeypatch):
-    rows = materialize(spark.range(0, FACTS, 1, 30).selectExpr("id", "id % 7 AS amount"))
+def test_screening_sets_aside_nearly_all_unmatched_facts_and_no_other(spark):
+    facts, table = facts_and_table(spark)
+    keys = ["account", "side"]
+    candidates, others = Lookup.of(table).screen(facts, keys)
+    assert_same(rows_of(candidates.union(others)), rows_of(facts))
+    assert others.join(table, keys, "left_semi").count() == 0
+    assert candidates.join(table, keys, "left_anti").count() <= FACTS // 200
+
+
+def test_screening_by_a_broadcast_table_reads_the_facts_once(spark):
+    facts, table = facts_and_table(spark)
+    with settings(spark, {MAX_BROADCAST_BYTES: "1000000"}):
+        candidates, others = Lookup.of(table).screen(facts, ["account"])
+    assert plan_metrics(candidates.union(others), "Range", "numOutputRows") == [FACTS]
+
+
+def test_large_update_shuffles_little_more_than_the_rows_it_changes(spark, warehouse, monkeypatch):
+    table = Table("dm", "amounts", layout(id=BIGINT, amount=BIGINT, day=BIGINT), ("day",))
+    rows = spark.range(FACTS).selectExpr("nullif(id, 3) AS id", "id AS amount", "id % 3 AS day")
+    source = spark.range(0, FACTS, 150).selectExpr("id", "-id AS corrected")
+    warehouse.replace(table, rows)
+    write, shuffled = warehouse.replace_partitions, []
+
+    def watched(table, written, **options):
+        shuffled.append(shuffled_rows(written))
+        return write(table, written, **options)
+
+    monkeypatch.setattr(warehouse, "replace_partitions", watched)
+    warehouse.update_from(table, source, ["id"], {"amount": F.col("corrected")})
+    expected = rows.selectExpr("id", "if(id % 150 = 0, -id, amount)", "day")
+    assert_same(rows_of(warehouse.read(table)), rows_of(expected))
+    assert 0 < sum(shuffled) <= 3 * source.count() + FACTS // 200
+
+
+@pytest.mark.parametrize("key", ["id", f"id * 7919 % {FACTS}"], ids=["ordered", "scattered"])
+def test_keys_beyond_one_filter_are_sifted_in_passes_that_share_one_read(spark, monkeypatch, key):
+    rows = materialize(spark.range(0, FACTS, 1, 30).selectExpr(f"{key} AS id", "id % 7 AS amount"))
     passing, read, shuffled = KeyFilter.passing, [], []
 
     def watched(sieve, within, keys):
@@ -72,7 +109,29 @@ def test_keys_beyond_one_filter_are_sifted_in_passes_that_share_one_read(spark,
         found = rows_of(sift(rows, spark.range(0, FACTS, 10)))
     assert_same([row for row in found if row[0] % 10 == 0], rows_of(rows.where("id % 10 = 0")))
     assert len(found) < FACTS // 10 + FACTS // 200
-    assert shuffled == [0] * 5 and FACTS <= sum(read) < 1.2 * FACTS
+    assert shuffled == [0] * 5 and sum(read) == FACTS
+
+
+@pytest.mark.parametrize("merged", [False, True])
+def test_sifting_copies_only_rows_that_have_no_file_of_their_own(
+    spark, tmp_path, monkeypatch, merged
+):
+    folder = str(tmp_path / "odd name 100%")
+    repeated = spark.range(0, 6000, 1, 3).selectExpr("id % 2000 AS id", "id % 2 AS side")
+    repeated.withColumn("_metadata", F.lit("clutter")).write.parquet(folder, partitionBy="side")
+    rows = spark.read.parquet(folder).repartition(2).where("id > 5").withColumn("more", F.lit(1))
+    rows = rows.distinct() if merged else rows
+    passing, in_place = KeyFilter.passing, set()
+
+    def watched(sieve, within, keys):
+        in_place.add(set(within.inputFiles()) == set(rows.inputFiles()))
+        return passing(sieve, within, keys)
+
+    monkeypatch.setattr(KeyFilter, "passing", watched)
+    with settings(spark, {MAX_FILTER_BYTES: "4000"}):
+        found = sift(rows, spark.range(0, 2000, 3))
+    assert found.columns == rows.columns and in_place == {not merged}
+    assert_same(rows_of(found.where("id % 3 = 0")), rows_of(rows.where("id % 3 = 0")))
 
 
 @pytest.mark.parametrize("kind", ["BIGINT", "STRING"])
