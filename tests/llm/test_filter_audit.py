@@ -105,10 +105,14 @@ def test_merged_sketches_keep_all_repeats_and_clear_nearly_all_else(spark):
     assert len(suspects) < 300 + 0.005 * 20_000
 
 
-def test_no_text_is_shuffled_when_the_filter_outgrows_a_broadcast(spark, as_if_large, monkeypatch):
+@pytest.mark.parametrize("stored", [False, True])
+def test_no_text_is_shuffled_when_the_filter_outgrows_a_broadcast(
+    spark, as_if_large, monkeypatch, stored
+):
     content = "CAST(CASE WHEN id % 3 = 0 THEN -1 ELSE id % 8700 END AS STRING) AS text"
     texts = spark.range(0, 9_000, 1, 7).selectExpr("nullif(id, 1) AS doc_id", content)
     texts, shuffled = texts.withColumn("fingerprint", fingerprint(F.col("text"))), []
+    texts, copies_made = (materialize(texts), 0) if stored else (texts, 1)
 
     def watched(rows, path=None):
         if "text" in rows.columns:
@@ -121,7 +125,7 @@ def test_no_text_is_shuffled_when_the_filter_outgrows_a_broadcast(spark, as_if_l
     copies = Counter(text for _, text, _ in rows_of(texts))
     repeated = {row for row in rows_of(texts) if copies[row[1]] > 1}
     assert repeated <= set(rows_of(suspects)) and suspects.count() < len(repeated) + 0.01 * 9_000
-    assert shuffled == [0, 0, 0] and shuffled_rows(suspects) == 0
+    assert shuffled == [0] * (copies_made + 3) and shuffled_rows(suspects) == 0
 
 
 def test_empty_tables(spark):
