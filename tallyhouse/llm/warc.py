@@ -4,6 +4,9 @@ The ARC files are read twice. The first pass yields only digests, from which Spa
 capture of each repeated payload that is stored in full. The second writes that one as a response
 and the others as revisits of it. Identifiers are derived from the records, so a repeated task or
 run writes the same ones. Files go through Spark's own readers and commit protocol.
+
+When the repeated payloads are too many to broadcast, a Bloom filter of their digests picks the
+captures that must be shuffled, and a third pass writes all others where they are read.
 """
 
 from __future__ import annotations
@@ -211,12 +214,14 @@ def convert_arc_to_warc(
         .where(F.col("max(place)") == 2)
         .select("payload_digest", "original")
     )
+    whole = _map_rows(arc_files, _captures, f"{_CAPTURE_FACTS}, {_CAPTURE_CONTENT}").where(readable)
+    suspects, unique = originals.screen(whole, ["payload_digest"])
     captures = originals.attach(
-        _map_rows(arc_files, _captures, f"{_CAPTURE_FACTS}, {_CAPTURE_CONTENT}").where(readable),
+        suspects,
         ["payload_digest"],
         where=F.col("record_id") != F.col("original.record_id"),
         sized_by=index,
-    )
+    ).unionByName(unique, allowMissingColumns=True)
     members = _map_rows(captures, lambda rows: _members(rows, compression_level), "member binary")
     write_members(members, folder, ".warc.gz")
     return index.where(~readable).select("path", "offset", "fault")

@@ -9,10 +9,11 @@ import zlib
 
 import pytest
 
+from tallyhouse.llm import warc
 from tallyhouse.llm.arc import STREAM_ERRORS, Fault, opened, parse_arc
 from tallyhouse.llm.warc import archive_files, convert_arc_to_warc, read_warc, resolve_revisits
 from tests.llm.support import with_clutter
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, shuffled_rows
 
 FILES = "path string, content binary"
 HEAD = b"HTTP/1.0 200 OK\r\nServer: x\r\n\r\n"
@@ -97,6 +98,25 @@ def test_repeated_payloads_revisit_the_earliest_capture(spark, tmp_path):
     assert revisits == [(stored["c"].record_id, digest(b"same"), None)] * 52
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_unique_payloads_stay_in_their_task_when_the_repeated_ones_outgrow_a_broadcast(
+    spark, tmp_path, monkeypatch
+):
+    payloads = [b"page %d" % (n % 1990) for n in range(2000)]
+    arc_file = b"".join(record("http://a.example/", HEAD + payload) for payload in payloads)
+    write, shuffled = warc.write_members, []
+
+    def watched(members, *place):
+        shuffled.append(shuffled_rows(members))
+        write(members, *place)
+
+    monkeypatch.setattr(warc, "write_members", watched)
+    _, records = converted(spark, tmp_path / "out", [("a.arc", arc_file)])
+    expected = zip(["response"] * 1990 + ["revisit"] * 10, map(digest, payloads))
+    assert_rows(records.select("record_type", "payload_digest"), expected)
+    assert 30 <= sum(shuffled) < 40
+
+
 def test_files_hold_one_well_formed_record_per_gzip_member(spark, tmp_path):
     arc_file = record("http://a.example/x y", HEAD + b"page") + record("dns:a.example", b"1.2.3.4")
     runs = []
