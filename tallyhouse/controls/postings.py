@@ -55,13 +55,34 @@ def repeats(postings: DataFrame) -> DataFrame:
     )
 
 
+def _doubtful_legs(legs: DataFrame, versions: DataFrame) -> DataFrame:
+    """Leave out accounts with a version that holds from their first leg to their last.
+
+    A few of them may stay. Only one row per account is shuffled to tell, and no leg.
+    """
+    extents = legs.groupBy("account_rk").agg(
+        F.min("oper_date").alias("first_date"),
+        F.max("oper_date").alias("last_date"),
+        F.every(F.isnotnull("oper_date")).alias("dated"),
+    )
+    covers = valid_on(F.col("first_date")) & valid_on(F.col("last_date")) & F.col("dated")
+    doubtful = extents.join(versions, (F.col("account_rk") == F.col("known")) & covers, "left_anti")
+    # Unlike the account itself, its hash also matches where it is null.
+    likeness = F.xxhash64("account_rk").alias("likeness")
+    wanted = Lookup.of(doubtful.select(likeness))
+    return wanted.narrow(legs.select("*", likeness)).drop("likeness")
+
+
 def orphans(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per reason and account, the legs that reach no balance.
 
-    The legs are summed by account and day before they meet the account versions.
+    The legs in doubt are summed by account and day before they meet the account versions.
     """
+    versions = accounts.select(F.col("account_rk").alias("known"), VALID_FROM, VALID_TO)
+    # The longest version covers the others that start with it, which leaves one per day.
+    longest = versions.groupBy("known", VALID_FROM).agg(F.max(VALID_TO).alias(VALID_TO))
     account_days = (
-        posting_legs(postings)
+        _doubtful_legs(posting_legs(postings), longest)
         .groupBy("account_rk", "oper_date")
         .agg(
             F.count_if(F.col("side") == DEBIT).alias("debet_legs"),
@@ -69,7 +90,6 @@ def orphans(postings: DataFrame, accounts: DataFrame) -> DataFrame:
             F.sum("amount").alias("amount"),
         )
     )
-    versions = accounts.select(F.col("account_rk").alias("known"), VALID_FROM, VALID_TO)
     same_account = F.col("account_rk") == F.col("known")
     reason = (
         F.when(F.isnull("account_rk"), "null_account")
@@ -78,8 +98,6 @@ def orphans(postings: DataFrame, accounts: DataFrame) -> DataFrame:
         .otherwise("not_open")
     )
     is_open = same_account & valid_on(F.col("oper_date"))
-    # The longest version covers the others that start with it, which leaves one per day.
-    longest = versions.groupBy("known", VALID_FROM).agg(F.max(VALID_TO).alias(VALID_TO))
     return (
         account_days.join(longest, is_open, "left_anti")
         .join(versions.select("known").distinct(), same_account, "left")
