@@ -17,7 +17,7 @@ from tallyhouse.sources.ledger import Ledger
 def double_entry_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each day's postings balance in roubles between their debit and credit sides."""
     ledger = Ledger.in_folder(spark, data_dir)
-    return postings.double_entry(Valuation.of(ledger).valued_postings(ledger.postings))
+    return postings.double_entry(Valuation.of(ledger).postings_in_roubles(ledger.postings))
 
 
 def repeated_postings(spark: SparkSession, data_dir: str) -> DataFrame:

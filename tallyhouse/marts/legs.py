@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounts import CREDIT, DEBIT, ledger_account
 from tallyhouse.functions.dates import utc_date
-from tallyhouse.functions.money import RATE, in_roubles
+from tallyhouse.functions.money import RATE, as_money, in_roubles
 from tallyhouse.functions.validity import VALID_FROM
 from tallyhouse.marts.rates import effective_rates
 from tallyhouse.operators.lookup import Lookup
@@ -124,6 +124,30 @@ class Valuation:
             )
         return valued
 
+    def postings_in_roubles(self, postings: DataFrame) -> DataFrame:
+        """`valued_postings` without the ledger accounts.
+
+        Only the accounts in a currency that has rates are looked up. A posting between two others
+        is worth its own amounts and needs no shuffle.
+        """
+        sides = ("debet", "credit")
+        quoted = self.rates.select("currency_rk").distinct()
+        rated = Lookup.of(self.timeline.rows.join(quoted, "currency_rk", "left_semi"))
+
+        def valued(rows: DataFrame) -> DataFrame:
+            placed = replace(self, timeline=rated).valued_postings(rows, sides)
+            return placed.drop(*(f"{side}_ledger" for side in sides))
+
+        def screen(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+            return rated.select(F.col("account_rk").alias(key)).screen(rows, [key])
+
+        if rated.is_small:
+            return valued(postings)
+        by_debit, others = screen(self._of_own_days(postings), "debet_account_rk")
+        by_credit, others = screen(others, "credit_account_rk")
+        at_par = {f"{side}_amount_rub": as_money(F.col(f"{side}_amount")) for side in sides}
+        return valued(by_debit.union(by_credit)).unionByName(others.withColumns(at_par))
+
     def _of_own_days(self, postings: DataFrame) -> DataFrame:
         """Filter before any lookup, so that the days reach the scan under every plan."""
         return postings.where(self.days.holds("oper_date")) if self.days else postings
