@@ -21,6 +21,7 @@ from tallyhouse.functions.validity import VALID_FROM, VALID_TO, valid_on
 from tallyhouse.marts.rates import seed_rates
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.ordering import BEFORE, SO_FAR, WHOLE_GROUP, repeat_rows
+from tallyhouse.operators.sizing import by_key, tasks_for
 from tallyhouse.operators.spans import by_day, version_spans
 from tallyhouse.periods import ONE_DAY, DateRange
 from tallyhouse.tables import ACCOUNT_ATTRIBUTES, BALANCES
@@ -86,9 +87,18 @@ def balance_spans(
     turnover: DataFrame,
     days: DateRange,
     buckets: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The `judged_spans` of the accounts that are not rejected."""
-    return accepted_spans(judged_spans(accounts, balances, turnover, days, buckets))
+    return accepted_spans(judged_spans(accounts, balances, turnover, days, buckets, tasks=tasks))
+
+
+def span_tasks(
+    accounts: DataFrame, balances: DataFrame, turnover: DataFrame, days: DateRange
+) -> int | None:
+    """The `tasks` for the spans of `days`, when they are worked out from stored turnover."""
+    openings = rows_of_day(balances, days.day_before)
+    return tasks_for(accounts, openings, turnover.where(days.holds("on_date")))
 
 
 def accepted_spans(judged: DataFrame) -> DataFrame:
@@ -107,6 +117,7 @@ def judged_spans(
     days: DateRange,
     buckets: int | None = None,
     held_back: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Balances over `days` as spans, starting from `balances` of the day before.
 
@@ -115,7 +126,8 @@ def judged_spans(
     An account that has no single balance, or is `held_back`, has only rows with a `reason`.
 
     Only the days on which something happens are shuffled, and no day waits for the one before.
-    If both marts are stored in the given number of `buckets`, only the versions are.
+    If both marts are stored in the given number of `buckets`, only the versions are. Otherwise the
+    accounts are shared among `tasks`, and turnover that is already shared that way stays in place.
     """
     version, previous = F.col("version"), F.col("previous_version")
     adjacent = F.datediff("on_date", previous["to_date"]) == 1
@@ -135,7 +147,7 @@ def judged_spans(
 
     is_fault = F.isnotnull("reason")
     return (
-        _events(accounts, balances, turnover, days, buckets, held_back)
+        _events(accounts, balances, turnover, days, buckets, held_back, tasks)
         .withColumns(marks)
         .where(is_fault | ((F.col("faults") == 0) & (F.col("on_date") <= version["to_date"])))
         .select(
@@ -181,6 +193,7 @@ def _events(
     days: DateRange,
     buckets: int | None,
     held_back: DataFrame | None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Openings, version starts and turnover, each with the version in force and any fault.
 
@@ -195,6 +208,8 @@ def _events(
     if buckets:
         starts = starts.repartition(buckets, "account_rk")
     kinds = [starts, _openings(balances, days), movements]
+    if not buckets:
+        kinds = [by_key(kind, "account_rk", tasks) for kind in kinds]
     events = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), kinds)
 
     history = _history()

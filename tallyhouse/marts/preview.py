@@ -7,10 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.marts.balances import balance_spans, rows_of_day, seed_balances
+from tallyhouse.marts.balances import balance_spans, rows_of_day, seed_balances, span_tasks
 from tallyhouse.marts.form101 import form_101, report_periods, snapshot_days
 from tallyhouse.marts.legs import posting_range
-from tallyhouse.marts.turnover import daily_turnover
+from tallyhouse.marts.turnover import daily_turnover, turnover_tasks
 from tallyhouse.operators.spans import on_days
 from tallyhouse.periods import DateRange
 from tallyhouse.scratch import materialize
@@ -20,8 +20,10 @@ from tallyhouse.tables import BALANCES
 
 def turnover(ledger: Ledger, days: DateRange | None = None) -> DataFrame:
     """Turnover for `days`, by default for every day with postings."""
-    postings = ledger.postings
-    return daily_turnover(postings, ledger.accounts, ledger.rates, days or posting_range(postings))
+    postings, accounts = ledger.postings, ledger.accounts
+    days = days or posting_range(postings)
+    tasks = turnover_tasks(postings, accounts, days)
+    return daily_turnover(postings, accounts, ledger.rates, days, tasks)
 
 
 def seed(ledger: Ledger, days: DateRange) -> DataFrame:
@@ -32,14 +34,18 @@ def seed(ledger: Ledger, days: DateRange) -> DataFrame:
 
 def spans(ledger: Ledger, days: DateRange) -> DataFrame:
     """`balance_spans` for `days`, starting from the opening balances."""
-    return balance_spans(ledger.accounts, seed(ledger, days), turnover(ledger, days), days)
+    postings, accounts = ledger.postings, ledger.accounts
+    tasks = turnover_tasks(postings, accounts, days)
+    movements = daily_turnover(postings, accounts, ledger.rates, days, tasks)
+    return balance_spans(accounts, seed(ledger, days), movements, days, tasks=tasks)
 
 
 def report_inputs(ledger: Ledger, periods: Sequence[DateRange]) -> tuple[DataFrame, DataFrame]:
     """The balances that open and close the periods, and the turnover within them."""
     days = DateRange(min(period.first for period in periods), max(p.last for p in periods))
     opening, movements = seed(ledger, days), materialize(turnover(ledger, days))
-    carried = balance_spans(ledger.accounts, opening, movements, days)
+    tasks = span_tasks(ledger.accounts, opening, movements, days)
+    carried = balance_spans(ledger.accounts, opening, movements, days, tasks=tasks)
     later = on_days(carried, snapshot_days(periods) - {days.day_before})
     return opening.unionByName(BALANCES.conform(later)), movements
 

@@ -10,6 +10,7 @@ from tallyhouse.functions.dates import date_lit
 from tallyhouse.functions.money import in_roubles, total
 from tallyhouse.marts.legs import posting_legs
 from tallyhouse.marts.rates import quoted_rates
+from tallyhouse.operators.sizing import by_key, tasks_for
 from tallyhouse.operators.spans import span_holds, version_spans
 from tallyhouse.periods import DateRange
 
@@ -35,7 +36,9 @@ def _totals_by(day: Column, postings: DataFrame) -> DataFrame:
     )
 
 
-def with_currencies(totals: DataFrame, accounts: DataFrame, days: DateRange) -> DataFrame:
+def with_currencies(
+    totals: DataFrame, accounts: DataFrame, days: DateRange, tasks: int | None = None
+) -> DataFrame:
     """Attach the `currency_rk` of the account versions valid on `on_date`, or null."""
     # The longest span covers the others that start with it, which leaves one per day and currency.
     currencies = (
@@ -43,6 +46,15 @@ def with_currencies(totals: DataFrame, accounts: DataFrame, days: DateRange) ->
         .groupBy(F.col("account_rk").alias("_account"), "from_date", "currency_rk")
         .agg(F.max("to_date").alias("to_date"))
     )
+    if tasks:
+        totals = by_key(totals, "account_rk", tasks)
+        # Likewise for spans that end together. Without a step between the shuffle and the join,
+        # Spark would put its own number of tasks in the place of a smaller one.
+        currencies = (
+            by_key(currencies, "_account", tasks)
+            .groupBy("_account", "to_date", "currency_rk")
+            .agg(F.min("from_date").alias("from_date"))
+        )
     valid = (F.col("account_rk") == F.col("_account")) & span_holds("on_date")
     return totals.join(currencies, valid, "left").select(*totals.columns, "currency_rk")
 
@@ -54,14 +66,18 @@ def with_rates(rows: DataFrame, rates: DataFrame, days: DateRange) -> DataFrame:
 
 
 def value_totals(
-    totals: DataFrame, accounts: DataFrame, rates: DataFrame, days: DateRange
+    totals: DataFrame,
+    accounts: DataFrame,
+    rates: DataFrame,
+    days: DateRange,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Turn `day_totals` into mart rows.
+    """Turn `day_totals` into mart rows, with the accounts shared among `tasks` if given.
 
     No version, no rate and a null rate all convert at 1. Overlapping versions or rates give one
     row per distinct result, which is how the balance job learns of the conflict.
     """
-    rated = with_rates(with_currencies(totals, accounts, days), rates, days)
+    rated = with_rates(with_currencies(totals, accounts, days, tasks), rates, days)
 
     def roubles(amount: str) -> Column:
         return in_roubles(F.col(amount), F.col("rate")).alias(f"{amount}_rub")
@@ -77,10 +93,19 @@ def value_totals(
 
 
 def daily_turnover(
-    postings: DataFrame, accounts: DataFrame, rates: DataFrame, days: DateRange
+    postings: DataFrame,
+    accounts: DataFrame,
+    rates: DataFrame,
+    days: DateRange,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The turnover mart's rows for `days`, from one scan of the postings."""
     # Under a constant day the sums are shuffled by account alone, which the join then reuses.
     day = date_lit(days.first) if len(days) == 1 else F.col("oper_date")
     totals = _totals_by(day, postings.where(days.holds("oper_date")))
-    return value_totals(totals, accounts, rates, days)
+    return value_totals(totals, accounts, rates, days, tasks)
+
+
+def turnover_tasks(postings: DataFrame, accounts: DataFrame, days: DateRange) -> int | None:
+    """The `tasks` for the turnover of `days`. A single day keeps the one shuffle that it needs."""
+    return tasks_for(postings.where(days.holds("oper_date")), accounts) if len(days) > 1 else None
