@@ -19,7 +19,7 @@ from tallyhouse.functions.dates import date_lit, is_one_of
 from tallyhouse.functions.money import MONEY, convert
 from tallyhouse.marts import balances, form101
 from tallyhouse.marts.rates import seed_rates
-from tallyhouse.marts.turnover import daily_turnover
+from tallyhouse.marts.turnover import daily_turnover, turnover_tasks
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.tiles import in_tiles
 from tallyhouse.periods import DateRange, days_in
@@ -66,7 +66,8 @@ def fill_turnover(warehouse: Warehouse, ledger: Ledger, days: Iterable[date] | N
     if len(days) < len(span):
         postings = postings.where(is_one_of("oper_date", days))
     with audit.logged(warehouse, TURNOVER, audit.LOAD_FOR_DAY, audit.fill_notes(days)):
-        rows = daily_turnover(postings, ledger.accounts, ledger.rates, span)
+        tasks = turnover_tasks(postings, ledger.accounts, span)
+        rows = daily_turnover(postings, ledger.accounts, ledger.rates, span, tasks)
         with handover.refilling(warehouse, days) as mart:
             replace_days(warehouse, mart, rows, days)
 
@@ -157,7 +158,8 @@ def fill_balances(
         if held_back is not None:
             # They may come from the quarantine, which this fill is about to change.
             held_back = materialize(held_back.select("account_rk"))
-        judged = balances.judged_spans(ledger.accounts, *marts, days, buckets, held_back)
+        tasks = None if buckets else balances.span_tasks(ledger.accounts, *marts, days)
+        judged = balances.judged_spans(ledger.accounts, *marts, days, buckets, held_back, tasks)
         # Storing the spans would cost bucketed marts their layout, and so add a shuffle.
         if not buckets:
             judged = materialize(judged)
