@@ -105,6 +105,11 @@ def accepted_spans(judged: DataFrame) -> DataFrame:
     return judged.where(F.isnull("reason")).drop("reason")
 
 
+def for_mart(spans: DataFrame) -> DataFrame:
+    """The spans without the columns that only reports use, to be stored on the way to the mart."""
+    return spans.drop("sign", "ledger_account", "debet_amount_rub", "credit_amount_rub")
+
+
 def faults_of(judged: DataFrame) -> DataFrame:
     """The rejected accounts of `judged_spans`, once per `reason`."""
     return judged.where(F.isnotnull("reason")).select("account_rk", "reason").distinct()

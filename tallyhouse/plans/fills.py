@@ -162,7 +162,7 @@ def fill_balances(
         judged = balances.judged_spans(ledger.accounts, *marts, days, buckets, held_back, tasks)
         # Storing the spans would cost bucketed marts their layout, and so add a shuffle.
         if not buckets:
-            judged = materialize(judged)
+            judged = materialize(balances.for_mart(judged))
         replace_quarantine(warehouse, balances.faults_of(judged), days)
         store_spans(warehouse, balances.accepted_spans(judged), days)
 

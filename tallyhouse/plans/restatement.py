@@ -105,7 +105,7 @@ def _carry_balances(
         turnover = changed.matching(warehouse.read(TURNOVER).where(month.holds("on_date")))
         held_back = fills.still_rejected(warehouse, month.day_before, among=changed)
         judged = balances.judged_spans(versions, opening, turnover, month, held_back=held_back)
-        judged = materialize(judged)
+        judged = materialize(balances.for_mart(judged))
 
         rejected = form101.per_period(balances.faults_of(judged), [month], lambda _: F.lit(True))
         of_month = month.holds("from_date") & month.holds("to_date")
@@ -129,7 +129,8 @@ def _sum_lines(
         versions = lines.matching(placed).drop("ledger_account")
         members = Lookup.of(versions.select("account_rk").distinct())
         marts = form101.rows_used(warehouse.read(BALANCES), warehouse.read(TURNOVER), periods)
-        report = form101.form_101(*map(members.matching, marts), versions, chart, periods)
+        # The form itself drops the accounts that have none of these versions.
+        report = form101.form_101(*map(members.narrow, marts), versions, chart, periods)
         warehouse.replace_rows(FORM_101, report, lines, within)
 
 

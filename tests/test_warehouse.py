@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyhouse import Warehouse, scratch
+from tallyhouse.operators.compare import differences
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.tables import AUDIT_LOG, BIGINT, DATE, TEXT, Table, layout
 from tallyhouse.warehouse import audit
@@ -180,6 +181,22 @@ def test_replacing_rows_rewrites_only_the_partitions_that_differ(spark, stored):
     assert_rows(stored.read(DAYS), [*rows, *ROWS[2:]])
 
 
+def test_replacing_rows_compares_them_only_where_checksums_agree(spark, stored, monkeypatch):
+    compared = []
+
+    def note_rows(old, new):
+        compared.extend(row.account_rk for row in new.collect())
+        return differences(old, new)
+
+    monkeypatch.setattr("tallyhouse.warehouse.store.differences", note_rows)
+    keys = Lookup.of(frame(spark, "account_rk bigint", [(7,), (8,)]))
+    # Two equal rows cancel out in a checksum.
+    rows = [("2018-01-01", 7, "twice"), ("2018-01-01", 7, "twice"), ("2018-01-02", 8, "once")]
+    stored.replace_rows(DAYS, frame(spark, DAYS, rows), keys, F.lit(True))
+    assert compared == [7, 7]
+    assert_rows(stored.read(DAYS), [*ROWS, *rows])
+
+
 def test_warehouse_at_another_root_cannot_take_over_the_tables(spark, stored, tmp_path):
     with pytest.raises(ValueError, match="belongs to the warehouse"):
         Warehouse(spark, str(tmp_path), stored.prefix).truncate(DAYS)
