@@ -45,3 +45,11 @@ def test_many_rows_get_many_tasks_and_the_same_result(spark, hostile_snapshot, m
     query = QUERIES[name]
     assert_matches_sql(query(spark, hostile_snapshot), EXPECTED[query], hostile_snapshot)
     assert most_tasks() >= TASKS
+
+
+def test_backfill_in_many_tasks_logs_each_day_once(spark, hostile_snapshot, most_tasks):
+    ledger = Ledger.in_folder(spark, hostile_snapshot)
+    log = fill_queries.audit_log_append(spark, hostile_snapshot)
+    added = log.join(ledger.audit_log, "id", "left_anti").orderBy("id").select("description")
+    assert [note for (note,) in rows_of(added)] == fill_notes(days_in(ledger.postings, "oper_date"))
+    assert most_tasks() >= TASKS
