@@ -73,6 +73,7 @@ def opening_totals(
     """The own-currency totals that the `moved` account-days had before a batch, however often run.
 
     Overlapping versions or rates give an account-day several rows. They differ only in roubles.
+    The totals of some other account-days may come along.
     """
     of_days = is_one_of("on_date", days)
     filled = warehouse.read(STREAMED_TURNOVER.base).withColumn("batch_id", F.lit(-1))
@@ -85,7 +86,7 @@ def opening_totals(
     earlier = filled.select(*columns).union(streamed.select(*columns)).where(of_days)
     return (
         moved.select(*ACCOUNT_DAY)
-        .attach(earlier, ACCOUNT_DAY, "left_semi")
+        .narrow(earlier)
         .groupBy(*ACCOUNT_DAY)
         .agg(*(F.max_by(side, "batch_id").alias(side) for side in SIDES))
     )

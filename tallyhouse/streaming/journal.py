@@ -124,7 +124,7 @@ class Overlay:
             return
         warehouse.create(self.table)
         base = self.base
-        warehouse.replace(base, base.pad(warehouse.read(self.table)))
+        warehouse.replace(base, base.pad(warehouse.read(self.table)), regroup=False)
         self.changes.create(warehouse)
         warehouse.truncate(self.changes.entries)
         if changed_before is not None:

@@ -18,7 +18,7 @@ from tallyhouse.sources.archive import archived_lines
 from tallyhouse.streaming import alerts, ingest, totals
 from tallyhouse.streaming.replay import replay_files, replay_rows
 from tallyhouse.tables import POSTINGS
-from tallyhouse.warehouse.store import Warehouse
+from tallyhouse.warehouse.store import Warehouse, is_scattered
 
 
 def stream_posting_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def turnover_handover(
     landing = scratch_path(spark, "landing")
     for turn, postings in enumerate(ledger.postings_cut_at(cuts)):
         warehouse = Warehouse(spark, warehouse.root, warehouse.prefix)
-        warehouse.append(POSTINGS, postings)
+        warehouse.append(POSTINGS, postings, regroup=is_scattered(POSTINGS, postings))
         if turn % 2:
             job = partial(totals.maintain_turnover, warehouse, ledger)
             replay_rows(postings, POSTINGS, job, landing=landing)

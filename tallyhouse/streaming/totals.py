@@ -16,6 +16,7 @@ from tallyhouse.marts.legs import Valuation, account_timeline, lag_days, posting
 from tallyhouse.marts.rates import effective_rates
 from tallyhouse.marts.turnover import day_totals, value_totals
 from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.sizing import by_key, tasks_for_rows
 from tallyhouse.periods import DateRange, days_in
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.ledger import Ledger
@@ -73,14 +74,20 @@ def maintain_turnover(
         unsettled = batch.where(~is_one_of("oper_date", handover.settled_days(warehouse, batch_id)))
         moved = Lookup.of(day_totals(unsettled))
         days = days_in(moved.rows, "on_date")
-        totals = materialize(
-            handover.opening_totals(warehouse, batch_id, moved, days)
-            .unionByName(moved.rows)
-            .groupBy(*STREAMED_TURNOVER.keys)
-            .agg(*(total(side).alias(side) for side in handover.SIDES))
+        opening = materialize(handover.opening_totals(warehouse, batch_id, moved, days))
+        added = moved.rows.withColumn("moved", F.lit(True))
+        parts = added.unionByName(opening, allowMissingColumns=True)
+        # One shuffle by account serves the sums, the versions and the journal's entries.
+        tasks = tasks_for_rows(warehouse.spark, moved.measured_rows)
+        parts = by_key(parts, "account_rk", tasks) if tasks else parts.repartition("account_rk")
+        totals = (
+            parts.groupBy(*STREAMED_TURNOVER.keys)
+            .agg(F.max("moved").alias("moved"), *(total(s).alias(s) for s in handover.SIDES))
+            .where("moved")
+            .drop("moved")
         )
-        accounts = moved.select("account_rk").attach(ledger.accounts, ["account_rk"], "left_semi")
-        rows = value_totals(totals, accounts, ledger.rates, DateRange.spanning(days))
+        accounts = moved.select("account_rk").narrow(ledger.accounts)
+        rows = value_totals(totals, accounts, ledger.rates, DateRange.spanning(days), tasks)
         STREAMED_TURNOVER.record(warehouse, batch_id, rows)
 
     warehouse.create(TURNOVER)
