@@ -44,6 +44,7 @@ def most_tasks(spark, hostile_snapshot):
         "turnover_truncate_refill",
         "withdraw_posting_day",
         "rate_reload_refill",
+        "quarter_export",
     ],
 )
 def test_many_rows_get_many_tasks_and_the_same_result(spark, hostile_snapshot, most_tasks, name):
