@@ -45,6 +45,7 @@ def most_tasks(spark, hostile_snapshot):
         "withdraw_posting_day",
         "rate_reload_refill",
         "quarter_export",
+        "form_101_month_over_month",
     ],
 )
 def test_many_rows_get_many_tasks_and_the_same_result(spark, hostile_snapshot, most_tasks, name):
