@@ -48,6 +48,7 @@ def most_tasks(spark, hostile_snapshot):
         "form_101_month_over_month",
         "form_101_periods",
         "report_after_truncation",
+        "quarter_reimport",
     ],
 )
 def test_many_rows_get_many_tasks_and_the_same_result(spark, hostile_snapshot, most_tasks, name):
