@@ -14,7 +14,8 @@ from tallyhouse.functions.dates import date_lit
 from tallyhouse.functions.money import total
 from tallyhouse.marts import preview, routines
 from tallyhouse.marts.balances import rejected_accounts, rows_of_day
-from tallyhouse.marts.legs import lag_days
+from tallyhouse.marts.legs import lag_days, posting_legs
+from tallyhouse.operators.lookup import Lookup
 from tallyhouse.periods import ONE_DAY, DateRange
 from tallyhouse.plans import accounts, close, fills, refills, sql_fills
 from tallyhouse.plans.restatement import restate_for_account_changes
@@ -24,6 +25,7 @@ from tallyhouse.session import configure, shuffle_tasks
 from tallyhouse.sources.archive import unpack_inbox
 from tallyhouse.tables import AUDIT_LOG, BALANCES, FORM_101, POSTINGS, TURNOVER
 from tallyhouse.warehouse import audit
+from tallyhouse.warehouse.store import is_scattered
 
 
 def account_turnover_day(spark: SparkSession, data_dir: str, day: date = MONTH.last) -> DataFrame:
@@ -248,15 +250,21 @@ def late_posting_refill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balances of a closed month that change once the postings received later are in."""
     warehouse, ledger = trial(spark, data_dir)
     at_close = ledger.as_known_before(REPORT_DATE)
-    warehouse.replace(POSTINGS, at_close.postings)
+    known = at_close.postings
+    warehouse.replace(POSTINGS, known, regroup=is_scattered(POSTINGS, known))
     fills.fill_daily_marts(warehouse, at_close, MONTH)
+    late = ledger.postings_since(REPORT_DATE)
+    # A balance depends only on its own account's postings, so no other can change.
+    late_legs = posting_legs(late.where(MONTH.holds("oper_date")))
+    moved = Lookup.of(late_legs.select("account_rk").distinct())
 
     def balances() -> DataFrame:
-        return warehouse.read(BALANCES).where(MONTH.holds("on_date")).drop("currency_rk")
+        stored = warehouse.read(BALANCES).where(MONTH.holds("on_date"))
+        return moved.narrow(stored.drop("currency_rk"))
 
     old_names = {"balance_out": "old_balance_out", "balance_out_rub": "old_balance_out_rub"}
     before = materialize(balances().withColumnsRenamed(old_names))
-    refills.absorb_late_postings(warehouse, ledger, ledger.postings_since(REPORT_DATE), MONTH)
+    refills.absorb_late_postings(warehouse, ledger, late, MONTH)
     return (
         before.join(balances(), ["account_rk", "on_date"])
         .where(F.struct(*old_names) != F.struct(*old_names.values()))

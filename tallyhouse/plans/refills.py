@@ -8,7 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import is_one_of
-from tallyhouse.marts.balances import balance_spans, daily_balances, rejected_accounts
+from tallyhouse.marts.balances import (
+    balance_spans,
+    daily_balances,
+    for_mart,
+    rejected_accounts,
+    span_tasks,
+)
 from tallyhouse.marts.rates import days_with_changed_rates
 from tallyhouse.operators.compare import differences
 from tallyhouse.operators.spans import version_spans
@@ -18,7 +24,7 @@ from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.sources.ledger import Ledger
 from tallyhouse.tables import BALANCES, POSTINGS, RATES, TURNOVER
 from tallyhouse.warehouse import audit
-from tallyhouse.warehouse.store import Warehouse
+from tallyhouse.warehouse.store import Warehouse, is_scattered
 
 SUPERSEDED_RATES = RATES.named("ds", "md_exchange_rate_superseded_d")
 
@@ -51,7 +57,7 @@ def absorb_late_postings(
     If this fails after the append, finish with `refill_late_days`, which can be repeated.
     """
     days = days_in(late.where(closed.holds("oper_date")), "oper_date")
-    warehouse.append(POSTINGS, late)
+    warehouse.append(POSTINGS, late, regroup=is_scattered(POSTINGS, late))
     refill_late_days(warehouse, ledger.with_stored(warehouse, POSTINGS), days, closed)
 
 
@@ -77,8 +83,10 @@ def refill_late_days(
         accepted = ledger.accounts.join(rejected, "account_rk", "left_anti")
         if closed.first < refilled.first:
             _match_accounts(warehouse, accepted, DateRange(closed.first, refilled.first - ONE_DAY))
-        spans = balance_spans(accepted, warehouse.read(BALANCES), turnover, refilled)
-        fills.store_spans(warehouse, materialize(spans), refilled)
+        mart = warehouse.read(BALANCES)
+        tasks = span_tasks(ledger.accounts, mart, turnover, refilled)
+        spans = balance_spans(accepted, mart, turnover, refilled, tasks=tasks)
+        fills.store_spans(warehouse, materialize(for_mart(spans)), refilled)
 
 
 def _match_accounts(warehouse: Warehouse, accounts: DataFrame, days: DateRange) -> None:

@@ -49,6 +49,7 @@ def most_tasks(spark, hostile_snapshot):
         "form_101_periods",
         "report_after_truncation",
         "quarter_reimport",
+        "late_posting_refill",
     ],
 )
 def test_many_rows_get_many_tasks_and_the_same_result(spark, hostile_snapshot, most_tasks, name):
