@@ -51,6 +51,7 @@ def most_tasks(spark, hostile_snapshot):
         "quarter_reimport",
         "late_posting_refill",
         "average_daily_balance",
+        "currency_position",
     ],
 )
 def test_many_rows_get_many_tasks_and_the_same_result(spark, hostile_snapshot, most_tasks, name):
