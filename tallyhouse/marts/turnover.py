@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import date_lit
 from tallyhouse.functions.money import in_roubles, total
 from tallyhouse.marts.legs import posting_legs
 from tallyhouse.marts.rates import quoted_rates
-from tallyhouse.operators.sizing import by_key, tasks_for
+from tallyhouse.operators.sizing import aggregate_by_key, by_key, tasks_for
 from tallyhouse.operators.spans import span_holds, version_spans
 from tallyhouse.periods import DateRange
 
@@ -24,16 +24,17 @@ def day_totals(postings: DataFrame) -> DataFrame:
     return _totals_by(F.col("oper_date"), postings.where(F.col("oper_date").isNotNull()))
 
 
-def _totals_by(day: Column, postings: DataFrame) -> DataFrame:
+def _totals_by(day: Column, postings: DataFrame, tasks: int | None = None) -> DataFrame:
     amount = F.when(F.col("account_rk").isNotNull(), F.col("amount"))
-    return (
-        posting_legs(postings)
-        .groupBy(day.alias("on_date"), "account_rk")
-        .agg(
-            total(on_side(CREDIT, amount)).alias("credit_amount"),
-            total(on_side(DEBIT, amount)).alias("debet_amount"),
-        )
-    )
+    sides = {"credit_amount": on_side(CREDIT, amount), "debet_amount": on_side(DEBIT, amount)}
+    legs = posting_legs(postings).withColumns(sides).select("oper_date", "account_rk", *sides)
+
+    def summed(rows: DataFrame) -> DataFrame:
+        sums = (total(side).alias(side) for side in sides)
+        return rows.groupBy(day.alias("oper_date"), "account_rk").agg(*sums)
+
+    totals = aggregate_by_key(legs, "account_rk", summed, tasks)
+    return totals.withColumnRenamed("oper_date", "on_date")
 
 
 def with_currencies(
@@ -54,6 +55,7 @@ def with_currencies(
             by_key(currencies, "_account", tasks)
             .groupBy("_account", "to_date", "currency_rk")
             .agg(F.min("from_date").alias("from_date"))
+            .hint("shuffle_hash")
         )
     valid = (F.col("account_rk") == F.col("_account")) & span_holds("on_date")
     return totals.join(currencies, valid, "left").select(*totals.columns, "currency_rk")
@@ -99,10 +101,14 @@ def daily_turnover(
     days: DateRange,
     tasks: int | None = None,
 ) -> DataFrame:
-    """The turnover mart's rows for `days`, from one scan of the postings."""
+    """The turnover mart's rows for `days`, from one scan of the postings.
+
+    With `tasks`, each holds only its share of the accounts. Finding the busy accounts and summing
+    their legs then take a scan each.
+    """
     # Under a constant day the sums are shuffled by account alone, which the join then reuses.
     day = date_lit(days.first) if len(days) == 1 else F.col("oper_date")
-    totals = _totals_by(day, postings.where(days.holds("oper_date")))
+    totals = _totals_by(day, postings.where(days.holds("oper_date")), tasks)
     return value_totals(totals, accounts, rates, days, tasks)
 
 
