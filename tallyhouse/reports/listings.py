@@ -11,12 +11,17 @@ from tallyhouse.functions.accounts import currency_class, ledger_account
 from tallyhouse.functions.money import total
 from tallyhouse.functions.validity import valid_on
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.sizing import tasks_for
+from tallyhouse.scratch import materialize
 
 
 def numbered_turnover(turnover: DataFrame) -> DataFrame:
     """The mart with a `position` to page by: newest day first, then by account, nulls highest."""
     within_day = map(F.asc_nulls_last, ("account_rk", "credit_amount_rub", "debet_amount_rub"))
-    return number_rows(turnover, [F.desc_nulls_first("on_date"), *within_day], "position")
+    order = [F.desc_nulls_first("on_date"), *within_day]
+    # The rows are counted, sampled for the slices' bounds and sorted, but worked out only once.
+    stored = materialize(turnover)
+    return number_rows(stored, order, "position", tasks_for(stored))
 
 
 def open_accounts(
