@@ -17,6 +17,7 @@ from tallyhouse.marts.balances import (
 )
 from tallyhouse.marts.rates import days_with_changed_rates
 from tallyhouse.operators.compare import differences
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.operators.spans import version_spans
 from tallyhouse.periods import ONE_DAY, DateRange, days_in
 from tallyhouse.plans import fills, loads
@@ -124,4 +125,4 @@ def reload_rates(warehouse: Warehouse, ledger: Ledger, path: str) -> DataFrame:
     fills.fill_turnover(warehouse, ledger.with_stored(warehouse, RATES), days)
     warehouse.drop(SUPERSEDED_RATES)
     after = warehouse.read(TURNOVER).where(is_one_of("on_date", days))
-    return differences(before, after).drop("copies")
+    return differences(before, after, tasks_for(before, after)).drop("copies")
