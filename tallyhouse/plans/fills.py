@@ -21,6 +21,7 @@ from tallyhouse.marts import balances, form101
 from tallyhouse.marts.rates import seed_rates
 from tallyhouse.marts.turnover import daily_turnover, turnover_tasks
 from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.operators.tiles import in_tiles
 from tallyhouse.periods import DateRange, days_in
 from tallyhouse.scratch import materialize, scratch_scope
@@ -197,5 +198,10 @@ def fill_form_101(
     with audit.logged(warehouse, FORM_101, audit.LOAD, audit.fill_notes(report_dates)):
         writes = [partial(replace_periods, warehouse, *output, periods) for output in set_aside]
         side_by_side(warehouse.spark, writes)
-        report = form101.form_101(*marts, accounts, chart, periods, point_in_time=point_in_time)
+        # The corrected form does not sum by account, and buckets keep an account's rows together.
+        in_place = point_in_time or warehouse.buckets_of(TURNOVER)
+        tasks = None if in_place else tasks_for(*form101.rows_used(*marts, periods))
+        report = form101.form_101(
+            *marts, accounts, chart, periods, point_in_time=point_in_time, tasks=tasks
+        )
         replace_periods(warehouse, FORM_101, report, periods)
