@@ -41,22 +41,18 @@ def with_currencies(
     totals: DataFrame, accounts: DataFrame, days: DateRange, tasks: int | None = None
 ) -> DataFrame:
     """Attach the `currency_rk` of the account versions valid on `on_date`, or null."""
-    # The longest span covers the others that start with it, which leaves one per day and currency.
-    currencies = (
-        version_spans(accounts, days)
-        .groupBy(F.col("account_rk").alias("_account"), "from_date", "currency_rk")
-        .agg(F.max("to_date").alias("to_date"))
+    spans = version_spans(accounts, days).select(
+        F.col("account_rk").alias("_account"), "from_date", "currency_rk", "to_date"
     )
+
+    # The longest span covers the others that start with it, which leaves one per day and currency.
+    def longest(rows: DataFrame) -> DataFrame:
+        starting_together = rows.groupBy("_account", "from_date", "currency_rk")
+        return starting_together.agg(F.max("to_date").alias("to_date"))
+
+    currencies = aggregate_by_key(spans, "_account", longest, tasks)
     if tasks:
-        totals = by_key(totals, "account_rk", tasks)
-        # Likewise for spans that end together. Without a step between the shuffle and the join,
-        # Spark would put its own number of tasks in the place of a smaller one.
-        currencies = (
-            by_key(currencies, "_account", tasks)
-            .groupBy("_account", "to_date", "currency_rk")
-            .agg(F.min("from_date").alias("from_date"))
-            .hint("shuffle_hash")
-        )
+        totals, currencies = by_key(totals, "account_rk", tasks), currencies.hint("shuffle_hash")
     valid = (F.col("account_rk") == F.col("_account")) & span_holds("on_date")
     return totals.join(currencies, valid, "left").select(*totals.columns, "currency_rk")
 

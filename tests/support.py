@@ -151,6 +151,13 @@ def shuffled_rows(result):
     return sum(plan_metrics(result, "Exchange", "shuffleRecordsWritten"))
 
 
+def most_rows_per_task(result):
+    """The rows for each task in the fullest shuffle, before Spark merges any small tasks."""
+    rows = plan_metrics(result, "Exchange", "shuffleRecordsWritten")
+    tasks = plan_metrics(result, "Exchange", "numPartitions")
+    return max(moved / among for moved, among in zip(rows, tasks, strict=True))
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}
