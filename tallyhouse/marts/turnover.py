@@ -109,5 +109,5 @@ def daily_turnover(
 
 
 def turnover_tasks(postings: DataFrame, accounts: DataFrame, days: DateRange) -> int | None:
-    """The `tasks` for the turnover of `days`. A single day keeps the one shuffle that it needs."""
-    return tasks_for(postings.where(days.holds("oper_date")), accounts) if len(days) > 1 else None
+    """The `tasks` for the turnover of `days`."""
+    return tasks_for(postings.where(days.holds("oper_date")), accounts)
